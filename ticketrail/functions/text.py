@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # The filler words that the word cloud leaves out.
 STOP_WORDS = ("and", "the", "please", "with", "no", "add", "make", "it")
 
-_TERM = r"[\p{L}\p{N}_]+"
+TERM_PATTERN = r"[\p{L}\p{N}_]+"
 _SPACE = r"\p{IsWhite_Space}"
 # The look-behind keeps the scan linear in a text with long inner runs of white space.
 _OUTER_SPACE = rf"\A{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z"
@@ -16,7 +16,7 @@ _OUTER_SPACE = rf"\A{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z"
 
 def search_terms(text: Column) -> Column:
     """The lower-cased text's maximal runs of letters, numbers and underscores, in any script."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0)
 
 
 def extract_words(text: Column) -> Column:

@@ -43,13 +43,14 @@ def restaurant_flow_rank(
     """Rank restaurants by where customers go next: PageRank over each customer's consecutive orders."""
     tables = open_source(spark, source)
     restaurants = tables.read("restaurants").selectExpr("id AS node", "name AS restaurant")
-    visits = (
-        tables.read(ORDERS)
-        .dropna(subset=["customer_id", "created_at"])
-        .selectExpr("customer_id", "created_at", "id", "restaurant_id AS node")
-        .join(restaurants, "node", "left_semi")
-    )
-    moves = scan_in_order(visits, ["customer_id"], ["created_at", "id"], source=previous(F.col("node")))
-    edges = moves.where("source != node").groupBy("source", F.col("node").alias("target"))
-    ranked = page_rank(restaurants, pin(edges.agg(F.count("*").alias("weight"))), iterations, damping)
-    return ranked.withColumnRenamed("node", "restaurant_id")
+    orders = tables.read(ORDERS).join(restaurants, F.col("restaurant_id") == F.col("node"), "left_semi")
+    edges = pin(restaurant_switches(orders).groupBy("source", "target").agg(F.count("*").alias("weight")))
+    return page_rank(restaurants, edges, iterations, damping).withColumnRenamed("node", "restaurant_id")
+
+
+def restaurant_switches(orders: DataFrame) -> DataFrame:
+    """One row for each time that a customer's next order went from restaurant ``source`` to ``target``."""
+    visits = orders.dropna(subset=["customer_id", "created_at"])
+    visits = visits.selectExpr("customer_id", "created_at", "id", "restaurant_id AS target")
+    moves = scan_in_order(visits, ["customer_id"], ["created_at", "id"], source=previous(F.col("target")))
+    return moves.where("source != target").select("customer_id", "source", "target")
