@@ -2,7 +2,8 @@
 
 A job's definition lies in the ``sql`` folder beside its code and bears its name. It is written for
 clarity on one machine, with none of the job's care for scale, and the tests hold the job to it. A line
-``-- uses: a, b`` makes other definitions available as tables.
+``-- uses: a, b`` makes other definitions available as tables, and ``-- swaps: a for b`` has all of them
+read ``b`` wherever they name ``a``.
 """
 
 import re
@@ -21,11 +22,6 @@ def _statements() -> dict[str, str]:
     }
 
 
-def _with_dependencies(name: str) -> list[str]:
-    used = ", ".join(re.findall(r"^-- uses: (.+)$", _statements()[name], re.MULTILINE))
-    return [*(step for other in re.findall(r"\w+", used) for step in _with_dependencies(other)), name]
-
-
 def has_definition(name: str) -> bool:
     """Whether SQL can state the result of the job ``name``."""
     return name in _statements()
@@ -33,5 +29,13 @@ def has_definition(name: str) -> bool:
 
 def definition(name: str) -> str:
     """One self-contained statement over the source tables that computes ``name``."""
-    steps = [f"{step} AS (\n{_statements()[step]})" for step in dict.fromkeys(_with_dependencies(name))]
+    statements = dict(_statements())
+    for old, new in re.findall(r"^-- swaps: (\w+) for (\w+)$", statements[name], re.MULTILINE):
+        statements[old] = f"-- uses: {new}\nSELECT * FROM {new}\n"
+
+    def in_order(step: str) -> list[str]:
+        used = " ".join(re.findall(r"^-- uses: (.+)$", statements[step], re.MULTILINE))
+        return [*(earlier for other in re.findall(r"\w+", used) for earlier in in_order(other)), step]
+
+    steps = [f"{step} AS (\n{statements[step]})" for step in dict.fromkeys(in_order(name))]
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

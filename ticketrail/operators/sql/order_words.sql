@@ -1,5 +1,8 @@
 -- Every occurrence of a word in an order's description.
--- uses: stop_words
+-- uses: named_orders, stop_words
 SELECT *
-FROM (SELECT id, restaurant_id, unnest(regexp_extract_all(lower(description), '[\p{L}\p{N}_]+')) AS word FROM food_orders)
+FROM (
+    SELECT order_id, restaurant_id, unnest(regexp_extract_all(lower(description), '[\p{L}\p{N}_]+')) AS word
+    FROM named_orders
+)
 WHERE regexp_full_match(word, '[a-z]+') AND word NOT IN (SELECT word FROM stop_words)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ticketrail.functions.times import BATCH_SECONDS, batch_start, instant, to_micros
 from ticketrail.operators.capture import diff_events
 from ticketrail.operators.changes import current_rows, distinct_changes, order_changes
+from ticketrail.operators.facets import stack
 from ticketrail.operators.ordered import earlier_max, previous, scan_in_order
 from ticketrail.schemas import ARRIVAL_ORDER, ORDER_FIELDS
 from ticketrail.sources.tables import ORDERS, open_source, read_table
@@ -61,6 +62,22 @@ def change_sequence_anomalies(spark: SparkSession, source: str) -> DataFrame:
     return flagged.where("anomaly IS NOT NULL")
 
 
+def cleared_field_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Fields of current orders that the source has cleared, but that still show their old value.
+
+    Filling each null of the after image from the before image undoes an update that sets a field to
+    null. These are the values at stake, which reading whole images would drop.
+    """
+    changes = order_changes(read_table(spark, source, "order_messages"))
+    revived = [
+        F.when(F.isnull(f"event.after.{name}"), F.col(name).cast("string")).alias(name) for name in ORDER_FIELDS
+    ]
+    changes = changes.withColumn("revived", F.when(F.isnotnull("event.after"), F.struct(*revived)))
+    fields = stack({name: F.col("revived")[name] for name in ORDER_FIELDS}, "field", "shown_value")
+    current = current_rows(changes, ["order_id"], "lsn", "revived")
+    return current.select("order_id", "lsn", fields).where("shown_value IS NOT NULL")
+
+
 def source_transaction_summary(spark: SparkSession, source: str, *, seconds: int = BATCH_SECONDS) -> DataFrame:
     """Order changes regrouped by source transaction. With ``batches`` above 1, readers saw half of one."""
     changes = order_changes(read_table(spark, source, "order_messages"), fields=())

@@ -21,6 +21,9 @@ class SearchIndex:
         self._postings = SnapshotTable(spark, f"{root}/search_postings")
         self._statistics = SnapshotTable(spark, f"{root}/search_statistics")
 
+    def exists(self) -> bool:
+        return self._statistics.exists()
+
     def build(self, documents: DataFrame) -> DataFrame:
         """Index ``documents`` in place of whatever was indexed before, and return the postings."""
         version = self._postings.next_version()
@@ -54,6 +57,18 @@ def search_index_build(spark: SparkSession, source: str, out: str | None = None)
     return SearchIndex(spark, output_folder(spark, out)).build(order_documents(open_source(spark, source)))
 
 
+def indexed_order_search(
+    spark: SparkSession, source: str, out: str | None = None, *, size: int = search.HITS_PER_SEARCH
+) -> DataFrame:
+    """Answer every search from the stored index under ``out``, which is built first if it is missing."""
+    tables = open_source(spark, source)
+    documents = order_documents(tables)
+    index = SearchIndex(spark, output_folder(spark, out))
+    if not index.exists():
+        index.build(documents)
+    return search.best_hits(index.score(tables.read("search_requests")), documents, size)
+
+
 def keyword_lookup(spark: SparkSession, source: str) -> DataFrame:
     """The orders whose restaurant, category, customer or item is exactly a search text."""
     tables = open_source(spark, source)

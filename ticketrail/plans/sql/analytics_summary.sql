@@ -10,4 +10,4 @@ SELECT section, row_number() OVER (PARTITION BY section ORDER BY count DESC, nam
 FROM counts
 QUALIFY place <= 10
 UNION ALL
-SELECT 'total', 1, NULL, count(*), NULL FROM food_orders
+SELECT 'total', 1, NULL, count(*), NULL FROM named_orders

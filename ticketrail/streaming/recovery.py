@@ -1,4 +1,4 @@
-"""A recovery drill: proof, on real messages and real storage, that the main job survives a crash."""
+"""Getting the main stream job going again: after a crash, or from a state rebuilt in batch."""
 
 import math
 
@@ -6,7 +6,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketrail.sources.streams import parquet_stream
+from ticketrail.functions.times import instant
+from ticketrail.operators.changes import order_changes
+from ticketrail.plans.serving import order_state
+from ticketrail.sources.streams import parquet_stream, table_stream
 from ticketrail.sources.tables import FolderSource
 from ticketrail.storage.tables import SnapshotTable
 from ticketrail.storage.workspace import output_folder
@@ -44,7 +47,10 @@ def layer_totals(job: OrderLakehouse) -> DataFrame:
 def order_stream_restart(
     spark: SparkSession, source: str, out: str | None = None, *, batches: int = 3
 ) -> DataFrame:
-    """Crash the main stream job half-way through a batch, restart it twice, and total up every layer."""
+    """Crash the main stream job half-way through a batch, restart it twice, and total up every layer.
+
+    This drill shows, on real messages and the real storage, that a crash loses and doubles nothing.
+    """
     out = output_folder(spark, out)
     tables = FolderSource(spark, str(source))
     stream = _stream_in_batches(tables, out, batches)
@@ -59,6 +65,22 @@ def order_stream_restart(
     return layer_totals(OrderLakehouse(spark, out, tables).run_to_end(stream))
 
 
+def order_lakehouse_bootstrap(
+    spark: SparkSession, source: str, out: str | None = None, *, handover: str = "2025-03-17"
+) -> DataFrame:
+    """Start a lake from a batch rebuild of the messages before ``handover``, and stream only the rest.
+
+    The serving table comes out as if everything had been streamed, without copying months of history
+    into bronze and silver.
+    """
+    tables = FolderSource(spark, str(source))
+    is_history = F.col("received_at") < instant(handover)
+    lake = OrderLakehouse(spark, out, tables)
+    if not lake.bronze.exists():
+        lake.bootstrap(order_state(order_changes(tables.read("order_messages").where(is_history))))
+    return lake.run_to_end(table_stream(spark, source, "order_messages").where(~is_history)).serving.read()
+
+
 def _stream_in_batches(tables: FolderSource, out: str, batches: int) -> DataFrame:
     """The order topic in about ``batches`` micro-batches. One that has too few files is first dealt out."""
     path, messages = tables.path("order_messages"), tables.read("order_messages")
