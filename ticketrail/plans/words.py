@@ -53,11 +53,10 @@ def approx_frequent_words(
     partial = words.groupBy("merger").agg(
         F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"), F.count("*").alias("words")
     )
-    merged = partial.agg(
+    # Grouping by a constant yields no row, instead of an error, if there is no sketch to merge.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("words").alias("total_words")
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1 / (share - tolerance))})")
-    return (
-        merged.select(F.inline(leaders).alias("word", "estimate"), "total_words")
-        .where(F.col("estimate") >= threshold * F.col("total_words"))
-    )
+    estimates = merged.select(F.inline(leaders).alias("word", "estimate"), "total_words")
+    return estimates.where(F.col("estimate") >= threshold * F.col("total_words"))
