@@ -20,9 +20,8 @@ _WRITTEN_FORMS = {
 }
 
 
-def json_type(value: Column) -> Column:
-    """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object``; SQL null if absent."""
-    kind = F.schema_of_variant(value)
+def json_type(kind: Column) -> Column:
+    """JSON's name for a ``schema_of_variant``: null, boolean, number, string, array or object."""
     return (
         F.when(kind == "VOID", "null")
         .when(kind == "STRING", "string")

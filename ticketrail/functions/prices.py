@@ -7,8 +7,9 @@ from ticketrail.schemas import MONEY
 
 # Leading bytes, in hex, that only repeat the sign of the byte after them.
 _SIGN_PADDING = r"\A(?:(?:00)+(?=[0-7])|(?:FF)+(?=[89A-F]))"
-# Five bytes hold every decimal(10,2).
-_MAX_HEX_DIGITS = 10
+_NEGATIVE = r"\A(?=[89A-F])"
+# Five bytes hold every decimal(10,2): they follow either zeros, or the ones that fill a negative long.
+_FITTING_DIGITS = r"\A(?:0*(?=.{1,10}\z)|F*(?=F{6}.{10}\z))(.+)"
 
 
 def encode_price(price: Column) -> Column:
@@ -19,8 +20,8 @@ def encode_price(price: Column) -> Column:
 
 def decode_price(encoded: Column) -> Column:
     """The price in base64 text; null if the text is no base64 or the amount no decimal(10,2)."""
-    digits = F.regexp_replace(F.hex(F.try_to_binary(encoded, F.lit("base64"))), _SIGN_PADDING, "")
-    width = F.length(digits)
-    wrap_around = F.when(digits >= "8", F.pow(F.lit(16), width).cast("long")).otherwise(0)
-    cents = F.when(width.between(1, _MAX_HEX_DIGITS), F.conv(digits, 16, 10).cast("long") - wrap_around)
-    return (cents.cast("decimal(13,0)") / 100).try_cast(MONEY)
+    # Each step uses the one before it only once, because Spark would compute it anew for every use.
+    digits = F.hex(F.try_to_binary(encoded, F.lit("base64")))
+    sign_extended = F.regexp_replace(digits, _NEGATIVE, "F" * 16)
+    cents = F.conv(F.regexp_extract(sign_extended, _FITTING_DIGITS, 1), 16, -10).cast("long")
+    return (cents * F.expr("0.01BD")).try_cast(MONEY)

@@ -1,5 +1,6 @@
 """Splitting free text into search terms and word-cloud words."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 # The filler words that the word cloud leaves out.
 STOP_WORDS = ("and", "the", "please", "with", "no", "add", "make", "it")
 
-TERM_PATTERN = r"[\p{L}\p{N}_]+"
+_IN_TERM = r"[\p{L}\p{N}_]"
+TERM_PATTERN = f"{_IN_TERM}+"
 _SPACE = r"\p{IsWhite_Space}"
 # The look-behind keeps the scan linear in a text with long inner runs of white space.
 _OUTER_SPACE = rf"\A{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z"
@@ -19,19 +21,15 @@ def search_terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0)
 
 
-def extract_words(text: Column) -> Column:
-    """The terms made of ``a`` to ``z`` alone: "don't" gives two words, "café" and "2x" give none."""
-    return F.filter(search_terms(text), lambda term: ~term.rlike("[^a-z]"))
+def cloud_words(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
+    """The terms made of ``a`` to ``z`` alone, repeats included, without the stop words.
 
-
-def remove_stop_words(words: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
-    """``words`` without the stop words; repeats of other words stay."""
-    return F.filter(words, lambda word: ~word.isin(*stop_words))
-
-
-def cloud_words(text: Column) -> Column:
-    """The words of ``text`` that count for a word cloud."""
-    return remove_stop_words(extract_words(text))
+    "don't" gives two words, "café" and "2x" give none.
+    """
+    # Every term is consumed whole, but only a word is captured; the others leave an empty string.
+    no_stop_word = f"(?!(?:{'|'.join(map(re.escape, stop_words))})(?![a-z]))"
+    any_term = f"{no_stop_word}([a-z]++(?!{_IN_TERM}))|{TERM_PATTERN}"
+    return F.array_remove(F.regexp_extract_all(F.lower(text), F.lit(any_term), 1), "")
 
 
 def trim_input(text: Column) -> Column:

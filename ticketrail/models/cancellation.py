@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.functions.times import from_micros, instant
+from ticketrail.inputs import read_order_messages
 from ticketrail.models.store import save_and_reload
 from ticketrail.operators.changes import deletes, distinct_changes, order_changes
 from ticketrail.operators.joins import join_summary
-from ticketrail.sources.tables import read_table
 from ticketrail.storage.workspace import output_folder, pin
 
 # What is known of an order the moment it is created. Each trait has only a few values.
@@ -37,11 +37,12 @@ def first_creates(messages: DataFrame) -> DataFrame:
         .selectExpr("order_id", "true AS cancelled")
         .distinct()
     )
+    traits = [f"string({sql}) AS {name}" for name, sql in TRAITS.items()]
     return (
         creates.join(cancelled, "order_id", "left")
         .selectExpr("order_id", "first.*", "coalesce(cancelled, false) AS cancelled")
         .withColumn("created_at", from_micros(F.col("created_at")))
-        .selectExpr("order_id", "committed_at", "cancelled", *(f"string({sql}) AS {name}" for name, sql in TRAITS.items()))
+        .selectExpr("order_id", "committed_at", "cancelled", *traits)
     )
 
 
@@ -52,7 +53,7 @@ def cancellation_risk(
 
     Training stops a day earlier, so that every outcome it learns from was known by then.
     """
-    orders = pin(first_creates(read_table(spark, source, "order_messages")))
+    orders = pin(first_creates(read_order_messages(spark, source)))
     start = instant(score_from)
     # Orders with equal traits are one weighted example, so fitting costs the same at any scale.
     examples = orders.where(F.col("committed_at") < start - F.expr("INTERVAL 1 DAY"))

@@ -1,5 +1,7 @@
 """Customers' habits: when they order, and where they might order next."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,7 @@ from ticketrail.functions.times import instant
 from ticketrail.operators.facets import top_per_group
 from ticketrail.operators.joins import join_summary, union_all
 from ticketrail.operators.ordered import number_rows
+from ticketrail.parallel import side_by_side
 from ticketrail.plans.networks import restaurant_switches
 from ticketrail.sources.tables import ORDERS, open_source, read_table
 from ticketrail.storage.workspace import pin
@@ -22,16 +25,21 @@ DAY_PARTS = {
 }
 
 
-def customer_segments(spark: SparkSession, source: str, *, segments: int = 4, restarts: int = 3) -> DataFrame:
+def customer_segments(spark: SparkSession, source: str, *, segments: int = 4, restarts: int = 4) -> DataFrame:
     """Cluster customers by how their orders spread over the parts of the day: the best of several k-means."""
     orders = read_table(spark, source, ORDERS).dropna(subset=["customer_id", "created_at"])
     shares = [F.avg(F.hour("created_at").isin(*hours).cast("int")).alias(part) for part, hours in DAY_PARTS.items()]
     customers = pin(orders.groupBy("customer_id").agg(*shares))
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
-    points = VectorAssembler(inputCols=list(DAY_PARTS), outputCol="features").transform(customers)
-    fits = (KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment").fit(points) for seed in range(restarts))
-    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
+    as_vector = VectorAssembler(inputCols=list(DAY_PARTS), outputCol="features")
+    # Most customers have only a few orders, so very many share their habit; it is fitted once, weighted.
+    habits = as_vector.transform(pin(customers.groupBy(*DAY_PARTS).count()))
+    # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+    k_means = KMeans(k=segments, maxIter=50, solver="row", weightCol="count", predictionCol="segment")
+    fits = side_by_side(spark, *(partial(k_means.fit, habits, {k_means.seed: seed}) for seed in range(restarts)))
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return best.transform(as_vector.transform(customers)).drop("features")
 
 
 def restaurant_recommendations(

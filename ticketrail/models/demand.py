@@ -26,7 +26,8 @@ def daily_demand_forecast(
     start = F.lit(first_day).cast("date")
     orders = tables.read(ORDERS).withColumn("age", F.datediff(F.col("created_at").cast("date"), start))
     orders = RESTAURANTS.attach(orders.where(F.col("age").between(0, (weeks + 1) * WEEK - 1)), tables)
-    daily = orders.where("category IS NOT NULL").selectExpr("category", f"age div {WEEK} AS week", f"age % {WEEK} AS weekday")
+    orders = orders.where("category IS NOT NULL")
+    daily = orders.selectExpr("category", f"age div {WEEK} AS week", f"age % {WEEK} AS weekday")
 
     past = F.col("week") < weeks
     middle = (weeks - 1) / 2

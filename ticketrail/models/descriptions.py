@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from ticketrail.functions.text import TERM_PATTERN, cloud_words
 from ticketrail.functions.times import instant
+from ticketrail.inputs import read_order_texts
 from ticketrail.models.store import save_and_reload
 from ticketrail.operators.enrich import RESTAURANTS
-from ticketrail.sources.tables import ORDERS, open_source, read_table
+from ticketrail.sources.tables import ORDERS, open_source
 from ticketrail.storage.workspace import output_folder, pin
 
 HASHED_TERMS = 2**13
@@ -58,8 +59,8 @@ def description_topics(spark: SparkSession, source: str, *, topics: int = 16, se
     A description is a phrase or two with one theme, so themes are found by k-means on unit-length
     TF-IDF vectors rather than by a mixture model. An order without any telling word has no topic.
     """
-    orders = read_table(spark, source, ORDERS).fillna({"description": ""})
-    orders = orders.select(F.col("id").alias("order_id"), cloud_words(F.col("description")).alias("said"))
+    orders = read_order_texts(spark, source).fillna({"description": ""})
+    orders = orders.select("order_id", F.array_distinct(cloud_words(F.col("description"))).alias("said"))
     telling = StopWordsRemover(inputCol="said", outputCol="words", caseSensitive=True)
     orders = pin(telling.transform(orders).drop("said"))
     has_words = F.array_size("words") > 0
@@ -68,13 +69,15 @@ def description_topics(spark: SparkSession, source: str, *, topics: int = 16, se
     if worded.isEmpty():
         return silent
 
+    # Orders with the same words are one weighted example.
+    phrases = pin(worded.groupBy(F.sort_array("words").alias("words")).count())
     stages = [
-        CountVectorizer(inputCol="words", outputCol="present", vocabSize=TOPIC_VOCABULARY, binary=True),
+        CountVectorizer(inputCol="words", outputCol="present", vocabSize=TOPIC_VOCABULARY),
         IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=topics, seed=seed, predictionCol="topic"),
+        KMeans(k=topics, seed=seed, solver="row", weightCol="count", predictionCol="topic"),
     ]
-    model = Pipeline(stages=stages).fit(worded)
+    model = Pipeline(stages=stages).fit(phrases)
     vocabulary = model.stages[0].vocabulary
     labels = [
         " ".join(vocabulary[at] for at in (-centre).argsort(stable=True)[:WORDS_PER_TOPIC] if centre[at] > 0)

@@ -58,9 +58,8 @@ def encode_messages(events: DataFrame, table: str, lsn: int, prefix: str = TOPIC
 
 
 def _encode_image(image: str, row: StructType) -> Column:
-    fields = []
+    encoded = F.col(image)
     for field in row:
-        value = F.col(f"{image}.{field.name}")
-        encode = _ENCODERS.get(field.dataType)
-        fields.append((encode(value) if encode else value).alias(field.name))
-    return F.when(F.col(image).isNotNull(), F.struct(*fields)).alias(image)
+        if encode := _ENCODERS.get(field.dataType):
+            encoded = encoded.withField(field.name, encode(F.col(f"{image}.{field.name}")))
+    return encoded.alias(image)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail import schemas
+from ticketrail.operators.enrich import with_order_time
 from ticketrail.operators.envelope import TOPIC_PREFIX, ImageRule, dimension_events, order_events
 from ticketrail.operators.merge import greatest_per_key
 
@@ -32,18 +33,18 @@ def rejection_reason(key: str) -> Column:
 
 def is_change(key: str) -> Column:
     """Whether an event has a key and a known operation."""
-    return F.col(key).isNotNull() & F.col("op").isin(*UPSERT_OPS, DELETE_OP)
+    return F.expr(f"{key} IS NOT NULL AND op IN {(*UPSERT_OPS, DELETE_OP)}")
 
 
 def log_position() -> Column:
     """An event's place in log order."""
-    return F.struct(*schemas.POSITION.names)
+    return F.expr(f"struct({', '.join(schemas.POSITION.names)})")
 
 
 def only_changes(events: DataFrame, key: str) -> DataFrame:
     """The events that are changes. Others go first, so they can never hide a real change."""
     return events.where(is_change(key)).withColumns(
-        {"op": F.substring("op", 1, 1), "is_deleted": F.col("op") == DELETE_OP, "position": log_position()}
+        {"op": F.expr("left(op, 1)"), "is_deleted": F.expr(f"op = '{DELETE_OP}'"), "position": log_position()}
     )
 
 
@@ -76,7 +77,7 @@ def deletes(changes: DataFrame) -> DataFrame:
 
 def last_change(changes: DataFrame, key: Sequence[str], *columns: str) -> DataFrame:
     """Each key's last change in log order, with its ``position``, ``is_deleted`` and ``columns``."""
-    return greatest_per_key(changes.select(*key, "position", "is_deleted", *columns), key, "position")
+    return greatest_per_key(changes.selectExpr(*key, "position", "is_deleted", *columns), key, "position")
 
 
 def distinct_changes(changes: DataFrame, key: Sequence[str], *columns: str) -> DataFrame:
@@ -89,15 +90,21 @@ def current_rows(changes: DataFrame, key: Sequence[str], *columns: str) -> DataF
     return upserts(last_change(changes, key, *columns)).select(*key, *columns)
 
 
+def order_state(changes: DataFrame) -> DataFrame:
+    """One row per order from its last change. A deleted order stays as a marker without fields."""
+    last = with_order_time(last_change(changes, ["order_id"], *schemas.ORDER_FIELDS))
+    return last.withColumns({name: F.expr(f"if(is_deleted, NULL, {name})") for name in schemas.ORDER_FIELDS})
+
+
 def net_effect(changes: DataFrame, key: Sequence[str], *columns: str) -> DataFrame:
     """Per key, the last upsert's ``upsert_position`` and ``columns``, and the last ``delete_position``.
 
     Either side is null if the key has no such change.
     """
-    upsert = F.struct(F.col("position").alias("upsert_position"), *columns)
+    upsert = ", ".join(["position AS upsert_position", *columns])
     net = changes.groupBy(*key).agg(
-        F.max(F.when(~F.col("is_deleted"), upsert)).alias("upsert"),
-        F.max(F.when(F.col("is_deleted"), F.col("position"))).alias("delete_position"),
+        F.expr(f"max(struct({upsert})) FILTER (WHERE NOT is_deleted) AS upsert"),
+        F.expr("max(position) FILTER (WHERE is_deleted) AS delete_position"),
     )
     return net.select(*key, "upsert.*", "delete_position")
 

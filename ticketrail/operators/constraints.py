@@ -66,7 +66,7 @@ FOREIGN_KEYS = (
 
 def with_written_fields(rows: DataFrame, text: str, names: Sequence[str]) -> DataFrame:
     """Add ``written``: the named fields of the JSON object in column ``text``, not yet typed."""
-    return with_json_object(rows, "written", F.col(text), record(**dict.fromkeys(names, ANY_JSON)))
+    return with_json_object(rows, "written", text, record(**dict.fromkeys(names, ANY_JSON)))
 
 
 def enforce_columns(

@@ -44,6 +44,9 @@ RESTAURANTS = Dimension(
 MENU_ITEMS = Dimension("menu_item", "menu_items", "menu_item_id", {"menu_item": "name"})
 DIMENSIONS = (CUSTOMERS, RESTAURANTS, MENU_ITEMS)
 
+# Each document column that comes from a dimension, and the id that it is found by.
+LABEL_KEYS = {label: dimension.key for dimension in DIMENSIONS for label in dimension.labels}
+
 
 def enrich(orders: DataFrame, tables: TableSource, how: str = "left") -> DataFrame:
     """Add all names, each by its own id. An item is found whichever restaurant owns it."""

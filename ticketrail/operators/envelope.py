@@ -38,9 +38,8 @@ def stamp_ingest_time(rows: DataFrame, now: datetime | None = None) -> DataFrame
 
 def parse_envelope(messages: DataFrame, event: StructType) -> DataFrame:
     """Add ``event``: the value's payload, or the value itself if it has none; null if unreadable."""
-    parsed = with_json_object(messages, "_value", F.col("msg_value").cast("string"), schemas.envelope(event))
-    bare = F.col("_value").dropFields("schema", "payload")
-    return parsed.withColumn("event", F.coalesce("_value.payload", bare)).drop("_value")
+    parsed = with_json_object(messages, "event", "msg_value", schemas.envelope(event))
+    return parsed.withColumn("event", F.coalesce("event.payload", F.col("event").dropFields("schema", "payload")))
 
 
 def flatten_change(parsed: DataFrame, table: StructType, image: ImageRule = "field") -> DataFrame:
@@ -50,26 +49,18 @@ def flatten_change(parsed: DataFrame, table: StructType, image: ImageRule = "fie
     is null there. With ``"whole"`` all columns come from one image, so an update can clear a column.
     """
 
-    def side(name: str, field: StructField) -> Column:
-        value = F.col(f"event.{name}.{field.name}")
-        return decode_price(json_string(value)) if field.dataType == schemas.MONEY else value
-
     def row_field(field: StructField) -> Column:
-        after, before = side("after", field), side("before", field)
+        after, before = f"event.after.{field.name}", f"event.before.{field.name}"
         if image == "whole":
-            before = F.when(F.isnull("event.after"), before)
-        return F.coalesce(after, before)
-
-    return parsed.withColumns(
-        {
-            "op": F.col("event.op"),
-            "event_ts_ms": F.col("event.ts_ms"),
-            "lsn": F.col("event.source.lsn"),
-            "tx_id": F.col("event.source.txId"),
-            "committed_at": from_millis(F.col("event.source.ts_ms")),
-            **{field.name: row_field(field) for field in table},
-        }
-    )
+            before = f"if(event.after IS NULL, {before}, NULL)"
+        if field.dataType == schemas.MONEY:
+            return F.coalesce(*(decode_price(json_string(F.expr(side))) for side in (after, before)))
+        return F.expr(f"coalesce({after}, {before})")
+
+    origin = ["event.op", "event.ts_ms AS event_ts_ms", "event.source.lsn", "event.source.txId AS tx_id"]
+    committed_at = from_millis(F.expr("event.source.ts_ms"))
+    fields = {field.name: row_field(field) for field in table}
+    return parsed.selectExpr("*", *origin).withColumns({"committed_at": committed_at, **fields})
 
 
 def order_events(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketrail.operators.joins import join_summary
+from ticketrail.operators.joins import broadcast_if_few, join_summary
 from ticketrail.storage.workspace import pin
 
 
@@ -41,7 +41,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """Add to ``nodes``, keyed by ``node``, their weighted PageRank ``score``.
 
     ``edges`` has ``source``, ``target`` and ``weight``. A node without outgoing edges spreads its score
-    over all nodes.
+    over all nodes. While the nodes are few enough to broadcast their scores, no iteration shuffles the edges.
     """
     size = max(nodes.count(), 1)
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
@@ -55,7 +55,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     def with_score(rows: DataFrame) -> DataFrame:
         even_part = inflow.select((1 - F.coalesce(F.sum("inflow"), F.lit(0.0))) / size).scalar()
         score = F.coalesce("inflow", F.lit(0.0)) + even_part
-        return rows.join(inflow, "node", "left").withColumn("score", score).drop("inflow")
+        return rows.join(broadcast_if_few(inflow, size), "node", "left").withColumn("score", score).drop("inflow")
 
     for _ in range(iterations):
         arriving = with_score(moves).groupBy(F.col("target").alias("node"))

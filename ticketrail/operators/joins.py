@@ -1,8 +1,8 @@
 """Join and union helpers.
 
-No join on table data carries a broadcast hint, because every table here grows. Spark broadcasts a
-side that it has measured to be small, and otherwise shuffles both sides and splits the partitions of
-hot keys (adaptive skew join).
+Every table here grows, so none is broadcast unchecked. Spark broadcasts a side that it has measured
+to be small, and otherwise shuffles both sides and splits the partitions of hot keys (adaptive skew
+join).
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,11 +11,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketrail.storage.workspace import pin
+
+# About 50 MB as a hash table, for rows of a few numbers or short names.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Have narrow ``rows`` broadcast if there are few. They are counted unless a bound ``at_most`` is known."""
+    is_few = (rows.count() if at_most is None else at_most) <= MAX_BROADCAST_ROWS
+    return F.broadcast(rows) if is_few else rows
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Like ``left.join(right, on, how)``, except that a null key equals a null key."""
     twins = {name: f"_right_{name}" for name in on}
-    same_key = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
+    same_key = F.expr(" AND ".join(f"{name} <=> {twin}" for name, twin in twins.items()))
     joined = left.join(right.withColumnsRenamed(twins), same_key, how)
     if how == "full":
         joined = joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()})
@@ -31,6 +42,15 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def join_selection(rows: DataFrame, selection: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join many ``rows`` to a narrow ``selection`` that is usually tiny, but whose size no plan can foresee.
+
+    Spark would start to shuffle ``rows`` before it knew that size. So the selection is computed and
+    counted first, and ``rows`` are shuffled only if it does turn out large.
+    """
+    return rows.join(broadcast_if_few(pin(selection)), on, how)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``frames``, matched by column name. A column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

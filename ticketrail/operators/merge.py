@@ -15,7 +15,8 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFr
     anything is shuffled.
     """
     others = [name for name in rows.columns if name not in (*key, *order)]
-    return rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("_row")).select(*key, "_row.*")
+    greatest = F.expr(f"max(struct({', '.join([*order, *others])})) AS _row")
+    return rows.groupBy(*key).agg(greatest).selectExpr(*key, "_row.*")
 
 
 def apply_deletes(state: DataFrame, keys: DataFrame) -> DataFrame:

@@ -67,23 +67,24 @@ def scan_in_order(
 
     sliced = _sorted_slices(rows, [*key, *order])
     in_slice = Window.partitionBy("_slice", *key).orderBy("_row")
-    partial = sliced.withColumns({f"_own_{name}": m.within(in_slice) for name, m in measures.items()})
+    # Left to hash the slices, the window would put several of a hot key into one task.
+    one_task_each = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    partial = one_task_each.withColumns({f"_own_{name}": m.within(in_slice) for name, m in measures.items()})
     joined = partial.withColumn("_key", F.struct(*key)).join(
         F.broadcast(_carries(sliced, key, measures)), ["_slice", "_key"], "left"
     )
-    complete = [m.combine(F.col(f"_own_{name}"), F.col(f"_carry_{name}")).alias(name) for name, m in measures.items()]
-    return joined.select(*rows.columns, *complete)
+    complete = {name: m.combine(F.col(f"_own_{name}"), F.col(f"_carry_{name}")) for name, m in measures.items()}
+    return joined.withColumns(complete).selectExpr(*rows.columns, *measures)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str = "place") -> DataFrame:
     """Put in front a column that numbers all rows from 1, without gaps, in ``order``. Costs one sort."""
     sliced = _sorted_slices(rows, order)
     # One row per slice, so this is bounded by the number of shuffle partitions.
-    extents = sorted(sliced.groupBy("_slice").agg(F.min("_row"), F.count("*")).collect())
-    first_places = accumulate((size for _, _, size in extents), initial=1)
-    shift_of = {number: place - first_row for (number, first_row, _), place in zip(extents, first_places)}
-    shifts = ", ".join(f"{shift_of.get(number, 0)}L" for number in range(max(shift_of, default=0) + 1))
-    return sliced.select(F.expr(f"_row + array({shifts})[_slice]").alias(name), *rows.columns)
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    first_places = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    first_place = f"array({', '.join(f'{place}L' for place in first_places)})[_slice]"
+    return sliced.selectExpr(f"_row + {first_place} AS {name}", *rows.columns)
 
 
 def attach_as_of(probes: DataFrame, facts: DataFrame, key: Sequence[str], at: str, name: str) -> DataFrame:
@@ -92,18 +93,19 @@ def attach_as_of(probes: DataFrame, facts: DataFrame, key: Sequence[str], at: st
     Probes and facts are merged into one timeline instead of being joined, so the work is linear
     however many of both a key has. A probe whose ``at`` is null gets null.
     """
-    facts = facts.where(F.col(at).isNotNull()).select(*key, at, F.col(name).alias("_fact"))
+    facts = facts.where(F.col(at).isNotNull()).groupBy(*key, at).agg(F.max(name).alias("_fact"))
     # Probes of one key and moment are interchangeable; the hash lets the sort cut between them.
     timeline = probes.withColumn("_probe", F.xxhash64(*probes.columns))
     timeline = timeline.unionByName(facts, allowMissingColumns=True)
-    order = [at, F.asc_nulls_first("_probe"), F.xxhash64("_fact")]
+    order = [at, F.asc_nulls_first("_probe")]
     scanned = scan_in_order(timeline, key, order, **{name: earlier_max(F.col("_fact"))})
     return scanned.where("_probe IS NOT NULL").drop("_probe", "_fact")
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    """``rows`` with the number of their slice and a ``_row`` that counts up by one within it."""
-    places = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    """``rows`` with the number of their ``_slice``, and their ``_row`` in it, counted from 0."""
+    # The id holds the partition in its upper bits and counts rows in its lower 33.
+    places = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id() % 2**33}
     # The cuts come from a random sample; pinning makes every later pass see the same ones.
     return pin(rows.orderBy(*order).withColumns(places))
 
@@ -111,10 +113,10 @@ def _sorted_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
 def _carries(sliced: DataFrame, key: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
     """What the first and the last key of each slice take over from their other slices."""
     keyed = sliced.withColumn("_key", F.struct(*key))
-    edges = keyed.groupBy("_slice").agg(F.min("_key").alias("_first"), F.max("_key").alias("_last"))
+    # A key that lies in several slices opens at least one of them.
+    openers = keyed.where("_row = 0").select("_key")
     summaries = (
-        keyed.join(F.broadcast(edges), "_slice")
-        .where("_key = _first OR _key = _last")
+        keyed.join(F.broadcast(openers), "_key", "left_semi")
         .groupBy("_slice", "_key")
         .agg(*(m.summary.alias(name) for name, m in measures.items()))
     )

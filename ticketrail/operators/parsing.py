@@ -1,6 +1,8 @@
 """Reading JSON text that may hold anything."""
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -11,23 +13,30 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
+# A field name that no input can know, and hence none can use to pass for the frame's own text.
+_SEAL = f"_{secrets.token_hex(6)}"
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
-    """Add the struct column ``name``, which is null unless ``text`` is one well-formed JSON object.
+def with_json_object(rows: DataFrame, name: str, text: str, schema: StructType) -> DataFrame:
+    """Add the struct column ``name``, which is null unless column ``text`` is one well-formed JSON object.
 
     A field whose value does not fit its type is null and leaves the other fields intact.
 
     ``from_json`` alone ignores whatever follows the first value, and reports a mistyped field just as
-    it reports broken syntax. So the text is parsed inside a frame whose end must be reached, and the
-    few rows reported as damaged get a second look that checks nothing but their syntax.
+    it reports broken syntax. So the text is parsed as the first element of an array whose second must be
+    a seal, and the few rows reported as damaged get another look that checks nothing but their syntax.
     """
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"ended":true}'))
-    frame = record(values=ArrayType(schema), ended=BOOLEAN, damaged=TEXT)
-    parsed = rows.withColumn("_frame", F.from_json(framed, frame, _STANDARD_JSON))
-
-    syntax_holds = F.from_json(F.col("_frame.damaged"), record(ended=BOOLEAN), _STANDARD_JSON)["ended"]
-    single = F.expr("_frame.ended AND array_size(_frame.values) = 1")
-    value = F.when(single & (F.isnull("_frame.damaged") | syntax_holds), F.get("_frame.values", 0))
-    # Filters are not pushed through a generator, so none of them gets its own copy of the parse.
-    return parsed.withColumn(name, F.explode(F.array(value))).drop("_frame")
+    opening, closing = f'{{"{_SEAL}":[', f',{{"{_SEAL}":true}}],"ended":true}}'
+    framed = F.expr(f"concat('{opening}', string({text}), '{closing}')")
+    frame = record(**{_SEAL: ArrayType(record(*schema, **{_SEAL: BOOLEAN}))}, damaged=TEXT)
+    elements = f"_frame.{_SEAL}"
+    sealed_value = F.expr(f"if(get({elements}, 1).{_SEAL}, array({elements}[0]), NULL)")
+    syntax_holds = F.from_json("_frame.damaged", record(ended=BOOLEAN), _STANDARD_JSON)["ended"]
+    return (
+        rows.withColumn("_frame", F.from_json(framed, frame, _STANDARD_JSON))
+        .withColumn(name, F.when(F.isnull("_frame.damaged") | syntax_holds, sealed_value))
+        # Filters are not pushed through a generator, so none of them gets its own copy of the parse.
+        .withColumn(name, F.explode_outer(name))
+        .withColumn(name, F.col(name).dropFields(_SEAL))
+        .drop("_frame")
+    )

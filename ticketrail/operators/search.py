@@ -1,17 +1,21 @@
-"""Full-text search as joins and aggregates over a table of postings.
+"""Full-text search as joins and aggregates.
+
+Everything starts from *texts*: rows of ``field`` and ``text``. A name is shared by many orders, so it
+is split and scored once, with ``holders``, the number of those orders, as its weight in the statistics
+and ``order_id``, the first of them, for settling ties. A description is a text with one holder.
 
 Scores are BM25 (Robertson and Zaragoza, "The Probabilistic Relevance Framework: BM25 and Beyond",
-2009), summed per field; a document's best field gives its score.
+2009), summed per field; an order's best field gives its score.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.functions.text import search_terms, trim_input
-from ticketrail.operators.facets import stack, top_per_group
-from ticketrail.operators.joins import join_summary
+from ticketrail.operators.facets import top_per_group
+from ticketrail.operators.joins import join_selection
 from ticketrail.operators.words import term_frequencies
 from ticketrail.storage.workspace import pin
 
@@ -22,24 +26,22 @@ HITS_PER_SEARCH = 10
 # Scores that agree to this many decimals are ties, so the order of summation cannot change a rank.
 SCORE_DECIMALS = 6
 
-Analyzers = Mapping[str, Callable[[Column], Column]]
+SEARCHED_FIELDS = ("customer", "restaurant", "menu_item", "description")
+# In these fields the whole, case-sensitive value is the one term. The others are split into words.
+KEYWORD_FIELDS = ("restaurant", "category")
 
+_TERM = ["field", "term"]
 
-def keyword(value: Column) -> Column:
-    """The whole, case-sensitive value as a single term."""
-    return F.when(value.isNotNull(), F.array(value))
 
+def as_texts(rows: DataFrame, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row of ``field`` and ``text`` for each of the columns ``fields``, beside the expressions ``keep``."""
+    pairs = ", ".join(f"'{field}', {field}" for field in fields)
+    return rows.selectExpr(*keep, f"stack({len(fields)}, {pairs}) AS (field, text)").where("text IS NOT NULL")
 
-SEARCHED_FIELDS: Analyzers = {
-    "customer": search_terms,
-    "restaurant": keyword,
-    "menu_item": search_terms,
-    "description": search_terms,
-}
-INDEXED_FIELDS: Analyzers = {**SEARCHED_FIELDS, "category": keyword}
-KEYWORD_FIELDS = ("restaurant", "category", "customer", "menu_item")
 
-_TERM = ["field", "term"]
+def own_texts(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The ``fields`` of each document as texts that it shares with no other."""
+    return as_texts(documents, fields, ["order_id AS text_id", "order_id", "1L AS holders"])
 
 
 def clean_searches(requests: DataFrame) -> DataFrame:
@@ -47,78 +49,110 @@ def clean_searches(requests: DataFrame) -> DataFrame:
     return requests.select("search_id", trim_input(F.col("q")).alias("q")).where("q IS NOT NULL")
 
 
-def postings(documents: DataFrame, fields: Analyzers, keep: Sequence[str] = ("order_id",)) -> DataFrame:
-    """One row per document, ``field`` and ``term``, with ``tf`` and the field's length ``dl``."""
-    return term_frequencies(_analyze(documents, fields, keep), F.col("terms"), [*keep, "field"])
+def query_terms(searches: DataFrame) -> DataFrame:
+    """``search_id``, ``field`` and ``term``: what each search looks for, a term as often as it names it."""
+    texts = searches.select("search_id", F.explode(F.lit(list(SEARCHED_FIELDS))).alias("field"), "q")
+    return texts.select("search_id", "field", F.explode(_terms("q")).alias("term"))
 
 
-def field_statistics(documents: DataFrame, fields: Analyzers) -> DataFrame:
-    """Per field, the number of ``documents`` with any term in it, and their ``mean_length``."""
-    lengths = _analyze(documents, fields, ()).select("field", F.array_size("terms").alias("dl"))
-    return (
-        lengths.where("dl > 0")
-        .groupBy("field")
-        .agg(F.count("*").alias("documents"), F.avg("dl").alias("mean_length"))
-    )
+def postings(texts: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per text and distinct ``term``, with its count ``tf`` and the text's length ``dl``."""
+    is_keyword = F.col("field").isin(*KEYWORD_FIELDS)
+    whole = texts.where(is_keyword).selectExpr(*keep, "field", "text AS term", "1 AS tf", "1 AS dl")
+    return term_frequencies(texts.where(~is_keyword), search_terms(F.col("text")), [*keep, "field"]).union(whole)
+
 
+def field_statistics(index: DataFrame) -> DataFrame:
+    """Per field of an ``index`` of postings: the ``documents`` with any term, and their ``mean_length``."""
+    # The counts of one document sum to its length, which tells the documents of each length without
+    # having to shuffle their ids.
+    by_length = index.groupBy("field", "dl").agg(F.sum("tf").alias("terms"))
+    return _summed_statistics(by_length.selectExpr("field", "terms", "terms div dl AS documents"))
 
-def query_terms(searches: DataFrame, fields: Analyzers = SEARCHED_FIELDS) -> DataFrame:
-    """The terms that each search looks for in each field; ``repeats`` says how often it names them."""
-    as_documents = searches.withColumns({field: F.col("q") for field in fields})
-    return postings(as_documents, fields, ["search_id"]).select("search_id", *_TERM, F.col("tf").alias("repeats"))
 
+def matching_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``texts`` with the ``search_id`` of every ``wanted`` term that they hold, once for each."""
+    terms = texts.withColumn("term", F.explode(F.array_distinct(_terms("text")))).drop("text")
+    return terms.join(wanted, _TERM).drop("term")
 
-def matching_postings(index: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The postings of the terms that some search wants."""
-    return index.join(wanted, _TERM, "left_semi")
+
+def scan_texts(texts: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The postings of the ``wanted`` terms and the statistics of all fields, from one pass over ``texts``.
+
+    Terms that no search wants lose their identity before the aggregate, so each task shuffles one row
+    per field for all of them.
+    """
+    about_text = ["text_id", "order_id", "holders"]
+    flagged = (
+        texts.withColumn("terms", _terms("text"))
+        .withColumn("dl", F.array_size("terms"))
+        .selectExpr("field", *about_text, "dl", "posexplode_outer(terms) AS (at, term)")
+        .where("at IS NOT NULL")
+        .join(wanted.selectExpr(*_TERM, "true AS is_wanted").distinct(), _TERM, "left")
+    )
+    posting = [F.expr(f"if(is_wanted, {name}, NULL) AS {name}") for name in ("term", *about_text, "dl")]
+    counted = pin(
+        flagged.groupBy("field", *posting).agg(
+            F.count("*").alias("tf"),
+            F.sum("holders").alias("terms"),
+            F.expr("sum(holders) FILTER (WHERE at = 0) AS documents"),
+        )
+    )
+    return counted.where("term IS NOT NULL").drop("terms", "documents"), _summed_statistics(counted)
 
 
-def score_documents(matched: DataFrame, statistics: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``search_id``, ``order_id`` and ``score`` of each document that has a wanted term.
+def score_texts(matched: DataFrame, statistics: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``score`` for each search of every text that has one of its terms.
 
-    ``matched`` must hold all postings of those terms; it is read twice.
+    ``matched`` must hold all postings of the ``wanted`` terms; it is read twice.
     """
-    holders = F.col("holders")
-    rarity = F.log(1 + (F.col("documents") - holders + 0.5) / (holders + 0.5))
     weights = (
         matched.groupBy(*_TERM)
-        .agg(F.count("*").alias("holders"))
+        .agg(F.sum("holders").alias("having"))
         .join(wanted, _TERM)
         .join(statistics, "field")
-        .select("search_id", *_TERM, "mean_length", (rarity * F.col("repeats")).alias("weight"))
+        .withColumn("rarity", F.log(1 + (F.col("documents") - F.col("having") + 0.5) / (F.col("having") + 0.5)))
     )
     tf = F.col("tf")
     saturation = tf * (K1 + 1) / (tf + K1 * (1 - B + B * F.col("dl") / F.col("mean_length")))
-    # Summing each field into a column of its own finds the best field in a single aggregate.
-    field_sums = [
-        F.sum(F.when(F.col("field") == field, F.col("weight") * saturation)) for field in INDEXED_FIELDS
-    ]
-    scored = join_summary(matched, weights, _TERM).groupBy("search_id", "order_id")
-    return scored.agg(F.greatest(*field_sums).alias("score"))
+    scored = join_selection(matched, weights, _TERM).groupBy("search_id", "field", "text_id", "order_id")
+    return scored.agg(F.sum(F.col("rarity") * saturation).alias("score"))
+
+
+def best_per_field(scores: DataFrame, size: int) -> DataFrame:
+    """Each search's ``size`` best rows in each field.
+
+    No winner is lost: whatever beats an order in its best field also beats it overall.
+    """
+    return top_per_group(scores, ["search_id", "field"], _best_first(), size).drop("place")
 
 
 def best_hits(scores: DataFrame, documents: DataFrame, size: int = HITS_PER_SEARCH) -> DataFrame:
-    """Each search's best documents. Their text is fetched only once the winners are known."""
-    order = [F.round("score", SCORE_DECIMALS).desc(), "order_id"]
-    best = top_per_group(scores.where("score > 0"), ["search_id"], order, size)
-    hits = join_summary(documents, best, "order_id")
+    """Each search's best ``documents``, with ``place`` and ``score``, from the scores of their fields."""
+    overall = best_per_field(scores, size).groupBy("search_id", "order_id").agg(F.max("score").alias("score"))
+    return join_selection(documents, top_per_group(overall, ["search_id"], _best_first(), size), "order_id")
+
+
+def as_results(hits: DataFrame) -> DataFrame:
+    """The columns of a search result."""
     return hits.select("search_id", "place", "order_id", "score", *SEARCHED_FIELDS)
 
 
 def search_documents(documents: DataFrame, requests: DataFrame, size: int = HITS_PER_SEARCH) -> DataFrame:
-    """Answer all search ``requests`` at once from the documents themselves, without a stored index."""
+    """Answer all search ``requests`` at once from documents that hold their names, without an index."""
     wanted = query_terms(clean_searches(requests))
-    matched = pin(matching_postings(postings(documents, SEARCHED_FIELDS), wanted))
-    scores = score_documents(matched, field_statistics(documents, SEARCHED_FIELDS), wanted)
-    return best_hits(scores, documents, size)
+    matched, statistics = scan_texts(own_texts(documents, SEARCHED_FIELDS), wanted)
+    return as_results(best_hits(score_texts(matched, statistics, wanted), documents, size))
+
+
+def _terms(text: str) -> Column:
+    return F.when(F.col("field").isin(*KEYWORD_FIELDS), F.array(text)).otherwise(search_terms(F.col(text)))
 
 
-def keyword_matches(documents: DataFrame, requests: DataFrame, fields: Sequence[str] = KEYWORD_FIELDS) -> DataFrame:
-    """``search_id``, ``field`` and ``order_id`` wherever a whole field equals the trimmed search text."""
-    values = documents.select("order_id", stack({field: F.col(field) for field in fields}, "field", "q"))
-    return values.join(clean_searches(requests), "q").select("search_id", "field", "order_id")
+def _best_first() -> list[Column]:
+    return [F.round("score", SCORE_DECIMALS).desc(), F.col("order_id")]
 
 
-def _analyze(documents: DataFrame, fields: Analyzers, keep: Sequence[str]) -> DataFrame:
-    terms = {field: analyzer(F.col(field)) for field, analyzer in fields.items()}
-    return documents.select(*keep, stack(terms, "field", "terms"))
+def _summed_statistics(counts: DataFrame) -> DataFrame:
+    mean_length = F.sum("terms") / F.sum("documents")
+    return counts.groupBy("field").agg(F.sum("documents").alias("documents"), mean_length.alias("mean_length"))

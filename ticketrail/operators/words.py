@@ -17,17 +17,15 @@ WEIGHT_RANGE = 30
 def term_frequencies(rows: DataFrame, terms: Column, keep: Sequence[str]) -> DataFrame:
     """One row per input row and distinct ``term``, with its count ``tf`` and the row's term count ``dl``.
 
-    Repeats are counted within the row, as runs of the sorted array, so nothing is shuffled.
+    Repeats are counted within the row, so nothing is shuffled: the terms, which must hold no space, are
+    sorted and joined, and a pattern cuts the result into runs of one term.
     """
-    run_ends = "filter(transform(_terms, (t, i) -> i + 1), n -> NOT _terms[n - 1] <=> get(_terms, n))"
-    runs = (
-        "transform(_ends, (n, i) -> named_struct("
-        "'term', _terms[n - 1], 'tf', n - coalesce(get(_ends, i - 1), 0), 'dl', array_size(_terms)))"
-    )
+    runs = r"regexp_extract_all(array_join(sort_array(_terms), ' ') || ' ', r'([^ ]++ )\1*+', 0)"
     return (
-        rows.select(*keep, F.sort_array(terms).alias("_terms"))
-        .withColumn("_ends", F.expr(run_ends))
-        .select(*keep, F.inline(F.expr(runs)))
+        rows.select(*keep, terms.alias("_terms"))
+        .withColumn("dl", F.array_size("_terms"))
+        .selectExpr(*keep, f"explode({runs}) AS run", "dl")
+        .selectExpr(*keep, "substring_index(run, ' ', 1) AS term", "int(length(run) div instr(run, ' ')) AS tf", "dl")
     )
 
 

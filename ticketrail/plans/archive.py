@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from ticketrail.functions.times import instant
-from ticketrail.operators.changes import change_log, deletes, dimension_changes, last_change, order_changes
+from ticketrail.inputs import read_dimension_changes, read_order_changes, read_order_messages
+from ticketrail.operators.changes import change_log, deletes, last_change, order_changes
 from ticketrail.operators.envelope import decode_value
-from ticketrail.operators.joins import join_summary
+from ticketrail.operators.joins import broadcast_if_few, join_summary
+from ticketrail.parallel import side_by_side
 from ticketrail.schemas import MESSAGE, record
-from ticketrail.sources.tables import all_messages, open_source, read_table
+from ticketrail.sources.tables import all_messages, open_source
 from ticketrail.storage.tables import PartitionedTable, publish
 from ticketrail.storage.workspace import output_folder, pin
 
@@ -54,7 +56,7 @@ def message_archive_compaction(
     spark: SparkSession, source: str, out: str | None = None, *, cutoff: str = "2025-03-17"
 ) -> DataFrame:
     """Thin out the order messages older than ``cutoff`` without changing the state that they replay to."""
-    kept = compact_messages(read_table(spark, source, "order_messages"), cutoff)
+    kept = compact_messages(read_order_messages(spark, source), cutoff)
     stored = publish(kept, f"{output_folder(spark, out)}/compacted_order_messages")
     return decode_value(stored).select("msg_partition", "msg_offset", "received_at", "msg_key", "json")
 
@@ -64,30 +66,29 @@ def customer_erasure(spark: SparkSession, source: str, out: str | None = None) -
 
     Writes the cleaned change log, checks it, and returns a receipt for each erased customer.
     """
-    tables = open_source(spark, source)
-    accounts = dimension_changes(tables.read("dimension_messages"), fields=(), tables=["customers"])
-    erased = pin(
-        deletes(last_change(accounts, ["id"], "committed_at")).selectExpr(
-            "id AS customer_id", "committed_at AS erased_at"
-        )
+    accounts = read_dimension_changes(spark, source, fields=(), tables=["customers"])
+    closed = deletes(last_change(accounts, ["id"], "committed_at"))
+    erased, changes = side_by_side(
+        spark,
+        lambda: pin(closed.selectExpr("id AS customer_id", "committed_at AS erased_at")),
+        lambda: pin(change_log(read_order_changes(spark, source))),
     )
-    changes = pin(change_log(order_changes(tables.read("order_messages"))))
-    owned = pin(changes.join(erased, "customer_id", "left_semi").select("order_id", "customer_id").distinct())
-
-    affected = owned.select("order_id", F.lit(True).alias("erase")).distinct()
-    marked = join_summary(changes, affected, "order_id", "left")
+    # Counting comes before the joins, so that an order with very many changes is one row in them.
+    counts = [F.count("*").alias("changes"), F.count("description").alias("descriptions")]
+    links = pin(changes.groupBy("order_id", "customer_id").agg(*counts))
+    erased_ids = broadcast_if_few(erased.select("customer_id"))
+    owned = pin(links.join(erased_ids, "customer_id", "left_semi").select("order_id", "customer_id"))
+    affected = broadcast_if_few(pin(owned.selectExpr("order_id", "true AS erase").distinct()))
+
+    marked = changes.join(affected, "order_id", "left")
     blanks = {name: F.when(F.isnull("erase"), F.col(name)) for name in ("customer_id", "description")}
     cleaned = publish(marked.withColumns(blanks).drop("erase"), f"{output_folder(spark, out)}/order_changes")
-    if not cleaned.join(erased, "customer_id", "left_semi").isEmpty():
+    if not cleaned.join(erased_ids, "customer_id", "left_semi").isEmpty():
         raise RuntimeError("An erased customer is still named in the written order changes")
 
-    per_order = (
-        changes.join(owned, "order_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.count("*").alias("changes"), F.count("description").alias("descriptions"))
-    )
+    per_order = links.groupBy("order_id").agg(*(F.sum(name).alias(name) for name in ("changes", "descriptions")))
     receipts = (
-        owned.join(per_order, "order_id")
+        join_summary(owned, per_order.join(affected, "order_id", "left_semi"), "order_id")
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("total_orders"),

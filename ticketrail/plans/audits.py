@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.functions.times import BATCH_SECONDS, batch_start, instant, to_micros
+from ticketrail.inputs import read_order_changes
 from ticketrail.operators.capture import diff_events
-from ticketrail.operators.changes import current_rows, distinct_changes, order_changes
+from ticketrail.operators.changes import current_rows, distinct_changes
 from ticketrail.operators.facets import stack
 from ticketrail.operators.ordered import earlier_max, previous, scan_in_order
 from ticketrail.schemas import ARRIVAL_ORDER, ORDER_FIELDS
-from ticketrail.sources.tables import ORDERS, open_source, read_table
+from ticketrail.sources.tables import ORDERS, open_source
 from ticketrail.storage.workspace import pin
 
 
 def source_reconciliation(spark: SparkSession, source: str, *, copied_at: str = "2025-03-24") -> DataFrame:
     """The orders on which a copy of the source table and the log, replayed up to that moment, disagree."""
     tables = open_source(spark, source)
-    changes = order_changes(tables.read("order_messages")).where(F.col("committed_at") < instant(copied_at))
+    changes = read_order_changes(spark, source).where(F.col("committed_at") < instant(copied_at))
     replayed = current_rows(changes, ["order_id"], *ORDER_FIELDS).withColumnRenamed("order_id", "id")
     copied = tables.read(ORDERS).withColumn("created_at", to_micros(F.col("created_at")))
     differing = [F.when(~F.col("before")[name].eqNullSafe(F.col("after")[name]), name) for name in ORDER_FIELDS]
@@ -30,7 +31,7 @@ def source_reconciliation(spark: SparkSession, source: str, *, copied_at: str =
 
 def late_and_repeated_changes(spark: SparkSession, source: str) -> DataFrame:
     """The order changes that arrived a second time, or behind a newer change of the same order."""
-    changes = order_changes(read_table(spark, source, "order_messages"), fields=())
+    changes = read_order_changes(spark, source, fields=())
     arrivals = pin(changes.select("order_id", "lsn", F.struct(*ARRIVAL_ORDER).alias("arrival")))
     # The struct makes a null lsn count as a value, below all others.
     seen = scan_in_order(arrivals, ["order_id"], ["arrival"], newest=earlier_max(F.struct("lsn")))
@@ -49,7 +50,7 @@ def late_and_repeated_changes(spark: SparkSession, source: str) -> DataFrame:
 
 def change_sequence_anomalies(spark: SparkSession, source: str) -> DataFrame:
     """Steps that no real order can take, such as an update before its create. They betray lost messages."""
-    changes = order_changes(read_table(spark, source, "order_messages"), fields=())
+    changes = read_order_changes(spark, source, fields=())
     steps = distinct_changes(changes, ["order_id"], "op").drop("position")
     steps = scan_in_order(steps, ["order_id"], ["lsn"], before=previous(F.struct("lsn", "is_deleted")))
     op, live = F.col("op"), F.col("before.is_deleted").eqNullSafe(False)
@@ -68,7 +69,7 @@ def cleared_field_audit(spark: SparkSession, source: str) -> DataFrame:
     Filling each null of the after image from the before image undoes an update that sets a field to
     null. These are the values at stake, which reading whole images would drop.
     """
-    changes = order_changes(read_table(spark, source, "order_messages"))
+    changes = read_order_changes(spark, source)
     revived = [
         F.when(F.isnull(f"event.after.{name}"), F.col(name).cast("string")).alias(name) for name in ORDER_FIELDS
     ]
@@ -80,7 +81,7 @@ def cleared_field_audit(spark: SparkSession, source: str) -> DataFrame:
 
 def source_transaction_summary(spark: SparkSession, source: str, *, seconds: int = BATCH_SECONDS) -> DataFrame:
     """Order changes regrouped by source transaction. With ``batches`` above 1, readers saw half of one."""
-    changes = order_changes(read_table(spark, source, "order_messages"), fields=())
+    changes = read_order_changes(spark, source, fields=())
     steps = distinct_changes(changes, ["order_id"], "op", "tx_id", "committed_at", "received_at")
     kinds = {"reads": "r", "creates": "c", "updates": "u", "deletes": "d"}
     return (

@@ -8,20 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.functions.times import BATCH_SECONDS, batch_start
-from ticketrail.operators.changes import (
-    DELETE_OP,
-    is_change,
-    last_change,
-    log_position,
-    order_changes,
-    upserts,
-)
+from ticketrail.inputs import read_order_messages
+from ticketrail.operators.changes import DELETE_OP, is_change, last_change, log_position, order_changes, upserts
 from ticketrail.operators.enrich import RESTAURANTS, SILVER, enrich, with_order_time
 from ticketrail.operators.envelope import order_events
 from ticketrail.operators.facets import FACETS, stack
 from ticketrail.operators.ordered import earlier_max, running_sum, scan_in_order
 from ticketrail.schemas import ORDER_FIELDS, TIME, record
-from ticketrail.sources.tables import TableSource, open_source
+from ticketrail.sources.tables import open_source
 from ticketrail.storage.tables import AppendTable
 from ticketrail.storage.workspace import output_folder
 
@@ -38,7 +32,7 @@ def silver_history_backfill(
     tables = open_source(spark, source)
     schema = record(*record(batch_start=TIME), *SILVER)
     silver = AppendTable(spark, f"{output_folder(spark, out)}/silver_history", schema)
-    written = upserts(order_changes(_batched_messages(tables, seconds)))
+    written = upserts(order_changes(_batched_messages(spark, source, seconds)))
     versions = last_change(written, _ORDER_IN_BATCH, "event_ts_ms", *ORDER_FIELDS)
     missing = versions.join(silver.read(), _ORDER_IN_BATCH, "left_anti")
     silver.append(enrich(with_order_time(missing), tables))
@@ -48,7 +42,7 @@ def silver_history_backfill(
 def gold_counts_per_batch(spark: SparkSession, source: str, *, seconds: int = BATCH_SECONDS) -> DataFrame:
     """The orders that each batch wrote, counted by restaurant name and by category."""
     tables = open_source(spark, source)
-    written = upserts(order_changes(_batched_messages(tables, seconds), ["restaurant_id"]))
+    written = upserts(order_changes(_batched_messages(spark, source, seconds), ["restaurant_id"]))
     orders = RESTAURANTS.attach(last_change(written, _ORDER_IN_BATCH, "restaurant_id"), tables)
     labels = orders.select("batch_start", stack({facet: F.col(facet) for facet in FACETS}, "dimension", "name"))
     return labels.groupBy(*labels.columns).agg(F.count("*").alias("total_orders"))
@@ -56,7 +50,7 @@ def gold_counts_per_batch(spark: SparkSession, source: str, *, seconds: int = BA
 
 def batch_progress_metrics(spark: SparkSession, source: str, *, seconds: int = BATCH_SECONDS) -> DataFrame:
     """For each batch: what came in, what was written, and how many orders were being served after it."""
-    events = order_events(_batched_messages(open_source(spark, source), seconds), fields=())
+    events = order_events(_batched_messages(spark, source, seconds), fields=())
     survives = F.when(is_change("order_id"), (F.col("op") != DELETE_OP).cast("int"))
     outcome = F.when(survives.isNotNull(), F.struct(log_position().alias("position"), survives.alias("live")))
     per_order = events.groupBy(*_ORDER_IN_BATCH).agg(
@@ -85,7 +79,7 @@ def serving_state_by_arrival(spark: SparkSession, source: str, *, seconds: int =
     ``verdict`` is ``revived`` for an order that the log has deleted, ``outdated`` for one of which the
     log has a newer version, and otherwise ``current``.
     """
-    changes = order_changes(_batched_messages(open_source(spark, source), seconds))
+    changes = order_changes(_batched_messages(spark, source, seconds))
     # The latest batch wins; within it an upsert wins over a delete; among upserts the log decides.
     applied_last = F.struct("batch_start", (~F.col("is_deleted")).alias("live"), "position", *ORDER_FIELDS)
     orders = changes.groupBy("order_id").agg(
@@ -100,5 +94,5 @@ def serving_state_by_arrival(spark: SparkSession, source: str, *, seconds: int =
     return with_order_time(orders.where("stored.live").select("order_id", *fields, verdict.alias("verdict")))
 
 
-def _batched_messages(tables: TableSource, seconds: int) -> DataFrame:
-    return tables.read("order_messages").withColumn("batch_start", batch_start(F.col("received_at"), seconds))
+def _batched_messages(spark: SparkSession, source: str, seconds: int) -> DataFrame:
+    return read_order_messages(spark, source).withColumn("batch_start", batch_start(F.col("received_at"), seconds))

@@ -1,20 +1,14 @@
 """The past, recovered from the change log: versions, earlier states and what changed between them."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketrail.functions.times import instant
-from ticketrail.operators.changes import (
-    current_rows,
-    deletes,
-    dimension_changes,
-    distinct_changes,
-    last_change,
-    order_changes,
-    upserts,
-)
+from ticketrail.inputs import read_dimension_changes, read_order_changes
+from ticketrail.operators.changes import current_rows, deletes, distinct_changes, last_change, upserts
 from ticketrail.operators.enrich import RESTAURANTS, with_order_time
 from ticketrail.operators.graphs import follow_chains
 from ticketrail.operators.joins import join_summary, union_all
@@ -27,15 +21,16 @@ from ticketrail.operators.ordered import (
     running_sum,
     scan_in_order,
 )
+from ticketrail.parallel import side_by_side
 from ticketrail.schemas import DIMENSION_FIELDS, DIMENSION_TABLES, ORDER_FIELDS, POSTED_FIELDS
-from ticketrail.sources.tables import ORDERS, open_source, read_table
+from ticketrail.sources.tables import ORDERS, open_source
 from ticketrail.storage.tables import publish
 from ticketrail.storage.workspace import output_folder, pin
 
 
 def order_version_history(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """One row per version of each order, with the time it was valid and the kind of change that ended it."""
-    changes = order_changes(read_table(spark, source, "order_messages"), POSTED_FIELDS)
+    changes = read_order_changes(spark, source, POSTED_FIELDS)
     steps = scan_in_order(
         distinct_changes(changes, ["order_id"], "committed_at", *POSTED_FIELDS).drop("position"),
         ["order_id"],
@@ -58,7 +53,7 @@ def order_version_history(spark: SparkSession, source: str, out: str | None = No
 def dimension_version_history(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Validity histories of customers, restaurants and menu items. A write that alters nothing is no version."""
     key = ["source_table", "id"]
-    changes = dimension_changes(read_table(spark, source, "dimension_messages"))
+    changes = read_dimension_changes(spark, source)
     changes = changes.withColumn("row", F.when(~F.col("is_deleted"), F.struct(*DIMENSION_FIELDS)))
     steps = distinct_changes(changes, key, "committed_at", "row").drop("position")
     turns = scan_in_order(steps, key, ["lsn"], before=previous(F.col("row"))).where("NOT row <=> before")
@@ -75,14 +70,15 @@ def dimension_version_history(spark: SparkSession, source: str, out: str | None
         "is_current": F.isnull("next"),
     }
     versions = pin(upserts(numbered).withColumns(validity).select(*key, "version", "row.*", *validity))
-
     out = output_folder(spark, out)
-    histories = []
-    for name, table in DIMENSION_TABLES.items():
-        own = versions.where(F.col("source_table") == name).select("id", "version", *table.names[1:], *validity)
-        histories.append(publish(own, f"{out}/{name}_history").withColumn("source_table", F.lit(name)))
-    together = union_all(histories)
-    return together.select(*versions.columns)
+
+    def write(name: str) -> DataFrame:
+        columns = ["id", "version", *DIMENSION_TABLES[name].names[1:], *validity]
+        own = versions.where(F.col("source_table") == name).select(*columns)
+        return publish(own, f"{out}/{name}_history").withColumn("source_table", F.lit(name))
+
+    histories = side_by_side(spark, *(partial(write, name) for name in DIMENSION_TABLES))
+    return union_all(histories).select(*versions.columns)
 
 
 def order_change_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -90,7 +86,7 @@ def order_change_audit(spark: SparkSession, source: str) -> DataFrame:
 
     Each version is compared with the one before it, because many messages carry no before image.
     """
-    changes = order_changes(read_table(spark, source, "order_messages"))
+    changes = read_order_changes(spark, source)
     changes = changes.withColumn("new", F.when(~F.col("is_deleted"), F.struct(*ORDER_FIELDS)))
     steps = distinct_changes(changes, ["order_id"], "committed_at", "new").drop("position", "is_deleted")
     edits = scan_in_order(steps, ["order_id"], ["lsn"], old=previous(F.col("new"))).where("old != new")
@@ -110,7 +106,7 @@ def orders_as_of(
 ) -> DataFrame:
     """The orders table as it stood just before each of the ``instants``, from one pass over the log."""
     changes = (
-        order_changes(read_table(spark, source, "order_messages"))
+        read_order_changes(spark, source)
         .withColumn("as_of", F.explode(F.array(*map(instant, instants))))
         .where("committed_at < as_of")
     )
@@ -120,7 +116,7 @@ def orders_as_of(
 def orders_priced_as_of(spark: SparkSession, source: str) -> DataFrame:
     """Each order with the name and price that its item had at the moment it was placed."""
     tables = open_source(spark, source)
-    menu = dimension_changes(tables.read("dimension_messages"), ["name", "price"], ["menu_items"])
+    menu = read_dimension_changes(spark, source, ["name", "price"], ["menu_items"])
     offer = F.when(~F.col("is_deleted"), F.struct("name", "price")).alias("offer")
     facts = menu.select(
         F.col("id").alias("menu_item_id"),
@@ -145,7 +141,7 @@ def live_orders_by_day(spark: SparkSession, source: str) -> DataFrame:
     does not grow with the days that it stays. Every window here has at most one row per calendar day.
     """
     tables = open_source(spark, source)
-    changes = order_changes(tables.read("order_messages"), ["restaurant_id"])
+    changes = read_order_changes(spark, source, ["restaurant_id"])
     dated = changes.withColumn("day", F.col("committed_at").cast("date")).where("day IS NOT NULL")
     daily = RESTAURANTS.attach(last_change(dated, ["order_id", "day"], "restaurant_id"), tables)
 
@@ -176,7 +172,7 @@ def rekeyed_order_lineage(spark: SparkSession, source: str) -> DataFrame:
 
     The log shows a change of key as a delete and a create at the same log position.
     """
-    changes = order_changes(read_table(spark, source, "order_messages"), fields=())
+    changes = read_order_changes(spark, source, fields=())
     steps = pin(distinct_changes(changes, ["order_id"], "op"))
     created = steps.where("op = 'c'").groupBy("lsn").agg(F.max("order_id").alias("next_id"))
     moves = join_summary(deletes(steps), created, "lsn")

@@ -9,7 +9,7 @@ from ticketrail.operators.requests import ACCEPTED, assign_ids, check_order_form
 from ticketrail.schemas import LONG, ORDER, ORDER_FIELDS, ORDER_REQUEST, POSTED_FIELDS, TEXT, record
 from ticketrail.sources.tables import ORDERS, TableSource, open_source, read_table
 from ticketrail.storage.keyed import KeyedTable
-from ticketrail.storage.tables import AppendTable, publish
+from ticketrail.storage.tables import AppendTable, publish_all
 from ticketrail.storage.workspace import output_folder, pin
 
 
@@ -74,8 +74,9 @@ def order_form_validation(spark: SparkSession, source: str, out: str | None = No
     out = output_folder(spark, out)
     checked = pin(check_order_form(read_table(spark, source, "order_requests")))
     passes = F.array_size("problems") == 0
-    publish(checked.where(passes).select("request_id", "received_at", *POSTED_FIELDS), f"{out}/passing_requests")
-    failing = publish(checked.where(~passes).select(*ORDER_REQUEST.names, "problems"), f"{out}/failing_requests")
+    passing = checked.where(passes).select("request_id", "received_at", *POSTED_FIELDS)
+    failing = checked.where(~passes).select(*ORDER_REQUEST.names, "problems")
+    publish_all(out, passing_requests=passing, failing_requests=failing)
     return failing.select("request_id", F.inline("problems"))
 
 

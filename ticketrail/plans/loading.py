@@ -14,9 +14,9 @@ from ticketrail.operators.constraints import (
     with_written_fields,
 )
 from ticketrail.operators.joins import union_all
-from ticketrail.schemas import DIMENSION_TABLES, LONG, ORDER_FIELDS, SOURCE_TABLES
+from ticketrail.schemas import DIMENSION_TABLES, LONG, ORDER_FIELDS, SOURCE_TABLES, STAGED_ROW
 from ticketrail.sources.tables import LAKE_NAMES, ORDERS, TableSource, open_source
-from ticketrail.storage.tables import publish
+from ticketrail.storage.tables import publish_all
 from ticketrail.storage.workspace import output_folder, pin
 
 DEFAULT_QUANTITY = 1
@@ -30,9 +30,8 @@ def staged_dimension_load(spark: SparkSession, source: str, out: str | None = No
         for name, table in DIMENSION_TABLES.items()
     ]
     checked = pin(union_all(per_table))
-    for name in DIMENSION_TABLES:
-        _load(checked, name, out)
-    _quarantine(checked, f"{out}/rejected_dimension_rows")
+    loaded = {f"loaded_{name}": _fitting(checked, name) for name in DIMENSION_TABLES}
+    publish_all(out, **loaded, rejected_dimension_rows=_unfit(checked))
     return checked.select("row_id", "target_table", "status", "id", "name", "price")
 
 
@@ -42,8 +41,7 @@ def staged_order_load(spark: SparkSession, source: str, out: str | None = None)
     defaults = {"quantity": F.lit(DEFAULT_QUANTITY), "created_at": F.col("staged_at")}
     staged = _staged(open_source(spark, source), "orders")
     checked = pin(enforce_columns(staged, "row_json", SOURCE_TABLES["orders"], TABLE_RULES["orders"], defaults))
-    _load(checked, "orders", out)
-    _quarantine(checked, f"{out}/rejected_order_rows")
+    publish_all(out, loaded_orders=_fitting(checked, "orders"), rejected_order_rows=_unfit(checked))
     return checked.select("row_id", "status", F.col("id").alias("order_id"), *ORDER_FIELDS)
 
 
@@ -52,9 +50,7 @@ def primary_key_violations(spark: SparkSession, source: str) -> DataFrame:
     tables = open_source(spark, source)
     readable = with_written_fields(_staged(tables, *SOURCE_TABLES), "row_json", ["id"]).where("written IS NOT NULL")
     existing = [tables.read(LAKE_NAMES[name]).select(F.lit(name).alias("target_table"), "id") for name in SOURCE_TABLES]
-    return key_conflicts(
-        readable.withColumn("id", typed_value(F.col("written.id"), LONG)), union_all(existing)
-    )
+    return key_conflicts(readable.withColumn("id", typed_value(F.col("written.id"), LONG)), union_all(existing))
 
 
 def foreign_key_violations(spark: SparkSession, source: str) -> DataFrame:
@@ -92,11 +88,12 @@ def _staged(tables: TableSource, *targets: str) -> DataFrame:
     return tables.read("staged_rows").where(F.col("target_table").isin(*targets)).distinct()
 
 
-def _load(checked: DataFrame, target: str, out: str) -> None:
-    fitting = checked.where((F.col("target_table") == target) & (F.col("status") == OK))
-    publish(fitting.select(*SOURCE_TABLES[target].names), f"{out}/loaded_{target}")
+def _fitting(checked: DataFrame, target: str) -> DataFrame:
+    """The ``checked`` rows that may enter table ``target``, with its columns."""
+    fits = (F.col("target_table") == target) & (F.col("status") == OK)
+    return checked.where(fits).select(*SOURCE_TABLES[target].names)
 
 
-def _quarantine(checked: DataFrame, path: str) -> None:
-    unfit = checked.where(F.col("status") != OK)
-    publish(unfit.select("row_id", "target_table", "staged_at", "row_json", "status"), path)
+def _unfit(checked: DataFrame) -> DataFrame:
+    """The ``checked`` rows that broke a rule, as they were staged."""
+    return checked.where(F.col("status") != OK).select(*STAGED_ROW.names, "status")

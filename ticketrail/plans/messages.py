@@ -7,10 +7,12 @@ from pyspark.sql.types import MapType
 from ticketrail import schemas
 from ticketrail.functions.json_values import json_type
 from ticketrail.functions.times import to_millis
+from ticketrail.inputs import read_order_messages
 from ticketrail.operators.changes import change_log, only_changes, rejection_reason
 from ticketrail.operators.envelope import decode_value, flatten_change, order_events, parse_envelope
 from ticketrail.operators.facets import top_per_group
 from ticketrail.operators.ordered import previous, scan_in_order
+from ticketrail.parallel import side_by_side, spread
 from ticketrail.sources.tables import all_messages, open_source, read_table
 from ticketrail.storage.tables import publish
 from ticketrail.storage.workspace import output_folder, pin
@@ -20,7 +22,7 @@ _OFFSET_BLOCK_BITS = 12
 
 def change_event_parse(spark: SparkSession, source: str) -> DataFrame:
     """Every order message as a flat, typed event; what cannot be read is null rather than an error."""
-    parsed = parse_envelope(read_table(spark, source, "order_messages"), schemas.full_event(schemas.ORDER))
+    parsed = parse_envelope(read_order_messages(spark, source), schemas.full_event(schemas.ORDER))
     return flatten_change(parsed, schemas.ORDER).select(
         "msg_partition",
         "msg_offset",
@@ -37,7 +39,7 @@ def change_event_parse(spark: SparkSession, source: str) -> DataFrame:
 
 def operation_counts(spark: SparkSession, source: str) -> DataFrame:
     """Order messages per operation code, before any filtering; unreadable ones count under null."""
-    events = order_events(read_table(spark, source, "order_messages"), fields=())
+    events = order_events(read_order_messages(spark, source), fields=())
     return events.groupBy("op").agg(F.count("*").alias("count"), F.count("order_id").alias("with_id"))
 
 
@@ -60,35 +62,39 @@ def message_preview(spark: SparkSession, source: str, *, raw: int = 20, parsed:
 def rejected_message_quarantine(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Split the order topic into a table of changes and a quarantine, by reason, of everything else."""
     out = output_folder(spark, out)
-    events = decode_value(order_events(read_table(spark, source, "order_messages")))
+    events = decode_value(order_events(read_order_messages(spark, source)))
     # Both tables come from one parse. Only rejected messages keep their bulky text.
     sorted_out = pin(
         events.withColumn("reason", rejection_reason("order_id"))
         .withColumn("json", F.when(F.col("reason").isNotNull(), F.col("json")))
         .drop("msg_key", "msg_value", "topic", "event")
     )
-    publish(change_log(only_changes(sorted_out, "order_id")), f"{out}/order_changes")
     rejected = sorted_out.where("reason IS NOT NULL")
     rejected = rejected.select("msg_partition", "msg_offset", "received_at", "reason", "json")
-    return publish(rejected, f"{out}/rejected_messages", partition_by=["reason"])
+    quarantined, _ = side_by_side(
+        spark,
+        lambda: publish(rejected, f"{out}/rejected_messages", partition_by=["reason"]),
+        lambda: publish(change_log(only_changes(sorted_out, "order_id")), f"{out}/order_changes"),
+    )
+    return quarantined
 
 
 def schema_drift_report(spark: SparkSession, source: str) -> DataFrame:
     """The fields and JSON types that order row images really have, declared or not."""
     untyped = schemas.record(after=MapType(schemas.TEXT, schemas.ANY_JSON))
-    parsed = parse_envelope(read_table(spark, source, "order_messages"), untyped)
-    fields = F.transform(
-        F.map_entries("event.after"),
-        lambda entry: F.struct(entry["key"].alias("field"), json_type(entry["value"]).alias("json_type")),
+    parsed = parse_envelope(read_order_messages(spark, source), untyped)
+    shape = F.expr("transform(map_entries(event.after), e -> struct(e.key, schema_of_variant(e.value) AS kind))")
+    # Nearly all images share a few shapes, so the fields of a shape are listed once, after counting.
+    shapes = (
+        parsed.withColumn("shape", shape)
+        .groupBy("shape")
+        .agg(F.count("*").alias("messages"), F.min("received_at").alias("first"), F.max("received_at").alias("last"))
     )
+    fields = F.transform("shape", lambda e: F.struct(e["key"].alias("field"), json_type(e["kind"]).alias("json_type")))
     return (
-        parsed.select("received_at", F.inline(F.array_distinct(fields)))
+        shapes.select(F.inline(F.array_distinct(fields)), "messages", "first", "last")
         .groupBy("field", "json_type", F.col("field").isin(schemas.ORDER.names).alias("declared"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
-        )
+        .agg(F.sum("messages").alias("messages"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
     )
 
 
@@ -116,7 +122,7 @@ def approx_replication_lag(spark: SparkSession, source: str, *, accuracy: int =
     lag = F.try_subtract(to_millis(F.col("received_at")), F.col("event.source.ts_ms"))
     quantiles = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     daily = (
-        parse_envelope(all_messages(open_source(spark, source)), commit_only)
+        parse_envelope(spread(all_messages(open_source(spark, source))), commit_only)
         .select("topic", F.col("received_at").cast("date").alias("day"), lag.alias("lag"))
         .where("lag IS NOT NULL")
         .groupBy("topic", "day")

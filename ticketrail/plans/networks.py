@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketrail.operators.changes import dimension_changes, upserts
+from ticketrail.inputs import read_dimension_changes
+from ticketrail.operators.changes import upserts
 from ticketrail.operators.graphs import connected_components, page_rank
 from ticketrail.operators.joins import join_summary
 from ticketrail.operators.ordered import previous, scan_in_order
@@ -21,7 +22,7 @@ def linked_customer_accounts(
     ``fillers`` are addresses that people enter in place of their own; they connect nobody.
     """
     tables = open_source(spark, source)
-    logged = upserts(dimension_changes(tables.read("dimension_messages"), ["email"], ["customers"]))
+    logged = upserts(read_dimension_changes(spark, source, ["email"], ["customers"]))
     emails = tables.read("customers").select("id", "email").unionByName(logged.select("id", "email"))
     accounts = pin(emails.select("id", F.trim(F.lower("email")).alias("address")).distinct())
 
@@ -32,7 +33,8 @@ def linked_customer_accounts(
 
     grouped = accounts.selectExpr("id AS node").distinct().join(members, "node", "left")
     sizes = members.groupBy(F.col("root").alias("group_id")).count()
-    return join_summary(grouped.withColumn("group_id", F.coalesce("root", "node")), sizes, "group_id", "left").selectExpr(
+    grouped = grouped.withColumn("group_id", F.coalesce("root", "node"))
+    return join_summary(grouped, sizes, "group_id", "left").selectExpr(
         "node AS customer_id", "group_id", "coalesce(count, 0) + 1 AS group_size"
     )
 

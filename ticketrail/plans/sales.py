@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketrail.inputs import read_order_changes
 from ticketrail.operators.baskets import frequent_pairs
-from ticketrail.operators.changes import order_changes
 from ticketrail.operators.enrich import RESTAURANTS
 from ticketrail.operators.joins import union_all
 from ticketrail.operators.ordered import running_sum, scan_in_order
@@ -79,7 +79,7 @@ def restaurant_cancellation_rates(spark: SparkSession, source: str) -> DataFrame
     tables = open_source(spark, source)
     upsert_position = F.when(~F.col("is_deleted"), F.col("position"))
     orders = (
-        order_changes(tables.read("order_messages"), ["restaurant_id"])
+        read_order_changes(spark, source, ["restaurant_id"])
         .groupBy("order_id")
         .agg(
             F.max_by("restaurant_id", upsert_position).alias("restaurant_id"),
@@ -88,7 +88,11 @@ def restaurant_cancellation_rates(spark: SparkSession, source: str) -> DataFrame
             F.max_by("is_deleted", "position").alias("cancelled"),
         )
     )
-    counts = {"total_orders": F.count("*"), "edited_orders": F.count_if("edited"), "cancelled_orders": F.count_if("cancelled")}
+    counts = {
+        "total_orders": F.count("*"),
+        "edited_orders": F.count_if("edited"),
+        "cancelled_orders": F.count_if("cancelled"),
+    }
     rates = orders.where("written").groupBy("restaurant_id").agg(*(count.alias(name) for name, count in counts.items()))
     return RESTAURANTS.attach(rates, tables).selectExpr(
         "restaurant_id", "restaurant", *counts, "cancelled_orders / total_orders AS cancel_rate"
@@ -97,12 +101,13 @@ def restaurant_cancellation_rates(spark: SparkSession, source: str) -> DataFrame
 
 def menu_items_ordered_together(spark: SparkSession, source: str, *, min_meals: int = 2) -> DataFrame:
     """Pairs of items that share meals. A meal is what one customer ordered at one restaurant on one day."""
-    orders = read_table(spark, source, ORDERS).dropna(subset=["customer_id", "restaurant_id", "menu_item_id", "created_at"])
+    needed = ["customer_id", "restaurant_id", "menu_item_id", "created_at"]
+    orders = read_table(spark, source, ORDERS).dropna(subset=needed)
     meal = F.struct("customer_id", "restaurant_id", F.col("created_at").cast("date").alias("day"))
     contents = pin(orders.select(meal.alias("basket"), F.col("menu_item_id").alias("item")).distinct())
     all_meals = contents.select(F.count_distinct("basket")).scalar()
     pairs = frequent_pairs(contents, min_meals).toDF("item_a", "item_b", "meals", "meals_a", "meals_b")
-    return pairs.withColumn("lift", F.col("meals").cast("double") * all_meals / (F.col("meals_a").cast("double") * F.col("meals_b")))
+    return pairs.withColumn("lift", F.expr("double(meals)") * all_meals / F.expr("double(meals_a) * meals_b"))
 
 
 def approx_distinct_customers(

@@ -1,86 +1,158 @@
-"""Searching orders by customer, restaurant, menu item and description."""
+"""Searching orders by customer, restaurant, menu item and description.
+
+Names are matched in the dimension tables, once each. Only the matches are joined to the orders, by id,
+so descriptions are never shuffled along to fetch a name.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketrail.functions.text import search_terms
+from ticketrail.inputs import read_order_texts
 from ticketrail.operators import search
-from ticketrail.operators.enrich import RESTAURANTS, order_documents
+from ticketrail.operators.enrich import DIMENSIONS, LABEL_KEYS, RESTAURANTS, enrich
 from ticketrail.operators.facets import FACET_SIZE, top_facets
-from ticketrail.sources.tables import open_source
+from ticketrail.operators.joins import join_selection, union_all
+from ticketrail.operators.words import term_frequencies
+from ticketrail.schemas import POSTING
+from ticketrail.sources.tables import ORDERS, TableSource, open_source
 from ticketrail.storage.tables import SnapshotTable
 from ticketrail.storage.workspace import output_folder
 
 # Up to this many wanted terms are handed to the index scan as a filter; more are only joined.
 MAX_PUSHED_TERMS = 500
 
+_ALL_NAMES = tuple(LABEL_KEYS)
+_SEARCHED_NAMES = tuple(field for field in search.SEARCHED_FIELDS if field in LABEL_KEYS)
+_NAME = ["field", "text_id"]
+
 
 class SearchIndex:
-    """A stored inverted index under ``root``: postings sorted by term, and statistics per field."""
+    """A stored inverted index under ``root``: postings, and statistics per field.
+
+    Each file of postings is sorted by term, so a lookup reads only the Parquet pages that can hold its
+    terms. Files are not sorted against each other: that spares the build a shuffle, and spreads the
+    commonest term over all of them.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._postings = SnapshotTable(spark, f"{root}/search_postings")
-        self._statistics = SnapshotTable(spark, f"{root}/search_statistics")
+        self.postings = SnapshotTable(spark, f"{root}/search_postings", POSTING)
+        self.statistics = SnapshotTable(spark, f"{root}/search_statistics")
 
     def exists(self) -> bool:
-        return self._statistics.exists()
-
-    def build(self, documents: DataFrame) -> DataFrame:
-        """Index ``documents`` in place of whatever was indexed before, and return the postings."""
-        version = self._postings.next_version()
-        columns = ["field", "term", "order_id", "tf", "dl"]
-        entries = search.postings(documents, search.INDEXED_FIELDS).select(*columns)
-        # The order id in the sort key spreads a very common term over as many files as it needs.
-        stored = self._postings.overwrite(entries.orderBy("term", "field", "order_id"), version)
-        self._statistics.overwrite(search.field_statistics(documents, search.INDEXED_FIELDS), version)
+        return self.statistics.exists()
+
+    def replace(self, entries: DataFrame) -> DataFrame:
+        """Store the postings ``entries`` in place of whatever was indexed before, and return them."""
+        version = self.postings.next_version()
+        stored = self.postings.overwrite(entries.sortWithinPartitions("term"), version)
+        self.statistics.overwrite(search.field_statistics(stored), version)
         return stored
 
     def score(self, requests: DataFrame) -> DataFrame:
-        """Score the indexed documents for all search ``requests``, reading only the terms they name."""
+        """Score the indexed fields for all search ``requests``, reading only the terms that they name."""
         # The statistics are written last, so their version is the newest that both tables have.
-        before = self._statistics.next_version()
-        entries = self._postings.read(before)
+        before = self.statistics.next_version()
+        entries = self.postings.read(before)
         wanted = search.query_terms(search.clean_searches(requests))
         terms = wanted.select("term").distinct().take(MAX_PUSHED_TERMS + 1)
         if len(terms) <= MAX_PUSHED_TERMS:
             entries = entries.where(F.col("term").isin([row.term for row in terms]))
-        return search.score_documents(search.matching_postings(entries, wanted), self._statistics.read(before), wanted)
+        matched = entries.join(wanted, ["field", "term"], "left_semi")
+        matched = matched.selectExpr("*", "order_id AS text_id", "1L AS holders")
+        return search.score_texts(matched, self.statistics.read(before), wanted)
 
 
 def order_search(spark: SparkSession, source: str, *, size: int = search.HITS_PER_SEARCH) -> DataFrame:
-    """The best-matching orders for each search text, by BM25."""
+    """The best-matching orders for each search text, by BM25.
+
+    Any word of the text may match the customer, the item or the description; the restaurant matches
+    only by its whole, exact name. Ties go to the lower order id, and a blank text finds nothing.
+    """
     tables = open_source(spark, source)
-    return search.search_documents(order_documents(tables), tables.read("search_requests"), size)
+    orders = _orders(tables)
+    uses = _name_uses(orders, _SEARCHED_NAMES)
+    holders = uses.groupBy(*_NAME).agg(F.min("order_id").alias("order_id"), F.count("*").alias("holders"))
+    descriptions = search.own_texts(read_order_texts(spark, source), ["description"])
+    texts = descriptions.unionByName(_names(tables, _SEARCHED_NAMES).join(holders, _NAME))
+
+    wanted = search.query_terms(search.clean_searches(tables.read("search_requests")))
+    matched, statistics = search.scan_texts(texts, wanted)
+    leaders = search.best_per_field(search.score_texts(matched, statistics, wanted), size)
+    # A leading name hands its score to all of its orders, and a description to its own.
+    all_uses = uses.unionByName(orders.selectExpr("order_id", "'description' AS field", "order_id AS text_id"))
+    scores = join_selection(all_uses, leaders.drop("order_id"), _NAME)
+    return search.as_results(enrich(search.best_hits(scores, orders, size), tables))
 
 
 def search_index_build(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Build the inverted index over all orders, so that later searches need not read their text."""
-    return SearchIndex(spark, output_folder(spark, out)).build(order_documents(open_source(spark, source)))
+    """Build the inverted index over all orders, so that later searches need not read their text.
+
+    Returns one row per field, term and order, with the term's count ``tf`` and the field's length ``dl``.
+    """
+    orders = read_order_texts(spark, source)
+    in_names = search.postings(_names(open_source(spark, source), _ALL_NAMES), ["text_id"])
+    named = _name_uses(orders, _ALL_NAMES).join(in_names, _NAME).drop("text_id")
+    described = term_frequencies(orders, search_terms(F.col("description")), ["order_id"])
+    entries = named.unionByName(described.withColumn("field", F.lit("description")))
+    return SearchIndex(spark, output_folder(spark, out)).replace(entries)
 
 
 def indexed_order_search(
     spark: SparkSession, source: str, out: str | None = None, *, size: int = search.HITS_PER_SEARCH
 ) -> DataFrame:
     """Answer every search from the stored index under ``out``, which is built first if it is missing."""
-    tables = open_source(spark, source)
-    documents = order_documents(tables)
-    index = SearchIndex(spark, output_folder(spark, out))
+    tables, out = open_source(spark, source), output_folder(spark, out)
+    index = SearchIndex(spark, out)
     if not index.exists():
-        index.build(documents)
-    return search.best_hits(index.score(tables.read("search_requests")), documents, size)
+        search_index_build(spark, source, out)
+    hits = search.best_hits(index.score(tables.read("search_requests")), _orders(tables), size)
+    return search.as_results(enrich(hits, tables))
 
 
 def keyword_lookup(spark: SparkSession, source: str) -> DataFrame:
-    """The orders whose restaurant, category, customer or item is exactly a search text."""
+    """All orders whose restaurant, category, customer or item is exactly a trimmed search text."""
     tables = open_source(spark, source)
-    return search.keyword_matches(order_documents(tables), tables.read("search_requests"))
+    searches = search.clean_searches(tables.read("search_requests")).withColumnRenamed("q", "text")
+    matches = _names(tables, _ALL_NAMES).join(searches, "text")
+    found = join_selection(_name_uses(_orders(tables), _ALL_NAMES), matches, _NAME)
+    return found.select("search_id", "field", "order_id")
 
 
 def search_facets(spark: SparkSession, source: str, *, size: int = FACET_SIZE) -> DataFrame:
     """For each search, the number of all its hits and the restaurants and categories most of them are in."""
     tables = open_source(spark, source)
+    orders, order = read_order_texts(spark, source), ["order_id", "restaurant_id"]
     searches = search.clean_searches(tables.read("search_requests"))
-    document = ["order_id", "restaurant_id"]
-    entries = search.postings(order_documents(tables), search.SEARCHED_FIELDS, document)
-    hits = entries.join(search.query_terms(searches), ["field", "term"]).select("search_id", *document).distinct()
+    wanted = search.query_terms(searches)
+
+    names = search.matching_texts(_names(tables, _SEARCHED_NAMES), wanted).distinct()
+    by_name = join_selection(_name_uses(orders, _SEARCHED_NAMES, order), names, _NAME)
+    by_description = search.matching_texts(search.as_texts(orders, ["description"], order), wanted)
+    hits = union_all([by_name, by_description]).select("search_id", *order).distinct()
     tallies = RESTAURANTS.attach(hits.groupBy("search_id", "restaurant_id").count(), tables)
     return top_facets(tallies, searches.select("search_id"), size)
+
+
+def _orders(tables: TableSource) -> DataFrame:
+    return tables.read(ORDERS).withColumnRenamed("id", "order_id")
+
+
+def _names(tables: TableSource, fields: Sequence[str]) -> DataFrame:
+    """The dimensions' values in ``fields`` as texts; ``text_id`` is the id of the dimension row."""
+    return union_all(
+        search.as_texts(
+            dimension.lookup(tables),
+            [label for label in dimension.labels if label in fields],
+            [f"{dimension.key} AS text_id"],
+        )
+        for dimension in DIMENSIONS
+    )
+
+
+def _name_uses(orders: DataFrame, fields: Sequence[str], keep: Sequence[str] = ("order_id",)) -> DataFrame:
+    """For each order and each of ``fields``, the ``text_id`` of the name that it has there."""
+    pairs = ", ".join(f"'{field}', {LABEL_KEYS[field]}" for field in fields)
+    return orders.selectExpr(*keep, f"stack({len(fields)}, {pairs}) AS (field, text_id)")

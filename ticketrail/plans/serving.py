@@ -1,42 +1,38 @@
 """Building, repairing and exporting the keyed table of current orders outside a running stream."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.functions.times import instant
-from ticketrail.operators.changes import dimension_changes, last_change, order_changes
-from ticketrail.operators.enrich import DIMENSIONS, as_served, document_json, order_documents, with_order_time
+from ticketrail.inputs import read_dimension_changes, read_order_changes
+from ticketrail.operators.changes import last_change, order_state
+from ticketrail.operators.enrich import DIMENSIONS, LABEL_KEYS, Dimension, as_served, document_json, order_documents
 from ticketrail.operators.joins import union_all
+from ticketrail.parallel import side_by_side
 from ticketrail.schemas import DOCUMENT, ORDER_FIELDS, subset
-from ticketrail.sources.tables import open_source, read_table
+from ticketrail.sources.tables import open_source
 from ticketrail.storage.keyed import KeyedTable, ReplicaTable
 from ticketrail.storage.tables import publish
 from ticketrail.storage.workspace import output_folder, pin
 
 ORDER_STATE = subset(DOCUMENT, ["order_id", *ORDER_FIELDS])
 
-_LABELS = [label for dimension in DIMENSIONS for label in dimension.labels]
-
-
-def order_state(changes: DataFrame) -> DataFrame:
-    """One row per order from its last change. A deleted order stays as a marker without fields."""
-    last = with_order_time(last_change(changes, ["order_id"], *ORDER_FIELDS))
-    return last.withColumns({name: F.when(~F.col("is_deleted"), F.col(name)) for name in ORDER_FIELDS})
-
 
 def current_orders_rebuild(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Rebuild the keyed order state from all messages, as a new version of its table.
 
     Log positions and delete markers are kept, so that a stream can carry on from the result.
     """
-    state = order_state(order_changes(read_table(spark, source, "order_messages")))
+    state = order_state(read_order_changes(spark, source))
     stored = publish(state, f"{output_folder(spark, out)}/order_state")
     return stored.select("order_id", "position.lsn", "position.event_ts_ms", "is_deleted", *ORDER_FIELDS)
 
 
 def deleted_order_keys(spark: SparkSession, source: str) -> DataFrame:
     """Every order that was ever deleted, for purging other stores, and whether it has come back since."""
-    changes = order_changes(read_table(spark, source, "order_messages"), fields=())
+    changes = read_order_changes(spark, source, fields=())
     orders = changes.groupBy("order_id").agg(
         F.count_if("is_deleted").alias("delete_messages"),
         F.max(F.when(F.col("is_deleted"), F.col("lsn"))).alias("last_delete_lsn"),
@@ -55,7 +51,7 @@ def serving_merge(
     tables = open_source(spark, source)
     orders = ReplicaTable(spark, f"{output_folder(spark, out)}/merged_orders", ORDER_STATE, ["order_id"])
     orders.create_if_missing(as_served(tables.read("food_orders_prior")))
-    newer = order_changes(tables.read("order_messages")).where(F.col("committed_at") >= instant(since))
+    newer = read_order_changes(spark, source).where(F.col("committed_at") >= instant(since))
     applied = orders.apply(order_state(newer))
     actions = applied.select("order_id", F.when(F.isnull("replaced"), "inserted").otherwise("replaced").alias("action"))
     return orders.read().join(actions, "order_id", "left").fillna({"action": "kept"})
@@ -74,12 +70,13 @@ def serving_document_export(spark: SparkSession, source: str, out: str | None =
 def dimension_extract(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Copy the three dimensions from the database, or a folder, into the lookups that enrichment joins."""
     tables, out = open_source(spark, source), output_folder(spark, out)
-    extracted = []
-    for dimension in DIMENSIONS:
+
+    def extract(dimension: Dimension) -> DataFrame:
         lookup = publish(dimension.lookup(tables), f"{out}/{dimension.name}_lookup")
         renamed = lookup.withColumnsRenamed({dimension.key: "id", **dimension.labels})
-        extracted.append(renamed.select(F.lit(dimension.name).alias("dimension"), "*"))
-    return union_all(extracted)
+        return renamed.select(F.lit(dimension.name).alias("dimension"), "*")
+
+    return union_all(side_by_side(spark, *(partial(extract, dimension) for dimension in DIMENSIONS)))
 
 
 def refresh_names(serving: KeyedTable, changes: DataFrame) -> DataFrame:
@@ -95,17 +92,15 @@ def refresh_names(serving: KeyedTable, changes: DataFrame) -> DataFrame:
         compared = compared.join(changed, dimension.key, "left")
         fresh |= {name: F.nvl2(F.col(news), F.col(news)[name], F.col(name)) for name in dimension.labels}
 
-    stored_names = F.struct(*_LABELS)
-    fresh_names = F.struct(*(fresh[name].alias(name) for name in _LABELS))
+    stored_names = F.struct(*LABEL_KEYS)
+    fresh_names = F.struct(*(fresh[name].alias(name) for name in LABEL_KEYS))
     stale = pin(compared.select(*DOCUMENT.names, fresh_names.alias("fresh")).where(F.col("fresh") != stored_names))
     if not stale.isEmpty():
-        serving.put(stale.drop(*_LABELS).select("*", "fresh.*"))
+        serving.put(stale.drop(*LABEL_KEYS).select("*", "fresh.*"))
 
-    fields = [
-        F.struct(F.lit(name).alias("field"), F.col(name).alias("stored_value"), F.col("fresh")[name].alias("fresh_value"))
-        for name in _LABELS
-    ]
-    return stale.select("order_id", F.inline(F.array(*fields))).where("NOT stored_value <=> fresh_value")
+    triples = ", ".join(f"'{name}', {name}, fresh.{name}" for name in LABEL_KEYS)
+    fields = f"stack({len(LABEL_KEYS)}, {triples}) AS (field, stored_value, fresh_value)"
+    return stale.selectExpr("order_id", fields).where("NOT stored_value <=> fresh_value")
 
 
 def stale_name_refresh(
@@ -115,5 +110,5 @@ def stale_name_refresh(
     tables = open_source(spark, source)
     serving = KeyedTable(spark, f"{output_folder(spark, out)}/refreshed_orders", DOCUMENT, ["order_id"])
     serving.create_if_missing(order_documents(tables))
-    changes = dimension_changes(tables.read("dimension_messages"), ["name", "category"])
+    changes = read_dimension_changes(spark, source, ["name", "category"])
     return refresh_names(serving, changes.where(F.col("committed_at") >= instant(since)))

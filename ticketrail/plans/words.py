@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.functions.text import cloud_words
+from ticketrail.inputs import read_order_texts
 from ticketrail.operators.words import CLOUD_SIZE, term_frequencies, top_words, word_counts
-from ticketrail.sources.tables import ORDERS, read_table
 
 # A frequent-items sketch of n counters is off by at most this many times 1 / n of all occurrences.
 _SKETCH_ERROR_FACTOR = 3.5
@@ -16,18 +16,18 @@ _SKETCH_MERGERS = 256
 
 def word_cloud(spark: SparkSession, source: str, *, size: int = CLOUD_SIZE) -> DataFrame:
     """The commonest words in order descriptions, with the weights to show them at."""
-    return top_words(word_counts(read_table(spark, source, ORDERS)), size=size)
+    return top_words(word_counts(read_order_texts(spark, source)), size=size)
 
 
 def word_cloud_by_restaurant(spark: SparkSession, source: str, *, size: int = CLOUD_SIZE) -> DataFrame:
     """A word cloud for each restaurant, from the descriptions of its own orders."""
-    orders = read_table(spark, source, ORDERS).where("restaurant_id IS NOT NULL")
+    orders = read_order_texts(spark, source).where("restaurant_id IS NOT NULL")
     return top_words(word_counts(orders, ["restaurant_id"]), ["restaurant_id"], size)
 
 
 def word_frequencies(spark: SparkSession, source: str) -> DataFrame:
     """The whole vocabulary: each word's occurrences, and the orders and restaurants that it occurs with."""
-    uses = term_frequencies(read_table(spark, source, ORDERS), cloud_words(F.col("description")), ["restaurant_id"])
+    uses = term_frequencies(read_order_texts(spark, source), cloud_words(F.col("description")), ["restaurant_id"])
     return uses.groupBy(F.col("term").alias("word")).agg(
         F.sum("tf").alias("count"),
         F.count("*").alias("total_orders"),
@@ -45,7 +45,7 @@ def approx_frequent_words(
     """
     counters = math.ceil(2 * _SKETCH_ERROR_FACTOR / tolerance)
     threshold = share - tolerance / 2
-    words = read_table(spark, source, ORDERS).select(
+    words = read_order_texts(spark, source).select(
         (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"),
         F.explode(cloud_words(F.col("description"))).alias("word"),
     )

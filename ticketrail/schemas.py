@@ -83,6 +83,9 @@ DOCUMENT = record(
     created_at=TIME,
 )
 
+# One entry of the search index: a term occurs ``tf`` times among the ``dl`` terms of an order's field.
+POSTING = record(field=TEXT, term=TEXT, order_id=LONG, tf=INT, dl=INT)
+
 # The fields of a change event's ``source`` block, as the capture connector sends them.
 EVENT_SOURCE = record(
     version=TEXT,

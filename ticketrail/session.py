@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams checkpoint a frame or two in every micro-batch; have Spark drop them once unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # No job adds jars to its session. Without a class loader per session, generated code compiles faster
+    # and is shared between streams and batch queries.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression slows down the planning of each batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

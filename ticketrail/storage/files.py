@@ -1,8 +1,15 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches ``path`` and nothing else."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Files:
     """The file system that holds ``location``, configured as the session's readers would be."""
 
@@ -11,9 +18,10 @@ class Files:
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(location).getFileSystem(configuration)
 
-    def glob(self, pattern: str) -> list[str]:
-        """The full paths that match ``pattern``."""
-        return [match.getPath().toString() for match in self._system.globStatus(self._path(pattern)) or ()]
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The full paths that match ``pattern`` below ``folder``."""
+        matches = self._system.globStatus(self._path(f"{literal(folder)}/{pattern}"))
+        return [match.getPath().toString() for match in matches or ()]
 
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))

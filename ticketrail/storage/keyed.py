@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketrail.operators.joins import join_null_safe
+from ticketrail.operators.joins import broadcast_if_few, join_null_safe
 from ticketrail.operators.merge import apply_upserts, greatest_per_key
 from ticketrail.schemas import BOOLEAN, LONG, POSITION, record, subset
 from ticketrail.storage.tables import Segment, Table
@@ -26,7 +26,7 @@ class _MergedOnRead(Table, ABC):
 
     max_segments = 16
     # Below this size, scanning the whole table is quicker than finding out what to skip.
-    min_bytes_to_prune = 256 * 2**20
+    min_bytes_to_prune = 64 * 2**20
 
     def __init__(self, spark: SparkSession, path: str, stored: StructType, key: Sequence[str]):
         super().__init__(spark, path, stored)
@@ -42,13 +42,18 @@ class _MergedOnRead(Table, ABC):
         """Whether a folded row still says anything when no older segment lies beneath it."""
 
     def stored(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The folded rows that agree with a row of ``keys``, which holds some or all key columns."""
+        """The folded rows that agree with a row of ``keys``, which holds some or all key columns.
+
+        Looking up a few keys in a large table skips most of its files and shuffles none of the rest.
+        ``keys`` is then read three times, so it should be cheap to compute.
+        """
         segments = self.segments(before)
         rows = self._scan(segments)
-        lead = self.key[0]
-        prunable = lead in keys.columns and self.schema[lead].dataType == LONG
-        if segments and prunable and sum(self._measure(segments)) >= self.min_bytes_to_prune:
-            rows = rows.where(key_ranges(keys, lead))
+        if segments and sum(self._measure(segments)) >= self.min_bytes_to_prune:
+            lead = self.key[0]
+            if lead in keys.columns and self.schema[lead].dataType == LONG:
+                rows = rows.where(key_ranges(keys, lead))
+            keys = broadcast_if_few(keys)
         rows = join_null_safe(rows, keys, keys.columns, "left_semi")
         return self._fold(rows) if len(segments) > 1 else rows
 
@@ -96,13 +101,9 @@ class KeyedTable(_MergedOnRead):
     def put(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Write one row per key and return the rows as stored. ``is_deleted`` marks removals."""
         version = self.next_version() if version is None else version
-        defaults = {"is_deleted": F.lit(False)}
-        absent = {
-            column.name: defaults.get(column.name, F.lit(None).cast(column.dataType))
-            for column in self.schema
-            if column.name not in rows.columns
-        }
-        return self._commit(rows.withColumns({**absent, "written_in": F.lit(version).cast(LONG)}), version)
+        given = set(rows.columns)
+        absent = {name: F.lit(False if name == "is_deleted" else None) for name in set(self.schema.names) - given}
+        return self._commit(rows.withColumns({**absent, "written_in": F.lit(version)}), version)
 
     def replace(self, old: DataFrame, new: DataFrame, version: int) -> None:
         """Swap the stored rows ``old`` for ``new``, writing only what differs between them."""
@@ -117,16 +118,16 @@ class KeyedTable(_MergedOnRead):
     def read(self, before: int | None = None) -> DataFrame:
         """The live rows."""
         segments = self.segments(before)
-        rows = self._scan(segments[:1]).where(~F.col("is_deleted"))
+        rows = self._scan(segments[:1]).where("NOT is_deleted")
         if newer := segments[1:]:
             # The oldest segment is the bulk of the table; it only passes through an anti-join.
             recent = self._fold(self._scan(newer)) if len(newer) > 1 else self._scan(newer)
-            rows = apply_upserts(rows, recent, self.key).where(~F.col("is_deleted"))
-        return rows.select(*self.columns)
+            rows = apply_upserts(rows, recent, self.key).where("NOT is_deleted")
+        return rows.selectExpr(*self.columns)
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The live rows that agree with a row of ``keys``."""
-        return self.stored(keys, before).where(~F.col("is_deleted")).select(*self.columns)
+        return self.stored(keys, before).where("NOT is_deleted").selectExpr(*self.columns)
 
     def keys_that_held(self, values: DataFrame, before: int | None = None) -> DataFrame:
         """The keys of all rows that agree with a row of ``values``, and of some that once did."""
@@ -152,22 +153,25 @@ class ReplicaTable(KeyedTable):
         super().__init__(spark, path, stored, key)
         self.columns = schema.names
 
-    def apply(self, changes: DataFrame, version: int | None = None, *, by_arrival: bool = False) -> DataFrame:
+    def apply(
+        self, changes: DataFrame, version: int | None = None, *, by_arrival: bool = False, pinned: bool = False
+    ) -> DataFrame:
         """Apply at most one change per key, and return those that took effect.
 
         Their column ``replaced`` holds the values of the live row that they took the place of, if any.
-        With ``by_arrival`` a change takes effect even if the stored row is newer in the log.
+        With ``by_arrival`` a change takes effect even if the stored row is newer in the log. ``pinned``
+        says that ``changes`` is already cheap to read more than once.
         """
         version = self.next_version() if version is None else version
         # A marker keeps nothing of the row but its key.
-        values = [F.when(~F.col("is_deleted"), F.col(name)).alias(name) for name in self._values]
-        changes = changes.select(*self.key, *values, "position", "is_deleted")
+        values = [f"if(is_deleted, NULL, {name}) AS {name}" for name in self._values]
+        changes = changes.selectExpr(*self.key, *values, "position", "is_deleted")
         if self.segments(version):
-            changes = pin(changes)
-            stored = self.stored(changes.select(*self.key), version).select(
+            changes = changes if pinned else pin(changes)
+            stored = self.stored(changes.select(*self.key), version).selectExpr(
                 *self.key,
-                F.col("position").alias("stored_position"),
-                F.when(~F.col("is_deleted"), F.struct(*self._values)).alias("replaced"),
+                "position AS stored_position",
+                f"if(is_deleted, NULL, struct({', '.join(self._values)})) AS replaced",
             )
             changes = join_null_safe(changes, stored, self.key, "left")
             if not by_arrival:
@@ -176,10 +180,15 @@ class ReplicaTable(KeyedTable):
 
     def signed(self, applied: DataFrame) -> DataFrame:
         """The rows that ``applied`` added to the table, with ``sign`` 1, and removed, with ``sign`` -1."""
-        added = applied.where(~F.col("is_deleted")).select(*self.columns, F.lit(1).alias("sign"))
-        removed = applied.where("replaced IS NOT NULL").select(*self.key, "replaced.*", F.lit(-1).alias("sign"))
+        added = applied.where("NOT is_deleted").selectExpr(*self.columns, "1 AS sign")
+        removed = applied.where("replaced IS NOT NULL").selectExpr(*self.key, "replaced.*", "-1 AS sign")
         return added.unionByName(removed)
 
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        # What a row replaced matters only to the batch that wrote it.
+        nothing = F.lit(None).cast(self.schema["replaced"].dataType)
+        return super()._fold(rows.drop("replaced")).withColumn("replaced", nothing)
+
     def _worth_keeping(self) -> Column:
         return F.lit(True)
 
@@ -199,6 +208,7 @@ class CounterTable(_MergedOnRead):
         return self._commit(self._fold(amounts).where(self._worth_keeping()), version)
 
     def read(self, before: int | None = None) -> DataFrame:
+        """The sums of all keys that have a positive count."""
         segments = self.segments(before)
         rows = self._scan(segments)
         return (self._fold(rows) if len(segments) > 1 else rows).where(F.col(self._sums[0]) > 0)

@@ -11,13 +11,14 @@ A table has one writer at a time.
 import time
 import uuid
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketrail.storage.files import Files
+from ticketrail.parallel import side_by_side
+from ticketrail.storage.files import Files, literal
 
 MAX_ROWS_PER_FILE = 5_000_000
 
@@ -86,9 +87,14 @@ class Table:
         return f"{self.path}/{segment.name}"
 
     def _complete(self, pattern: str) -> list[Segment]:
-        markers = self._files.glob(f"{self.path}/segment={pattern}/_SUCCESS")
+        markers = self._files.glob(self.path, f"segment={pattern}/_SUCCESS")
         return [Segment.parse(marker.split("/")[-2]) for marker in markers]
 
+    def _newest(self, before: int | None) -> list[Segment]:
+        """The last segment below ``before``, if any. A stream usually finds it without a look at all others."""
+        just_before = self._complete(f"{before - 1:010d}-*") if before else []
+        return sorted(just_before)[:1] or self.segments(before)[-1:]
+
     def _write(self, rows: DataFrame, version: int | None, first: int | None = None) -> Segment:
         """Store ``rows`` as ``version``, by default the next one, unless that is already there."""
         last = self.next_version() if version is None else version
@@ -99,7 +105,8 @@ class Table:
             return min(written)
         segment = Segment.new(first, last)
         (
-            rows.select(*self.schema.names)
+            rows.selectExpr(*self.schema.names)
+            .to(self.schema)
             .write.format(self.file_format)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
@@ -118,10 +125,11 @@ class Table:
         if not folders:
             nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in self.schema]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
+        patterns = [literal(folder) for folder in folders]
         reader = self.spark.read.format(self.file_format).option("basePath", self.path)
         if self.schema is None:
-            return reader.load(list(folders)).drop("segment")
-        return reader.schema(self.schema).load(list(folders)).select(*self.schema.names)
+            return reader.load(patterns).drop("segment")
+        return reader.schema(self.schema).load(patterns).selectExpr(*self.schema.names)
 
     def _expire(self, live: Sequence[Segment]) -> None:
         """Remove segments that this very object wrote and that have long been superseded."""
@@ -141,10 +149,12 @@ class AppendTable(Table):
         return self._scan([self._write(rows, version)])
 
     def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those appended ``before`` a version."""
         return self._scan(self.segments(before))
 
     def read_last_append(self, before: int | None = None) -> DataFrame:
-        return self._scan(self.segments(before)[-1:])
+        """The rows of the newest append below version ``before``."""
+        return self._scan(self._newest(before))
 
 
 class SnapshotTable(Table):
@@ -153,32 +163,37 @@ class SnapshotTable(Table):
     def overwrite(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Replace the content with ``rows`` and return them as stored."""
         segment = self._write(rows, version)
-        self._expire(self.segments()[-1:])
+        self._expire([own for own in self._superseded_since if own.last >= segment.last])
         return self._scan([segment])
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._scan(self.segments(before)[-1:])
+        """The newest content, or the content as it was ``before`` a version."""
+        return self._scan(self._newest(before))
 
 
 class PartitionedTable(Table):
     """A table in which each write replaces just the partitions that it has rows for."""
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace, all at once, the partitions that occur in ``rows``."""
         # Rebalancing gives a small partition one file, and spreads a huge one over many tasks.
         self._write(rows.hint("rebalance", *self.partition_by), None)
         self._expire(list(self._live_folders()))
 
     def read(self) -> DataFrame:
+        """The newest content of every partition."""
         return self._scan_folders([folder for live in self._live_folders().values() for folder in live])
 
     def _live_folders(self) -> dict[Segment, list[str]]:
         """For each segment that still matters, the folders that no later one has replaced."""
+        if len(segments := self.segments()) == 1:
+            return {segments[0]: [self.folder(segments[0])]}
         layout = "/".join(f"{column}=*" for column in self.partition_by)
         replaced: set[str] = set()
         live = {}
-        for segment in reversed(self.segments()):
+        for segment in reversed(segments):
             root = self.folder(segment)
-            held = {path.partition(segment.name)[2] for path in self._files.glob(f"{root}/{layout}")}
+            held = {path.partition(segment.name)[2] for path in self._files.glob(root, layout)}
             if kept := held - replaced:
                 live[segment] = [root] if kept == held else [root + partition for partition in sorted(kept)]
             replaced |= held
@@ -188,3 +203,9 @@ class PartitionedTable(Table):
 def publish(rows: DataFrame, path: str, **layout) -> DataFrame:
     """Replace the :class:`SnapshotTable` at ``path`` with ``rows`` and return them as stored."""
     return SnapshotTable(rows.sparkSession, path, **layout).overwrite(rows)
+
+
+def publish_all(folder: str, **tables: DataFrame) -> None:
+    """Publish several ``tables`` side by side, each under its name in ``folder``."""
+    spark = next(iter(tables.values())).sparkSession
+    side_by_side(spark, *(partial(publish, rows, f"{folder}/{name}") for name, rows in tables.items()))

@@ -4,7 +4,7 @@ All three stand on the table of distinct changes. It tells them exactly which ch
 which earlier copies it displaces, so nothing is counted twice and nothing is dropped for lateness.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketrail.functions.times import MICROS_PER_MILLI, MICROS_PER_MINUTE, floor_div, from_micros, to_micros
@@ -29,7 +29,13 @@ class OrderVolume(ChangeDeduplicator):
     labels = record(category=TEXT)
 
     def __init__(
-        self, spark: SparkSession, root: str | None, tables: TableSource, *, length: str = "1 hour", slide: str = "15 minutes"
+        self,
+        spark: SparkSession,
+        root: str | None,
+        tables: TableSource,
+        *,
+        length: str = "1 hour",
+        slide: str = "15 minutes",
     ):
         super().__init__(spark, root)
         self.tables = tables
@@ -42,8 +48,11 @@ class OrderVolume(ChangeDeduplicator):
         return RESTAURANTS.attach(changes, self.tables)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        windowed = _creates(self.record(batch, version)).withColumn("window", F.window("committed_at", self.length, self.slide))
-        amounts = windowed.selectExpr("window.start AS window_start", "category", "total_orders AS new_orders", "total_quantity")
+        amounts = (
+            _creates(self.record(batch, version))
+            .withColumn("window", F.window("committed_at", self.length, self.slide))
+            .selectExpr("window.start AS window_start", "category", "total_orders AS new_orders", "total_quantity")
+        )
         self.windows.add(amounts, version)
 
 
@@ -112,12 +121,16 @@ class QuickCancellations(ChangeDeduplicator):
         creates = changes.where("op = 'c'").select(
             "order_id", slot.alias("slot"), F.col("lsn").alias("create_lsn"), at.alias("created"), *self.fields
         )
+        reachable_slots = F.explode(F.array(slot - 1, slot))
         deletes = changes.where("op = 'd'").select(
-            "order_id", F.explode(F.array(slot - 1, slot)).alias("slot"), F.col("lsn").alias("delete_lsn"), at.alias("deleted")
+            "order_id", reachable_slots.alias("slot"), F.col("lsn").alias("delete_lsn"), at.alias("deleted")
         )
         lifetime = F.col("deleted") - F.col("created")
-        pairs = creates.join(deletes, ["order_id", "slot"]).where("delete_lsn > create_lsn")
-        return pairs.where(lifetime.between(0, self.limit)).withColumn("lifetime_ms", floor_div(lifetime, MICROS_PER_MILLI))
+        return (
+            creates.join(deletes, ["order_id", "slot"])
+            .where(F.expr("delete_lsn > create_lsn") & lifetime.between(0, self.limit))
+            .withColumn("lifetime_ms", floor_div(lifetime, MICROS_PER_MILLI))
+        )
 
 
 def sessionize(moments: DataFrame, gap: int) -> DataFrame:
@@ -126,19 +139,20 @@ def sessionize(moments: DataFrame, gap: int) -> DataFrame:
     No session can end inside a slot of time as long as the gap. So orders are first aggregated to such
     slots, and the window sees one row per slot, however many orders a customer has.
     """
-
-    def totals() -> list[Column]:
-        return [F.sum(name).alias(name) for name in ("total_orders", "total_quantity")]
-
     at = to_micros(F.col("committed_at"))
-    slots = moments.groupBy("customer_id", floor_div(at, gap)).agg(F.min(at).alias("first"), F.max(at).alias("last"), *totals())
+    totals = [F.sum(name).alias(name) for name in ("total_orders", "total_quantity")]
     in_time = Window.partitionBy("customer_id").orderBy("first")
-    after_pause = F.col("first") - F.lag("last").over(in_time) > gap
     return (
-        slots.withColumn("after_pause", after_pause)
+        moments.groupBy("customer_id", floor_div(at, gap))
+        .agg(F.min(at).alias("first"), F.max(at).alias("last"), *totals)
+        .withColumn("after_pause", F.col("first") - F.lag("last").over(in_time) > gap)
         .withColumn("session", F.count_if("after_pause").over(in_time))
         .groupBy("customer_id", "session")
-        .agg(from_micros(F.min("first")).alias("session_start"), from_micros(F.max("last")).alias("session_end"), *totals())
+        .agg(
+            from_micros(F.min("first")).alias("session_start"),
+            from_micros(F.max("last")).alias("session_end"),
+            *totals,
+        )
         .drop("session")
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ticketrail.operators.changes import last_change, order_changes
 from ticketrail.operators.enrich import RESTAURANTS
 from ticketrail.operators.facets import rank_counts
+from ticketrail.parallel import spread
 from ticketrail.schemas import DOCUMENT, LONG, record, subset
 from ticketrail.sources.streams import table_stream
 from ticketrail.sources.tables import TableSource, open_source
@@ -51,7 +52,7 @@ class GoldCountsJob(StreamJob):
         self.gold = GoldTable(spark, self.root, label)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        changes = last_change(order_changes(batch, ["restaurant_id"]), ["order_id"], "restaurant_id")
+        changes = last_change(order_changes(spread(batch), ["restaurant_id"]), ["order_id"], "restaurant_id")
         moves = self.orders.signed(self.orders.apply(changes, version))
         self.tallies.add(moves.withColumnRenamed("sign", "total_orders"), version)
         self.gold.recount(RESTAURANTS.attach(self.tallies.read(), self.tables), version)

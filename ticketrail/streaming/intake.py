@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketrail.operators.capture import encode_messages, row_events
 from ticketrail.operators.joins import join_null_safe, union_all
+from ticketrail.parallel import side_by_side
 from ticketrail.plans.intake import OrderDesk
 from ticketrail.schemas import ORDER, ORDER_FIELDS
 from ticketrail.sources.streams import json_lines_stream, table_stream
@@ -50,8 +51,11 @@ def request_to_dashboard(spark: SparkSession, source: str, out: str | None = Non
         ]
         return union_all(counts)
 
-    before = pin(gold_after(tables.read(ORDERS), "r", lsn=1).withColumnRenamed("total_orders", "orders_before"))
-    inserted = OrderDesk(spark, f"{out}/intake", tables).take(tables.read("order_requests"), 1)
+    before, inserted = side_by_side(
+        spark,
+        lambda: pin(gold_after(tables.read(ORDERS), "r", lsn=1).withColumnRenamed("total_orders", "orders_before")),
+        lambda: OrderDesk(spark, f"{out}/intake", tables).take(tables.read("order_requests"), 1),
+    )
     both = join_null_safe(gold_after(inserted, "c", lsn=2), before, ["dimension", "name"], "left")
     return both.fillna({"orders_before": 0}).selectExpr(
         "dimension", "name", "orders_before", "total_orders - orders_before AS new_orders", "total_orders"

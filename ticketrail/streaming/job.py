@@ -53,9 +53,9 @@ class StreamJob(ABC):
 
     def _require_checkpoint(self) -> None:
         files = Files(self.spark, self.root)
-        if files.glob(f"{self.checkpoint}/offsets"):
+        if files.glob(self.checkpoint, "offsets"):
             return
-        folders = files.glob(f"{self.root}/*") + files.glob(f"{self.root}/*/*")
+        folders = files.glob(self.root, "*") + files.glob(self.root, "*/*")
         if any(Table(self.spark, folder).version() for folder in folders):
             raise RuntimeError(
                 f"{self.root} has tables but no checkpoint. Batches would be numbered from the start again "

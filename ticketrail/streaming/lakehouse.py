@@ -1,6 +1,7 @@
 """The main stream job: raw order messages to bronze, silver, a serving table and gold."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from ticketrail.operators.changes import net_effect, order_changes
 from ticketrail.operators.enrich import SILVER, enrich, with_order_time
 from ticketrail.operators.envelope import ImageRule, decode_value, stamp_ingest_time
 from ticketrail.operators.facets import FACETS
+from ticketrail.parallel import side_by_side, spread
 from ticketrail.schemas import DOCUMENT, LONG, MESSAGE, ORDER_FIELDS, TEXT, TIME, record
 from ticketrail.sources.streams import table_stream
 from ticketrail.sources.tables import TableSource, open_source
@@ -93,24 +95,27 @@ class OrderLakehouse(BronzeIngest):
         self.write_gold(applied.where("NOT is_deleted"), self.serving.signed(applied), 0)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        changes = order_changes(self.land(batch, version), image=self.image)
+        changes = order_changes(spread(self.land(batch, version)), image=self.image)
         # One row per order before any join, so an order that is rewritten all day is joined once.
         net = net_effect(changes, ["order_id"], "event_ts_ms", *ORDER_FIELDS)
         orders = pin(enrich(with_order_time(net), self.tables))
         if orders.isEmpty():
             return
-        written = self.silver.append(orders.where("upsert_position IS NOT NULL"), version)
-        applied = self.serving.apply(self._final_changes(orders), version, by_arrival=self.by_arrival)
+        written, applied = side_by_side(
+            self.spark,
+            lambda: self.silver.append(orders.where("upsert_position IS NOT NULL"), version),
+            lambda: self.serving.apply(self._final_changes(orders), version, by_arrival=self.by_arrival, pinned=True),
+        )
         self.write_gold(written, self.serving.signed(applied), version)
 
     def write_gold(self, written: DataFrame, moves: DataFrame, version: int) -> None:
         """Update the gold tables and the progress report without reading the serving table."""
-        for gold in self.gold.values():
-            if self.gold_per_batch:
-                gold.recount(written.withColumn("total_orders", F.lit(1)), version)
-            else:
-                gold.adjust(moves.withColumnRenamed("sign", "total_orders"), version)
-        self._report(written, moves, version)
+        if self.gold_per_batch:
+            update, tallies = GoldTable.recount, written.withColumn("total_orders", F.lit(1))
+        else:
+            update, tallies = GoldTable.adjust, moves.withColumnRenamed("sign", "total_orders")
+        updates = [partial(update, gold, tallies, version) for gold in self.gold.values()]
+        side_by_side(self.spark, *updates, partial(self._report, written, moves, version))
 
     def _final_changes(self, orders: DataFrame) -> DataFrame:
         """Settle, for each order, between its last upsert and its last delete in the batch."""

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.functions.times import instant
-from ticketrail.operators.changes import order_changes
-from ticketrail.plans.serving import order_state
+from ticketrail.operators.changes import order_changes, order_state
 from ticketrail.sources.streams import parquet_stream, table_stream
 from ticketrail.sources.tables import FolderSource
 from ticketrail.storage.tables import SnapshotTable

@@ -1,12 +1,15 @@
 """Streams that mirror the source: its change log without repeats, its dimensions, and fresh documents."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketrail.operators.changes import dimension_changes, distinct_changes, last_change, order_changes
-from ticketrail.operators.enrich import DIMENSIONS, Dimension, with_order_time
+from ticketrail.operators.changes import dimension_changes, distinct_changes, last_change, order_changes, order_state
+from ticketrail.operators.enrich import DIMENSIONS, Dimension, enrich
 from ticketrail.operators.envelope import TOPIC_PREFIX
 from ticketrail.operators.joins import join_summary, union_all
+from ticketrail.parallel import side_by_side, spread
 from ticketrail.schemas import (
     DIMENSION_FIELDS,
     DIMENSION_TABLES,
@@ -44,7 +47,8 @@ class ChangeDeduplicator(StreamJob):
 
     def record(self, batch: DataFrame, version: int) -> DataFrame:
         """Store the batch's changes; return those added (``sign`` 1) and the copies they displaced (-1)."""
-        changes = distinct_changes(order_changes(batch, self.fields), ["order_id"], "op", "committed_at", *self.fields)
+        delivered = order_changes(spread(batch), self.fields)
+        changes = distinct_changes(delivered, ["order_id"], "op", "committed_at", *self.fields)
         # In this table a delete is a row like any other.
         rows = self.label(changes).withColumn("is_deleted", F.lit(False))
         return self.changes.signed(self.changes.apply(rows, version))
@@ -70,12 +74,14 @@ class DimensionMirror(StreamJob):
 
     def mirror(self, messages: DataFrame, version: int) -> dict[str, DataFrame]:
         """Apply the messages; return the changes that took effect in each table that had any."""
-        changes = dimension_changes(messages, prefix=self.prefix)
+        changes = dimension_changes(spread(messages), prefix=self.prefix)
         latest = pin(last_change(changes, ["source_table", "id"], "lsn", *DIMENSION_FIELDS))
-        return {
-            name: self.dimensions[name].apply(latest.where(F.col("source_table") == name), version)
-            for (name,) in latest.select("source_table").distinct().take(len(self.dimensions))
-        }
+
+        def apply(name: str) -> tuple[str, DataFrame]:
+            return name, self.dimensions[name].apply(latest.where(F.col("source_table") == name), version, pinned=True)
+
+        changed = latest.select("source_table").distinct().take(len(self.dimensions))
+        return dict(side_by_side(self.spark, *(partial(apply, name) for (name,) in changed)))
 
     def read(self, name: str) -> DataFrame:
         """A dimension as it is now. This makes the mirror a table source that other jobs can enrich from."""
@@ -99,17 +105,15 @@ class FreshNamesServing(DimensionMirror):
         return orders.withColumn("is_order", F.lit(True)).unionByName(dimensions.withColumn("is_order", F.lit(False)))
 
     def process(self, batch: DataFrame, version: int) -> None:
-        applied = self.mirror(batch.where("NOT is_order"), version)
-        orders = pin(with_order_time(last_change(order_changes(batch.where("is_order")), ["order_id"], *ORDER_FIELDS)))
-        if self.serving.segments(version):
-            touched = orders.select("order_id")
-            for dimension in DIMENSIONS:
-                if dimension.table in applied:
-                    renamed = _renamed(dimension, applied[dimension.table])
-                    touched = touched.union(self.serving.keys_that_held(renamed, version))
-            stored = self.serving.stored(pin(touched.distinct()), version).select(*orders.columns)
-            orders = pin(last_change(orders.unionByName(stored), ["order_id"], *ORDER_FIELDS))
-
+        applied, orders = side_by_side(
+            self.spark,
+            lambda: self.mirror(batch.where("NOT is_order"), version),
+            lambda: pin(order_state(order_changes(spread(batch.where("is_order"))))),
+        )
+        if not self.serving.segments(version):
+            self.serving.put(enrich(orders, self), version)
+            return
+        orders = self._with_renamed_orders(orders, applied, version)
         documents = orders
         for dimension in DIMENSIONS:
             wanted = orders.select(F.col(dimension.key).alias("id")).distinct()
@@ -117,6 +121,16 @@ class FreshNamesServing(DimensionMirror):
             documents = join_summary(documents, names, dimension.key, "left")
         self.serving.put(documents, version)
 
+    def _with_renamed_orders(self, orders: DataFrame, applied: dict[str, DataFrame], version: int) -> DataFrame:
+        """The newest state of the batch's ``orders``, and of all that the ``applied`` dimension changes reach."""
+        touched = orders.select("order_id")
+        for dimension in DIMENSIONS:
+            if dimension.table in applied:
+                renamed = _renamed(dimension, applied[dimension.table])
+                touched = touched.union(self.serving.keys_that_held(renamed, version))
+        stored = self.serving.stored(pin(touched.distinct()), version).select(*orders.columns)
+        return pin(last_change(orders.unionByName(stored), ["order_id"], *ORDER_FIELDS))
+
 
 def change_dedup_stream(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Stream the at-least-once order topic into a table that has each source change exactly once."""

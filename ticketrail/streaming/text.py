@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ticketrail.functions.text import cloud_words, search_terms
 from ticketrail.operators.changes import last_change, order_changes
+from ticketrail.operators.joins import union_all
 from ticketrail.operators.words import term_frequencies
-from ticketrail.schemas import DOCUMENT, INT, LONG, TEXT, record, subset
+from ticketrail.parallel import spread
+from ticketrail.schemas import DOCUMENT, LONG, POSTING, TEXT, record, subset
 from ticketrail.sources.streams import table_stream
 from ticketrail.storage.keyed import CounterTable, KeyedTable, ReplicaTable
 from ticketrail.streaming.job import StreamJob
@@ -27,7 +29,7 @@ class DescriptionFollower(StreamJob):
         """Take in ``order_id`` with its ``old`` and ``new`` text, which differ. Either may be null."""
 
     def process(self, batch: DataFrame, version: int) -> None:
-        changes = last_change(order_changes(batch, ["description"]), ["order_id"], "description")
+        changes = last_change(order_changes(spread(batch), ["description"]), ["order_id"], "description")
         applied = self.descriptions.apply(changes, version)
         edits = applied.selectExpr("order_id", "replaced.description AS old", "description AS new")
         self.follow(edits.where("NOT old <=> new"), version)
@@ -50,14 +52,14 @@ class SearchIndexer(DescriptionFollower):
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
-        posting = record(term=TEXT, order_id=LONG, tf=INT, dl=INT)
+        posting = subset(POSTING, ["term", "order_id", "tf", "dl"])
         self.postings = KeyedTable(spark, f"{self.root}/description_postings", posting, ["term", "order_id"])
 
     def follow(self, edits: DataFrame, version: int) -> None:
         old, new = search_terms(F.col("old")), search_terms(F.coalesce("new", F.lit("")))
         written = term_frequencies(edits, new, ["order_id"]).withColumn("is_deleted", F.lit(False))
-        lost = edits.select("order_id", F.explode(F.array_except(old, new)).alias("term"), F.lit(True).alias("is_deleted"))
-        self.postings.put(written.unionByName(lost, allowMissingColumns=True), version)
+        lost = edits.select("order_id", F.explode(F.array_except(old, new)).alias("term"))
+        self.postings.put(union_all([written, lost.withColumn("is_deleted", F.lit(True))]), version)
 
 
 def word_counts_stream(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
