@@ -37,10 +37,11 @@ def frame(spark: SparkSession, rows, schema: StructType | str) -> DataFrame:
 
 
 def write_tables(folder: Path, **tables) -> str:
-    """A source folder with the given rows. Every table that is not given is empty."""
+    """A source folder with the given rows. A table that is not given is empty; one given as None is left out."""
     folder.mkdir(exist_ok=True)
     for name, schema in TABLE_SCHEMAS.items():
-        pq.write_table(arrow_table(tables.pop(name, ()), schema), folder / f"{name}.parquet")
+        if (rows := tables.pop(name, ())) is not None:
+            pq.write_table(arrow_table(rows, schema), folder / f"{name}.parquet")
     assert not tables, f"unknown tables {list(tables)}"
     return str(folder)
 
@@ -77,7 +78,10 @@ class Topic:
         self._rows = 0
 
     def deliver(self, rows) -> None:
-        pq.write_table(arrow_table(rows, self.schema), f"{self.path}/{self._files}.parquet")
+        # A running stream must not see the file before it is complete.
+        hidden = Path(self.path, "_incoming")
+        pq.write_table(arrow_table(rows, self.schema), hidden)
+        hidden.rename(hidden.with_name(f"{self._files}.parquet"))
         self._files += 1
         self._rows += len(rows)
 

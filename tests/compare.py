@@ -1,5 +1,6 @@
 """Comparing a job's result with its SQL definition, or with rows written out in a test."""
 
+import json
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -22,6 +23,23 @@ def database(folder) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(folder, statement: str) -> list[tuple]:
+    """The rows of a DuckDB ``statement`` over the tables in ``folder``."""
+    with database(folder) as connection:
+        return connection.sql(statement).fetchall()
+
+
+def read_event(value: bytes | str | None) -> dict | None:
+    """The event in a message, as Python's JSON parser sees it."""
+    try:
+        parsed = json.loads(value or "", parse_constant=int)
+    except ValueError:
+        return None
+    if not isinstance(parsed, dict):
+        return None
+    return parsed["payload"] if isinstance(parsed.get("payload"), dict) else parsed
+
+
 def rows(frame: DataFrame | Iterable) -> list[tuple]:
     """Rows as tuples in a fixed order, nulls first. Floats sort last, since they may differ slightly."""
 

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -55,6 +56,35 @@ def many_partitions(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture(scope="session")
+def cluster_like(spark):
+    """A session that plans tiny inputs like huge ones: many partitions, and no table small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "5")
+    return session
+
+
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Runs ``check`` for the current case of a parametrised test, and meanwhile for its other selected cases.
+
+    A tiny job spends its time being planned on one core, so running several at once is much quicker.
+    """
+    started = {}
+
+    def run(test: pytest.FixtureRequest, check) -> None:
+        for case in request.session.items:
+            if case.function is test.function and case not in started:
+                started[case] = pool.submit(check, **case.callspec.params)
+        started[test.node].result()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield run
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at each scale."""

@@ -17,7 +17,9 @@ BIG_ID = 2**40 + 7
 UNKNOWN_ID = 999
 
 # Each lies on a cut-off that some job uses, except the one inside a daylight-saving gap.
-LANDMARKS = [datetime(2025, *day) for day in [(2, 3), (2, 17), (3, 3), (3, 9, 2, 30), (3, 10), (3, 17), (3, 21), (3, 24)]]
+LANDMARKS = [
+    datetime(2025, *day) for day in [(2, 3), (2, 17), (3, 3), (3, 9, 2, 30), (3, 10), (3, 17), (3, 21), (3, 24)]
+]
 STEPS_MS = [-86_400_000, -1, 0, 0, 1, 9_999, 10_000, 600_000, 600_001, 1_800_000, 1_800_001, 3_600_000, 86_400_000]
 
 TEXTS = [
@@ -45,7 +47,9 @@ WRONG_NUMBERS = ["seven", "7", 1.5, 2.0, True, 2**63, [1], {"id": 1}, ""]
 def odd_tables(seed: int = 1) -> dict[str, list]:
     random = Random(seed)
     orders = {key: _order(random, key) for key in [*range(-2, 260), BIG_ID]}
-    prior = [random.choice([row, row, _order(random, key), {**row, "description": None}]) for key, row in orders.items()]
+    prior = [
+        random.choice([row, row, _order(random, key), {**row, "description": None}]) for key, row in orders.items()
+    ]
     return {
         "customers": [(key, random.choice(NAMES), random.choice(EMAILS)) for key in [*range(12), BIG_ID]],
         "restaurants": [(key, (NAMES + CATEGORIES[5:])[key], CATEGORIES[key]) for key in range(14)],
@@ -56,7 +60,9 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
         "dimension_messages": _deliver(random, _dimension_log(random)),
         "order_requests": _requests(random),
         "staged_rows": _staged_rows(random),
-        "search_requests": list(enumerate([*TEXTS, *NAMES, " Noodle Hall\n", "noodle hall", "Grill", "?!", "%", "last"])),
+        "search_requests": list(
+            enumerate([*TEXTS, *NAMES, " Noodle Hall\n", "noodle hall", "Grill", "?!", "%", "last"])
+        ),
     }
 
 
@@ -108,7 +114,8 @@ def _order_image(random: Random, key: int) -> dict:
     if flaw < 0.12:
         image[random.choice(["id", "customer_id", "quantity", "created_at"])] = random.choice(WRONG_NUMBERS)
     elif flaw < 0.25:
-        image |= random.choice([{"quantity": 2**31}, {"description": {"a": [1]}}, {"ID": 5}, {"a.b": 1.5}, {"tip": False}])
+        surprises = [{"quantity": 2**31}, {"description": {"a": [1]}}, {"ID": 5}, {"a.b": 1.5}, {"tip": False}]
+        image |= random.choice(surprises)
     elif flaw < 0.3:
         del image[random.choice(list(image))]
     return image
@@ -143,7 +150,8 @@ def _dimension_log(random: Random) -> list[tuple[str, dict]]:
 
     log = []
     for _ in range(320):
-        table, key = random.choice(["customers", "restaurants", "menu_items"] * 4 + ["orders", "Customers"]), _key(random, 12)
+        table = random.choice(["customers", "restaurants", "menu_items"] * 4 + ["orders", "Customers"])
+        key = _key(random, 12)
         log.append((f"dining.public.{table}", _random_event(random, image(key), image(key))))
     # Accounts that form one long chain, each having once had the next one's address.
     chain = random.sample(range(100, 200), 24)
@@ -199,7 +207,8 @@ def _requests(random: Random) -> list[tuple]:
         bodies.append(_serialize(random, body, damage=0.1))
     sent = [(_moment(random), body) for body in bodies]
     seconds = [0, 0, 5, 10, 20, 30.000001, 41, 50, 70, 200]
-    sent += [(LANDMARKS[0] + timedelta(seconds=random.choice(seconds)), random.choice([*bodies[:3], None])) for _ in range(50)]
+    for _ in range(50):
+        sent.append((LANDMARKS[0] + timedelta(seconds=random.choice(seconds)), random.choice([*bodies[:3], None])))
     random.shuffle(sent)
     requests = [(key, *request) for key, request in enumerate(sent)]
     return requests + random.sample(requests, 30)
@@ -219,7 +228,10 @@ def _staged_rows(random: Random) -> list[tuple]:
         "name": (NAMES, [42, *("🍜" * n for n in (100, 101, 150, 151))]),
         "email": (EMAILS, ["e" * 150, "e" * 151]),
         "category": (CATEGORIES, ["c" * 100, " " * 101]),
-        "price": (["1.005", "-3.505", 2.675, 7, "99999999.994"], ["99999999.995", -(10**8), "1e2", 1e30, "4,50", "", True]),
+        "price": (
+            ["1.005", "-3.505", 2.675, 7, "99999999.994"],
+            ["99999999.995", -(10**8), "1e2", 1e30, "4,50", "", True],
+        ),
     }
     rows = []
     for row_id in range(420):

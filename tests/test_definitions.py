@@ -11,19 +11,22 @@ UNDEFINED = sorted(jobs().keys() - DEFINED)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_odd_rows(spark, odd_source, many_partitions, name):
-    assert assert_matches_definition(jobs()[name](spark, odd_source), name, odd_source) > 0
+def test_odd_rows(request, run_ahead, cluster_like, odd_source, name):
+    def check(name):
+        assert assert_matches_definition(jobs()[name](cluster_like, odd_source), name, odd_source) > 0
+
+    run_ahead(request, check)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_sample_tables(spark, data_dir, name):
-    source = str(data_dir / "sf0.001")
-    assert_matches_definition(jobs()[name](spark, source), name, source)
+def test_sample_tables(request, run_ahead, spark, data_dir, name):
+    source = str(data_dir / "sf0.01")
+    run_ahead(request, lambda name: assert_matches_definition(jobs()[name](spark, source), name, source))
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_empty_tables(spark, empty_source, name):
-    assert_matches_definition(jobs()[name](spark, empty_source), name, empty_source)
+def test_empty_tables(request, run_ahead, spark, empty_source, name):
+    run_ahead(request, lambda name: assert_matches_definition(jobs()[name](spark, empty_source), name, empty_source))
 
 
 @pytest.mark.parametrize("name", UNDEFINED)
