@@ -1,5 +1,6 @@
 """What the streams do from one batch to the next, on short logs that are made up and worked out by hand."""
 
+import json
 from datetime import timedelta
 from decimal import Decimal
 
@@ -11,10 +12,11 @@ from ticketrail.schemas import MESSAGE
 from ticketrail.sources.streams import parquet_stream
 from ticketrail.sources.tables import open_source
 from ticketrail.streaming.activity import CustomerSessions, QuickCancellations
-from ticketrail.streaming.lakehouse import BronzeIngest, OrderLakehouse
+from ticketrail.streaming.lakehouse import BronzeIngest, OrderLakehouse, caught_up_lake
 from ticketrail.streaming.live import Dashboard
 from ticketrail.streaming.recovery import CrashingLakehouse
 from ticketrail.streaming.replicas import FreshNamesServing
+from ticketrail.streaming.upkeep import audit_layers, search_store_feed
 
 DIMENSION_ROWS = {
     "customers": [(1, "Ada", None)],
@@ -138,6 +140,32 @@ def test_the_recovery_drill_really_stops_between_two_writes(spark, tmp_path, tab
     assert (lake.silver.version(), lake.serving.version(), lake.gold["category"].version()) == (2, 2, 1)
 
 
+def test_the_audit_finds_what_was_tampered_with(spark, tmp_path, tables, feed):
+    lake = feed(OrderLakehouse(spark, tmp_path / "lake", tables), *BATCHES[0], *BATCHES[1])
+    lake.bronze.append(lake.bronze.read().where("msg_offset = 0"))
+    lake.serving.put(frame(spark, [(6, True)], "order_id long, is_deleted boolean"))
+    mismatches = {row.layer: row.mismatches for row in audit_layers(lake).collect()}
+    assert mismatches == {"bronze": 1, "silver": 0, "serving": 1, "gold_restaurant": 1, "gold_category": 1}
+
+
+def test_the_search_feed_carries_only_what_changed_since_the_last_run(spark, tmp_path):
+    source = write_tables(tmp_path / "in", order_messages=None, **DIMENSION_ROWS)
+    topic = Topic(tmp_path / "in" / "order_messages.parquet")
+    topic.send(*BATCHES[0])
+    assert rows(search_store_feed(spark, source, tmp_path / "lake")) == [(1, "index"), (2, "index"), (3, "index")]
+    topic.send(event("u", 1, 30, quantity=1), event("u", 2, 31))
+    caught_up_lake(spark, source, tmp_path / "lake")
+    topic.send(event("u", 1, 32, description="two\nlines"), event("d", 2, 33), event("u", 3, 0))
+    assert rows(search_store_feed(spark, source, tmp_path / "lake")) == [(1, "index"), (2, "delete")]
+    assert rows(search_store_feed(spark, source, tmp_path / "lake")) == []
+
+    _, second = sorted((tmp_path / "lake" / "search_feed").iterdir())
+    sent = [json.loads(line) for file in second.glob("part-*") for line in file.read_bytes().splitlines()]
+    sent.remove({"delete": {"_id": "2"}})
+    header, document = sent
+    assert (header, document["description"]) == ({"index": {"_id": "1"}}, "two\nlines")
+
+
 def test_a_late_order_joins_two_sessions_and_its_withdrawal_splits_them(spark, tmp_path, feed):
     job = CustomerSessions(spark, tmp_path / "out")
     apart = [(1, after(-90), after(-90), 1, 0), (1, NOON, NOON, 1, 0), (1, after(60), after(60), 1, 0)]

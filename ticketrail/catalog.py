@@ -14,11 +14,16 @@ from ticketrail import models, plans, streaming
 @cache
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job packages whose first two parameters are ``spark`` and ``source``."""
-    found = {}
-    for package in (streaming, plans, models):
-        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                leading = list(inspect.signature(function).parameters)[:2]
-                if leading == ["spark", "source"] and not name.startswith("_"):
-                    found[name] = function
-    return found
+    modules = [
+        importlib.import_module(entry.name)
+        for package in (streaming, plans, models)
+        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+    }

@@ -26,7 +26,10 @@ DAY_PARTS = {
 
 
 def customer_segments(spark: SparkSession, source: str, *, segments: int = 4, restarts: int = 4) -> DataFrame:
-    """Cluster customers by how their orders spread over the parts of the day: the best of several k-means."""
+    """Cluster customers by how their orders spread over the parts of the day: the best of several k-means.
+
+    Each row has a customer's four shares, which sum to 1, and the ``segment``, whose numbering means nothing.
+    """
     orders = read_table(spark, source, ORDERS).dropna(subset=["customer_id", "created_at"])
     shares = [F.avg(F.hour("created_at").isin(*hours).cast("int")).alias(part) for part, hours in DAY_PARTS.items()]
     customers = pin(orders.groupBy("customer_id").agg(*shares))

@@ -32,7 +32,11 @@ WORDS_PER_TOPIC = 5
 def category_from_description(
     spark: SparkSession, source: str, out: str | None = None, *, train_before: str = "2025-03-10"
 ) -> DataFrame:
-    """Guess the category of every order outside the training set from its description, by naive Bayes."""
+    """Guess the category of every order outside the training set from its description, by naive Bayes.
+
+    It learns from the categorised orders created before ``train_before``, and is meant for filling the null
+    group of the category counts. The model is saved under ``out`` and predicts as reloaded.
+    """
     tables = open_source(spark, source)
     orders = RESTAURANTS.attach(tables.read(ORDERS), tables).fillna({"description": ""})
     is_example = (F.col("category").isNotNull() & (F.col("created_at") < instant(train_before))).eqNullSafe(True)

@@ -109,6 +109,11 @@ def net_effect(changes: DataFrame, key: Sequence[str], *columns: str) -> DataFra
     return net.select(*key, "upsert.*", "delete_position")
 
 
+def upserted_orders(net: DataFrame) -> DataFrame:
+    """The rows of :func:`net_effect` that have an upsert, whether or not a delete came after it."""
+    return net.where("upsert_position IS NOT NULL")
+
+
 def change_log(changes: DataFrame) -> DataFrame:
     """Order changes with the columns in which they are kept at rest."""
     origin = ("msg_partition", "msg_offset", "received_at", "lsn", "tx_id", "event_ts_ms", "committed_at")

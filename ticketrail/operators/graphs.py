@@ -1,11 +1,13 @@
-"""Iterative graph algorithms on DataFrames. Each iteration is pinned, so lineage never grows."""
+"""Iterative graph algorithms on DataFrames. Results are pinned as they go, so lineage stays short."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketrail.operators.joins import broadcast_if_few, join_summary
+from ticketrail.operators.joins import broadcast_if_few, join_null_safe, join_summary, union_all
 from ticketrail.storage.workspace import pin
 
+_ITERATIONS_PER_PIN = 5
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every linked node that is no root.
@@ -41,26 +43,39 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """Add to ``nodes``, keyed by ``node``, their weighted PageRank ``score``.
 
     ``edges`` has ``source``, ``target`` and ``weight``. A node without outgoing edges spreads its score
-    over all nodes. While the nodes are few enough to broadcast their scores, no iteration shuffles the edges.
+    over all nodes. While the nodes are few enough to broadcast, no iteration shuffles the edges.
+
+    Whatever does not flow along an edge goes to a pool, of which every node owns an equal part. With the
+    pool as one more node, whose key is null, an iteration is a single join and sum.
     """
     size = max(nodes.count(), 1)
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    share = (damping * F.col("weight") / F.col("total")).alias("share")
-    moves = pin(join_summary(edges, totals, "source").select(F.col("source").alias("node"), "target", share))
+    moves = pin(_moves_with_pool(nodes, edges, size, damping))
+    held = _pool(nodes).withColumn("mass", F.lit(1.0))
+    for remaining in reversed(range(iterations)):
+        flows = join_null_safe(moves, broadcast_if_few(held, size + 1), ["node"], "inner")
+        held = flows.groupBy(F.col("target").alias("node")).agg(F.expr("sum(share * mass) AS mass"))
+        if remaining % _ITERATIONS_PER_PIN == 0:
+            held = pin(held)
+    pooled = held.where("node IS NULL").select(F.sum("mass")).scalar()
+    score = F.coalesce("mass", F.lit(0.0)) + pooled / size
+    return nodes.join(held, "node", "left").withColumn("score", score).drop("mass")
 
-    # A score is the node's inflow along edges plus a part that is the same for all nodes. Scores sum
-    # to 1, so that part is whatever did not flow along an edge, divided evenly.
-    inflow = moves.limit(0).select("node", F.lit(0.0).alias("inflow"))
 
-    def with_score(rows: DataFrame) -> DataFrame:
-        even_part = inflow.select((1 - F.coalesce(F.sum("inflow"), F.lit(0.0))) / size).scalar()
-        score = F.coalesce("inflow", F.lit(0.0)) + even_part
-        return rows.join(broadcast_if_few(inflow, size), "node", "left").withColumn("score", score).drop("inflow")
+def _pool(nodes: DataFrame) -> DataFrame:
+    no_key = F.lit(None).cast(nodes.schema["node"].dataType)
+    return nodes.sparkSession.range(1, numPartitions=1).select(no_key.alias("node"))
 
-    for _ in range(iterations):
-        arriving = with_score(moves).groupBy(F.col("target").alias("node"))
-        inflow = pin(arriving.agg(F.sum(F.col("share") * F.col("score")).alias("inflow")))
-    return with_score(nodes)
+
+def _moves_with_pool(nodes: DataFrame, edges: DataFrame, size: int, damping: float) -> DataFrame:
+    """The ``share`` of its mass that each ``node``, the pool included, passes to each ``target``."""
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
+    from_nodes = pin(join_summary(edges, totals, "source").select(F.col("source").alias("node"), "target", share))
+    from_pool = from_nodes.groupBy("target").agg((F.sum("share") / size).alias("share"))
+    along_edges = union_all([from_nodes, from_pool])
+    everyone = union_all([along_edges, nodes.select("node"), _pool(nodes)])
+    to_pool = everyone.groupBy("node").agg(F.expr("1 - coalesce(sum(share), 0) AS share"))
+    return union_all([along_edges, to_pool])
 
 
 def _least_neighbours(edges: DataFrame, alias: str) -> DataFrame:

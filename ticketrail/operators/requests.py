@@ -16,24 +16,27 @@ ACCEPTED = "accepted"
 _NUMBERS = tuple(name for name in POSTED_FIELDS if name != "description")
 
 
-def read_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id`` with its posted fields typed; a field that does not fit is null."""
+def _with_posted_fields(requests: DataFrame) -> DataFrame:
+    """Add the posted fields, as ``written`` and typed; a field that does not fit its type is null."""
     fields = {name: typed_value(F.col(f"written.{name}"), ORDER[name].dataType) for name in _NUMBERS}
     fields["description"] = json_string(F.col("written.description"))
-    # Rows with one id are copies of each other, so whole rows can be compared.
-    return with_written_fields(requests.distinct(), "body", POSTED_FIELDS).withColumns(fields)
+    return with_written_fields(requests, "body", POSTED_FIELDS).withColumns(fields)
+
+
+def _each_once(checked: DataFrame) -> DataFrame:
+    """One row per ``request_id``. Rows with one id are copies of each other, so whole rows can be compared."""
+    return checked.drop("written").distinct()
 
 
 def validate_requests(requests: DataFrame, tables: TableSource) -> DataFrame:
-    """Give each request the ``status`` with which the API and the database would answer it.
+    """Give each distinct request the ``status`` with which the API and the database would answer it.
 
     They ask for four integers, a string and three ids that exist. A zero or negative quantity, a blank
     description and another restaurant's item all pass.
     """
-    checked = read_requests(requests)
     incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in POSTED_FIELDS))
     refusal = F.when(F.isnull("written"), MALFORMED).when(incomplete, "invalid_field")
-    checked = checked.withColumn("status", refusal).drop("written")
+    checked = _each_once(_with_posted_fields(requests).withColumn("status", refusal))
     for dimension in DIMENSIONS:
         known = tables.read(dimension.table).select(F.col("id").alias("known_id"))
         unknown = F.when(F.isnull("known_id"), f"unknown_{dimension.name}")
@@ -81,4 +84,4 @@ def check_order_form(requests: DataFrame) -> DataFrame:
     )
     found = F.filter(F.array(*map(problem, reasons, reasons.values())), lambda p: p["problem"].isNotNull())
     problems = F.when(F.isnull("written"), F.array(problem("body", F.lit(MALFORMED)))).otherwise(found)
-    return read_requests(requests).withColumns({"problems": problems, "description": trimmed}).drop("written")
+    return _each_once(_with_posted_fields(requests).withColumns({"problems": problems, "description": trimmed}))

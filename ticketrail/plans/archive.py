@@ -55,7 +55,12 @@ def compact_messages(messages: DataFrame, cutoff: str) -> DataFrame:
 def message_archive_compaction(
     spark: SparkSession, source: str, out: str | None = None, *, cutoff: str = "2025-03-17"
 ) -> DataFrame:
-    """Thin out the order messages older than ``cutoff`` without changing the state that they replay to."""
+    """Thin out the order messages older than ``cutoff`` without changing the state that they replay to.
+
+    Of the older messages only each order's last change stays. A delete stays too, or a late update could
+    revive its order. The archive keeps the input's schema; the kept messages are returned with their value as
+    text.
+    """
     kept = compact_messages(read_order_messages(spark, source), cutoff)
     stored = publish(kept, f"{output_folder(spark, out)}/compacted_order_messages")
     return decode_value(stored).select("msg_partition", "msg_offset", "received_at", "msg_key", "json")

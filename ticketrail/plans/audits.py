@@ -15,7 +15,12 @@ from ticketrail.storage.workspace import pin
 
 
 def source_reconciliation(spark: SparkSession, source: str, *, copied_at: str = "2025-03-24") -> DataFrame:
-    """The orders on which a copy of the source table and the log, replayed up to that moment, disagree."""
+    """The orders on which a copy of the source table and the log, replayed up to that moment, disagree.
+
+    Lost offsets and unreadable messages make the two drift apart. ``problem`` is ``missing`` for an order
+    that only the table has, ``extra`` for one that only the log has, and otherwise ``different``, with the
+    differing ``fields`` listed. Changes without a commit time cannot be placed and are ignored.
+    """
     tables = open_source(spark, source)
     changes = read_order_changes(spark, source).where(F.col("committed_at") < instant(copied_at))
     replayed = current_rows(changes, ["order_id"], *ORDER_FIELDS).withColumnRenamed("order_id", "id")
@@ -30,7 +35,11 @@ def source_reconciliation(spark: SparkSession, source: str, *, copied_at: str =
 
 
 def late_and_repeated_changes(spark: SparkSession, source: str) -> DataFrame:
-    """The order changes that arrived a second time, or behind a newer change of the same order."""
+    """The order changes that arrived a second time, or behind a newer change of the same order.
+
+    These are the messages that would corrupt a store which applied them on arrival. ``kind`` is ``repeated``
+    or ``late``, and ``newest_lsn`` is how far the order had already got.
+    """
     changes = read_order_changes(spark, source, fields=())
     arrivals = pin(changes.select("order_id", "lsn", F.struct(*ARRIVAL_ORDER).alias("arrival")))
     # The struct makes a null lsn count as a value, below all others.
@@ -49,7 +58,11 @@ def late_and_repeated_changes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def change_sequence_anomalies(spark: SparkSession, source: str) -> DataFrame:
-    """Steps that no real order can take, such as an update before its create. They betray lost messages."""
+    """Steps that no real order can take, such as an update before its create. They betray lost messages.
+
+    Distinct changes are walked in log order, so redelivery and lateness cause no rows. A snapshot read is
+    always possible, and so is a create after a delete.
+    """
     changes = read_order_changes(spark, source, fields=())
     steps = distinct_changes(changes, ["order_id"], "op").drop("position")
     steps = scan_in_order(steps, ["order_id"], ["lsn"], before=previous(F.struct("lsn", "is_deleted")))
@@ -80,7 +93,11 @@ def cleared_field_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def source_transaction_summary(spark: SparkSession, source: str, *, seconds: int = BATCH_SECONDS) -> DataFrame:
-    """Order changes regrouped by source transaction. With ``batches`` above 1, readers saw half of one."""
+    """Order changes regrouped by source transaction. With ``batches`` above 1, readers saw half of one.
+
+    Each row counts a transaction's distinct changes by kind, so bulk operations stand out. Changes that name
+    no transaction are left out.
+    """
     changes = read_order_changes(spark, source, fields=())
     steps = distinct_changes(changes, ["order_id"], "op", "tx_id", "committed_at", "received_at")
     kinds = {"reads": "r", "creates": "c", "updates": "u", "deletes": "d"}

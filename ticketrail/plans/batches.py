@@ -40,7 +40,11 @@ def silver_history_backfill(
 
 
 def gold_counts_per_batch(spark: SparkSession, source: str, *, seconds: int = BATCH_SECONDS) -> DataFrame:
-    """The orders that each batch wrote, counted by restaurant name and by category."""
+    """The orders that each batch wrote, counted by restaurant name and by category.
+
+    An order counts once per batch, by its last upsert there; deletes and other batches play no part. Unknown
+    restaurants and missing categories count under a null ``name``.
+    """
     tables = open_source(spark, source)
     written = upserts(order_changes(_batched_messages(spark, source, seconds), ["restaurant_id"]))
     orders = RESTAURANTS.attach(last_change(written, _ORDER_IN_BATCH, "restaurant_id"), tables)
@@ -49,7 +53,11 @@ def gold_counts_per_batch(spark: SparkSession, source: str, *, seconds: int = BA
 
 
 def batch_progress_metrics(spark: SparkSession, source: str, *, seconds: int = BATCH_SECONDS) -> DataFrame:
-    """For each batch: what came in, what was written, and how many orders were being served after it."""
+    """For each batch: what came in, what was written, and how many orders were being served after it.
+
+    ``valid_events`` are those with an order id. Upserted and deleted orders are counted once each, and one
+    order can be both. ``serving_size`` follows log order, so a late change does not alter it.
+    """
     events = order_events(_batched_messages(spark, source, seconds), fields=())
     survives = F.when(is_change("order_id"), (F.col("op") != DELETE_OP).cast("int"))
     outcome = F.when(survives.isNotNull(), F.struct(log_position().alias("position"), survives.alias("live")))

@@ -23,7 +23,11 @@ def initial_snapshot_publish(
     lsn: int = 1,
     prefix: str = TOPIC_PREFIX,
 ) -> DataFrame:
-    """Publish every row of the ``include``d tables as a snapshot message, in one folder per topic."""
+    """Publish every row of the ``include``d tables as a snapshot message, in one folder per topic.
+
+    This is how a new consumer learns of the rows that existed before capture began. Each message reads back
+    as exactly its row. ``lsn`` should be the log position at which the copy was taken.
+    """
     if not include or not set(include) <= SOURCE_TABLES.keys():
         raise ValueError(f"include must name some of {', '.join(SOURCE_TABLES)}; got {include!r}")
     tables = open_source(spark, source)
@@ -39,7 +43,11 @@ def initial_snapshot_publish(
 def snapshot_diff_capture(
     spark: SparkSession, source: str, out: str | None = None, *, lsn: int = 2, prefix: str = TOPIC_PREFIX
 ) -> DataFrame:
-    """Publish the net changes between two copies of the orders table, and return them with both images."""
+    """Publish the net changes between two copies of the orders table, and return them with both images.
+
+    Applying them to the older copy gives the newer one; what happened in between and was undone cannot be
+    seen. Messages are stamped with ``lsn``, and each delete is followed by a tombstone.
+    """
     tables = open_source(spark, source)
     events = pin(diff_events(tables.read("food_orders_prior"), tables.read(ORDERS)))
     path = f"{output_folder(spark, out)}/captured_messages"

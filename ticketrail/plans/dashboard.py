@@ -12,7 +12,10 @@ from ticketrail.storage.workspace import output_folder, pin
 
 
 def order_listing(spark: SparkSession, source: str) -> DataFrame:
-    """All orders whose customer, restaurant and item exist, with their names; undated first, then newest."""
+    """All orders whose customer, restaurant and item exist, with their names; undated first, then newest.
+
+    ``place`` numbers the whole listing without gaps, ties by id, so a page of it is a simple filter.
+    """
     tables = open_source(spark, source)
     named = enrich(tables.read(ORDERS), tables, "inner")
     listed = named.select("id", "customer", "restaurant", "menu_item", "quantity", "description", "created_at")
@@ -20,21 +23,33 @@ def order_listing(spark: SparkSession, source: str) -> DataFrame:
 
 
 def restaurant_listing(spark: SparkSession, source: str, *, collation: str = "UTF8_BINARY") -> DataFrame:
-    """All restaurants by name: in code point order, or by a ``collation`` such as ``UNICODE``."""
+    """All restaurants by name: in code point order, or by a ``collation`` such as ``UNICODE``.
+
+    Namesakes stay separate and are ordered by id. ``place`` numbers the listing from 1.
+    """
     return number_rows(read_table(spark, source, "restaurants"), [F.collate("name", collation), "id"])
 
 
 def analytics_summary(
     spark: SparkSession, source: str, out: str | None = None, *, size: int = FACET_SIZE
 ) -> DataFrame:
-    """The order total and the busiest restaurants and categories, also written as one JSON document."""
+    """The order total and the busiest restaurants and categories, also written as one JSON document.
+
+    Orders are counted, not quantities, and branches that share a name count together. An order without a
+    known restaurant or category is in the total but in no bar. ``pct`` is a bar's width, relative to the
+    longest in its section.
+    """
     summary = pin(summarize(_tallies(open_source(spark, source)), size))
     publish(summary_document(summary), f"{output_folder(spark, out)}/analytics_summary", file_format="json")
     return summary
 
 
 def dashboard_cards(spark: SparkSession, source: str, *, size: int = FACET_SIZE) -> DataFrame:
-    """The headline counts of orders, restaurants and categories, in full and as capped on screen."""
+    """The headline counts of orders, restaurants and categories, in full and as capped on screen.
+
+    Only restaurant names and categories that have an order count. The screen derives its two cards from the
+    bars that it shows, so it never gets past ``size``.
+    """
     return headline_cards(_tallies(open_source(spark, source)), size)
 
 

@@ -29,7 +29,11 @@ from ticketrail.storage.workspace import output_folder, pin
 
 
 def order_version_history(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """One row per version of each order, with the time it was valid and the kind of change that ended it."""
+    """One row per version of each order, with the time it was valid and the kind of change that ended it.
+
+    Every distinct upsert is a version, even one that alters nothing, and numbering carries on after a delete.
+    The rows that nothing has ended are the current orders. Replaces the table ``order_history``.
+    """
     changes = read_order_changes(spark, source, POSTED_FIELDS)
     steps = scan_in_order(
         distinct_changes(changes, ["order_id"], "committed_at", *POSTED_FIELDS).drop("position"),
@@ -51,7 +55,11 @@ def order_version_history(spark: SparkSession, source: str, out: str | None = No
 
 
 def dimension_version_history(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Validity histories of customers, restaurants and menu items. A write that alters nothing is no version."""
+    """Validity histories of customers, restaurants and menu items. A write that alters nothing is no version.
+
+    A version lasts from its commit time until that of the next version or of a delete. Each dimension gets a
+    history table with its own columns; the three are returned as one.
+    """
     key = ["source_table", "id"]
     changes = read_dimension_changes(spark, source)
     changes = changes.withColumn("row", F.when(~F.col("is_deleted"), F.struct(*DIMENSION_FIELDS)))
@@ -104,7 +112,11 @@ def order_change_audit(spark: SparkSession, source: str) -> DataFrame:
 def orders_as_of(
     spark: SparkSession, source: str, *, instants: Sequence[str] = ("2025-02-03", "2025-02-17", "2025-03-10")
 ) -> DataFrame:
-    """The orders table as it stood just before each of the ``instants``, from one pass over the log."""
+    """The orders table as it stood just before each of the ``instants``, from one pass over the log.
+
+    Commit time decides what had happened by then, however late its message arrived. Changes without a commit
+    time are ignored.
+    """
     changes = (
         read_order_changes(spark, source)
         .withColumn("as_of", F.explode(F.array(*map(instant, instants))))
@@ -114,7 +126,11 @@ def orders_as_of(
 
 
 def orders_priced_as_of(spark: SparkSession, source: str) -> DataFrame:
-    """Each order with the name and price that its item had at the moment it was placed."""
+    """Each order with the name and price that its item had at the moment it was placed.
+
+    The menu table knows only today's price, so the item's change log is consulted instead. Name, price and
+    ``amount`` are null for an order that is undated, older than the log, or for a deleted item.
+    """
     tables = open_source(spark, source)
     menu = read_dimension_changes(spark, source, ["name", "price"], ["menu_items"])
     offer = F.when(~F.col("is_deleted"), F.struct("name", "price")).alias("offer")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ticketrail.functions.times import MICROS_PER_SECOND, to_micros
 from ticketrail.operators.ordered import earlier_max, following, previous, scan_in_order
 from ticketrail.operators.requests import ACCEPTED, assign_ids, check_order_form, validate_requests
+from ticketrail.parallel import spread
 from ticketrail.schemas import LONG, ORDER, ORDER_FIELDS, ORDER_REQUEST, POSTED_FIELDS, TEXT, record
 from ticketrail.sources.tables import ORDERS, TableSource, open_source, read_table
 from ticketrail.storage.keyed import KeyedTable
@@ -61,18 +62,27 @@ class OrderDesk:
 
 
 def order_intake(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Validate posted orders, append the accepted ones to the orders under new ids, and report on each."""
+    """Validate posted orders, append the accepted ones to the orders under new ids, and report on each.
+
+    ``status`` is ``accepted`` or the first reason for refusal: ``malformed``, ``invalid_field``, or an
+    unknown customer, restaurant or item. Ids continue from the greatest so far, in order of arrival. Refused
+    requests are quarantined with their body, and a rerun decides no request again.
+    """
     tables = open_source(spark, source)
     desk = OrderDesk(spark, output_folder(spark, out), tables)
     desk.copy_existing_orders()
-    desk.take_all(tables.read("order_requests"))
+    desk.take_all(spread(tables.read("order_requests")))
     return desk.ledger.read().select("request_id", "status", "order_id", *ORDER_FIELDS)
 
 
 def order_form_validation(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Check posted orders as the order form does, which also refuses zero and blank text; list every fault."""
+    """Check posted orders as the order form does, which also refuses zero and blank text; list every fault.
+
+    A request has one row per failing field, or a single one if its body is unreadable. Ids are not looked up.
+    Passing requests are written typed and trimmed, failing ones with their problems.
+    """
     out = output_folder(spark, out)
-    checked = pin(check_order_form(read_table(spark, source, "order_requests")))
+    checked = pin(check_order_form(spread(read_table(spark, source, "order_requests"))))
     passes = F.array_size("problems") == 0
     passing = checked.where(passes).select("request_id", "received_at", *POSTED_FIELDS)
     failing = checked.where(~passes).select(*ORDER_REQUEST.names, "problems")
@@ -81,7 +91,11 @@ def order_form_validation(spark: SparkSession, source: str, out: str | None = No
 
 
 def double_submitted_requests(spark: SparkSession, source: str, *, gap_seconds: int = 10) -> DataFrame:
-    """Requests that repeat an identical one within ``gap_seconds``, each with the first of its burst."""
+    """Requests that repeat an identical one within ``gap_seconds``, each with the first of its burst.
+
+    A double click would be inserted as two orders. A burst goes on for as long as each request follows the
+    one before it within the gap; bodies are compared as exact text.
+    """
     requests = read_table(spark, source, "order_requests").where("body IS NOT NULL")
     sent = requests.select("body", to_micros(F.col("received_at")).alias("at"), "request_id").distinct()
     at, order, gap = F.col("at"), ["at", "request_id"], gap_seconds * MICROS_PER_SECOND

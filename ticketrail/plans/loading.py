@@ -23,7 +23,11 @@ DEFAULT_QUANTITY = 1
 
 
 def staged_dimension_load(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Load the staged customers, restaurants and menu items that fit their table; quarantine the others."""
+    """Load the staged customers, restaurants and menu items that fit their table; quarantine the others.
+
+    ``status`` is ``ok``, ``malformed`` or names the first column that is missing, too long or of the wrong
+    type. Prices are rounded to cents. Keys are checked by the two violation jobs, not here.
+    """
     tables, out = open_source(spark, source), output_folder(spark, out)
     per_table = [
         enforce_columns(_staged(tables, name), "row_json", table, TABLE_RULES[name])
@@ -36,7 +40,11 @@ def staged_dimension_load(spark: SparkSession, source: str, out: str | None = No
 
 
 def staged_order_load(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Load the staged orders that fit the table, with its defaults for omitted fields; quarantine the others."""
+    """Load the staged orders that fit the table, with its defaults for omitted fields; quarantine the others.
+
+    An omitted quantity is 1 and an omitted time is the staging time, but an explicit null stays null, as in
+    the database. ``status`` is ``ok``, ``malformed`` or the first rule that the row breaks.
+    """
     out = output_folder(spark, out)
     defaults = {"quantity": F.lit(DEFAULT_QUANTITY), "created_at": F.col("staged_at")}
     staged = _staged(open_source(spark, source), "orders")
@@ -46,7 +54,11 @@ def staged_order_load(spark: SparkSession, source: str, out: str | None = None)
 
 
 def primary_key_violations(spark: SparkSession, source: str) -> DataFrame:
-    """The staged ids that are missing, already taken in their table, or staged more than once."""
+    """The staged ids that are missing, already taken in their table, or staged more than once.
+
+    One row per target table and id, with the number of rows ``staged`` under it and the first of them. Rows
+    that are no JSON object are left to the load jobs.
+    """
     tables = open_source(spark, source)
     readable = with_written_fields(_staged(tables, *SOURCE_TABLES), "row_json", ["id"]).where("written IS NOT NULL")
     existing = [tables.read(LAKE_NAMES[name]).select(F.lit(name).alias("target_table"), "id") for name in SOURCE_TABLES]
@@ -54,7 +66,11 @@ def primary_key_violations(spark: SparkSession, source: str) -> DataFrame:
 
 
 def foreign_key_violations(spark: SparkSession, source: str) -> DataFrame:
-    """Every row that names a parent which does not exist, once per broken relationship."""
+    """Every row that names a parent which does not exist, once per broken relationship.
+
+    The tables are copied at different moments, so the database's own checks do not carry over. A null
+    reference is no violation.
+    """
     tables = open_source(spark, source)
     violations = [
         orphans(tables.read(LAKE_NAMES[child]), column, tables.read(parent)).select(
@@ -69,7 +85,11 @@ def foreign_key_violations(spark: SparkSession, source: str) -> DataFrame:
 
 
 def wrong_menu_orders(spark: SparkSession, source: str) -> DataFrame:
-    """Orders for an item that another restaurant owns, which no constraint prevents."""
+    """Orders for an item that another restaurant owns, which no constraint prevents.
+
+    Ids decide, so another branch of the same chain is another restaurant. An order is left out if either side
+    is null or the item is unknown.
+    """
     tables = open_source(spark, source)
     owners = tables.read("menu_items").selectExpr("id AS menu_item_id", "restaurant_id AS owner_id")
     names = tables.read("restaurants").select("id", "name")

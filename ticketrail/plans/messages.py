@@ -8,7 +8,7 @@ from ticketrail import schemas
 from ticketrail.functions.json_values import json_type
 from ticketrail.functions.times import to_millis
 from ticketrail.inputs import read_order_messages
-from ticketrail.operators.changes import change_log, only_changes, rejection_reason
+from ticketrail.operators.changes import DELETE_OP, change_log, is_change, only_changes, rejection_reason
 from ticketrail.operators.envelope import decode_value, flatten_change, order_events, parse_envelope
 from ticketrail.operators.facets import top_per_group
 from ticketrail.operators.ordered import previous, scan_in_order
@@ -21,7 +21,11 @@ _OFFSET_BLOCK_BITS = 12
 
 
 def change_event_parse(spark: SparkSession, source: str) -> DataFrame:
-    """Every order message as a flat, typed event; what cannot be read is null rather than an error."""
+    """Every order message as a flat, typed event; what cannot be read is null rather than an error.
+
+    Wrapped and bare events are read alike, and a mistyped field nulls only itself. Row fields come from the
+    after image, or from the before image where they are null. Nothing is filtered or converted.
+    """
     parsed = parse_envelope(read_order_messages(spark, source), schemas.full_event(schemas.ORDER))
     return flatten_change(parsed, schemas.ORDER).select(
         "msg_partition",
@@ -38,7 +42,11 @@ def change_event_parse(spark: SparkSession, source: str) -> DataFrame:
 
 
 def operation_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Order messages per operation code, before any filtering; unreadable ones count under null."""
+    """Order messages per operation code, before any filtering; unreadable ones count under null.
+
+    Codes are taken exactly, so a producer that starts to send ``C`` or ``delete`` shows up as a row of its
+    own. ``with_id`` counts the messages that also name an order.
+    """
     events = order_events(read_order_messages(spark, source), fields=())
     return events.groupBy("op").agg(F.count("*").alias("count"), F.count("order_id").alias("with_id"))
 
@@ -60,7 +68,11 @@ def message_preview(spark: SparkSession, source: str, *, raw: int = 20, parsed:
 
 
 def rejected_message_quarantine(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Split the order topic into a table of changes and a quarantine, by reason, of everything else."""
+    """Split the order topic into a table of changes and a quarantine, by reason, of everything else.
+
+    The reasons are ``tombstone``, ``malformed``, ``no_id`` and ``unknown_op``. The quarantine, which is
+    returned, keeps each message's raw text and place so that it can be replayed.
+    """
     out = output_folder(spark, out)
     events = decode_value(order_events(read_order_messages(spark, source)))
     # Both tables come from one parse. Only rejected messages keep their bulky text.
@@ -79,8 +91,39 @@ def rejected_message_quarantine(spark: SparkSession, source: str, out: str | Non
     return quarantined
 
 
+def quarantine_replay_impact(spark: SparkSession, source: str) -> DataFrame:
+    """The current orders that would change if messages rejected for a misspelt operation were replayed.
+
+    ``C``, ``u `` and ``delete`` leave no doubt about what was meant, but most such messages have been
+    overtaken by a later change. This lists the ones that have not, so that only they need resending.
+    ``effect`` says whether the order would be ``added``, ``replaced`` or ``removed``.
+    """
+    events = order_events(read_order_messages(spark, source), fields=())
+    meant = F.regexp_replace(F.lower(F.trim("op")), r"\Adelete\z", DELETE_OP)
+    respelt = events.withColumns({"op": meant, "misspelt": F.when(~is_change("order_id"), F.col("op"))})
+    change = F.struct("position", "is_deleted", "misspelt")
+    orders = (
+        only_changes(respelt, "order_id")
+        .groupBy("order_id")
+        .agg(F.max(change).alias("replayed"), F.max(F.when(F.isnull("misspelt"), change)).alias("now"))
+    )
+    is_live, would_be_live = F.col("now.is_deleted").eqNullSafe(False), ~F.col("replayed.is_deleted")
+    effect = F.when(is_live & would_be_live, "replaced").when(is_live, "removed").otherwise("added")
+    return orders.where(F.isnotnull("replayed.misspelt") & (is_live | would_be_live)).select(
+        "order_id",
+        "replayed.position.msg_partition",
+        "replayed.position.msg_offset",
+        F.col("replayed.misspelt").alias("op"),
+        effect.alias("effect"),
+    )
+
+
 def schema_drift_report(spark: SparkSession, source: str) -> DataFrame:
-    """The fields and JSON types that order row images really have, declared or not."""
+    """The fields and JSON types that order row images really have, declared or not.
+
+    The parser silently drops an undeclared field and nulls a mistyped one. This shows how often either
+    happens, and since when.
+    """
     untyped = schemas.record(after=MapType(schemas.TEXT, schemas.ANY_JSON))
     parsed = parse_envelope(read_order_messages(spark, source), untyped)
     shape = F.expr("transform(map_entries(event.after), e -> struct(e.key, schema_of_variant(e.value) AS kind))")
@@ -99,7 +142,11 @@ def schema_drift_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def offset_gap_audit(spark: SparkSession, source: str) -> DataFrame:
-    """The runs of offsets that each topic partition has lost, which a running stream passes in silence."""
+    """The runs of offsets that each topic partition has lost, which a running stream passes in silence.
+
+    A gap lies between two offsets that are present; both its ends are inclusive. Any message counts as
+    present, readable or not.
+    """
     partition = ["topic", "msg_partition"]
     # A block holds at most 4,096 distinct offsets, and shrinks to the runs of consecutive ones.
     blocks = (
@@ -117,7 +164,11 @@ def offset_gap_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_replication_lag(spark: SparkSession, source: str, *, accuracy: int = 2000) -> DataFrame:
-    """Daily percentiles of the time from commit to arrival; ranks are off by at most 1 / ``accuracy``."""
+    """Daily percentiles of the time from commit to arrival; ranks are off by at most 1 / ``accuracy``.
+
+    One row per topic and day of arrival, over every message that has a commit time. The count and the maximum
+    are exact. A negative lag, from clocks that disagree, counts like any other.
+    """
     commit_only = schemas.record(source=schemas.subset(schemas.EVENT_SOURCE, ["ts_ms"]))
     lag = F.try_subtract(to_millis(F.col("received_at")), F.col("event.source.ts_ms"))
     quantiles = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}

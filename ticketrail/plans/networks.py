@@ -42,7 +42,11 @@ def linked_customer_accounts(
 def restaurant_flow_rank(
     spark: SparkSession, source: str, *, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """Rank restaurants by where customers go next: PageRank over each customer's consecutive orders."""
+    """Rank restaurants by where customers go next: PageRank over each customer's consecutive orders.
+
+    Each switch from one restaurant to another adds 1 to that edge. Every restaurant gets a ``score``, and the
+    scores sum to 1.
+    """
     tables = open_source(spark, source)
     restaurants = tables.read("restaurants").selectExpr("id AS node", "name AS restaurant")
     orders = tables.read(ORDERS).join(restaurants, F.col("restaurant_id") == F.col("node"), "left_semi")

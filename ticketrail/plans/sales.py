@@ -14,7 +14,11 @@ from ticketrail.storage.workspace import output_folder, pin
 
 
 def daily_order_rollup(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Orders, quantities, customers and value at menu prices: in all, and by day, category and restaurant."""
+    """Orders, quantities, customers and value at menu prices: in all, and by day, category and restaurant.
+
+    ``level`` tells a column that is not grouped on from one whose value is null. All measures add up across
+    levels except the distinct customers. Replaces the gold table ``daily_orders``.
+    """
     tables = open_source(spark, source)
     orders = RESTAURANTS.attach(_priced_orders(tables), tables).withColumn("day", F.col("created_at").cast("date"))
     level = F.lit(["restaurant", "category", "day", "all"])[F.bit_count(F.grouping_id())]
@@ -34,7 +38,11 @@ def daily_order_rollup(spark: SparkSession, source: str, out: str | None = None)
 
 
 def menu_item_ranking(spark: SparkSession, source: str) -> DataFrame:
-    """Each restaurant's menu ranked by number of orders, items that nobody ordered included."""
+    """Each restaurant's menu ranked by number of orders, items that nobody ordered included.
+
+    An order counts for its item whichever restaurant it names. Ties go to the lower item id, and items
+    without an owner are ranked among themselves.
+    """
     tables = open_source(spark, source)
     sales = tables.read(ORDERS).groupBy("menu_item_id")
     sales = sales.agg(F.count("*").alias("total_orders"), F.sum("quantity").alias("total_quantity"))
@@ -44,7 +52,11 @@ def menu_item_ranking(spark: SparkSession, source: str) -> DataFrame:
 
 
 def customer_order_profiles(spark: SparkSession, source: str) -> DataFrame:
-    """For each customer: how often and how recently they ordered, for how much, and where most."""
+    """For each customer: how often and how recently they ordered, for how much, and where most.
+
+    Customers without orders are included, with zeros. ``amount`` is at today's menu prices, and of equally
+    frequent restaurants the one with the lower id is the favourite.
+    """
     tables = open_source(spark, source)
     visits = (
         _priced_orders(tables)
@@ -75,7 +87,11 @@ def customer_order_profiles(spark: SparkSession, source: str) -> DataFrame:
 
 
 def restaurant_cancellation_rates(spark: SparkSession, source: str) -> DataFrame:
-    """How many of each restaurant's orders were edited, and how many ended up deleted."""
+    """How many of each restaurant's orders were edited, and how many ended up deleted.
+
+    An order belongs to the restaurant of its last upsert. One that was deleted and created again is not
+    cancelled, and one that the log knows only by its delete is left out.
+    """
     tables = open_source(spark, source)
     upsert_position = F.when(~F.col("is_deleted"), F.col("position"))
     orders = (
@@ -100,7 +116,11 @@ def restaurant_cancellation_rates(spark: SparkSession, source: str) -> DataFrame
 
 
 def menu_items_ordered_together(spark: SparkSession, source: str, *, min_meals: int = 2) -> DataFrame:
-    """Pairs of items that share meals. A meal is what one customer ordered at one restaurant on one day."""
+    """Pairs of items that share meals. A meal is what one customer ordered at one restaurant on one day.
+
+    A pair needs ``min_meals`` shared meals. ``lift`` says how many times more often the two meet than they
+    would by chance.
+    """
     needed = ["customer_id", "restaurant_id", "menu_item_id", "created_at"]
     orders = read_table(spark, source, ORDERS).dropna(subset=needed)
     meal = F.struct("customer_id", "restaurant_id", F.col("created_at").cast("date").alias("day"))

@@ -113,7 +113,11 @@ def indexed_order_search(
 
 
 def keyword_lookup(spark: SparkSession, source: str) -> DataFrame:
-    """All orders whose restaurant, category, customer or item is exactly a trimmed search text."""
+    """All orders whose restaurant, category, customer or item is exactly a trimmed search text.
+
+    Case and accents matter, nothing is a wildcard, and there is no limit. One row per search, matching field
+    and order.
+    """
     tables = open_source(spark, source)
     searches = search.clean_searches(tables.read("search_requests")).withColumnRenamed("q", "text")
     matches = _names(tables, _ALL_NAMES).join(searches, "text")
@@ -122,7 +126,11 @@ def keyword_lookup(spark: SparkSession, source: str) -> DataFrame:
 
 
 def search_facets(spark: SparkSession, source: str, *, size: int = FACET_SIZE) -> DataFrame:
-    """For each search, the number of all its hits and the restaurants and categories most of them are in."""
+    """For each search, the number of all its hits and the restaurants and categories most of them are in.
+
+    A hit is any order that :func:`order_search` would score, counted once. A search without hits still has
+    its ``total`` row; a blank one has none.
+    """
     tables = open_source(spark, source)
     orders, order = read_order_texts(spark, source), ["order_id", "restaurant_id"]
     searches = search.clean_searches(tables.read("search_requests"))

@@ -31,7 +31,10 @@ def current_orders_rebuild(spark: SparkSession, source: str, out: str | None = N
 
 
 def deleted_order_keys(spark: SparkSession, source: str) -> DataFrame:
-    """Every order that was ever deleted, for purging other stores, and whether it has come back since."""
+    """Every order that was ever deleted, for purging other stores, and whether it has come back since.
+
+    Only the operation ``d`` deletes; a tombstone does not. ``delete_messages`` includes redeliveries.
+    """
     changes = read_order_changes(spark, source, fields=())
     orders = changes.groupBy("order_id").agg(
         F.count_if("is_deleted").alias("delete_messages"),
@@ -58,7 +61,11 @@ def serving_merge(
 
 
 def serving_document_export(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Export every order as one flat JSON document per line, for loading into a search store."""
+    """Export every order as one flat JSON document per line, for loading into a search store.
+
+    Nulls are spelled out, except that a null ``created_at`` is omitted, and times are ISO text to the second.
+    The export replaces any earlier one; what is returned is read back from it.
+    """
     lines = order_documents(open_source(spark, source)).select(document_json().alias("document"))
     exported = publish(lines, f"{output_folder(spark, out)}/order_documents", file_format="text")
     head = F.from_json("document", "order_id bigint, created_at string")
@@ -68,7 +75,11 @@ def serving_document_export(spark: SparkSession, source: str, out: str | None =
 
 
 def dimension_extract(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Copy the three dimensions from the database, or a folder, into the lookups that enrichment joins."""
+    """Copy the three dimensions from the database, or a folder, into the lookups that enrichment joins.
+
+    A lookup holds only the id, the name and a restaurant's category, so no email address reaches the lake. A
+    rerun replaces the lookups.
+    """
     tables, out = open_source(spark, source), output_folder(spark, out)
 
     def extract(dimension: Dimension) -> DataFrame:
@@ -106,7 +117,11 @@ def refresh_names(serving: KeyedTable, changes: DataFrame) -> DataFrame:
 def stale_name_refresh(
     spark: SparkSession, source: str, out: str | None = None, *, since: str = "2025-03-21"
 ) -> DataFrame:
-    """Repair the stored documents whose customer, restaurant or item has changed ``since`` they were made."""
+    """Repair the stored documents whose customer, restaurant or item has changed ``since`` they were made.
+
+    A document keeps the names that held when it was written. This rewrites only those that differ now, and
+    returns each field's stored and fresh value. The names of a deleted row become null.
+    """
     tables = open_source(spark, source)
     serving = KeyedTable(spark, f"{output_folder(spark, out)}/refreshed_orders", DOCUMENT, ["order_id"])
     serving.create_if_missing(order_documents(tables))

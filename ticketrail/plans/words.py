@@ -15,12 +15,19 @@ _SKETCH_MERGERS = 256
 
 
 def word_cloud(spark: SparkSession, source: str, *, size: int = CLOUD_SIZE) -> DataFrame:
-    """The commonest words in order descriptions, with the weights to show them at."""
+    """The commonest words in order descriptions, with the weights to show them at.
+
+    Every occurrence in every order counts. Words are runs of ``a`` to ``z`` in any case, without the stop
+    words; ties are in alphabetical order.
+    """
     return top_words(word_counts(read_order_texts(spark, source)), size=size)
 
 
 def word_cloud_by_restaurant(spark: SparkSession, source: str, *, size: int = CLOUD_SIZE) -> DataFrame:
-    """A word cloud for each restaurant, from the descriptions of its own orders."""
+    """A word cloud for each restaurant, from the descriptions of its own orders.
+
+    Weights are relative to the restaurant's own commonest word. Orders that name no restaurant are left out.
+    """
     orders = read_order_texts(spark, source).where("restaurant_id IS NOT NULL")
     return top_words(word_counts(orders, ["restaurant_id"]), ["restaurant_id"], size)
 

@@ -129,6 +129,13 @@ class KeyedTable(_MergedOnRead):
         """The live rows that agree with a row of ``keys``."""
         return self.stored(keys, before).where("NOT is_deleted").selectExpr(*self.columns)
 
+    def changes_after(self, version: int | None) -> DataFrame:
+        """The last row or removal of each key that was written after ``version``, or ever."""
+        after = -1 if version is None else version
+        newer = [segment for segment in self.segments() if segment.last > after]
+        rows = self._scan(newer).where(F.col("written_in") > after)
+        return (self._fold(rows) if len(newer) > 1 else rows).selectExpr(*self.columns, "is_deleted")
+
     def keys_that_held(self, values: DataFrame, before: int | None = None) -> DataFrame:
         """The keys of all rows that agree with a row of ``values``, and of some that once did."""
         return self._scan(self.segments(before)).join(values, values.columns, "left_semi").select(*self.key)

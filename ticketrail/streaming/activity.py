@@ -158,18 +158,28 @@ def sessionize(moments: DataFrame, gap: int) -> DataFrame:
 
 
 def order_volume_stream(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Stream new orders into counts per category for one-hour windows that start every quarter of an hour."""
+    """Stream new orders into counts per category for one-hour windows that start every quarter of an hour.
+
+    A create counts once, in the four windows around its commit time, however late or often it arrives.
+    """
     job = OrderVolume(spark, out, open_source(spark, source))
     return job.run_to_end(table_stream(spark, source, "order_messages")).windows.read()
 
 
 def customer_sessions_stream(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Stream new orders into each customer's ordering sessions."""
+    """Stream new orders into each customer's ordering sessions.
+
+    A session ends after more than thirty minutes of commit time without a new order. Later edits and deletes
+    do not alter it.
+    """
     return CustomerSessions(spark, out).run_to_end(table_stream(spark, source, "order_messages")).sessions.read()
 
 
 def quick_cancellations_stream(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Stream the order topic into alerts for orders deleted within ten minutes of their creation."""
+    """Stream the order topic into alerts for orders deleted within ten minutes of their creation.
+
+    Each pair of a create and a later delete is reported once, whichever of the two arrives first.
+    """
     return QuickCancellations(spark, out).run_to_end(table_stream(spark, source, "order_messages")).alerts.read()
 
 

@@ -59,12 +59,20 @@ class GoldCountsJob(StreamJob):
 
 
 def gold_orders_by_restaurant(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Stream the order topic into the gold table of current orders per restaurant name."""
+    """Stream the order topic into the gold table of current orders per restaurant name.
+
+    A moved order counts only where it is now, a deleted one nowhere. Namesakes count together, and orders
+    without a known restaurant under null. Rows are ranked, without a limit.
+    """
     return _stream_counts(spark, source, out, "restaurant")
 
 
 def gold_orders_by_category(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Stream the order topic into the gold table of current orders per restaurant category."""
+    """Stream the order topic into the gold table of current orders per restaurant category.
+
+    Orders without a known category count under null, so the totals sum to the number of current orders. Rows
+    are ranked, without a limit.
+    """
     return _stream_counts(spark, source, out, "category")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketrail.operators.capture import encode_messages, row_events
 from ticketrail.operators.joins import join_null_safe, union_all
-from ticketrail.parallel import side_by_side
+from ticketrail.parallel import side_by_side, spread
 from ticketrail.plans.intake import OrderDesk
 from ticketrail.schemas import ORDER, ORDER_FIELDS
 from ticketrail.sources.streams import json_lines_stream, table_stream
@@ -24,18 +24,26 @@ class OrderIntake(StreamJob):
         self.desk = OrderDesk(spark, self.root, tables)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        self.desk.take(batch, version)
+        self.desk.take(spread(batch), version)
 
 
 def order_intake_stream(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Stream posted orders into the orders table, quarantining the refused, and return those inserted."""
+    """Stream posted orders into the orders table, quarantining the refused, and return those inserted.
+
+    The rules are those of the bulk intake. A request that comes again in a later batch is not inserted again,
+    and each batch's ids lie above all earlier ones.
+    """
     job = OrderIntake(spark, out, open_source(spark, source))
     orders = job.run_to_end(table_stream(spark, source, "order_requests")).desk.orders.read()
     return orders.select("request_id", F.col("id").alias("order_id"), *ORDER_FIELDS)
 
 
 def request_to_dashboard(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Carry posted orders through insertion, capture and the stream job; show gold before and after."""
+    """Carry posted orders through insertion, capture and the stream job; show gold before and after.
+
+    The existing orders go through the lake as snapshot messages, then the accepted requests as creates. Both
+    counts are read from the written gold tables.
+    """
     tables, out = open_source(spark, source), output_folder(spark, out)
     topic = AppendTable(spark, f"{out}/topic", file_format="text")
     if topic.exists():

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketrail.operators.changes import net_effect, order_changes
+from ticketrail.operators.changes import net_effect, order_changes, upserted_orders
 from ticketrail.operators.enrich import SILVER, enrich, with_order_time
 from ticketrail.operators.envelope import ImageRule, decode_value, stamp_ingest_time
 from ticketrail.operators.facets import FACETS
@@ -103,7 +103,7 @@ class OrderLakehouse(BronzeIngest):
             return
         written, applied = side_by_side(
             self.spark,
-            lambda: self.silver.append(orders.where("upsert_position IS NOT NULL"), version),
+            lambda: self.silver.append(upserted_orders(orders), version),
             lambda: self.serving.apply(self._final_changes(orders), version, by_arrival=self.by_arrival, pinned=True),
         )
         self.write_gold(written, self.serving.signed(applied), version)
@@ -140,13 +140,26 @@ class OrderLakehouse(BronzeIngest):
             log.info("Version %d: %d orders upserted, %d being served", *reported.first())
 
 
+def caught_up_lake(spark: SparkSession, folder: str, root: str | None) -> OrderLakehouse:
+    """The lake under ``root``, after it has taken in all order messages that ``folder`` holds by now."""
+    lake = OrderLakehouse(spark, root, open_source(spark, folder))
+    return lake.run_to_end(table_stream(spark, folder, "order_messages"))
+
+
 def bronze_ingest_stream(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Stream every order message into the append-only bronze table, with its processing time."""
+    """Stream every order message into the append-only bronze table, with its processing time.
+
+    Nothing is parsed or dropped, so tombstones, malformed values and redeliveries all stay. A restart appends
+    nothing twice.
+    """
     job = BronzeIngest(spark, out).run_to_end(table_stream(spark, source, "order_messages"))
     return job.bronze.read().select("json", "processed_at")
 
 
 def order_lakehouse_stream(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Stream the order topic through bronze, silver, serving and gold, and return the serving table."""
-    job = OrderLakehouse(spark, out, open_source(spark, source))
-    return job.run_to_end(table_stream(spark, source, "order_messages")).serving.read()
+    """Stream the order topic through bronze, silver, serving and gold, and return the serving table.
+
+    It holds one document, with names, for each order whose last change in log order is an upsert. With the
+    same ``out`` a later run takes in only the new messages. See :class:`OrderLakehouse`.
+    """
+    return caught_up_lake(spark, source, out).serving.read()

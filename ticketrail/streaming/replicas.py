@@ -133,12 +133,19 @@ class FreshNamesServing(DimensionMirror):
 
 
 def change_dedup_stream(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Stream the at-least-once order topic into a table that has each source change exactly once."""
+    """Stream the at-least-once order topic into a table that has each source change exactly once.
+
+    Copies share order id and ``lsn``, though not always their bytes; the last in log order gives the values.
+    """
     return ChangeDeduplicator(spark, out).run_to_end(table_stream(spark, source, "order_messages")).changes.read()
 
 
 def dimension_tables_stream(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Stream the dimension topics into current copies of their three tables, returned as one."""
+    """Stream the dimension topics into current copies of their three tables, returned as one.
+
+    The topic tells the table, and messages of other topics are ignored. Prices are decoded, and a late, older
+    change never revives a deleted row.
+    """
     job = DimensionMirror(spark, out).run_to_end(table_stream(spark, source, "dimension_messages"))
     copies = [job.read(name).withColumn("source_table", F.lit(name)) for name in DIMENSION_TABLES]
     together = union_all(copies)
@@ -146,7 +153,11 @@ def dimension_tables_stream(spark: SparkSession, source: str, out: str | None =
 
 
 def fresh_names_serving_stream(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Stream orders and dimensions together into documents whose names never go stale."""
+    """Stream orders and dimensions together into documents whose names never go stale.
+
+    A rename, or a dimension row that arrives after its orders, reaches every document that points to it, in
+    whatever way the two streams interleave.
+    """
     topics = [table_stream(spark, source, name) for name in ("order_messages", "dimension_messages")]
     job = FreshNamesServing(spark, out).run_to_end(FreshNamesServing.combine(*topics))
     return job.serving.read().drop("description", "created_at")
