@@ -55,12 +55,15 @@ def test_a_streamed_lake_can_be_shown_and_searched(run, odd_source, tmp_path):
         ("run nothing --source {folder}", "there is no job 'nothing'"),
         ("run word_cloud --source {folder} --set colour=red", "the settings of word_cloud are: size"),
         ("run word_cloud --source {folder} --set size=many", "size takes a value like 20"),
+        ("run word_cloud --source {folder}", "there is nothing at file:"),
+        ("run word_cloud --source {folder} --out {folder}", "use --save"),
+        ("run orders_as_of --source {tables} --set instants=tuesday", "'tuesday' is no time"),
         ("stream lakehouse --out {folder} --orders {folder}", "needs --tables"),
         ("stream dimensions --out {folder} --dimensions jsonl:{folder}", "cannot be JSON lines"),
         ("dashboard --lake {folder}", "No serving table"),
     ],
 )
-def test_mistakes_are_explained(run, capsys, tmp_path, arguments, complaint):
+def test_mistakes_are_explained(run, capsys, tmp_path, empty_source, arguments, complaint):
     with pytest.raises(SystemExit):
-        run(*(word.format(folder=tmp_path) for word in arguments.split()))
+        run(*(word.format(folder=tmp_path, tables=empty_source) for word in arguments.split()))
     assert complaint in capsys.readouterr().err

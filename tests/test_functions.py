@@ -18,7 +18,7 @@ from tests.compare import assert_same_rows
 from ticketrail.functions.json_values import typed_value
 from ticketrail.functions.prices import decode_price, encode_price
 from ticketrail.functions.text import STOP_WORDS, cloud_words, search_terms, trim_input
-from ticketrail.functions.times import batch_start, from_millis, iso_timestamp, micros_to_timestamp, to_micros
+from ticketrail.functions.times import batch_start, from_millis, instant, iso_timestamp, micros_to_timestamp, to_micros
 from ticketrail.operators.words import term_frequencies
 from ticketrail.schemas import INT, LONG, MONEY, TIME
 
@@ -108,8 +108,12 @@ def test_time_arithmetic_ignores_the_session_zone(spark, values):
     assert evaluate(spark, iso_timestamp, values, "timestamp_ntz") == [v.isoformat("T", "seconds") for v in values]
 
 
+def test_an_instant_with_a_zone_is_converted_to_utc(spark):
+    assert spark.range(1).select(instant("2025-03-09T04:30+02:00")).first()[0] == datetime(2025, 3, 9, 2, 30)
+
+
 def test_milliseconds_beyond_any_timestamp_are_null(spark):
-    assert evaluate(spark, from_millis, [2**63 - 1, -(2**63), 0], "long") == [None, None, EPOCH]
+    assert evaluate(spark, from_millis, [2**63 - 1, -(2**63), 2**63 // 1000, 0], "long") == [None, None, None, EPOCH]
 
 
 @pytest.mark.parametrize(

@@ -1,12 +1,13 @@
 """Reading and writing change messages. All messages here, the corrupted ones included, are made up."""
 
 import json
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import event, frame, messages, write_tables
-from tests.compare import assert_same_rows, query, rows
+from tests.compare import assert_same_rows, query, read_event, rows
 from ticketrail.functions.times import from_micros
 from ticketrail.operators.changes import current_rows, deletes, order_changes, upserts
 from ticketrail.operators.envelope import flatten_change, order_events, parse_envelope
@@ -42,6 +43,27 @@ def test_only_one_well_formed_object_has_an_event(spark):
     assert set(parse(spark, [*broken, *lenient, *escaping], "event")) == {(None,)}
 
 
+def test_randomly_damaged_messages_parse_as_in_python(spark):
+    random = Random(7)
+    update = event("u", 12, 345, quantity=-6, description='a "b" é') | {"before": {"id": 7, "tags": [1.5, {}, None]}}
+    texts = []
+    for _ in range(20_000):
+        letters = list(json.dumps(random.choice([update, {"schema": {"x": [True]}, "payload": update}])))
+        for _ in range(random.randint(1, 3)):
+            at = random.randrange(len(letters))
+            letters[at : at + random.choice([0, 1, 1, 9])] = random.choice(["", "null", *'{}[]",:\\ \t0.e-'])
+        texts.append("".join(letters))
+
+    def integer(found, block: str, name: str) -> int | None:
+        fields = (found or {}).get(block)
+        return fields[name] if isinstance(fields, dict) and type(fields.get(name)) is int else None
+
+    paths = [("after", "id"), ("before", "id"), ("after", "quantity"), ("source", "lsn")]
+    expected = [(found is None, *(integer(found, *path) for path in paths)) for found in map(read_event, texts)]
+    parsed = parse(spark, texts, F.isnull("event"), *(f"event.{block}.{name}" for block, name in paths))
+    assert [(text, got) for text, got, want in zip(texts, parsed, expected) if got != want] == []
+
+
 @pytest.mark.parametrize("quantity", ["two", "2", 2.5, 2**31, [2], {"id": 9}, True])
 def test_a_mistyped_field_nulls_only_itself(spark, quantity):
     value = event("c", 1, 10, quantity=quantity, description="kept")

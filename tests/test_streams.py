@@ -11,7 +11,7 @@ from tests.compare import rows
 from ticketrail.schemas import MESSAGE
 from ticketrail.sources.streams import parquet_stream
 from ticketrail.sources.tables import open_source
-from ticketrail.streaming.activity import CustomerSessions, QuickCancellations
+from ticketrail.streaming.activity import CustomerSessions, OrderVolume, QuickCancellations
 from ticketrail.streaming.lakehouse import BronzeIngest, OrderLakehouse, caught_up_lake
 from ticketrail.streaming.live import Dashboard
 from ticketrail.streaming.recovery import CrashingLakehouse
@@ -184,6 +184,12 @@ def test_a_cancellation_is_found_when_the_delete_arrives_first(spark, tmp_path,
     assert rows(job.alerts.read()) == [(1, 1, 5, 3, None, 600_000)]
 
 
+def test_an_absurd_commit_time_does_not_halt_a_windowed_stream(spark, tmp_path, tables, feed):
+    absurd = event("c", 1, 1) | {"source": {"lsn": 1, "ts_ms": -(2**63 // 1000)}}
+    job = feed(OrderVolume(spark, tmp_path / "out", tables), absurd, event("c", 2, 2, restaurant_id=2, quantity=3))
+    assert rows(job.windows.read()) == [(after(minutes), "Grill", 1, 3) for minutes in (-45, -30, -15, 0)]
+
+
 def test_a_rename_rewrites_only_the_orders_that_it_reaches(spark, tmp_path, topic):
     names = Topic(tmp_path / "names")
     job = FreshNamesServing(spark, tmp_path / "out")

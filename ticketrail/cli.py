@@ -5,9 +5,11 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketrail.catalog import jobs
+from ticketrail.errors import SettingError
 from ticketrail.operators.envelope import TOPIC_PREFIX, topic_name
 from ticketrail.schemas import DIMENSION_TABLES, ORDER_REQUEST
 from ticketrail.session import build_session
@@ -24,10 +26,6 @@ from ticketrail.streaming.replicas import ChangeDeduplicator, DimensionMirror, F
 from ticketrail.streaming.text import SearchIndexer, WordCounter
 
 
-class UsageError(Exception):
-    """The arguments do not fit the command."""
-
-
 class StreamInputs:
     """The inputs named on the command line, each opened only if the chosen job asks for it."""
 
@@ -42,7 +40,7 @@ class StreamInputs:
     def dimensions(self) -> DataFrame:
         location = self._required("dimensions")
         if location.startswith("jsonl:"):
-            raise UsageError("--dimensions cannot be JSON lines, which do not say what topic they are from")
+            raise SettingError("--dimensions cannot be JSON lines, which do not say what topic they are from")
         return self._topics(location, list(DIMENSION_TABLES))
 
     def requests(self) -> DataFrame:
@@ -62,7 +60,7 @@ class StreamInputs:
     def _required(self, name: str) -> str:
         if value := getattr(self.options, name):
             return value
-        raise UsageError(f"the {self.options.job} stream needs --{name}")
+        raise SettingError(f"the {self.options.job} stream needs --{name}")
 
 
 def _lakehouse(inputs: StreamInputs) -> OrderLakehouse:
@@ -111,11 +109,11 @@ def parse_settings(job: Callable[..., DataFrame], assignments: Sequence[str]) ->
         name, equals, text = assignment.partition("=")
         if name not in defaults or not equals:
             known = ", ".join(defaults) or "none"
-            raise UsageError(f"cannot set {assignment!r}; the settings of {job.__name__} are: {known}")
+            raise SettingError(f"cannot set {assignment!r}; the settings of {job.__name__} are: {known}")
         try:
             settings[name] = readers.get(type(defaults[name]), str)(text)
         except ValueError as error:
-            raise UsageError(f"{name} takes a value like {defaults[name]!r}, not {text!r}") from error
+            raise SettingError(f"{name} takes a value like {defaults[name]!r}, not {text!r}") from error
     return settings
 
 
@@ -127,11 +125,13 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     if options.job not in jobs():
-        raise UsageError(f"there is no job {options.job!r}; the list command shows them all")
+        raise SettingError(f"there is no job {options.job!r}; the list command shows them all")
     job = jobs()[options.job]
     arguments = parse_settings(job, options.set)
     if "out" in inspect.signature(job).parameters:
         arguments["out"] = options.out
+    elif options.out:
+        raise SettingError(f"{options.job} writes no tables of its own; use --save to keep its result")
     result = job(build_session(options.job), options.source, **arguments)
     if options.save:
         result = publish(result, options.save)
@@ -194,11 +194,16 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. A mistake in it ends with a one-line explanation and exit status 2."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ticketrail").setLevel(logging.INFO)
     try:
         options.action(options)
-    except (UsageError, FileNotFoundError, FileExistsError) as error:
+    except (SettingError, FileNotFoundError, FileExistsError) as error:
         parser.error(str(error))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.error(f"there is nothing at {error.getMessageParameters()['path']}")

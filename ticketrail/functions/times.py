@@ -1,10 +1,12 @@
 """Time arithmetic on zoneless UTC timestamps. No result depends on the session's time zone."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ticketrail.errors import SettingError
+
 MICROS_PER_MILLI = 1_000
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -12,13 +14,23 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 # How often the change stream job starts a micro-batch.
 BATCH_SECONDS = 10
 
+# Some 285,000 years. That is a little short of what a timestamp holds, so that one absurd commit time
+# cannot halt a stream by overflowing when a window is added to it.
+_MAX_MILLIS = 9 * 10**15
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def instant(moment: str | datetime) -> Column:
-    """A zoneless timestamp literal from ISO text or a naive ``datetime``."""
-    return F.lit(str(moment)).cast("timestamp_ntz")
+    """A zoneless timestamp literal from ISO text or a ``datetime``. Without a zone they mean UTC."""
+    try:
+        parsed = datetime.fromisoformat(str(moment))
+    except ValueError:
+        raise SettingError(f"{moment!r} is no time like '2025-03-01' or '2025-03-01 18:30'") from None
+    if parsed.tzinfo:
+        parsed = parsed.astimezone(UTC).replace(tzinfo=None)
+    return F.lit(str(parsed)).cast("timestamp_ntz")
 
 
 def floor_div(value: Column, divisor: int) -> Column:
@@ -33,7 +45,7 @@ def from_micros(micros: Column) -> Column:
 
 def from_millis(millis: Column) -> Column:
     """Epoch milliseconds as a timestamp; null where no timestamp can hold them."""
-    return from_micros(F.try_multiply(millis, F.lit(MICROS_PER_MILLI)))
+    return F.when(millis.between(-_MAX_MILLIS, _MAX_MILLIS), from_micros(millis * MICROS_PER_MILLI))
 
 
 def to_micros(time: Column) -> Column:

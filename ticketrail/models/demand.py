@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketrail.errors import SettingError
+from ticketrail.functions.times import instant
 from ticketrail.operators.enrich import RESTAURANTS
 from ticketrail.sources.tables import ORDERS, open_source
 from ticketrail.storage.workspace import pin
@@ -21,9 +23,9 @@ def daily_demand_forecast(
     sums per category, so days without orders need no rows.
     """
     if weeks < 2:
-        raise ValueError("A trend takes at least two weeks of history")
+        raise SettingError("A trend takes at least two weeks of history")
     tables = open_source(spark, source)
-    start = F.lit(first_day).cast("date")
+    start = instant(first_day).cast("date")
     orders = tables.read(ORDERS).withColumn("age", F.datediff(F.col("created_at").cast("date"), start))
     orders = RESTAURANTS.attach(orders.where(F.col("age").between(0, (weeks + 1) * WEEK - 1)), tables)
     orders = orders.where("category IS NOT NULL")

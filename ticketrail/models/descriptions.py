@@ -11,7 +11,7 @@ from pyspark.ml.feature import (
     Normalizer,
     RegexTokenizer,
     StopWordsRemover,
-    StringIndexer,
+    StringIndexerModel,
 )
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,10 @@ from ticketrail.operators.enrich import RESTAURANTS
 from ticketrail.sources.tables import ORDERS, open_source
 from ticketrail.storage.workspace import output_folder, pin
 
+# The category model holds one weight per hashed term and category, so these two bound its size. Only
+# the commonest categories can be predicted; every order is predicted for all the same.
 HASHED_TERMS = 2**13
+MAX_CATEGORIES = 500
 TOPIC_VOCABULARY = 2**16
 WORDS_PER_TOPIC = 5
 
@@ -42,13 +45,14 @@ def category_from_description(
     is_example = (F.col("category").isNotNull() & (F.col("created_at") < instant(train_before))).eqNullSafe(True)
     examples, others = orders.where(is_example), orders.where(~is_example)
 
-    categories = StringIndexer(inputCol="category", outputCol="label").fit(examples)
-    if categories.labels:
+    commonest = examples.groupBy("category").count().orderBy(F.desc("count"), "category")
+    if labels := [row.category for row in commonest.take(MAX_CATEGORIES)]:
+        categories = StringIndexerModel.from_labels(labels, "category", "label", handleInvalid="skip")
         stages = [
             RegexTokenizer(inputCol="description", outputCol="terms", pattern=TERM_PATTERN, gaps=False),
             HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True),
             NaiveBayes(smoothing=0.1),
-            IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories.labels),
+            IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels),
         ]
         model = Pipeline(stages=stages).fit(categories.transform(examples))
         guessed = save_and_reload(model, f"{output_folder(spark, out)}/category_model").transform(others)

@@ -33,7 +33,7 @@ def decode_value(messages: DataFrame) -> DataFrame:
 
 def stamp_ingest_time(rows: DataFrame, now: datetime | None = None) -> DataFrame:
     """Add ``processed_at``: one reading of the UTC clock for all rows, unchanged by task retries."""
-    return rows.withColumn("processed_at", instant(now or datetime.now(UTC).replace(tzinfo=None)))
+    return rows.withColumn("processed_at", instant(now or datetime.now(UTC)))
 
 
 def parse_envelope(messages: DataFrame, event: StructType) -> DataFrame:

@@ -50,9 +50,10 @@ def clean_searches(requests: DataFrame) -> DataFrame:
 
 
 def query_terms(searches: DataFrame) -> DataFrame:
-    """``search_id``, ``field`` and ``term``: what each search looks for, a term as often as it names it."""
+    """``search_id``, ``field`` and ``term``: what each search looks for, and how often it ``repeats`` it."""
     texts = searches.select("search_id", F.explode(F.lit(list(SEARCHED_FIELDS))).alias("field"), "q")
-    return texts.select("search_id", "field", F.explode(_terms("q")).alias("term"))
+    terms = texts.withColumn("term", F.explode(_terms("q")))
+    return terms.groupBy("search_id", *_TERM).agg(F.count("*").alias("repeats"))
 
 
 def postings(texts: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -73,7 +74,7 @@ def field_statistics(index: DataFrame) -> DataFrame:
 def matching_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``texts`` with the ``search_id`` of every ``wanted`` term that they hold, once for each."""
     terms = texts.withColumn("term", F.explode(F.array_distinct(_terms("text")))).drop("text")
-    return terms.join(wanted, _TERM).drop("term")
+    return terms.join(wanted, _TERM).drop("term", "repeats")
 
 
 def scan_texts(texts: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -116,7 +117,7 @@ def score_texts(matched: DataFrame, statistics: DataFrame, wanted: DataFrame) ->
     tf = F.col("tf")
     saturation = tf * (K1 + 1) / (tf + K1 * (1 - B + B * F.col("dl") / F.col("mean_length")))
     scored = join_selection(matched, weights, _TERM).groupBy("search_id", "field", "text_id", "order_id")
-    return scored.agg(F.sum(F.col("rarity") * saturation).alias("score"))
+    return scored.agg(F.sum(F.col("repeats") * F.col("rarity") * saturation).alias("score"))
 
 
 def best_per_field(scores: DataFrame, size: int) -> DataFrame:

@@ -31,7 +31,7 @@ def message_archive_by_day(
     """
     messages = all_messages(open_source(spark, source)).withColumn("day", F.col("received_at").cast("date"))
     if day is not None:
-        messages = messages.where(F.col("day") == F.lit(day).cast("date"))
+        messages = messages.where(F.col("day") == instant(day).cast("date"))
     archive = message_archive(spark, output_folder(spark, out))
     archive.overwrite_partitions(messages)
     # A folder name cannot tell an empty topic from a null one, and a topic is never null.

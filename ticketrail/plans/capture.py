@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketrail.errors import SettingError
 from ticketrail.operators.capture import diff_events, encode_messages, row_events
 from ticketrail.operators.envelope import TOPIC_PREFIX
 from ticketrail.operators.joins import union_all
@@ -29,7 +30,7 @@ def initial_snapshot_publish(
     as exactly its row. ``lsn`` should be the log position at which the copy was taken.
     """
     if not include or not set(include) <= SOURCE_TABLES.keys():
-        raise ValueError(f"include must name some of {', '.join(SOURCE_TABLES)}; got {include!r}")
+        raise SettingError(f"include must name some of {', '.join(SOURCE_TABLES)}; got {include!r}")
     tables = open_source(spark, source)
     topics = [
         encode_messages(row_events(tables.read(LAKE_NAMES[name]), "r"), name, lsn, prefix)

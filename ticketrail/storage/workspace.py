@@ -1,10 +1,13 @@
 """The cluster's shared folder, which holds checkpoints and the output of jobs that name no other place."""
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -23,7 +26,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out: str | None) -> str:
     """``out`` if given, otherwise a folder in the shared one that no other run uses."""
-    return str(out).rstrip("/") if out else f"{shared_folder(spark)}/ticketrail-{uuid.uuid4().hex}"
+    if out:
+        return str(out).rstrip("/")
+    fresh = f"{shared_folder(spark)}/ticketrail-{uuid.uuid4().hex}"
+    log.info("No output folder was given; writing to %s", fresh)
+    return fresh
 
 
 def pin(rows: DataFrame) -> DataFrame:
