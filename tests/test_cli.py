@@ -47,6 +47,15 @@ def test_a_streamed_lake_can_be_shown_and_searched(run, odd_source, tmp_path):
     assert "Noodle Hall" in run("dashboard", "--lake", tmp_path / "lake")
     found = run("dashboard", "--lake", tmp_path / "lake", "--search", "BROTH")
     assert "extra broth" in found and "mild" not in found
+    assert run("preview", "--lake", tmp_path / "lake").count("extra broth") == 2
+
+
+@pytest.mark.parametrize("name", cli.STREAMS)
+def test_every_stream_can_be_started(run, empty_source, tmp_path, name):
+    inputs = {"orders": "order_messages", "dimensions": "dimension_messages", "requests": "order_requests"}
+    options = [f"--{option}={empty_source}/{table}.parquet" for option, table in inputs.items()]
+    run("stream", name, *options, "--tables", empty_source, "--out", tmp_path, "--once")
+    assert (tmp_path / "checkpoint" / "commits" / "0").exists()
 
 
 @pytest.mark.parametrize(
@@ -60,6 +69,7 @@ def test_a_streamed_lake_can_be_shown_and_searched(run, odd_source, tmp_path):
         ("run orders_as_of --source {tables} --set instants=tuesday", "'tuesday' is no time"),
         ("stream lakehouse --out {folder} --orders {folder}", "needs --tables"),
         ("stream dimensions --out {folder} --dimensions jsonl:{folder}", "cannot be JSON lines"),
+        ("preview --lake {folder}", "No batch has been landed"),
         ("dashboard --lake {folder}", "No serving table"),
     ],
 )

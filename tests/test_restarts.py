@@ -9,10 +9,10 @@ from tests.compare import assert_matches_definition, assert_same_rows, query, ro
 from tests.odd_tables import BIG_ID, odd_tables
 from ticketrail.catalog import jobs
 from ticketrail.definitions import definition
-from ticketrail.sources.tables import TABLE_SCHEMAS, open_source
+from ticketrail.sources.tables import TABLE_SCHEMAS
 from ticketrail.storage.keyed import CounterTable, KeyedTable
+from ticketrail.storage.lake import Lake
 from ticketrail.storage.tables import AppendTable, Table
-from ticketrail.streaming.lakehouse import OrderLakehouse
 from ticketrail.streaming.recovery import layer_totals
 
 STREAMED_TABLES = ("order_messages", "dimension_messages", "order_requests")
@@ -89,7 +89,7 @@ def test_a_bumpy_run_ends_like_a_smooth_one(request, run_ahead, spark, bumpy_run
         result, source, out = bumpy_run(name, failing_table)
         assert assert_matches_definition(result, name, source) > 0
         if name == "order_lakehouse_stream":
-            lake = OrderLakehouse(spark, out, open_source(spark, source))
+            lake = Lake(spark, out)
             assert_matches_definition(layer_totals(lake), "order_stream_restart", source)
             assert_matches_definition(lake.gold["category"].ranked(), "gold_orders_by_category", source)
             versions, upserted, sizes = zip(*rows(lake.progress.read()))

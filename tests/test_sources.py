@@ -62,4 +62,4 @@ def test_an_empty_line_is_a_tombstone(spark, tmp_path):
     (tmp_path / "lines").mkdir()
     (tmp_path / "lines" / "0.jsonl").write_text('{"op":"d"}\n\n少\n', encoding="utf-8")
     job = BronzeIngest(spark, tmp_path / "out").run_to_end(json_lines_stream(spark, str(tmp_path / "lines")))
-    assert rows(job.bronze.read().select("json")) == [(None,), ('{"op":"d"}',), ("少",)]
+    assert rows(job.lake.bronze.read().select("json")) == [(None,), ('{"op":"d"}',), ("少",)]

@@ -61,8 +61,8 @@ def feed(spark, topic):
     return send
 
 
-def served(lake) -> list[int]:
-    return [key for (key,) in rows(lake.serving.read().select("order_id"))]
+def served(job) -> list[int]:
+    return [key for (key,) in rows(job.lake.serving.read().select("order_id"))]
 
 
 def after(minutes: float):
@@ -70,11 +70,11 @@ def after(minutes: float):
 
 
 def test_the_lake_follows_log_order(spark, tmp_path, tables, feed):
-    lake = OrderLakehouse(spark, tmp_path / "lake", tables)
+    job = OrderLakehouse(spark, tmp_path / "lake", tables)
     states = []
     for batch in BATCHES:
-        feed(lake, *batch)
-        states.append((lake.bronze.read().count(), lake.silver.read().count(), served(lake)))
+        feed(job, *batch)
+        states.append((job.lake.bronze.read().count(), job.lake.silver.read().count(), served(job)))
     assert states == [
         (3, 3, [1, 2, 3]),
         (10, 6, [1, 2, 3, 6, 8]),
@@ -82,13 +82,13 @@ def test_the_lake_follows_log_order(spark, tmp_path, tables, feed):
         (14, 6, [1, 3, 6, 8]),
         (15, 7, [1, 3, 6, 8]),
     ]
-    assert rows(lake.gold["restaurant"].ranked()) == [(1, "Noodle Hall", 2), (2, "Ember", 1), (3, None, 1)]
-    assert rows(lake.progress.read()) == [(1, 3, 3), (2, 3, 5), (3, 0, 4), (5, 1, 4)]
+    assert rows(job.lake.gold["restaurant"].ranked()) == [(1, "Noodle Hall", 2), (2, "Ember", 1), (3, None, 1)]
+    assert rows(job.lake.progress.read()) == [(1, 3, 3), (2, 3, 5), (3, 0, 4), (5, 1, 4)]
 
 
 def test_by_arrival_deleted_orders_come_back_and_gold_can_cover_one_batch(spark, tmp_path, tables, feed):
-    lake = OrderLakehouse(spark, tmp_path / "lake", tables, by_arrival=True, gold_per_batch=True)
-    states = [(served(feed(lake, *batch)), rows(lake.gold["category"].read())) for batch in BATCHES]
+    job = OrderLakehouse(spark, tmp_path / "lake", tables, by_arrival=True, gold_per_batch=True)
+    states = [(served(feed(job, *batch)), rows(job.lake.gold["category"].read())) for batch in BATCHES]
     assert states == [
         ([1, 2, 3], [("Soup", 3)]),
         ([1, 2, 3, 6, 7, 8], [(None, 1), ("Grill", 1), ("Soup", 1)]),
@@ -100,28 +100,28 @@ def test_by_arrival_deleted_orders_come_back_and_gold_can_cover_one_batch(spark,
 
 def test_an_empty_batch_writes_nothing_and_an_unreadable_one_only_bronze(spark, tmp_path, tables, feed):
     root = tmp_path / "lake"
-    lake = feed(OrderLakehouse(spark, root, tables))
+    job = feed(OrderLakehouse(spark, root, tables))
     assert {folder.name for folder in root.iterdir()} == {"checkpoint"}
-    feed(lake, None, "ping")
+    feed(job, None, "ping")
     assert {folder.name for folder in root.iterdir()} == {"checkpoint", "bronze"}
 
 
 def test_each_batch_reads_the_dimensions_anew_and_stored_names_stay(spark, tmp_path, tables, feed):
-    lake = feed(OrderLakehouse(spark, tmp_path / "lake", tables), *BATCHES[0])
+    job = feed(OrderLakehouse(spark, tmp_path / "lake", tables), *BATCHES[0])
     write_tables(tmp_path / "tables", restaurants=[(1, "Broth House", "Soup")])
-    feed(lake, event("u", 1, 30, restaurant_id=1), event("d", 2, 31))
-    assert rows(lake.serving.read().select("order_id", "restaurant")) == [(1, "Broth House"), (3, "Noodle Hall")]
-    assert rows(lake.gold["restaurant"].read()) == [("Broth House", 1), ("Noodle Hall", 1)]
+    feed(job, event("u", 1, 30, restaurant_id=1), event("d", 2, 31))
+    assert rows(job.lake.serving.read().select("order_id", "restaurant")) == [(1, "Broth House"), (3, "Noodle Hall")]
+    assert rows(job.lake.gold["restaurant"].read()) == [("Broth House", 1), ("Noodle Hall", 1)]
 
 
 def test_a_running_stream_picks_up_new_messages(spark, tmp_path, tables, topic):
-    lake = OrderLakehouse(spark, tmp_path / "lake", tables)
-    running = lake.start(parquet_stream(spark, topic.path), "100 milliseconds")
+    job = OrderLakehouse(spark, tmp_path / "lake", tables)
+    running = job.start(parquet_stream(spark, topic.path), "100 milliseconds")
     try:
         for batch in BATCHES[:2]:
             topic.send(*batch)
             running.processAllAvailable()
-        assert rows(Dashboard.of_lake(spark, lake.root).cards()) == [(5, 2, 2, 2, 2)]
+        assert rows(Dashboard.of_lake(spark, job.root).cards()) == [(5, 2, 2, 2, 2)]
     finally:
         running.stop()
 
@@ -134,17 +134,17 @@ def test_tables_without_their_checkpoint_are_refused(spark, tmp_path, topic):
 
 
 def test_the_recovery_drill_really_stops_between_two_writes(spark, tmp_path, tables, feed):
-    lake = feed(CrashingLakehouse(spark, tmp_path / "lake", tables), *BATCHES[0])
+    job = feed(CrashingLakehouse(spark, tmp_path / "lake", tables), *BATCHES[0])
     with pytest.raises(Exception, match="Recovery drill"):
-        feed(lake, *BATCHES[1])
-    assert (lake.silver.version(), lake.serving.version(), lake.gold["category"].version()) == (2, 2, 1)
+        feed(job, *BATCHES[1])
+    assert (job.lake.silver.version(), job.lake.serving.version(), job.lake.gold["category"].version()) == (2, 2, 1)
 
 
 def test_the_audit_finds_what_was_tampered_with(spark, tmp_path, tables, feed):
-    lake = feed(OrderLakehouse(spark, tmp_path / "lake", tables), *BATCHES[0], *BATCHES[1])
-    lake.bronze.append(lake.bronze.read().where("msg_offset = 0"))
-    lake.serving.put(frame(spark, [(6, True)], "order_id long, is_deleted boolean"))
-    mismatches = {row.layer: row.mismatches for row in audit_layers(lake).collect()}
+    job = feed(OrderLakehouse(spark, tmp_path / "lake", tables), *BATCHES[0], *BATCHES[1])
+    job.lake.bronze.append(job.lake.bronze.read().where("msg_offset = 0"))
+    job.lake.serving.put(frame(spark, [(6, True)], "order_id long, is_deleted boolean"))
+    mismatches = {row.layer: row.mismatches for row in audit_layers(job.lake).collect()}
     assert mismatches == {"bronze": 1, "silver": 0, "serving": 1, "gold_restaurant": 1, "gold_category": 1}
 
 

@@ -15,6 +15,7 @@ from ticketrail.schemas import DIMENSION_TABLES, ORDER_REQUEST
 from ticketrail.session import build_session
 from ticketrail.sources.streams import json_lines_stream, kafka_stream, parquet_stream
 from ticketrail.sources.tables import TableSource, open_source
+from ticketrail.storage.lake import Lake
 from ticketrail.storage.tables import publish
 from ticketrail.streaming.activity import CustomerSessions, OrderVolume, QuickCancellations
 from ticketrail.streaming.gold import GoldCountsJob
@@ -24,6 +25,7 @@ from ticketrail.streaming.lakehouse import BronzeIngest, OrderLakehouse
 from ticketrail.streaming.live import Dashboard
 from ticketrail.streaming.replicas import ChangeDeduplicator, DimensionMirror, FreshNamesServing
 from ticketrail.streaming.text import SearchIndexer, WordCounter
+from ticketrail.streaming.upkeep import preview_layers
 
 
 class StreamInputs:
@@ -153,6 +155,12 @@ def _dashboard(options: argparse.Namespace) -> None:
         panel.show(50, truncate=60)
 
 
+def _preview(options: argparse.Namespace) -> None:
+    for title, rows in preview_layers(Lake(build_session("preview"), options.lake)).items():
+        print(title)
+        rows.show(options.show, truncate=60)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ticketrail", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -189,7 +197,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("dashboard", _dashboard, "print the dashboard of a lake, or search it")
     add("--lake", required=True, help="the --out folder of a lakehouse stream")
-    add("--search", metavar="TEXT")
+    add("--search", metavar="TEXT", help="show the orders that best match this text instead")
+
+    add = command("preview", _preview, "print the first rows of a lake's latest batch, layer by layer")
+    add("--lake", required=True, help="the --out folder of a lakehouse stream")
+    add("--show", type=int, default=20, metavar="ROWS", help="how many rows of each layer to print")
     return parser
 
 

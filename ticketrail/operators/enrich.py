@@ -7,12 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.functions.times import iso_timestamp, micros_to_timestamp, to_micros
-from ticketrail.schemas import DOCUMENT, LONG, record
+from ticketrail.schemas import DOCUMENT
 from ticketrail.sources.tables import ORDERS, TableSource
 
-# A document plus the sending time of the event that it was made from.
-SILVER = record(*DOCUMENT[:-1], event_ts_ms=LONG, created_at=DOCUMENT["created_at"].dataType)
-
 
 @dataclass(frozen=True)
 class Dimension:

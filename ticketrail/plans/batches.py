@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from ticketrail.functions.times import BATCH_SECONDS, batch_start
 from ticketrail.inputs import read_order_messages
 from ticketrail.operators.changes import DELETE_OP, is_change, last_change, log_position, order_changes, upserts
-from ticketrail.operators.enrich import RESTAURANTS, SILVER, enrich, with_order_time
+from ticketrail.operators.enrich import RESTAURANTS, enrich, with_order_time
 from ticketrail.operators.envelope import order_events
 from ticketrail.operators.facets import FACETS, stack
 from ticketrail.operators.ordered import earlier_max, running_sum, scan_in_order
-from ticketrail.schemas import ORDER_FIELDS, TIME, record
+from ticketrail.schemas import ORDER_FIELDS, SILVER, TIME, record
 from ticketrail.sources.tables import open_source
 from ticketrail.storage.tables import AppendTable
 from ticketrail.storage.workspace import output_folder

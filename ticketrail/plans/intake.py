@@ -36,7 +36,7 @@ class OrderDesk:
 
     def take(self, requests: DataFrame, version: int) -> DataFrame:
         """Decide those of ``requests`` that no earlier version has, and return the orders that this adds."""
-        decided = self.ledger.lookup(requests.select("request_id"), version).select("request_id")
+        decided = self.ledger.lookup(requests.select("request_id").distinct(), version).select("request_id")
         validated = validate_requests(requests.join(decided, "request_id", "left_anti"), self.tables)
         decisions = self.ledger.put(assign_ids(validated, self._last_id(version)), version)
 

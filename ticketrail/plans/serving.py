@@ -9,7 +9,7 @@ from ticketrail.functions.times import instant
 from ticketrail.inputs import read_dimension_changes, read_order_changes
 from ticketrail.operators.changes import last_change, order_state
 from ticketrail.operators.enrich import DIMENSIONS, LABEL_KEYS, Dimension, as_served, document_json, order_documents
-from ticketrail.operators.joins import union_all
+from ticketrail.operators.joins import broadcast_if_few, union_all
 from ticketrail.parallel import side_by_side
 from ticketrail.schemas import DOCUMENT, ORDER_FIELDS, subset
 from ticketrail.sources.tables import open_source
@@ -93,6 +93,7 @@ def dimension_extract(spark: SparkSession, source: str, out: str | None = None)
 def refresh_names(serving: KeyedTable, changes: DataFrame) -> DataFrame:
     """Rewrite the documents whose names dimension ``changes`` have made stale, and list what differed."""
     latest = pin(last_change(changes, ["source_table", "id"], "name", "category"))
+    changed_rows = latest.count()
     compared = serving.read()
     fresh = {}
     for dimension in DIMENSIONS:
@@ -100,7 +101,7 @@ def refresh_names(serving: KeyedTable, changes: DataFrame) -> DataFrame:
         news = f"{dimension.name}_news"
         changed = latest.where(F.col("source_table") == dimension.table)
         changed = changed.select(F.col("id").alias(dimension.key), F.struct(*labels).alias(news))
-        compared = compared.join(changed, dimension.key, "left")
+        compared = compared.join(broadcast_if_few(changed, changed_rows), dimension.key, "left")
         fresh |= {name: F.nvl2(F.col(news), F.col(news)[name], F.col(name)) for name in dimension.labels}
 
     stored_names = F.struct(*LABEL_KEYS)

@@ -83,6 +83,12 @@ DOCUMENT = record(
     created_at=TIME,
 )
 
+# Bronze keeps each message's place in its topic too, so that everything else can be rebuilt from it.
+BRONZE = record(*record(json=TEXT, processed_at=TIME), *(field for field in MESSAGE if field.name != "msg_value"))
+# A document plus the sending time of the event that it was made from.
+SILVER = record(*DOCUMENT[:-1], event_ts_ms=LONG, created_at=TIME)
+PROGRESS = record(version=LONG, rows_upserted=LONG, serving_size=LONG)
+
 # One entry of the search index: a term occurs ``tf`` times among the ``dl`` terms of an order's field.
 POSTING = record(field=TEXT, term=TEXT, order_id=LONG, tf=INT, dl=INT)
 

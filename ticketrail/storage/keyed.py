@@ -44,7 +44,7 @@ class _MergedOnRead(Table, ABC):
     def stored(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The folded rows that agree with a row of ``keys``, which holds some or all key columns.
 
-        Looking up a few keys in a large table skips most of its files and shuffles none of the rest.
+        Looking up a few keys in a large table skips most of it and shuffles none of the rest.
         ``keys`` is then read three times, so it should be cheap to compute.
         """
         segments = self.segments(before)

@@ -11,7 +11,7 @@ A table has one writer at a time.
 import time
 import uuid
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,9 +60,12 @@ class Table:
         self.schema = schema
         self.partition_by = list(partition_by)
         self.file_format = file_format
-        self._files = Files(spark, path)
         self._superseded_since: dict[Segment, float | None] = {}
 
+    @cached_property
+    def _files(self) -> Files:
+        return Files(self.spark, self.path)
+
     def segments(self, before: int | None = None) -> list[Segment]:
         """The segments that cover all versions below ``before`` exactly once, oldest first."""
         chosen = []
@@ -77,13 +80,16 @@ class Table:
         return max((segment.last for segment in self._complete("*")), default=None)
 
     def exists(self) -> bool:
+        """Whether any write has completed."""
         return self.version() is not None
 
     def next_version(self) -> int:
+        """The version that a write gets if it names none."""
         newest = self.version()
         return 0 if newest is None else newest + 1
 
     def folder(self, segment: Segment) -> str:
+        """Where the files of ``segment`` are."""
         return f"{self.path}/{segment.name}"
 
     def _complete(self, pattern: str) -> list[Segment]:
@@ -152,6 +158,10 @@ class AppendTable(Table):
         """All rows, or those appended ``before`` a version."""
         return self._scan(self.segments(before))
 
+    def read_version(self, version: int) -> DataFrame:
+        """The rows that ``version`` appended, if any."""
+        return self._scan(self._complete(f"{version:010d}-*"))
+
     def read_last_append(self, before: int | None = None) -> DataFrame:
         """The rows of the newest append below version ``before``."""
         return self._scan(self._newest(before))

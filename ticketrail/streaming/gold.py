@@ -1,41 +1,18 @@
 """The gold tables: current orders per restaurant name and per category."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ticketrail.operators.changes import last_change, order_changes
 from ticketrail.operators.enrich import RESTAURANTS
-from ticketrail.operators.facets import rank_counts
 from ticketrail.parallel import spread
 from ticketrail.schemas import DOCUMENT, LONG, record, subset
 from ticketrail.sources.streams import table_stream
 from ticketrail.sources.tables import TableSource, open_source
 from ticketrail.storage.keyed import CounterTable, ReplicaTable
-from ticketrail.storage.tables import SnapshotTable
+from ticketrail.storage.lake import GoldTable
 from ticketrail.streaming.job import StreamJob
 
 
-class GoldTable(SnapshotTable):
-    """``total_orders`` per value of ``label``. Null is a value too, and namesakes count together."""
-
-    def __init__(self, spark: SparkSession, root: str, label: str):
-        super().__init__(spark, f"{root}/gold/orders_by_{label}", record(DOCUMENT[label], total_orders=LONG))
-        self.label = label
-
-    def recount(self, tallies: DataFrame, version: int) -> None:
-        """Overwrite the table with the sums of ``total_orders`` in ``tallies``."""
-        counts = tallies.groupBy(self.label).agg(F.sum("total_orders").alias("total_orders"))
-        self.overwrite(counts.where("total_orders > 0"), version)
-
-    def adjust(self, tallies: DataFrame, version: int) -> None:
-        """Overwrite the table with its previous counts plus ``tallies``, which may be negative."""
-        self.recount(self.read(version).unionByName(tallies.select(*self.schema.names)), version)
-
-    def ranked(self) -> DataFrame:
-        """The counts with their ``place``, most orders first."""
-        return rank_counts(self.read(), self.label)
-
-
 class GoldCountsJob(StreamJob):
     """Keeps one gold table on its own, remembering of each order nothing but its restaurant.
 

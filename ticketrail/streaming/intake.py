@@ -10,6 +10,7 @@ from ticketrail.plans.intake import OrderDesk
 from ticketrail.schemas import ORDER, ORDER_FIELDS
 from ticketrail.sources.streams import json_lines_stream, table_stream
 from ticketrail.sources.tables import ORDERS, TableSource, open_source
+from ticketrail.storage.files import literal
 from ticketrail.storage.tables import AppendTable
 from ticketrail.storage.workspace import output_folder, pin
 from ticketrail.streaming.job import StreamJob
@@ -48,14 +49,14 @@ def request_to_dashboard(spark: SparkSession, source: str, out: str | None = Non
     topic = AppendTable(spark, f"{out}/topic", file_format="text")
     if topic.exists():
         raise FileExistsError(f"{out} holds an earlier run, whose counts are no longer those of before")
-    lake = OrderLakehouse(spark, f"{out}/lake", tables)
+    job = OrderLakehouse(spark, f"{out}/lake", tables)
 
     def gold_after(orders: DataFrame, op: str, lsn: int) -> DataFrame:
         topic.append(encode_messages(row_events(orders.select(*ORDER.names), op), "orders", lsn).select("msg_value"))
-        lake.run_to_end(json_lines_stream(spark, f"{topic.path}/*"))
+        job.run_to_end(json_lines_stream(spark, f"{literal(topic.path)}/*"))
         counts = [
             gold.read().select(F.lit(label).alias("dimension"), F.col(label).alias("name"), "total_orders")
-            for label, gold in lake.gold.items()
+            for label, gold in job.lake.gold.items()
         ]
         return union_all(counts)
 

@@ -6,65 +6,46 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketrail.operators.changes import net_effect, order_changes, upserted_orders
-from ticketrail.operators.enrich import SILVER, enrich, with_order_time
+from ticketrail.operators.changes import net_effect, order_changes, upserted_orders, upserts
+from ticketrail.operators.enrich import enrich, with_order_time
 from ticketrail.operators.envelope import ImageRule, decode_value, stamp_ingest_time
-from ticketrail.operators.facets import FACETS
+from ticketrail.operators.joins import union_all
 from ticketrail.parallel import side_by_side, spread
-from ticketrail.schemas import DOCUMENT, LONG, MESSAGE, ORDER_FIELDS, TEXT, TIME, record
+from ticketrail.schemas import ORDER_FIELDS
 from ticketrail.sources.streams import table_stream
 from ticketrail.sources.tables import TableSource, open_source
-from ticketrail.storage.keyed import ReplicaTable
-from ticketrail.storage.tables import AppendTable
+from ticketrail.storage.lake import GoldTable, Lake, bronze_messages
 from ticketrail.storage.workspace import pin
-from ticketrail.streaming.gold import GoldTable
 from ticketrail.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
-# Bronze keeps each message's place in its topic too, so that everything else can be rebuilt from it.
-BRONZE = record(*record(json=TEXT, processed_at=TIME), *(f for f in MESSAGE if f.name != "msg_value"))
-PROGRESS = record(version=LONG, rows_upserted=LONG, serving_size=LONG)
-
-
-def bronze_messages(bronze: DataFrame) -> DataFrame:
-    """Bronze rows as the messages that they were."""
-    return bronze.withColumn("msg_value", F.col("json").cast("binary")).select(*MESSAGE.names)
-
-
-def serving_table(spark: SparkSession, root: str) -> ReplicaTable:
-    """The table of current order documents that an :class:`OrderLakehouse` keeps under ``root``."""
-    return ReplicaTable(spark, f"{root}/serving/orders", DOCUMENT, ["order_id"])
-
 
 class BronzeIngest(StreamJob):
     """Lands every message, readable or not, before anything looks inside it."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
-        self.bronze = AppendTable(spark, f"{self.root}/bronze/orders", BRONZE)
+        self.lake = Lake(spark, self.root)
 
     def process(self, batch: DataFrame, version: int) -> None:
         self.land(batch, version)
 
     def land(self, batch: DataFrame, version: int) -> DataFrame:
         """Append the batch to bronze and return the landed copy, so that the broker is read only once."""
-        return bronze_messages(self.bronze.append(stamp_ingest_time(decode_value(batch)), version))
+        return bronze_messages(self.lake.bronze.append(stamp_ingest_time(decode_value(batch)), version))
 
 
 class OrderLakehouse(BronzeIngest):
-    """Keeps all layers of the lake current from the order topic.
+    """Keeps all layers of the :class:`~ticketrail.storage.lake.Lake` current from the order topic.
 
-    * ``bronze``: every message.
-    * ``silver``: one enriched version for each order that a batch wrote.
-    * ``serving``: one current document per order, with the names that held when it was written.
-    * ``gold``: the documents counted by restaurant and by category.
-    * ``progress``: per batch, the rows upserted and the size of the serving table.
+    Names are looked up in ``tables``, which are read anew for each batch. ``image`` says whether an
+    update can clear a field; see :func:`~ticketrail.operators.envelope.flatten_change`.
 
     By default the result is the same whatever the batch boundaries and the order of arrival. Two
     switches give the simpler behaviour of a store without log positions: ``by_arrival`` applies batches
     as they come, deletes before upserts, and ``gold_per_batch`` counts only the orders of the latest
-    batch.
+    batch. A lake must keep the switches that it was started with.
     """
 
     def __init__(
@@ -82,17 +63,13 @@ class OrderLakehouse(BronzeIngest):
         self.image = image
         self.by_arrival = by_arrival
         self.gold_per_batch = gold_per_batch
-        self.silver = AppendTable(spark, f"{self.root}/silver/orders", SILVER)
-        self.serving = serving_table(spark, self.root)
-        self.gold = {label: GoldTable(spark, self.root, label) for label in FACETS}
-        self.progress = AppendTable(spark, f"{self.root}/progress", PROGRESS)
 
     def bootstrap(self, state: DataFrame) -> None:
         """Start serving and gold from a rebuilt order state, with its log positions and delete markers."""
-        if self.bronze.exists():
+        if self.lake.bronze.exists():
             raise RuntimeError(f"The stream under {self.root} has already started")
-        applied = self.serving.apply(enrich(state, self.tables), 0)
-        self.write_gold(applied.where("NOT is_deleted"), self.serving.signed(applied), 0)
+        applied = self.lake.serving.apply(enrich(state, self.tables), 0)
+        self.write_gold(upserts(applied), applied, 0)
 
     def process(self, batch: DataFrame, version: int) -> None:
         changes = order_changes(spread(self.land(batch, version)), image=self.image)
@@ -101,20 +78,25 @@ class OrderLakehouse(BronzeIngest):
         orders = pin(enrich(with_order_time(net), self.tables))
         if orders.isEmpty():
             return
+        final = self._final_changes(orders)
         written, applied = side_by_side(
             self.spark,
-            lambda: self.silver.append(upserted_orders(orders), version),
-            lambda: self.serving.apply(self._final_changes(orders), version, by_arrival=self.by_arrival, pinned=True),
+            lambda: self.lake.silver.append(upserted_orders(orders), version),
+            lambda: self.lake.serving.apply(final, version, by_arrival=self.by_arrival, pinned=True),
         )
-        self.write_gold(written, self.serving.signed(applied), version)
+        self.write_gold(written, applied, version)
+
+    def write_gold(self, written: DataFrame, applied: DataFrame, version: int) -> None:
+        """Update gold and progress from the rows ``written`` to silver and those ``applied`` to serving.
 
-    def write_gold(self, written: DataFrame, moves: DataFrame, version: int) -> None:
-        """Update the gold tables and the progress report without reading the serving table."""
+        The serving table itself is not read, so this costs the same however many orders it holds.
+        """
+        moves = self.lake.serving.signed(applied)
         if self.gold_per_batch:
             update, tallies = GoldTable.recount, written.withColumn("total_orders", F.lit(1))
         else:
             update, tallies = GoldTable.adjust, moves.withColumnRenamed("sign", "total_orders")
-        updates = [partial(update, gold, tallies, version) for gold in self.gold.values()]
+        updates = [partial(update, gold, tallies, version) for gold in self.lake.gold.values()]
         side_by_side(self.spark, *updates, partial(self._report, written, moves, version))
 
     def _final_changes(self, orders: DataFrame) -> DataFrame:
@@ -124,26 +106,25 @@ class OrderLakehouse(BronzeIngest):
         return orders.withColumns({"position": position, "is_deleted": ~position.eqNullSafe(upsert)})
 
     def _report(self, written: DataFrame, moves: DataFrame, version: int) -> None:
-        steps = (
-            self.progress.read_last_append(version)
-            .selectExpr("0 AS upserted", "serving_size")
-            .union(written.selectExpr("1", "0"))
-            .union(moves.selectExpr("0", "sign"))
-        )
-        totals = steps.selectExpr(
-            f"{version}L AS version",
-            "coalesce(sum(upserted), 0) AS rows_upserted",
+        amounts = [
+            self.lake.progress.read_last_append(version).select("serving_size"),
+            moves.selectExpr("sign AS serving_size"),
+            written.selectExpr("1 AS upserted"),
+        ]
+        totals = union_all(amounts).selectExpr(
+            f"{version} AS version",
+            "count(upserted) AS rows_upserted",
             "coalesce(sum(serving_size), 0) AS serving_size",
         )
-        reported = self.progress.append(totals, version)
+        reported = self.lake.progress.append(totals, version)
         if log.isEnabledFor(logging.INFO):
             log.info("Version %d: %d orders upserted, %d being served", *reported.first())
 
 
-def caught_up_lake(spark: SparkSession, folder: str, root: str | None) -> OrderLakehouse:
+def caught_up_lake(spark: SparkSession, folder: str, root: str | None) -> Lake:
     """The lake under ``root``, after it has taken in all order messages that ``folder`` holds by now."""
-    lake = OrderLakehouse(spark, root, open_source(spark, folder))
-    return lake.run_to_end(table_stream(spark, folder, "order_messages"))
+    job = OrderLakehouse(spark, root, open_source(spark, folder))
+    return job.run_to_end(table_stream(spark, folder, "order_messages")).lake
 
 
 def bronze_ingest_stream(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
@@ -153,7 +134,7 @@ def bronze_ingest_stream(spark: SparkSession, source: str, out: str | None = Non
     nothing twice.
     """
     job = BronzeIngest(spark, out).run_to_end(table_stream(spark, source, "order_messages"))
-    return job.bronze.read().select("json", "processed_at")
+    return job.lake.bronze.read().select("json", "processed_at")
 
 
 def order_lakehouse_stream(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ from ticketrail.operators.facets import FACETS, headline_cards, summarize
 from ticketrail.operators.search import search_documents
 from ticketrail.operators.words import top_words, word_counts
 from ticketrail.sources.tables import read_table
-from ticketrail.streaming.lakehouse import order_lakehouse_stream, serving_table
+from ticketrail.storage.lake import Lake
+from ticketrail.streaming.lakehouse import order_lakehouse_stream
 
 
 class Dashboard:
@@ -19,18 +20,21 @@ class Dashboard:
     @classmethod
     def of_lake(cls, spark: SparkSession, root: str) -> "Dashboard":
         """The newest published version of the lake under ``root``. Its stream may be running meanwhile."""
-        serving = serving_table(spark, root)
+        serving = Lake(spark, root).serving
         if not serving.exists():
             raise FileNotFoundError(f"No serving table under {root}")
         return cls(serving.read())
 
     def summary(self) -> DataFrame:
+        """The order total and the bars of the busiest restaurants and categories."""
         return summarize(self.documents.groupBy(*FACETS).count())
 
     def cards(self) -> DataFrame:
+        """The headline counts of orders, restaurants and categories."""
         return headline_cards(self.documents.groupBy(*FACETS).count())
 
     def word_cloud(self) -> DataFrame:
+        """The commonest words in the descriptions, with their weights."""
         return top_words(word_counts(self.documents))
 
     def search(self, requests: DataFrame | str) -> DataFrame:

@@ -10,6 +10,7 @@ from ticketrail.functions.times import instant
 from ticketrail.operators.changes import order_changes, order_state
 from ticketrail.sources.streams import parquet_stream, table_stream
 from ticketrail.sources.tables import FolderSource
+from ticketrail.storage.lake import Lake
 from ticketrail.storage.tables import SnapshotTable
 from ticketrail.storage.workspace import output_folder
 from ticketrail.streaming.lakehouse import OrderLakehouse
@@ -21,25 +22,25 @@ class CrashingLakehouse(OrderLakehouse):
     crash_from = 2
     crashed = False
 
-    def write_gold(self, written: DataFrame, moves: DataFrame, version: int) -> None:
+    def write_gold(self, written: DataFrame, applied: DataFrame, version: int) -> None:
         if version >= self.crash_from:
             self.crashed = True
             raise RuntimeError(f"Recovery drill: stopping on purpose in the middle of version {version}")
-        super().write_gold(written, moves, version)
+        super().write_gold(written, applied, version)
 
 
-def layer_totals(job: OrderLakehouse) -> DataFrame:
+def layer_totals(lake: Lake) -> DataFrame:
     """One row of totals over all layers, in which anything lost or doubled would show."""
-    bronze, serving = job.bronze.read(), job.serving.read()
+    bronze, serving = lake.bronze.read(), lake.serving.read()
     totals = {
         "bronze_rows": bronze.select(F.count("*")),
         "bronze_null_rows": bronze.select(F.count_if(F.isnull("json"))),
-        "silver_orders": job.silver.read().select(F.count_distinct("order_id")),
+        "silver_orders": lake.silver.read().select(F.count_distinct("order_id")),
         "serving_rows": serving.select(F.count("*")),
         "serving_quantity": serving.select(F.sum("quantity")),
-        **{f"gold_{label}_orders": gold.read().select(F.sum("total_orders")) for label, gold in job.gold.items()},
+        **{f"gold_{label}_orders": gold.read().select(F.sum("total_orders")) for label, gold in lake.gold.items()},
     }
-    one_row = job.spark.range(1, numPartitions=1)
+    one_row = lake.spark.range(1, numPartitions=1)
     return one_row.select(*(F.coalesce(total.scalar(), F.lit(0)).alias(name) for name, total in totals.items()))
 
 
@@ -61,7 +62,7 @@ def order_stream_restart(
         if not doomed.crashed:
             raise
     OrderLakehouse(spark, out, tables).run_to_end(stream)
-    return layer_totals(OrderLakehouse(spark, out, tables).run_to_end(stream))
+    return layer_totals(OrderLakehouse(spark, out, tables).run_to_end(stream).lake)
 
 
 def order_lakehouse_bootstrap(
@@ -74,10 +75,10 @@ def order_lakehouse_bootstrap(
     """
     tables = FolderSource(spark, str(source))
     is_history = F.col("received_at") < instant(handover)
-    lake = OrderLakehouse(spark, out, tables)
-    if not lake.bronze.exists():
-        lake.bootstrap(order_state(order_changes(tables.read("order_messages").where(is_history))))
-    return lake.run_to_end(table_stream(spark, source, "order_messages").where(~is_history)).serving.read()
+    job = OrderLakehouse(spark, out, tables)
+    if not job.lake.bronze.exists():
+        job.bootstrap(order_state(order_changes(tables.read("order_messages").where(is_history))))
+    return job.run_to_end(table_stream(spark, source, "order_messages").where(~is_history)).lake.serving.read()
 
 
 def _stream_in_batches(tables: FolderSource, out: str, batches: int) -> DataFrame:

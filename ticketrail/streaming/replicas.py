@@ -24,9 +24,9 @@ from ticketrail.schemas import (
 )
 from ticketrail.sources.streams import table_stream
 from ticketrail.storage.keyed import ReplicaTable
+from ticketrail.storage.lake import Lake
 from ticketrail.storage.workspace import pin
 from ticketrail.streaming.job import StreamJob
-from ticketrail.streaming.lakehouse import serving_table
 
 
 class ChangeDeduplicator(StreamJob):
@@ -97,7 +97,7 @@ class FreshNamesServing(DimensionMirror):
 
     def __init__(self, spark: SparkSession, root: str | None = None, *, prefix: str = TOPIC_PREFIX):
         super().__init__(spark, root, prefix=prefix)
-        self.serving = serving_table(spark, self.root)
+        self.serving = Lake(spark, self.root).serving
 
     @staticmethod
     def combine(orders: DataFrame, dimensions: DataFrame) -> DataFrame:

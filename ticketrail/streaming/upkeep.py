@@ -1,19 +1,38 @@
-"""Jobs beside a running lake: checking that its layers agree, and passing its changes on."""
+"""Jobs beside a lake: looking into it, checking that its layers agree, and passing its changes on."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.operators.changes import net_effect, order_changes, upserted_orders
 from ticketrail.operators.enrich import document_json, with_order_time
+from ticketrail.operators.envelope import ImageRule, order_events
 from ticketrail.operators.joins import union_all
 from ticketrail.parallel import spread
 from ticketrail.schemas import ORDER_FIELDS
+from ticketrail.storage.lake import Lake, bronze_messages
 from ticketrail.storage.tables import AppendTable
 from ticketrail.storage.workspace import pin
-from ticketrail.streaming.lakehouse import OrderLakehouse, bronze_messages, caught_up_lake
+from ticketrail.streaming.lakehouse import caught_up_lake
+
+
+def preview_layers(lake: Lake) -> dict[str, DataFrame]:
+    """The latest batch at each step of its way through the ``lake``, by title, for checking a run by eye."""
+    version = lake.bronze.version()
+    if version is None:
+        raise FileNotFoundError(f"No batch has been landed under {lake.root}")
+    landed = lake.bronze.read_version(version)
+    events = order_events(bronze_messages(landed))
+    return {
+        "progress": lake.progress.read_version(version),
+        "raw messages": landed,
+        "parsed events": events.select("op", "order_id", *ORDER_FIELDS, "lsn"),
+        "operations": events.groupBy("op").count(),
+        "silver": lake.silver.read_version(version),
+        **{f"gold by {label}": gold.read().orderBy(F.desc("total_orders")) for label, gold in lake.gold.items()},
+    }
 
 
-def audit_layers(lake: OrderLakehouse) -> DataFrame:
+def audit_layers(lake: Lake, image: ImageRule = "field") -> DataFrame:
     """Recompute each layer of a resting ``lake`` from the one below, and count where the two differ.
 
     One row per ``layer``, with the distinct rows ``compared`` and the ``mismatches`` among them: rows
@@ -23,7 +42,7 @@ def audit_layers(lake: OrderLakehouse) -> DataFrame:
     """
     bronze, serving = lake.bronze.read(), lake.serving.read()
     positions = bronze.select("topic", "msg_partition", "msg_offset").dropna()
-    changes = order_changes(spread(bronze_messages(bronze)), image=lake.image)
+    changes = order_changes(spread(bronze_messages(bronze)), image=image)
     written = upserted_orders(pin(with_order_time(net_effect(changes, ["order_id"], *ORDER_FIELDS))))
     current = written.where("delete_position IS NULL OR upsert_position > delete_position")
 
