@@ -25,12 +25,12 @@ STEPS_MS = [-86_400_000, -1, 0, 0, 1, 9_999, 10_000, 600_000, 600_001, 1_800_000
 TEXTS = [
     None,
     "",
-    "  \t",
+    " \u00a0\t",
     "Extra cheese please",
     "extra EXTRA extra sauce, no cheese",
     "Don't add jalapeño, 2x extra_cheese; café SPICY-hot",
-    'say "hi"\nthen ring\\knock twice',
-    "café без ЛУКА 少放盐 🔥spicy🔥",
+    'say "hi"\nthen ring\\knock\u2028twice',
+    "cafe\u0301 без ЛУКА 少放盐 🔥spicy🔥",
     "\U0001d4b6bc abc",
     "the and it",
     "rice " * 300 + "last",
@@ -61,7 +61,7 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
         "order_requests": _requests(random),
         "staged_rows": _staged_rows(random),
         "search_requests": list(
-            enumerate([*TEXTS, *NAMES, " Noodle Hall\n", "noodle hall", "Grill", "?!", "%", "last"])
+            enumerate([*TEXTS, *NAMES, "\u00a0Noodle Hall\n", "noodle hall", "Grill", "?!", "%", "last"])
         ),
     }
 

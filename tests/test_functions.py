@@ -25,7 +25,7 @@ from ticketrail.schemas import INT, LONG, MONEY, TIME
 # One example is a whole column of values, so a few examples go a long way.
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate])
 
-PIECES = ["the", "no", "Note", "ab", "AB", "é", "é", "2", "_", "'", " ", "\n", " ", "少", "𝒶", "🔥", "Ⅷ"]
+PIECES = ["the", "no", "Note", "ab", "AB", "é", "e\u0301", "2", "_", "'", " ", "\n", "\u00a0", "少", "𝒶", "🔥", "Ⅷ"]
 texts = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
 prices = st.decimals("-99999999.99", "99999999.99", places=2) | st.decimals("-3", "3", places=2)
 
@@ -72,8 +72,8 @@ def test_term_frequencies_count_whole_texts(spark, values):
 
 def test_trimming_knows_all_white_space(spark):
     inner = "a" + " " * 100_000 + "b"
-    values = [" \t a b　\n", "  ", "", None, "​x", f" {inner} "]
-    assert evaluate(spark, trim_input, values, "string") == ["a b", None, None, None, "​x", inner]
+    values = ["\u00a0\t a b\u3000\n", " \u2028", "", None, "\u200bx", f" {inner} "]
+    assert evaluate(spark, trim_input, values, "string") == ["a b", None, None, None, "\u200bx", inner]
 
 
 @few_examples

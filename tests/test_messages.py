@@ -6,13 +6,16 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import event, frame, messages, write_tables
+from tests.builders import NOON, event, frame, messages, write_tables
 from tests.compare import assert_same_rows, query, read_event, rows
+from tests.odd_tables import odd_tables
 from ticketrail.functions.times import from_micros
 from ticketrail.operators.changes import current_rows, deletes, order_changes, upserts
 from ticketrail.operators.envelope import flatten_change, order_events, parse_envelope
 from ticketrail.operators.merge import apply_deletes, apply_upserts
+from ticketrail.plans.audits import reconciliation_repair, source_reconciliation
 from ticketrail.plans.capture import initial_snapshot_publish, snapshot_diff_capture
+from ticketrail.plans.serving import current_orders_rebuild
 from ticketrail.schemas import MESSAGE, ORDER, SOURCE_TABLES, full_event
 from ticketrail.sources.tables import LAKE_NAMES, read_table
 from ticketrail.storage.tables import SnapshotTable
@@ -114,6 +117,20 @@ def test_only_source_tables_can_be_captured(spark, odd_source):
         initial_snapshot_publish(spark, odd_source, include=["order_requests"])
 
 
+def test_repair_messages_end_the_drift_and_leave_later_changes_in_force(spark, tmp_path):
+    later = event("u", 100, -5, NOON.replace(month=4), quantity=77)
+    tables = odd_tables()
+    tables["order_messages"] += messages([later], first_offset=10**8)
+    source = write_tables(tmp_path / "in", **tables)
+    assert {op for _, op, _ in reconciliation_repair(spark, source, tmp_path).collect()} == {"c", "u", "d"}
+
+    repairs = [row.msg_value for row in SnapshotTable(spark, f"{tmp_path}/repair_messages").read().collect()]
+    tables["order_messages"] += messages(repairs, first_offset=10**9)
+    repaired = write_tables(tmp_path / "repaired", **tables)
+    assert rows(source_reconciliation(spark, repaired)) == []
+    assert rows(current_orders_rebuild(spark, repaired).where("order_id = 100").select("quantity")) == [(77,)]
+
+
 def test_captured_messages_turn_the_old_copy_into_the_new(spark, odd_source, tmp_path):
     snapshot_diff_capture(spark, odd_source, tmp_path, lsn=42)
     captured = SnapshotTable(spark, f"{tmp_path}/captured_messages").read()

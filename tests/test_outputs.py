@@ -114,7 +114,7 @@ def test_every_staged_row_is_loaded_or_quarantined(spark, odd_source, tmp_path,
 
 
 def test_requests_that_pass_the_form_are_stored_typed_and_trimmed(spark, tmp_path, stored):
-    body = {"customer_id": "1", "restaurant_id": 2, "menu_item_id": 3, "quantity": -1, "description": " hot\n"}
+    body = {"customer_id": "1", "restaurant_id": 2, "menu_item_id": 3, "quantity": -1, "description": "\u00a0hot\n"}
     requests = [(1, NOON, json.dumps(body)), (2, NOON, json.dumps(body | {"quantity": 0, "description": " "}))]
     faults = order_form_validation(spark, write_tables(tmp_path / "in", order_requests=requests), tmp_path)
     assert rows(faults) == [(2, "description", "blank"), (2, "quantity", "zero")]
@@ -169,7 +169,7 @@ def test_erasure_blanks_whole_orders_and_nothing_else(spark, tmp_path, stored):
     accounts = messages([event("d", 5, 9), event("d", 6, 9), event("c", 6, 10)], "customers")
     source = write_tables(tmp_path / "in", order_messages=messages(log), dimension_messages=accounts)
     assert rows(customer_erasure(spark, source, tmp_path)) == [(5, NOON, 1, 2, 1)]
-    cleaned = stored("order_changes").select("lsn", "order_id", "customer_id", "quantity", "description")
+    cleaned = stored("cleaned_order_changes").select("lsn", "order_id", "customer_id", "quantity", "description")
     assert rows(cleaned) == [(1, 1, None, 1, None), (2, 1, None, 2, None), (3, 2, 6, 3, "no salt")]
 
 

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import frame, write_tables
@@ -98,6 +99,12 @@ def test_an_index_lookup_hands_its_terms_to_the_scan(spark, odd_source, tmp_path
     assert re.search(r"PushedFilters: \[.*EqualTo\(term,cheese\)", plan(scores))
 
 
+def test_every_file_of_the_index_is_sorted_by_term(spark, odd_source, tmp_path):
+    search_index_build(spark, odd_source, tmp_path)
+    files = [pq.read_table(file)["term"].to_pylist() for file in tmp_path.glob("search_postings/*/*.parquet")]
+    assert files and all(terms == sorted(terms) for terms in files)
+
+
 def test_a_few_keys_are_looked_up_without_shuffling_the_table(cluster_like, tmp_path, plan):
     table = KeyedTable(cluster_like, str(tmp_path), record(key=LONG, value=LONG), ["key"])
     table.min_bytes_to_prune = 0

@@ -21,7 +21,7 @@ from ticketrail.functions.times import instant
 from ticketrail.inputs import read_order_texts
 from ticketrail.models.store import save_and_reload
 from ticketrail.operators.enrich import RESTAURANTS
-from ticketrail.sources.tables import ORDERS, open_source
+from ticketrail.sources.tables import open_source
 from ticketrail.storage.workspace import output_folder, pin
 
 # The category model holds one weight per hashed term and category, so these two bound its size. Only
@@ -41,7 +41,7 @@ def category_from_description(
     group of the category counts. The model is saved under ``out`` and predicts as reloaded.
     """
     tables = open_source(spark, source)
-    orders = RESTAURANTS.attach(tables.read(ORDERS), tables).fillna({"description": ""})
+    orders = RESTAURANTS.attach(read_order_texts(spark, source), tables).fillna({"description": ""})
     is_example = (F.col("category").isNotNull() & (F.col("created_at") < instant(train_before))).eqNullSafe(True)
     examples, others = orders.where(is_example), orders.where(~is_example)
 
@@ -58,7 +58,7 @@ def category_from_description(
         guessed = save_and_reload(model, f"{output_folder(spark, out)}/category_model").transform(others)
     else:
         guessed = others.withColumn("predicted_category", F.lit(None).cast("string"))
-    return guessed.select(F.col("id").alias("order_id"), "category", "predicted_category")
+    return guessed.select("order_id", "category", "predicted_category")
 
 
 def description_topics(spark: SparkSession, source: str, *, topics: int = 16, seed: int = 1) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketrail.functions.prices import encode_price
-from ticketrail.functions.times import to_micros
+from ticketrail.functions.times import to_micros, to_millis
 from ticketrail.operators.envelope import DATABASE_SCHEMA, TOPIC_PREFIX, topic_name
 from ticketrail.schemas import MONEY, TIME
 
@@ -31,8 +31,10 @@ def diff_events(old: DataFrame, new: DataFrame) -> DataFrame:
     return differing.select(op.alias("op"), "before", "after")
 
 
-def encode_messages(events: DataFrame, table: str, lsn: int, prefix: str = TOPIC_PREFIX) -> DataFrame:
-    """Keyed JSON messages on the topic of ``table``, all stamped with log position ``lsn``.
+def encode_messages(
+    events: DataFrame, table: str, lsn: int | Column, prefix: str = TOPIC_PREFIX, committed_at: Column | None = None
+) -> DataFrame:
+    """Keyed JSON messages on the topic of ``table``, stamped with log position ``lsn`` and any commit time.
 
     A delete gives two messages: the event, then a tombstone that lets a compacted topic forget the key.
     """
@@ -45,6 +47,8 @@ def encode_messages(events: DataFrame, table: str, lsn: int, prefix: str = TOPIC
         F.lit(table).alias("table"),
         F.lit(lsn).alias("lsn"),
     )
+    if committed_at is not None:
+        source = source.withField("ts_ms", to_millis(committed_at))
     payload = F.struct(_encode_image("before", row), _encode_image("after", row), source.alias("source"), "op")
     value = F.to_json(F.struct(nothing.alias("schema"), payload.alias("payload")), {"ignoreNullFields": "false"})
     values = F.when(F.col("op") == "d", F.array(value, nothing)).otherwise(F.array(value))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.functions.times import iso_timestamp, micros_to_timestamp, to_micros
+from ticketrail.parallel import spread
 from ticketrail.schemas import DOCUMENT
 from ticketrail.sources.tables import ORDERS, TableSource
 
@@ -30,7 +31,11 @@ class Dimension:
         return self.project(tables.read(self.table))
 
     def attach(self, rows: DataFrame, tables: TableSource, how: str = "left") -> DataFrame:
-        """Add this dimension's labels. In a left join, a null or unknown key gives null labels."""
+        """Add this dimension's labels. In a left join, a null or unknown key gives null labels.
+
+        Dimensions grow with the business, so there is no broadcast hint. Spark broadcasts a lookup whose
+        files are small; otherwise it shuffles, and splits the partition of a busy restaurant or customer.
+        """
         return rows.join(self.lookup(tables), self.key, how)
 
 
@@ -65,7 +70,7 @@ def as_served(orders: DataFrame) -> DataFrame:
 
 def order_documents(tables: TableSource) -> DataFrame:
     """One document per row of the orders table."""
-    return enrich(as_served(tables.read(ORDERS)), tables).select(*DOCUMENT.names)
+    return enrich(as_served(spread(tables.read(ORDERS))), tables).select(*DOCUMENT.names)
 
 
 def document_json() -> Column:

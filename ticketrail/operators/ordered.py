@@ -113,7 +113,7 @@ def _sorted_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
 def _carries(sliced: DataFrame, key: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
     """What the first and the last key of each slice take over from their other slices."""
     keyed = sliced.withColumn("_key", F.struct(*key))
-    # A key that lies in several slices opens at least one of them.
+    # A key that lies in several slices opens at least one of them, and each slice has one opener.
     openers = keyed.where("_row = 0").select("_key")
     summaries = (
         keyed.join(F.broadcast(openers), "_key", "left_semi")

@@ -69,7 +69,8 @@ def message_archive_compaction(
 def customer_erasure(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Blank customer and description in every change of every order that a deleted customer ever had.
 
-    Writes the cleaned change log, checks it, and returns a receipt for each erased customer.
+    Writes the table ``cleaned_order_changes``, checks it, and returns a receipt for each erased customer.
+    The raw messages and that table's earlier versions are not touched; their retention must see to them.
     """
     accounts = read_dimension_changes(spark, source, fields=(), tables=["customers"])
     closed = deletes(last_change(accounts, ["id"], "committed_at"))
@@ -87,7 +88,7 @@ def customer_erasure(spark: SparkSession, source: str, out: str | None = None) -
 
     marked = changes.join(affected, "order_id", "left")
     blanks = {name: F.when(F.isnull("erase"), F.col(name)) for name in ("customer_id", "description")}
-    cleaned = publish(marked.withColumns(blanks).drop("erase"), f"{output_folder(spark, out)}/order_changes")
+    cleaned = publish(marked.withColumns(blanks).drop("erase"), f"{output_folder(spark, out)}/cleaned_order_changes")
     if not cleaned.join(erased_ids, "customer_id", "left_semi").isEmpty():
         raise RuntimeError("An erased customer is still named in the written order changes")
 

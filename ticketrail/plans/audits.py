@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from ticketrail.functions.times import BATCH_SECONDS, batch_start, instant, to_micros
 from ticketrail.inputs import read_order_changes
-from ticketrail.operators.capture import diff_events
-from ticketrail.operators.changes import current_rows, distinct_changes
+from ticketrail.operators.capture import diff_events, encode_messages
+from ticketrail.operators.changes import current_rows, distinct_changes, last_change, upserts
 from ticketrail.operators.facets import stack
 from ticketrail.operators.ordered import earlier_max, previous, scan_in_order
 from ticketrail.schemas import ARRIVAL_ORDER, ORDER_FIELDS
-from ticketrail.sources.tables import ORDERS, open_source
-from ticketrail.storage.workspace import pin
+from ticketrail.sources.tables import ORDERS, read_table
+from ticketrail.storage.tables import publish
+from ticketrail.storage.workspace import output_folder, pin
+
+_LOWEST_LSN = -(2**63)
 
 
 def source_reconciliation(spark: SparkSession, source: str, *, copied_at: str = "2025-03-24") -> DataFrame:
@@ -21,19 +24,39 @@ def source_reconciliation(spark: SparkSession, source: str, *, copied_at: str =
     that only the table has, ``extra`` for one that only the log has, and otherwise ``different``, with the
     differing ``fields`` listed. Changes without a commit time cannot be placed and are ignored.
     """
-    tables = open_source(spark, source)
-    changes = read_order_changes(spark, source).where(F.col("committed_at") < instant(copied_at))
-    replayed = current_rows(changes, ["order_id"], *ORDER_FIELDS).withColumnRenamed("order_id", "id")
-    copied = tables.read(ORDERS).withColumn("created_at", to_micros(F.col("created_at")))
     differing = [F.when(~F.col("before")[name].eqNullSafe(F.col("after")[name]), name) for name in ORDER_FIELDS]
     op = F.col("op")
-    return diff_events(replayed, copied).select(
+    return _drift(_last_changes_before(spark, source, copied_at), read_table(spark, source, ORDERS)).select(
         F.coalesce("after.id", "before.id").alias("order_id"),
         F.when(op == "c", "missing").when(op == "d", "extra").otherwise("different").alias("problem"),
         F.when(op == "u", F.concat_ws(",", *differing)).alias("fields"),
     )
 
 
+def reconciliation_repair(
+    spark: SparkSession, source: str, out: str | None = None, *, copied_at: str = "2025-03-24"
+) -> DataFrame:
+    """Write the change messages that, once sent to the topic, make the log agree with a copy of the source.
+
+    Each is placed directly after its order's last change before the copy. So it corrects that one, but
+    never overrides what has happened to the order since. Returns each repair's ``op`` and ``lsn``.
+    """
+    last = pin(_last_changes_before(spark, source, copied_at))
+    next_lsn = F.coalesce(F.try_add("position.lsn", F.lit(1)), "position.lsn", F.lit(_LOWEST_LSN))
+    repairs = pin(
+        _drift(last, read_table(spark, source, ORDERS))
+        .withColumn("order_id", F.coalesce("after.id", "before.id"))
+        .join(last.select("order_id", "position"), "order_id", "left")
+        # An update goes without its before image, from which a reader would refill the cleared fields.
+        .withColumn("before", F.when(F.isnull("after"), F.col("before")))
+        .select("order_id", "op", next_lsn.alias("lsn"), "before", "after")
+    )
+    just_before_copy = instant(copied_at) - F.expr("INTERVAL 1 MILLISECOND")
+    encoded = encode_messages(repairs, "orders", F.col("lsn"), committed_at=just_before_copy)
+    publish(encoded, f"{output_folder(spark, out)}/repair_messages", partition_by=["topic"])
+    return repairs.drop("before", "after")
+
+
 def late_and_repeated_changes(spark: SparkSession, source: str) -> DataFrame:
     """The order changes that arrived a second time, or behind a newer change of the same order.
 
@@ -113,3 +136,14 @@ def source_transaction_summary(spark: SparkSession, source: str, *, seconds: int
             F.count_distinct(batch_start(F.col("received_at"), seconds)).alias("batches"),
         )
     )
+
+
+def _last_changes_before(spark: SparkSession, source: str, moment: str) -> DataFrame:
+    changes = read_order_changes(spark, source).where(F.col("committed_at") < instant(moment))
+    return last_change(changes, ["order_id"], *ORDER_FIELDS)
+
+
+def _drift(last_changes: DataFrame, orders: DataFrame) -> DataFrame:
+    """The row events that would turn the orders left by ``last_changes`` into the table ``orders``."""
+    replayed = upserts(last_changes).select(F.col("order_id").alias("id"), *ORDER_FIELDS)
+    return diff_events(replayed, orders.withColumn("created_at", to_micros(F.col("created_at"))))

@@ -58,7 +58,7 @@ class _MergedOnRead(Table, ABC):
         return self._fold(rows) if len(segments) > 1 else rows
 
     def compact(self) -> None:
-        """Merge everything into one segment, so that reading the table is a plain scan."""
+        """Merge everything into one segment, so that reading is a plain scan. The table's stream must be stopped."""
         if len(segments := self.segments()) > 1:
             self._merge(segments, 0)
 

@@ -60,10 +60,11 @@ def request_to_dashboard(spark: SparkSession, source: str, out: str | None = Non
         ]
         return union_all(counts)
 
+    existing = spread(tables.read(ORDERS))
     before, inserted = side_by_side(
         spark,
-        lambda: pin(gold_after(tables.read(ORDERS), "r", lsn=1).withColumnRenamed("total_orders", "orders_before")),
-        lambda: OrderDesk(spark, f"{out}/intake", tables).take(tables.read("order_requests"), 1),
+        lambda: pin(gold_after(existing, "r", lsn=1).withColumnRenamed("total_orders", "orders_before")),
+        lambda: OrderDesk(spark, f"{out}/intake", tables).take(spread(tables.read("order_requests")), 1),
     )
     both = join_null_safe(gold_after(inserted, "c", lsn=2), before, ["dimension", "name"], "left")
     return both.fillna({"orders_before": 0}).selectExpr(
