@@ -66,15 +66,19 @@ def scan_in_order(
         return scan_in_order(rows.withColumn("_all", F.lit(0)), ["_all"], order, **measures).drop("_all")
 
     sliced = _sorted_slices(rows, [*key, *order])
+    slices = max(sliced.rdd.getNumPartitions(), 1)
     in_slice = Window.partitionBy("_slice", *key).orderBy("_row")
     # Left to hash the slices, the window would put several of a hot key into one task.
-    one_task_each = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
-    partial = one_task_each.withColumns({f"_own_{name}": m.within(in_slice) for name, m in measures.items()})
-    joined = partial.withColumn("_key", F.struct(*key)).join(
-        F.broadcast(_carries(sliced, key, measures)), ["_slice", "_key"], "left"
+    scanned = sliced.repartitionById(slices, "_slice").withColumns(
+        {f"_own_{name}": m.within(in_slice) for name, m in measures.items()}
     )
+    if slices > 1:
+        carries = F.broadcast(_carries(sliced, key, measures))
+        scanned = scanned.withColumn("_key", F.struct(*key)).join(carries, ["_slice", "_key"], "left")
+    else:
+        scanned = scanned.withColumns({f"_carry_{name}": F.lit(None) for name in measures})
     complete = {name: m.combine(F.col(f"_own_{name}"), F.col(f"_carry_{name}")) for name, m in measures.items()}
-    return joined.withColumns(complete).selectExpr(*rows.columns, *measures)
+    return scanned.withColumns(complete).selectExpr(*rows.columns, *measures)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str = "place") -> DataFrame:
