@@ -31,7 +31,9 @@ def sample(data_dir) -> str:
     return str(data_dir / "sf0.1")
 
 
-def test_category_guesses_beat_the_commonest_category(spark, sample):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_category_guesses_beat_the_commonest_category(spark, data_dir, scale):
+    sample = str(data_dir / scale)
     ((commonest,),) = query(sample, f"SELECT mode(category) FROM {CATEGORISED} WHERE {IS_EXAMPLE}")
     known = category_from_description(spark, sample).where("category IS NOT NULL").collect()
     gain = np.mean([(row.category == row.predicted_category) - (row.category == commonest) for row in known])
@@ -175,3 +177,16 @@ def test_topics_recover_planted_themes(spark, tmp_path):
         None,
         None,
     ]
+
+
+def test_no_topic_swallows_the_others(spark, sample):
+    sizes = dict(description_topics(spark, sample).groupBy("topic_words").count().collect())
+    assert [(sum(sizes.values()),)] == query(sample, "SELECT count(*) FROM food_orders")
+    assert max(sizes.values()) < sum(sizes.values()) / 4
+
+
+def test_topics_cope_with_a_word_that_every_order_has(spark, tmp_path):
+    orders = [{"id": key, "quantity": 1, "description": "spicy"} for key in range(3)]
+    assert rows(description_topics(spark, write_tables(tmp_path, food_orders=orders))) == [
+        (key, 0, "spicy") for key in range(3)
+    ]

@@ -8,10 +8,10 @@ from pyspark.ml.feature import (
     CountVectorizer,
     HashingTF,
     IndexToString,
-    Normalizer,
     RegexTokenizer,
     StopWordsRemover,
     StringIndexerModel,
+    VectorAssembler,
 )
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from ticketrail.functions.times import instant
 from ticketrail.inputs import read_order_texts
 from ticketrail.models.store import save_and_reload
 from ticketrail.operators.enrich import RESTAURANTS
+from ticketrail.operators.facets import top_per_group
+from ticketrail.operators.joins import broadcast_if_few
 from ticketrail.sources.tables import open_source
 from ticketrail.storage.workspace import output_folder, pin
 
@@ -64,7 +66,7 @@ def category_from_description(
 def description_topics(spark: SparkSession, source: str, *, topics: int = 16, seed: int = 1) -> DataFrame:
     """Find recurring themes in descriptions, and tag each order with its ``topic`` and that topic's words.
 
-    A description is a phrase or two with one theme, so themes are found by k-means on unit-length
+    A description is a phrase or two with one theme, so themes are found by k-means on the angles between
     TF-IDF vectors rather than by a mixture model. An order without any telling word has no topic.
     """
     orders = read_order_texts(spark, source).fillna({"description": ""})
@@ -72,24 +74,33 @@ def description_topics(spark: SparkSession, source: str, *, topics: int = 16, se
     telling = StopWordsRemover(inputCol="said", outputCol="words", caseSensitive=True)
     orders = pin(telling.transform(orders).drop("said"))
     has_words = F.array_size("words") > 0
-    worded = orders.where(has_words)
+    # A faint constant feature gives an angle even to a description whose words all weigh nothing.
+    worded = orders.where(has_words).withColumn("constant", F.lit(0.001))
     silent = orders.where(~has_words).selectExpr("order_id", "int(NULL) AS topic", "string(NULL) AS topic_words")
     if worded.isEmpty():
         return silent
 
     # Orders with the same words are one weighted example.
-    phrases = pin(worded.groupBy(F.sort_array("words").alias("words")).count())
+    phrases = pin(worded.groupBy(F.sort_array("words").alias("words"), "constant").count())
     stages = [
         CountVectorizer(inputCol="words", outputCol="present", vocabSize=TOPIC_VOCABULARY),
         IDF(inputCol="present", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=topics, seed=seed, solver="row", weightCol="count", predictionCol="topic"),
+        VectorAssembler(inputCols=["weighted", "constant"], outputCol="features"),
+        KMeans(k=topics, seed=seed, distanceMeasure="cosine", solver="row", weightCol="count", predictionCol="topic"),
     ]
     model = Pipeline(stages=stages).fit(phrases)
-    vocabulary = model.stages[0].vocabulary
-    labels = [
-        " ".join(vocabulary[at] for at in (-centre).argsort(stable=True)[:WORDS_PER_TOPIC] if centre[at] > 0)
-        for centre in model.stages[-1].clusterCenters()
-    ]
-    tagged = model.transform(worded).select("order_id", "topic", F.lit(labels)[F.col("topic")].alias("topic_words"))
-    return tagged.unionByName(silent)
+    labels = broadcast_if_few(_topic_labels(model.transform(phrases)), topics)
+    return model.transform(worded).join(labels, "topic").select(*silent.columns).unionByName(silent)
+
+
+def _topic_labels(phrases: DataFrame) -> DataFrame:
+    """Each ``topic`` with its ``topic_words``: those that are both common in it and mostly found in it."""
+    counts = (
+        phrases.select("topic", F.explode("words").alias("word"), "count")
+        .groupBy("topic", "word")
+        .agg(F.sum("count").alias("orders"))
+        .withColumn("strength", F.expr("orders * (orders / sum(orders) OVER (PARTITION BY word))"))
+    )
+    best = top_per_group(counts, ["topic"], [F.desc("strength"), "word"], WORDS_PER_TOPIC)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return best.groupBy("topic").agg(F.array_join(in_order, " ").alias("topic_words"))
