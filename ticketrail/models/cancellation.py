@@ -31,12 +31,10 @@ def first_creates(messages: DataFrame) -> DataFrame:
     changes = pin(changes.where("op IN ('c', 'd') AND committed_at IS NOT NULL").drop("position"))
     first = F.min(F.struct("lsn", "committed_at", *fields)).alias("first")
     creates = changes.where("op = 'c'").groupBy("order_id").agg(first)
-    cancelled = (
-        join_summary(deletes(changes), creates, "order_id")
-        .where("committed_at BETWEEN first.committed_at AND first.committed_at + INTERVAL 24 HOURS")
-        .selectExpr("order_id", "true AS cancelled")
-        .distinct()
-    )
+    within_a_day = "committed_at BETWEEN first.committed_at AND first.committed_at + INTERVAL 24 HOURS"
+    # Unpinned, the join would share its stage with the distinct, and Spark could not split a hot order.
+    in_time = pin(join_summary(deletes(changes), creates, "order_id").where(within_a_day).select("order_id"))
+    cancelled = in_time.distinct().withColumn("cancelled", F.lit(True))
     traits = [f"string({sql}) AS {name}" for name, sql in TRAITS.items()]
     return (
         creates.join(cancelled, "order_id", "left")

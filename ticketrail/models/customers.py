@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.functions.times import instant
+from ticketrail.operators.enrich import CUSTOMERS, RESTAURANTS
 from ticketrail.operators.facets import top_per_group
 from ticketrail.operators.joins import join_summary, union_all
 from ticketrail.operators.ordered import number_rows
 from ticketrail.parallel import side_by_side
 from ticketrail.plans.networks import restaurant_switches
-from ticketrail.sources.tables import ORDERS, open_source, read_table
+from ticketrail.sources.tables import ORDERS, TableSource, open_source, read_table
 from ticketrail.storage.workspace import pin
 
 # The hours of the day that each part of it covers.
@@ -57,15 +58,13 @@ def restaurant_recommendations(
     """
     tables = open_source(spark, source)
     orders = tables.read(ORDERS).where(F.col("created_at") < instant(train_before))
-    for table, key in (("customers", "customer_id"), ("restaurants", "restaurant_id")):
-        orders = orders.join(tables.read(table).select(F.col("id").alias(key)), key, "left_semi")
     pair = ["customer_id", "restaurant_id"]
-    tried = pin(orders.select(*pair).distinct())
+    tried = pin(_with_known_ids(orders.select(*pair).distinct(), tables))
 
     popularity = F.count("*") / F.lit(max(tried.count(), 1))
     popular = tried.groupBy("restaurant_id").agg(popularity.alias("popularity"))
     popular = number_rows(popular, [F.desc("popularity"), "restaurant_id"], "rank")
-    votes = join_summary(tried, _nearest(orders, neighbours), "restaurant_id")
+    votes = join_summary(tried, _nearest(_with_known_ids(orders, tables), neighbours), "restaurant_id")
     candidates = union_all(
         [
             votes.selectExpr("customer_id", "neighbour AS restaurant_id", "vote"),
@@ -80,6 +79,11 @@ def restaurant_recommendations(
     return best.select("customer_id", "place", "restaurant_id", "score")
 
 
+def _with_known_ids(orders: DataFrame, tables: TableSource) -> DataFrame:
+    """The ``orders`` whose customer and restaurant both exist."""
+    return RESTAURANTS.attach(CUSTOMERS.attach(orders, tables, "left_semi"), tables, "left_semi")
+
+
 def _nearest(orders: DataFrame, neighbours: int) -> DataFrame:
     """Each restaurant's nearest neighbours, among which it divides one ``vote``."""
     links = restaurant_switches(orders).selectExpr(

@@ -2,7 +2,8 @@
 
 Every table here grows, so none is broadcast unchecked. Spark broadcasts a side that it has measured
 to be small, and otherwise shuffles both sides and splits the partitions of hot keys (adaptive skew
-join).
+join). By default it does not split a join that an aggregate on the same key follows in the same stage,
+so such jobs aggregate first, or pin in between.
 """
 
 from collections.abc import Iterable, Sequence

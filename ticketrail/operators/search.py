@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ticketrail.functions.text import search_terms, trim_input
 from ticketrail.operators.facets import top_per_group
-from ticketrail.operators.joins import join_selection
+from ticketrail.operators.joins import broadcast_if_few, join_selection
 from ticketrail.operators.words import term_frequencies
 from ticketrail.storage.workspace import pin
 
@@ -50,10 +50,13 @@ def clean_searches(requests: DataFrame) -> DataFrame:
 
 
 def query_terms(searches: DataFrame) -> DataFrame:
-    """``search_id``, ``field`` and ``term``: what each search looks for, and how often it ``repeats`` it."""
+    """``search_id``, ``field`` and ``term``: what each search looks for, and how often it ``repeats`` it.
+
+    If the terms are few they are broadcast, so that they go to the texts and not the other way round.
+    """
     texts = searches.select("search_id", F.explode(F.lit(list(SEARCHED_FIELDS))).alias("field"), "q")
     terms = texts.withColumn("term", F.explode(_terms("q")))
-    return terms.groupBy("search_id", *_TERM).agg(F.count("*").alias("repeats"))
+    return broadcast_if_few(pin(terms.groupBy("search_id", *_TERM).agg(F.count("*").alias("repeats"))))
 
 
 def postings(texts: DataFrame, keep: Sequence[str]) -> DataFrame:

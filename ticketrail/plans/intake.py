@@ -36,8 +36,7 @@ class OrderDesk:
 
     def take(self, requests: DataFrame, version: int) -> DataFrame:
         """Decide those of ``requests`` that no earlier version has, and return the orders that this adds."""
-        decided = self.ledger.lookup(requests.select("request_id").distinct(), version).select("request_id")
-        validated = validate_requests(requests.join(decided, "request_id", "left_anti"), self.tables)
+        validated = validate_requests(self._undecided(requests, version), self.tables)
         decisions = self.ledger.put(assign_ids(validated, self._last_id(version)), version)
 
         accepted = decisions.where(F.col("status") == ACCEPTED).withColumnRenamed("order_id", "id")
@@ -54,6 +53,12 @@ class OrderDesk:
             self.take(requests, last)
         self.take(requests, last + 1)
 
+    def _undecided(self, requests: DataFrame, version: int) -> DataFrame:
+        if not self.ledger.segments(version):
+            return requests
+        each_once = pin(requests.distinct())
+        return each_once.join(self.ledger.lookup(each_once.select("request_id"), version), "request_id", "left_anti")
+
     def _last_id(self, version: int) -> int:
         if self._last_source_id is None:
             self._last_source_id = _greatest_id(self.tables.read(ORDERS), 0)

@@ -85,7 +85,7 @@ class CustomerSessions(ChangeDeduplicator):
         outdated = pin(self.sessions.lookup(ids, version).join(customers, "customer_id").where("session_end >= reach"))
         starts = customers.union(outdated.select("customer_id", "session_start"))
         since = starts.groupBy("customer_id").agg(F.min("reach").alias("since"))
-        moments = join_summary(self.moments.lookup(ids), since, "customer_id").where("committed_at >= since")
+        moments = pin(join_summary(self.moments.lookup(ids), since, "customer_id").where("committed_at >= since"))
         self.sessions.replace(outdated, sessionize(moments, self.gap), version)
 
 
