@@ -1,6 +1,6 @@
 """Items that occur together in baskets, counted exactly and without a cap on basket size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.operators.joins import join_summary
@@ -31,7 +31,7 @@ def frequent_pairs(contents: DataFrame, min_support: int, items_per_block: int =
     )
     open_baskets = sized.where("size > 1").join(items, "item").where("NOT basket <=> set_aside")
     blocks = F.ceil(F.col("size") / items_per_block).alias("blocks")
-    pairs = _count_pairs(pin(open_baskets.select("basket", "item", blocks)))
+    pairs = _count_pairs(pin(open_baskets.select("basket", blocks, *items.columns)))
 
     for side, other in ("ab", "ba"):
         probe = contents.select(
@@ -39,7 +39,6 @@ def frequent_pairs(contents: DataFrame, min_support: int, items_per_block: int =
             F.col("item").alias(f"item_{other}"),
             F.lit(1).alias(f"found_{side}"),
         )
-        pairs = pairs.join(items.toDF(*(f"{name}_{side}" for name in items.columns)), f"item_{side}")
         pairs = pairs.join(probe, [f"set_aside_{side}", f"item_{other}"], "left")
     # If each item is in the other's largest basket, that is one and the same basket.
     shared = F.col("count") + F.coalesce("found_a", "found_b", F.lit(0))
@@ -48,9 +47,13 @@ def frequent_pairs(contents: DataFrame, min_support: int, items_per_block: int =
 
 
 def _count_pairs(members: DataFrame) -> DataFrame:
+    """The ``count`` of baskets for each pair. What is known of its items travels along, to spare two joins."""
+
+    def side(suffix: str, block: Column) -> DataFrame:
+        about_item = [F.col(name).alias(f"{name}_{suffix}") for name in ("item", "support", "set_aside")]
+        return members.select("basket", block.alias("block"), *about_item)
+
     own_block = F.pmod(F.xxhash64("item"), F.col("blocks"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    lesser = members.select("basket", own_block.alias("block"), F.col("item").alias("item_a"))
-    greater = members.select("basket", every_block.alias("block"), F.col("item").alias("item_b"))
-    together = lesser.join(greater, ["basket", "block"]).where("item_a < item_b")
-    return together.groupBy("item_a", "item_b").count()
+    together = side("a", own_block).join(side("b", every_block), ["basket", "block"]).where("item_a < item_b")
+    return together.groupBy(*together.drop("basket", "block").columns).count()

@@ -8,6 +8,7 @@ from ticketrail.inputs import read_order_changes
 from ticketrail.operators.capture import diff_events, encode_messages
 from ticketrail.operators.changes import current_rows, distinct_changes, last_change, upserts
 from ticketrail.operators.facets import stack
+from ticketrail.operators.joins import join_summary
 from ticketrail.operators.ordered import earlier_max, previous, scan_in_order
 from ticketrail.schemas import ARRIVAL_ORDER, ORDER_FIELDS
 from ticketrail.sources.tables import ORDERS, read_table
@@ -67,15 +68,15 @@ def late_and_repeated_changes(spark: SparkSession, source: str) -> DataFrame:
     arrivals = pin(changes.select("order_id", "lsn", F.struct(*ARRIVAL_ORDER).alias("arrival")))
     # The struct makes a null lsn count as a value, below all others.
     seen = scan_in_order(arrivals, ["order_id"], ["arrival"], newest=earlier_max(F.struct("lsn")))
-    behind = seen.where("struct(lsn) <= newest")
-    # Joining on the arrival, which is unique, keeps a change with very many copies from being a hot key.
-    firsts = arrivals.groupBy("order_id", "lsn").agg(F.min("arrival").alias("arrival"))
-    return behind.join(firsts.select("arrival", F.lit("late").alias("kind")), "arrival", "left").selectExpr(
+    change = F.struct("order_id", "lsn").alias("change")
+    behind = seen.where("struct(lsn) <= newest").select("*", change)
+    copied = arrivals.groupBy(change).agg(F.min("arrival").alias("first"), F.count("*").alias("copies"))
+    return join_summary(behind, copied.where("copies > 1"), "change", "left").selectExpr(
         "arrival.msg_partition",
         "arrival.msg_offset",
         "order_id",
         "lsn",
-        "coalesce(kind, 'repeated') AS kind",
+        "if(arrival > first, 'repeated', 'late') AS kind",
         "newest.lsn AS newest_lsn",
     )
 
