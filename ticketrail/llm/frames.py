@@ -2,6 +2,7 @@
 
 import pickle
 import uuid
+from collections.abc import Mapping
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,6 +44,17 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.select(*columns_except(rows, *rows.select(fields).columns), fields)
 
 
+def boxed(docs: DataFrame, text: str) -> DataFrame:
+    """Each whole row as the struct ``row``, out of the way of any working columns, beside its ``text``."""
+    return docs.select(F.struct(*map(column, docs.columns)).alias("row"), column(text).alias("text"))
+
+
+def unboxed(rows: DataFrame, changed: Mapping[str, Column]) -> DataFrame:
+    """The columns that were :func:`boxed`, with new values for the ``changed`` ones."""
+    original = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names}
+    return rows.select(*(value.alias(name) for name, value in {**original, **changed}.items()))
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a ``model`` made of plain values and arrays, after checking its size."""
     size = len(pickle.dumps(model, pickle.HIGHEST_PROTOCOL))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from ticketrail.errors import SettingError
-from ticketrail.llm.frames import column, settle, share, text_of, with_fields
+from ticketrail.llm.frames import boxed, column, settle, share, text_of, with_fields
 from ticketrail.llm.shingles import Similarity, align_bitmaps, bitmap, greatest_overlaps, overlap, shingle_sets
 from ticketrail.llm.words import chunks
 from ticketrail.operators.graphs import connected_components
@@ -55,6 +55,22 @@ def near_duplicate_groups(
     return labelled.select(F.col("id").alias(key), F.col("size").alias("n_shingles"), "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **similarity) -> DataFrame:
+    """Keep one row of each of the :func:`near_duplicate_groups`: that with the least key, and then the least text.
+
+    Rows whose key is null all stay.
+    """
+    groups = near_duplicate_groups(docs, key, text, **similarity).toDF("id", "size", "component").dropna()
+    fates = groups.groupBy("id", "component").count()
+    exceptions = pin(fates.where("id != component OR count > 1").selectExpr("id", "id = component AS stays"))
+    rows = boxed(docs, text).withColumn("id", F.col("row")[key])
+    kept = rows.join(broadcast_if_few(exceptions), "id", "left_anti").select("row")
+    if not (repeated := exceptions.where("stays")).isEmpty():
+        versions = rows.join(broadcast_if_few(repeated), "id", "left_semi")
+        kept = kept.union(versions.groupBy("id").agg(F.min_by("row", F.struct("text"))).drop("id"))
+    return kept.select("row.*")
+
+
 def similar_pairs(
     docs: DataFrame, key: str = "doc_id", text: str = "text", *, width: int = 5, threshold: float = 0.8
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ticketrail.errors import SettingError
 from ticketrail.llm.crf import forward_backward
-from ticketrail.llm.frames import MAX_MODEL_BYTES, column, share, text_of, with_fields
+from ticketrail.llm.frames import MAX_MODEL_BYTES, boxed, column, share, text_of, unboxed, with_fields
 from ticketrail.llm.word_features import Features, letter_words, word_features
 from ticketrail.llm.words import Words, chunks, code_point_offsets
 from ticketrail.storage.workspace import pin
@@ -97,6 +97,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     return with_fields(docs, label_words(text_of(text)))
 
 
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, text: str = "text", label: str = "lang", *, min_score: float = 0.4
+) -> DataFrame:
+    """The documents whose main language has a score of ``min_score`` or more, with that language as their ``label``.
+
+    Texts that are null or have no letter go. A model that knows no language rejects nothing else, and relabels nothing.
+    """
+    if not model.languages:
+        return docs.where(text_of(text).rlike(r"\p{L}"))
+    kept = identify_languages(boxed(docs, text), model).where(F.size("segments") > 0).where(F.col("score") >= min_score)
+    return unboxed(kept, {label: F.col("lang_pred")})
+
+
 def _label(texts: Sequence[bytes], model: LanguageModel) -> Iterator[tuple]:
     words = letter_words(texts)
     if not model.languages or not len(words.codes):
