@@ -1,16 +1,31 @@
 """Each operator applied to a whole table of a corpus folder, with one compact report row for each input row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.llm.bpe import WordCodec, tokenizer_file
+from ticketrail.llm.decontamination import find_contamination
 from ticketrail.llm.jaccard import near_duplicate_groups
 from ticketrail.llm.language import fit_language_model, identify_languages
+from ticketrail.llm.main_text import extract_main_text, fit_content_model
+from ticketrail.llm.quality import judge_quality
+from ticketrail.llm.secret_scan import RANDOM, SHAPES, scan_secrets
+from ticketrail.llm.sharding import assign_shards, shard_of
+from ticketrail.llm.url_examples import starter_urls
+from ticketrail.llm.urls import ALLOW, BLOCK, Rule, filter_urls, fit_url_model
 from ticketrail.parallel import spread
 from ticketrail.sources.tables import FolderSource
 
 TOKENIZER = "word_bpe_49k.json"
 
+SITE_RULES = (
+    Rule(ALLOW, "com/"),
+    Rule(BLOCK, "example.com/en/"),
+    Rule(ALLOW, "www.example.com/en/"),
+    Rule(BLOCK, "net/es/"),
+    Rule(BLOCK, "net/fr/"),
+)
+
 
 def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The table ``name`` of the folder ``source``, ready to be worked on by all cores."""
@@ -25,11 +40,63 @@ def document_languages(spark: SparkSession, source: str, folds: int = 5) -> Data
     return predicted.select("doc_id", "held_out", "lang_pred", "score", F.size("segments").alias("n_segments"))
 
 
+def document_shards(spark: SparkSession, source: str, shards: int = 8) -> DataFrame:
+    """A manifest of the documents in ``shards`` shards by key, and of where they would be with one shard more."""
+    content = F.coalesce("text", F.lit(""))
+    manifest = read_corpus_table(spark, source, "documents").select(
+        "doc_id",
+        (F.octet_length(content).cast("long") + 1).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.lit("key").alias("law"),
+    )
+    sharded = assign_shards(manifest, shards)
+    return sharded.withColumn("grown_shard", shard_of(F.col("doc_id"), shards + 1))
+
+
+def page_url_verdicts(spark: SparkSession, source: str, labelled_urls: str | None = None) -> DataFrame:
+    """Allow or block each page's URL. The model learns from the Parquet table ``labelled_urls``, or a starter table."""
+    weights = fit_url_model(spark.read.parquet(labelled_urls) if labelled_urls else starter_urls(spark))
+    judged = filter_urls(read_corpus_table(spark, source, "pages"), weights, SITE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "risk")
+
+
 def document_components(spark: SparkSession, source: str, width: int = 4, threshold: float = 0.85) -> DataFrame:
     """Group the documents that are linked, however indirectly, by the similarity of their word shingles."""
     return near_duplicate_groups(read_corpus_table(spark, source, "documents"), width=width, threshold=threshold)
 
 
+def document_secrets(spark: SparkSession, source: str) -> DataFrame:
+    """Count and locate each document's secrets. The checksum covers those of a known shape; none is quoted."""
+
+    def listing(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda secret: secret["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    shaped = F.filter("secrets", lambda secret: secret["kind"] != RANDOM)
+    return scan_secrets(read_corpus_table(spark, source, "documents")).select(
+        "doc_id",
+        *map(count, SHAPES),
+        F.sha2(listing(shaped), 256).alias("base_sha256"),
+        listing(F.col("secrets")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Extract each page's main text, with weights learned from the pages that mark their article."""
+    pages = read_corpus_table(spark, source, "pages")
+    extracted = extract_main_text(pages, fit_content_model(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Measure each document, and keep it unless it is short, repetitive or an outlier in its language and source."""
+    docs = read_corpus_table(spark, source, "documents").select("doc_id", "text", "lang", "source")
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judge_quality(docs).select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
 def document_tokens(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document with the ``tokenizer`` file, and give checksums of both results."""
     codec = WordCodec(spark, tokenizer or tokenizer_file(TOKENIZER))
@@ -41,3 +108,16 @@ def document_tokens(spark: SparkSession, source: str, tokenizer: str | None = No
         "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each document repeats the benchmark, with a checksum of the items that it repeats."""
+    docs, benchmark = (read_corpus_table(spark, source, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs.select("doc_id", "text"), benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
