@@ -161,7 +161,7 @@ def _classify(elements: Sequence[_Element]) -> bool:
     for element in reversed(inner):
         visible[element.parent] += 0 if element.is_furniture else visible[element]
 
-    landmarks = [element for element in inner if element.is_landmark and not element.is_furniture]
+    landmarks = [element for element in inner if element.is_landmark and visible[element] and not element.is_furniture]
     if not landmarks:
         return False
     most = max(visible[element] for element in landmarks)
