@@ -1,20 +1,27 @@
 """BPE encoding through a table of the corpus's distinct words, and decoding through a table of pieces.
 
-Spark splits the texts into words, and the tokenizer sees each distinct word once. The table has two
-parts. Its commonest words, a bounded number, are broadcast, so no hot word is ever shuffled. All other
-words are joined by a shuffle and go back to their document by position.
+Spark splits the texts into words, and the tokenizer sees each distinct word once. The table has two parts.
+Its commonest words, a bounded number, are broadcast, so no hot word is ever shuffled. All other words are
+shuffled together with their places, and their ids are joined back to the documents by position.
+
+The joins with the two broadcast tables take a document's whole array at a time. Exploding it into one row
+per token and gathering those again costs several times as much as everything else together.
 """
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from ticketrail.errors import SettingError
@@ -24,6 +31,8 @@ from ticketrail.operators.joins import MAX_BROADCAST_ROWS
 
 # Longer words stay out of the broadcast table, which bounds its size in bytes.
 MAX_COMMON_WORD_BYTES = 32
+# About this many words or ids are worked on at once.
+_SLICE_LENGTH = 2**20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,8 +54,8 @@ class WordCodec:
         self._tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        if not 0 <= common_words <= MAX_BROADCAST_ROWS or self._tokenizer.get_vocab_size() > MAX_BROADCAST_ROWS:
-            raise SettingError(f"Neither the common words nor the pieces may be more than {MAX_BROADCAST_ROWS:,}")
+        if not 0 <= common_words <= MAX_BROADCAST_ROWS:
+            raise SettingError(f"At most {MAX_BROADCAST_ROWS:,} common words can be broadcast")
         self._drops_spaces = self._ids("to  \nbe") == self._ids("to") + self._ids("be")
         if not self._drops_spaces and self._ids("to be") != self._ids("to") + self._ids(" be"):
             raise SettingError(f"The tokenizer in {path} does not encode word by word")
@@ -61,54 +70,33 @@ class WordCodec:
 
         A null or empty text has no ids. Keys may be null or repeated.
         """
-        others = columns_except(docs, text, "ids", "packed_ids")
-        content = text_of(text)
-        texts = docs.select(
-            F.struct(*others).alias("row"), column(key).alias("id"), F.xxhash64(content).alias("hash"), content.alias("text")
+        split = docs.select(
+            F.struct(*columns_except(docs, text, "ids", "packed_ids")).alias("row"),
+            column(key).alias("id"),
+            F.xxhash64(text_of(text)).alias("hash"),
+            self._words(text_of(text)).alias("words"),
         )
-        common = F.broadcast(self._common_table(texts))
-        rare = self._rare_ids(texts, common).toDF("rare_id", "rare_hash", "rare")
-        completed = texts.join(rare, F.expr("id <=> rare_id AND hash = rare_hash"), "left")
-        words = _spell_out(completed, F.struct("row", "rare"), self._words(F.col("text")), "word")
-        id_type = self._id_type
-
-        def assemble(heads: pa.StructArray, word_ids: pa.Array, bounds: np.ndarray) -> dict[str, pa.Array]:
-            gaps = word_ids.is_null()
-            rare_words = _split_packed(heads.field("rare"), id_type).cast(word_ids.type)
-            packed = _numbers(pc.replace_with_mask(word_ids, gaps, rare_words), id_type)
-            is_end = packed == np.iinfo(id_type).max
-            offsets = np.concatenate([[0], np.flatnonzero(is_end) + 1])[bounds] - bounds
-            ids = packed[~is_end].astype("<i4")
-            return {
-                "row": heads.field("row"),
-                "ids": pa.ListArray.from_arrays(offsets.astype(np.int32), ids),
-                "packed_ids": _binaries(ids, offsets).cast(word_ids.type),
-            }
-
-        joined = words.join(common, "word", "left").select("head", "position", "word_ids")
-        return _regroup(joined, assemble, texts.schema["row"], "ids array<int>, packed_ids binary")
+        common_words, common_ids = (share(self._spark, part.combine_chunks()) for part in self._common_table(split))
+        rare = self._rare_ids(_rare_places(split.drop("row"), common_words)).toDF("rare_id", "rare_hash", "rare")
+        joined = _with_entries(split, common_words).join(rare, F.expr("id <=> rare_id AND hash = rare_hash"), "left")
+        encoded = _with_ids(joined.select("row", "length", "entries", "rare"), common_ids, self._id_type)
+        return encoded.select("row.*", "ids", "packed_ids")
 
     def decode(self, encoded: DataFrame, ids: str = "ids") -> DataFrame:
         """``encoded`` with the text ``decoded`` from its ``ids``. Null and unknown ids are skipped; none give ''."""
-        rows = encoded.select(F.struct(*columns_except(encoded, "decoded")).alias("row"), column(ids).alias("ids"))
-        tokens = _spell_out(rows, F.col("row"), F.col("ids"), "id")
-        decoder = self._tokenizer.decoder
+        vocabulary, decoder = self._tokenizer.get_vocab(), self._tokenizer.decoder
+        table = share(self._spark, pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)}))
 
-        def assemble(heads: pa.StructArray, pieces: pa.Array, bounds: np.ndarray) -> dict[str, pa.Array]:
-            known = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))[bounds]
+        def join_pieces(batch: pa.RecordBatch) -> list[pa.Array]:
+            pieces = table.value["piece"].take(pc.index_in(batch["ids"].flatten(), table.value["id"])).combine_chunks()
+            known = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))[offsets_of(_lengths(batch["ids"]))]
             lists = pa.LargeListArray.from_arrays(known, pieces.drop_null())
-            if decoder is None:
-                return {"row": heads, "decoded": pc.binary_join(lists, pa.scalar(" ", pieces.type))}
-            return {"row": heads, "decoded": pa.array(map(decoder.decode, lists.to_pylist()), pieces.type)}
-
-        joined = tokens.join(F.broadcast(self.pieces()), "id", "left").select("head", "position", "piece")
-        return _regroup(joined, assemble, rows.schema["row"], "decoded string")
+            texts = list(map(decoder.decode, lists.to_pylist())) if decoder else pc.binary_join(lists, " ")
+            return [batch["ids"], texts]
 
-    def pieces(self) -> DataFrame:
-        """The vocabulary, as ``id`` and ``piece``."""
-        vocabulary = self._tokenizer.get_vocab()
-        table = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-        return self._spark.createDataFrame(table)
+        rows = encoded.select(F.struct(*columns_except(encoded, ids, "decoded")).alias("row"), column(ids).alias("ids"))
+        decoded = _map_slices(rows, ["ids"], join_pieces, "ids array<int>, decoded string")
+        return decoded.select("row.*", F.col("ids").alias(ids), "decoded")
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -119,23 +107,9 @@ class WordCodec:
             return F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")
         return F.split(text, "(?<=[!-~])(?= )")
 
-    def _encoded(self, words: DataFrame) -> DataFrame:
-        """The distinct ``words`` with their packed ``word_ids``."""
-        definition, id_type = self._definition, self._id_type
-
-        @F.arrow_udf("binary")
-        def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            tokenizer, end = Tokenizer.from_str(definition.value), np.iinfo(id_type).max
-            for batch in batches:
-                encodings = tokenizer.encode_batch_fast(batch.to_pylist(), add_special_tokens=False)
-                packed = np.array([number for word in encodings for number in (*word.ids, end)], id_type)
-                yield _binaries(packed, np.concatenate([[0], np.flatnonzero(packed == end) + 1]))
-
-        return words.select("word", encode_words("word").alias("word_ids"))
-
-    def _common_table(self, texts: DataFrame) -> DataFrame:
-        words = texts.select(F.explode(self._words(F.col("text"))).alias("word"))
+    def _common_table(self, split: DataFrame) -> list[pa.ChunkedArray]:
+        """The commonest words, most frequent first, and their packed ids."""
+        words = split.select(F.explode("words").alias("word"))
         counts = words.where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES).groupBy("word").count()
         repeated = settle(counts.where("count > 1"))
         # Counts are told apart to a sixteenth of a doubling, which makes at most a thousand levels.
@@ -146,68 +120,110 @@ class WordCodec:
             if room < 0:
                 too_rare = value
                 break
-        return settle(self._encoded(repeated.where(level > too_rare)))
+        common = self._encoded(repeated.where(level > too_rare).withColumn("entry", F.col("word"))).toArrow()
+        return common.sort_by([("count", "descending")]).select(["entry", "word_ids"]).columns
 
-    def _rare_ids(self, texts: DataFrame, common: DataFrame) -> DataFrame:
-        """For each ``id`` and ``hash`` of a text, the ids of the words that ``common`` lacks, in the text's order."""
-        words = texts.select("id", "hash", F.posexplode(self._words(F.col("text"))).alias("position", "word"))
-        places = words.join(common, "word", "left_anti")
-        found = places.join(self._encoded(places.select("word").distinct()), "word")
+    def _rare_ids(self, places: DataFrame) -> DataFrame:
+        """For each ``id`` and ``hash`` of a text, the packed ids of the words at its ``places``, in order."""
+        found = self._encoded(places.hint("rebalance", "word").sortWithinPartitions("word"))
         # Joined as strings, the ids are carried along as plain bytes.
         in_order = F.sort_array(F.collect_set(F.struct("position", F.col("word_ids").cast("string").alias("ids"))))
         return settle(found.groupBy("id", "hash").agg(F.array_join(in_order["ids"], "").cast("binary")))
 
+    def _encoded(self, words: DataFrame) -> DataFrame:
+        """``words`` with packed ``word_ids`` in the place of each ``word``. A run of equal words is encoded once."""
+        definition, id_type = self._definition, self._id_type
 
-def _spell_out(rows: DataFrame, head: Column, parts: Column, name: str) -> DataFrame:
-    """One row for each of a row's ``parts``, or one for none, with its ``position``. Only the first has the ``head``."""
-    exploded = rows.select(head.alias("head"), F.posexplode_outer(parts).alias("position", name))
-    position = F.coalesce("position", F.lit(0))
-    return exploded.select(F.when(position == 0, F.col("head")).alias("head"), position.alias("position"), name)
+        def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            tokenizer, end, known = Tokenizer.from_str(definition.value), np.iinfo(id_type).max, {}
+            for batch in batches:
+                runs = batch["word"].dictionary_encode()
+                distinct = runs.dictionary.to_pylist()
+                known = {word: known.get(word) for word in distinct}
+                new = [word for word, ids in known.items() if ids is None]
+                known.update(zip(new, (own.ids for own in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+                packed = np.array([number for ids in known.values() for number in (*ids, end)], id_type)
+                yield batch.drop_columns("word").append_column("word_ids", _by_word(packed).take(runs.indices))
 
+        schema = StructType([*words.drop("word").schema, *StructType.fromDDL("word_ids binary")])
+        return words.mapInArrow(encode_words, schema)
 
-def _regroup(parts: DataFrame, assemble: Callable[..., dict], row: StructField, added: str) -> DataFrame:
-    """Undo :func:`_spell_out` without a shuffle, as a broadcast join leaves the parts of a row in their places.
 
-    ``assemble`` gets the heads and parts of whole rows, and where each row's parts begin. It returns the
-    ``row`` struct, which is unpacked, and the ``added`` columns.
+def _rare_places(split: DataFrame, common_words: Broadcast) -> DataFrame:
+    """One row for each ``word`` that the common table lacks, with its ``position`` among those of its text."""
+
+    def anti_join(batch: pa.RecordBatch) -> list[pa.Array]:
+        words = batch["words"].flatten()
+        rare = np.flatnonzero(~pc.is_in(words, common_words.value).to_numpy(zero_copy_only=False))
+        return [pa.ListArray.from_arrays(np.searchsorted(rare, offsets_of(_lengths(batch["words"]))), words.take(rare))]
+
+    listed = _map_slices(split, ["words"], anti_join, "rare array<string>")
+    return listed.select("*", F.posexplode("rare").alias("position", "word")).drop("rare")
+
+
+def _with_entries(split: DataFrame, common_words: Broadcast) -> DataFrame:
+    """Put in the place of ``words`` their number, ``length``, and their ``entries`` in the common table.
+
+    A word without an entry has -1. Compressed, the entries take less than half the room of the text.
     """
 
-    def close(pending: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if any(pending):
-            heads, positions, values = pa.concat_batches(pending).columns
-            bounds = np.append(np.flatnonzero(positions.to_numpy() == 0), len(values))
-            if np.count_nonzero(np.diff(positions.to_numpy()) != 1) != len(bounds) - 2:
-                raise RuntimeError("The parts of a document did not arrive in order")
-            yield pa.record_batch(assemble(heads.take(bounds[:-1]), values, bounds))
+    def join_entries(batch: pa.RecordBatch) -> list[pa.Array]:
+        entries = pc.index_in(batch["words"].flatten(), common_words.value).fill_null(-1).to_numpy()
+        lengths, compressor = _lengths(batch["words"]), zstandard.ZstdCompressor(1)
+        return [lengths, [compressor.compress(entries[start:stop]) for start, stop in pairwise(offsets_of(lengths))]]
+
+    return _map_slices(split, ["words"], join_entries, "length long, entries binary")
+
+
+def _with_ids(rows: DataFrame, common_ids: Broadcast, id_type: np.dtype) -> DataFrame:
+    """Turn each row's ``entries`` into ids, and fill the gaps between them with its ``rare`` ids in turn."""
+
+    def assemble(batch: pa.RecordBatch) -> list[pa.Array]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        entries = np.frombuffer(b"".join(map(unpack, batch["entries"].to_pylist())), np.int32)
+        rare = _by_word(np.frombuffer(b"".join(batch["rare"].drop_null().to_pylist()), id_type))
+        is_gap = entries < 0
+        table = pa.concat_arrays([common_ids.value, rare])
+        words = table.take(np.where(is_gap, len(common_ids.value) + np.cumsum(is_gap) - 1, entries))
+        word_offsets = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1) // id_type.itemsize
+        packed = np.frombuffer(words.buffers()[2], id_type, word_offsets[-1])
+        ids = packed[packed != np.iinfo(id_type).max].astype("<i4")
+        bounds = offsets_of(batch["length"])
+        offsets = word_offsets[bounds] - bounds
+        return [pa.ListArray.from_arrays(offsets, ids), _binaries(ids, offsets)]
+
+    return _map_slices(rows, ["length", "entries", "rare"], assemble, "ids array<int>, packed_ids binary")
+
+
+def _map_slices(rows: DataFrame, inputs: list[str], function: Callable[[pa.RecordBatch], list], outputs: str) -> DataFrame:
+    """Put the ``outputs`` of ``function`` in the place of its ``inputs``, the first of which gives a row's length."""
+    added = StructType.fromDDL(outputs)
+    types = to_arrow_schema(added)
 
-    def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
+    def map_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            last_opening = len(batch) - 1 - batch["position"][-1].as_py()
-            if last_opening >= 0:
-                yield from close([*pending, batch[:last_opening]])
-                pending, batch = [], batch[last_opening:]
-            pending.append(batch)
-        yield from close(pending)
+            cuts = np.flatnonzero(np.diff(np.cumsum(_lengths(batch[inputs[0]])) // _SLICE_LENGTH)) + 1
+            for start, stop in pairwise([0, *cuts, len(batch)]):
+                result = batch[start:stop].drop_columns(inputs)
+                for field, values in zip(types, function(batch[start:stop])):
+                    result = result.append_column(field, pa.array(values, field.type))
+                yield result
 
-    schema = StructType([row, *StructType.fromDDL(added)])
-    return parts.mapInArrow(regroup, schema).select("row.*", *schema.names[1:])
+    return rows.mapInArrow(map_slices, StructType([*rows.drop(*inputs).schema, *added]))
 
 
-def _numbers(binaries: pa.Array, id_type: np.dtype) -> np.ndarray:
-    """The numbers packed in all of ``binaries``, end to end."""
-    whole = binaries.drop_null().cast(pa.large_binary())
-    joined = pc.binary_join(pa.LargeListArray.from_arrays([0, len(whole)], whole), pa.scalar(b"", whole.type))
-    return np.frombuffer(joined[0].as_py(), id_type)
+def _lengths(values: pa.Array) -> np.ndarray:
+    """The lengths of lists, or ``values`` themselves if they are numbers."""
+    return (values if pa.types.is_integer(values.type) else values.value_lengths()).fill_null(0).to_numpy()
 
 
 def _binaries(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of ``numbers``, cut at the given ``offsets``."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * numbers.itemsize), pa.py_buffer(numbers)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32) * numbers.itemsize), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def _split_packed(binaries: pa.Array, id_type: np.dtype) -> pa.Array:
-    """One value for each word that is packed in ``binaries``."""
-    packed = _numbers(binaries, id_type)
-    return _binaries(packed, np.concatenate([[0], np.flatnonzero(packed == np.iinfo(id_type).max) + 1]))
+def _by_word(packed: np.ndarray) -> pa.Array:
+    """One binary value for each word of ``packed`` ids."""
+    return _binaries(packed, np.append(0, np.flatnonzero(packed == np.iinfo(packed.dtype).max) + 1))
