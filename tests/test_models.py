@@ -3,15 +3,18 @@
 import math
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import islice, pairwise, product
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
 from tests.builders import NOON, write_tables
 from tests.compare import assert_same_rows, query, rows
 from ticketrail.definitions import definition
+from ticketrail.models.bayes import NaiveBayes
 from ticketrail.models.cancellation import cancellation_risk
 from ticketrail.models.customers import customer_segments, restaurant_recommendations
 from ticketrail.models.demand import daily_demand_forecast
@@ -56,8 +59,14 @@ def test_a_category_is_guessed_from_the_description_alone(spark, tmp_path):
     source = write_tables(tmp_path / "in", food_orders=orders, restaurants=restaurants)
     guessed = category_from_description(spark, source, tmp_path / "out")
     assert rows(guessed) == [(2, "Pizza", "Soup"), (3, "Never trained", "Soup"), (4, None, "Pizza")]
-    (saved,) = (tmp_path / "out" / "category_model").iterdir()
-    assert PipelineModel.load(str(saved)).stages
+    assert ("broth", "Soup", 1) in rows(NaiveBayes(spark, f"{tmp_path}/out/category_model").counts.read())
+
+
+def test_every_one_of_very_many_categories_can_be_predicted(spark, tmp_path):
+    restaurants = [(key, "a", f"kitchen {key}") for key in range(520)]
+    orders = [(key, None, key % 520, None, 1, f"hot dish{key % 520}", NOON if key < 1500 else LATER) for key in range(2020)]
+    guessed = category_from_description(spark, write_tables(tmp_path, food_orders=orders, restaurants=restaurants))
+    assert guessed.where("category = predicted_category").count() == 520
 
 
 def test_cancellation_risk_ranks_and_is_calibrated(spark, sample):
@@ -106,6 +115,28 @@ def test_recommendations_beat_popularity(spark, sample):
     assert len(recommended & later) > len(naive & later)
 
 
+def test_recommendations_equal_the_scores_over_all_links(spark, tmp_path):
+    random = Random(0)
+    visits = {who: [random.choice([0, random.randrange(40)]) for _ in range(random.randint(1, 9))] for who in range(60)}
+    linked = defaultdict(lambda: defaultdict(set))
+    for who, places in visits.items():
+        for source, target in [*pairwise(places), *pairwise(places[::-1])]:
+            linked[source][target] |= {who} if source != target else set()
+    customers = Counter(place for places in visits.values() for place in set(places))
+    expected = []
+    for who, places in visits.items():
+        scores = {other: count / customers.total() for other, count in customers.items() if other not in places}
+        for known, other in product(set(places), scores):
+            scores[other] += len(linked[known][other]) / max(sum(map(len, linked[known].values())), 1)
+        best = sorted(scores, key=lambda other: (-round(scores[other], 12), other))[:5]
+        expected += [(who, place, other, scores[other]) for place, other in enumerate(best, 1)]
+
+    orders = [(100 * who + at, who, place, None, 1, None, NOON) for who in visits for at, place in enumerate(visits[who])]
+    names = [(key, "x") for key in range(60)]
+    source = write_tables(tmp_path, food_orders=orders, customers=names, restaurants=names)
+    assert_same_rows(restaurant_recommendations(spark, source, first_depth=3), expected)
+
+
 def test_each_customer_gets_five_untried_restaurants_if_there_are_so_many(spark, odd_source, many_partitions):
     tried = tried_restaurants(odd_source)
     lists = defaultdict(list)
@@ -179,6 +210,14 @@ def test_topics_recover_planted_themes(spark, tmp_path):
     ]
 
 
+def test_the_rarest_of_very_many_words_still_decide_a_topic(spark, tmp_path):
+    filler = " ".join("".join(letters) for letters in islice(product(ascii_lowercase, repeat=4), 66_000))
+    texts = [f"{filler} soup", f"{filler} rice", "doorbell porch gateway", "chili pepper spicy"]
+    orders = [{"id": key, "quantity": 1, "description": text} for key, text in enumerate(texts)]
+    tagged = rows(description_topics(spark, write_tables(tmp_path, food_orders=orders), topics=3))
+    assert [words for _, _, words in tagged[2:]] == ["doorbell gateway porch", "chili pepper spicy"]
+
+
 def test_no_topic_swallows_the_others(spark, sample):
     sizes = dict(description_topics(spark, sample).groupBy("topic_words").count().collect())
     assert [(sum(sizes.values()),)] == query(sample, "SELECT count(*) FROM food_orders")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import assert_same_rows, query, rows
-from ticketrail.operators import joins
+from ticketrail.operators import joins, ordered
 from ticketrail.operators.baskets import frequent_pairs
 from ticketrail.operators.graphs import connected_components, follow_chains, page_rank
 from ticketrail.operators.ordered import (
@@ -34,8 +34,9 @@ def readings(cluster_like):
     return frame(cluster_like, [*made, (7, None, 1)], "key int, at int, value int")
 
 
-@pytest.mark.parametrize("key", [["key"], []])
-def test_a_sliced_scan_equals_a_window(readings, key):
+@pytest.mark.parametrize("key, hot_above", [(["key"], 0), (["key"], 100), (["key"], 400), ([], 0), ([], 400)])
+def test_a_sliced_scan_equals_a_window(readings, monkeypatch, key, hot_above):
+    monkeypatch.setattr(ordered, "MAX_WINDOW_ROWS", hot_above)
     value, amount = F.col("value"), F.coalesce("value", F.lit(0))
     scanned = scan_in_order(
         readings, key, ["at"], a=previous(value), b=following(value), c=running_sum(amount), d=earlier_max(value)
@@ -46,12 +47,18 @@ def test_a_sliced_scan_equals_a_window(readings, key):
     assert_same_rows(scanned, readings.select("*", *plain, F.max(value).over(earlier)))
 
 
-def test_a_hot_key_is_scanned_by_many_tasks(readings):
+def test_a_hot_key_is_scanned_by_many_tasks(readings, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_WINDOW_ROWS", 100)
     scanned = scan_in_order(readings, ["key"], ["at"], before=previous(F.col("value")))
     tasks = scanned.select(F.spark_partition_id().alias("task"), "before").collect()
     assert max(Counter(row.task for row in tasks).values()) < len(tasks) / 3
 
 
+def test_ordinary_keys_are_scanned_with_one_shuffle(readings, capsys):
+    scan_in_order(readings, ["key"], ["at"], before=previous(F.col("value"))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_rows_are_numbered_across_partitions(readings):
     order = [F.desc_nulls_first("value"), "at"]
     expected = readings.select(F.row_number().over(Window.orderBy(*order)), "*")

@@ -11,7 +11,7 @@ from ticketrail.functions.times import instant
 from ticketrail.operators.enrich import CUSTOMERS, RESTAURANTS
 from ticketrail.operators.facets import top_per_group
 from ticketrail.operators.joins import join_summary, union_all
-from ticketrail.operators.ordered import number_rows
+from ticketrail.operators.ordered import number_rows, running_sum, scan_in_order
 from ticketrail.parallel import side_by_side
 from ticketrail.plans.networks import restaurant_switches
 from ticketrail.sources.tables import ORDERS, TableSource, open_source, read_table
@@ -25,6 +25,12 @@ DAY_PARTS = {
     "night": (22, 23, *range(5)),
 }
 
+_PAIR = ["customer_id", "restaurant_id"]
+_DEEPENING = 16
+# Scores that agree to this many decimals are ties, so the order of summation cannot change a rank.
+_SCORE_DECIMALS = 12
+_ROUNDING = 10**-_SCORE_DECIMALS
+
 
 def customer_segments(spark: SparkSession, source: str, *, segments: int = 4, restarts: int = 4) -> DataFrame:
     """Cluster customers by how their orders spread over the parts of the day: the best of several k-means.
@@ -47,35 +53,33 @@ def customer_segments(spark: SparkSession, source: str, *, segments: int = 4, re
 
 
 def restaurant_recommendations(
-    spark: SparkSession, source: str, *, train_before: str = "2025-03-10", size: int = 5, neighbours: int = 30
+    spark: SparkSession, source: str, *, train_before: str = "2025-03-10", size: int = 5, first_depth: int = 16
 ) -> DataFrame:
     """Recommend to each customer restaurants that they have not tried.
 
-    The model is nearest-neighbour: a restaurant is described by the ``neighbours`` restaurants that most
-    customers switch to or from it. Each restaurant that a customer knows votes for its neighbours, and
-    popularity counts as one more vote. Every untried restaurant has such a score, and the ``size`` best
-    are found exactly, without scoring all restaurants for all customers.
+    Each restaurant that a customer knows divides one vote among all the restaurants that people switch to or from
+    it, and popularity counts as one more vote. The ``size`` best are found exactly, without scoring all restaurants
+    for all customers: the lists of votes are read to ``first_depth``, and deeper only for those customers whose
+    best the rest could still change (Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for Middleware", 2001).
     """
     tables = open_source(spark, source)
     orders = tables.read(ORDERS).where(F.col("created_at") < instant(train_before))
-    pair = ["customer_id", "restaurant_id"]
-    tried = pin(_with_known_ids(orders.select(*pair).distinct(), tables))
-
+    tried = pin(_with_known_ids(orders.select(*_PAIR).distinct(), tables).select(*_PAIR))
     popularity = F.count("*") / F.lit(max(tried.count(), 1))
     popular = tried.groupBy("restaurant_id").agg(popularity.alias("popularity"))
-    popular = number_rows(popular, [F.desc("popularity"), "restaurant_id"], "rank")
-    votes = join_summary(tried, _nearest(_with_known_ids(orders, tables), neighbours), "restaurant_id")
-    candidates = union_all(
-        [
-            votes.selectExpr("customer_id", "neighbour AS restaurant_id", "vote"),
-            _popular_candidates(tried, popular, size),
-            tried.withColumn("tried", F.lit(True)),
-        ]
+    popular, links = side_by_side(
+        spark,
+        lambda: number_rows(popular, [F.desc("popularity"), "restaurant_id"], "rank"),
+        lambda: _links(_with_known_ids(orders, tables)),
     )
-    untried = candidates.groupBy(*pair).agg(F.sum("vote").alias("votes"), F.max("tried").alias("tried"))
-    scored = untried.where("tried IS NULL").join(popular, "restaurant_id")
-    scored = scored.selectExpr(*pair, "coalesce(votes, 0) + popularity AS score")
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "restaurant_id"], size)
+
+    scores, depth = [], max(first_depth, 1)
+    while not scores or not tried.isEmpty():
+        contenders = pin(_contenders(tried, links, popular, depth, size))
+        scores.append(_with_deeper_votes(contenders.where("settled"), tried, links.where(F.col("depth") > depth)))
+        unsettled = contenders.where("NOT settled").select("customer_id").distinct()
+        tried, depth = pin(join_summary(tried, unsettled, "customer_id", "left_semi")), depth * _DEEPENING
+    best = top_per_group(union_all(scores), ["customer_id"], [F.desc("score"), "restaurant_id"], size)
     return best.select("customer_id", "place", "restaurant_id", "score")
 
 
@@ -84,16 +88,47 @@ def _with_known_ids(orders: DataFrame, tables: TableSource) -> DataFrame:
     return RESTAURANTS.attach(CUSTOMERS.attach(orders, tables, "left_semi"), tables, "left_semi")
 
 
-def _nearest(orders: DataFrame, neighbours: int) -> DataFrame:
-    """Each restaurant's nearest neighbours, among which it divides one ``vote``."""
-    links = restaurant_switches(orders).selectExpr(
-        "customer_id", "stack(2, source, target, target, source) AS (restaurant_id, neighbour)"
-    )
-    strengths = links.groupBy("restaurant_id", "neighbour").agg(F.count_distinct("customer_id").alias("customers"))
-    nearest = top_per_group(strengths, ["restaurant_id"], [F.desc("customers"), "neighbour"], neighbours)
-    return nearest.selectExpr(
-        "restaurant_id", "neighbour", "customers / sum(customers) OVER (PARTITION BY restaurant_id) AS vote"
+def _links(orders: DataFrame) -> DataFrame:
+    """The ``vote`` of each ``voter`` for each restaurant that it is linked with, and its ``depth`` in that list."""
+    switches = restaurant_switches(orders).selectExpr(
+        "customer_id", "stack(2, source, target, target, source) AS (voter, restaurant_id)"
     )
+    strengths = pin(switches.groupBy("voter", "restaurant_id").agg(F.count_distinct("customer_id").alias("customers")))
+    totals = strengths.groupBy("voter").agg(F.sum("customers").alias("total"))
+    listed = scan_in_order(strengths, ["voter"], [F.desc("customers"), "restaurant_id"], depth=running_sum(F.lit(1)))
+    return pin(join_summary(listed, totals, "voter").selectExpr("voter", "restaurant_id", "depth", "customers / total AS vote"))
+
+
+def _contenders(tried: DataFrame, links: DataFrame, popular: DataFrame, depth: int, size: int) -> DataFrame:
+    """The untried restaurants seen down to ``depth`` that may be among a customer's best, with their ``score`` so far.
+
+    The customer is ``settled`` if no restaurant that has not been seen can overtake those.
+    """
+    reached = tried.toDF("customer_id", "voter").join(links.where(F.col("depth") <= depth + 1), "voter")
+    # No restaurant can gain more from a list than that list's first unread vote.
+    unread = reached.where(F.col("depth") > depth).groupBy("customer_id").agg(F.sum("vote").alias("unread"))
+    votes = reached.where(F.col("depth") <= depth).select(*_PAIR, "vote")
+    seen = union_all([votes, _popular_candidates(tried, popular, size), tried.withColumn("tried", F.lit(True))])
+    untried = seen.groupBy(*_PAIR).agg(F.sum("vote").alias("votes"), F.max("tried").alias("tried")).where("tried IS NULL")
+    scored = pin(untried.join(popular, "restaurant_id").withColumn("score", F.expr("coalesce(votes, 0) + popularity")))
+
+    def last_of_best(measure: str) -> DataFrame:
+        best = top_per_group(scored, ["customer_id"], [F.desc(measure)], size)
+        return best.groupBy("customer_id").agg(F.min(measure).alias(f"{measure}_bar"))
+
+    # The most popular untried restaurants have all been seen, so an unseen one is no more popular than they are.
+    bars = last_of_best("score").join(last_of_best("popularity"), "customer_id").join(unread, "customer_id", "left")
+    hopeful = join_summary(scored, bars, "customer_id").where(f"score + coalesce(unread, 0) + {_ROUNDING} >= score_bar")
+    settled = f"unread IS NULL OR popularity_bar + unread + {_ROUNDING} < score_bar AS settled"
+    return hopeful.selectExpr(*_PAIR, "score", settled)
+
+
+def _with_deeper_votes(contenders: DataFrame, tried: DataFrame, unread_links: DataFrame) -> DataFrame:
+    """The ``contenders`` with their whole ``score``, for which each is looked up in the ``unread_links``."""
+    voters = join_summary(tried.toDF("customer_id", "voter"), unread_links.select("voter").distinct(), "voter")
+    votes = contenders.select(*_PAIR).join(voters, "customer_id").join(unread_links, ["voter", "restaurant_id"])
+    parts = contenders.select(*_PAIR, "score").union(votes.select(*_PAIR, "vote"))
+    return parts.groupBy(*_PAIR).agg(F.round(F.sum("score"), _SCORE_DECIMALS).alias("score"))
 
 
 def _popular_candidates(tried: DataFrame, popular: DataFrame, size: int) -> DataFrame:

@@ -1,36 +1,23 @@
 """What an order's description gives away: its kind of kitchen, and its theme."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (
-    IDF,
-    CountVectorizer,
-    HashingTF,
-    IndexToString,
-    RegexTokenizer,
-    StopWordsRemover,
-    StringIndexerModel,
-    VectorAssembler,
-)
+from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketrail.functions.text import TERM_PATTERN, cloud_words
+from ticketrail.functions.text import cloud_words, search_terms
 from ticketrail.functions.times import instant
 from ticketrail.inputs import read_order_texts
-from ticketrail.models.store import save_and_reload
+from ticketrail.models.bayes import NaiveBayes
 from ticketrail.operators.enrich import RESTAURANTS
 from ticketrail.operators.facets import top_per_group
 from ticketrail.operators.joins import broadcast_if_few
 from ticketrail.sources.tables import open_source
 from ticketrail.storage.workspace import output_folder, pin
 
-# The category model holds one weight per hashed term and category, so these two bound its size. Only
-# the commonest categories can be predicted; every order is predicted for all the same.
-HASHED_TERMS = 2**13
-MAX_CATEGORIES = 500
-TOPIC_VOCABULARY = 2**16
+# Every word is hashed to one of this many features, which bounds the topic model but not the vocabulary.
+TOPIC_FEATURES = 2**16
 WORDS_PER_TOPIC = 5
 
 
@@ -43,24 +30,13 @@ def category_from_description(
     group of the category counts. The model is saved under ``out`` and predicts as reloaded.
     """
     tables = open_source(spark, source)
-    orders = RESTAURANTS.attach(read_order_texts(spark, source), tables).fillna({"description": ""})
+    orders = RESTAURANTS.attach(read_order_texts(spark, source), tables)
+    orders = orders.withColumn("terms", F.array_distinct(search_terms(F.col("description"))))
     is_example = (F.col("category").isNotNull() & (F.col("created_at") < instant(train_before))).eqNullSafe(True)
-    examples, others = orders.where(is_example), orders.where(~is_example)
-
-    commonest = examples.groupBy("category").count().orderBy(F.desc("count"), "category")
-    if labels := [row.category for row in commonest.take(MAX_CATEGORIES)]:
-        categories = StringIndexerModel.from_labels(labels, "category", "label", handleInvalid="skip")
-        stages = [
-            RegexTokenizer(inputCol="description", outputCol="terms", pattern=TERM_PATTERN, gaps=False),
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True),
-            NaiveBayes(smoothing=0.1),
-            IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels),
-        ]
-        model = Pipeline(stages=stages).fit(categories.transform(examples))
-        guessed = save_and_reload(model, f"{output_folder(spark, out)}/category_model").transform(others)
-    else:
-        guessed = others.withColumn("predicted_category", F.lit(None).cast("string"))
-    return guessed.select("order_id", "category", "predicted_category")
+    folder = f"{output_folder(spark, out)}/category_model"
+    NaiveBayes(spark, folder).fit(orders.where(is_example).selectExpr("category AS label", "terms"))
+    guessed = NaiveBayes(spark, folder).predict(orders.where(~is_example).select("order_id", "category", "terms"))
+    return guessed.withColumnRenamed("label", "predicted_category")
 
 
 def description_topics(spark: SparkSession, source: str, *, topics: int = 16, seed: int = 1) -> DataFrame:
@@ -83,7 +59,7 @@ def description_topics(spark: SparkSession, source: str, *, topics: int = 16, se
     # Orders with the same words are one weighted example.
     phrases = pin(worded.groupBy(F.sort_array("words").alias("words"), "constant").count())
     stages = [
-        CountVectorizer(inputCol="words", outputCol="present", vocabSize=TOPIC_VOCABULARY),
+        HashingTF(inputCol="words", outputCol="present", numFeatures=TOPIC_FEATURES),
         IDF(inputCol="present", outputCol="weighted"),
         VectorAssembler(inputCols=["weighted", "constant"], outputCol="features"),
         KMeans(k=topics, seed=seed, distanceMeasure="cosine", solver="row", weightCol="count", predictionCol="topic"),

@@ -1,9 +1,10 @@
 """Order-dependent calculations that no key, however hot, can force into one task.
 
-A window function sends all rows of a key to one task. Here the rows are instead sorted by key and
-order across the whole cluster, which cuts them into *slices* of about equal size, wherever the keys
-begin and end. Each slice is worked on by itself. Only its first and last key can continue in another
-slice, so what must be carried between slices is at most two rows per slice, and is broadcast.
+A window function sends all rows of a key to one task, which is fine for all but a few keys. The rows of
+those are instead sorted by key and order across the whole cluster, which cuts them into *slices* of about
+equal size, wherever the keys begin and end. Each slice is worked on by itself. Only its first and last key
+can continue in another slice, so what must be carried between slices is at most two rows per slice, and is
+broadcast.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,8 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ticketrail.operators.joins import broadcast_if_few, join_null_safe
 from ticketrail.storage.workspace import pin
 
+# A key with more rows than this is hot.
+MAX_WINDOW_ROWS = 200_000
+
 
 class Measure(NamedTuple):
     """How to compute a value inside a slice, and how to complete it with the key's other slices."""
@@ -47,12 +52,12 @@ def running_sum(value: Column) -> Measure:
 
 def earlier_max(value: Column) -> Measure:
     """The greatest non-null ``value`` among the key's rows before this one."""
-    return Measure(
-        within=lambda rows: F.max(value).over(_earlier(rows)),
-        summary=F.max(value),
-        carry=lambda summary, slices: F.max(summary).over(_earlier(slices)),
-        combine=F.greatest,
-    )
+    return _earlier_extreme(value, F.max, F.greatest)
+
+
+def earlier_min(value: Column) -> Measure:
+    """The least non-null ``value`` among the key's rows before this one."""
+    return _earlier_extreme(value, F.min, F.least)
 
 
 def scan_in_order(
@@ -65,6 +70,24 @@ def scan_in_order(
     if not key:
         return scan_in_order(rows.withColumn("_all", F.lit(0)), ["_all"], order, **measures).drop("_all")
 
+    rows = pin(rows)
+    if rows.count() <= MAX_WINDOW_ROWS:
+        return _scan_whole_keys(rows, key, order, measures)
+    hot = broadcast_if_few(pin(rows.groupBy(*key).count().where(F.col("count") > MAX_WINDOW_ROWS).select(*key)))
+    ordinary = _scan_whole_keys(join_null_safe(rows, hot, key, "left_anti"), key, order, measures)
+    return ordinary.union(_scan_slices(join_null_safe(rows, hot, key, "left_semi"), key, order, measures))
+
+
+def _scan_whole_keys(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], measures: dict[str, Measure]
+) -> DataFrame:
+    in_key = Window.partitionBy(*key).orderBy(*order)
+    return rows.withColumns({name: m.combine(m.within(in_key), F.lit(None)) for name, m in measures.items()})
+
+
+def _scan_slices(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], measures: dict[str, Measure]
+) -> DataFrame:
     sliced = _sorted_slices(rows, [*key, *order])
     slices = max(sliced.rdd.getNumPartitions(), 1)
     in_slice = Window.partitionBy("_slice", *key).orderBy("_row")
@@ -140,5 +163,14 @@ def _neighbour(value: Column, shift: Callable[..., Column], outermost: Callable[
     )
 
 
+def _earlier_extreme(value: Column, of_rows: Callable[..., Column], of_two: Callable[..., Column]) -> Measure:
+    return Measure(
+        within=lambda rows: of_rows(value).over(_earlier(rows)),
+        summary=of_rows(value),
+        carry=lambda summary, slices: of_rows(summary).over(_earlier(slices)),
+        combine=of_two,
+    )
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
