@@ -9,9 +9,11 @@ import pytest
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows
 from ticketrail.operators import joins
+from ticketrail.operators.joins import key_ranges
 from ticketrail.schemas import BOOLEAN, LONG, POSITION, record
-from ticketrail.storage.keyed import CounterTable, KeyedTable, ReplicaTable, key_ranges
-from ticketrail.storage.tables import AppendTable, PartitionedTable, SnapshotTable, publish
+from ticketrail.storage.files import Files
+from ticketrail.storage.keyed import CounterTable, KeyedTable, ReplicaTable
+from ticketrail.storage.tables import VERSIONS_PER_FOLDER, AppendTable, PartitionedTable, Segment, SnapshotTable, publish
 from ticketrail.storage.workspace import pin, shared_folder
 
 ENTRY = record(key=LONG, value=LONG)
@@ -39,7 +41,7 @@ def test_a_failed_write_leaves_the_earlier_version_in_force(spark, path):
 def test_files_without_a_success_marker_are_never_read(spark, path):
     table = AppendTable(spark, path, ENTRY)
     table.append(frame(spark, [(1, 1)], ENTRY), 1)
-    (marker,) = Path(path).glob("*/_SUCCESS")
+    (marker,) = Path(path).glob("*/*/_SUCCESS")
     marker.unlink()
     assert rows(table.read()) == []
     table.append(frame(spark, [(2, 2)], ENTRY), 1)
@@ -60,6 +62,19 @@ def test_the_last_append_is_found_across_skipped_versions(spark, path):
     assert found == [[], [], [(2, 0)], [(2, 0)], [(6, 0)]]
 
 
+def test_an_old_table_is_not_listed_whole(spark, path, monkeypatch):
+    table, glob, listed = AppendTable(spark, path, ENTRY), Files.glob, []
+    versions = [*range(3 * VERSIONS_PER_FOLDER + 5), 10 * VERSIONS_PER_FOLDER]
+    for version in versions:
+        folder = Path(table.folder(Segment.new(version, version, 0)))
+        folder.mkdir(parents=True)
+        (folder / "_SUCCESS").touch()
+    assert [segment.last for segment in table.segments()] == versions
+    monkeypatch.setattr(Files, "glob", lambda *given: listed.extend(glob(*given)) or glob(*given))
+    table.append(frame(spark, [(1, 1)], ENTRY))
+    assert table.version() == versions[-1] + 1 and len(listed) < 20
+
+
 def test_a_reader_keeps_its_version_while_a_new_one_is_published(spark, path):
     earlier = publish(frame(spark, [(1, 1)], ENTRY), path)
     publish(frame(spark, [(2, 2)], ENTRY), path)
@@ -93,6 +108,7 @@ def test_a_replica_keeps_the_newest_change_through_merges(spark, path, monkeypat
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     table = ReplicaTable(spark, path, ENTRY, ["key"])
     table.max_segments, table.min_bytes_to_prune, table.retention_seconds = 3, 0, 0
+    table.block_bytes = 2000
     random, newest = Random(broadcast_limit), {}
     for version, lsn in enumerate(random.sample(range(100), 8), 1):
         batch = [(key, lsn, random.random() < 0.4) for key in random.sample([None, -5, 0, 1, 2, 3, 2**40], 4)]
@@ -135,6 +151,13 @@ def test_key_ranges_widen_until_they_are_few_and_lose_no_key(spark):
     assert keys(spark, -1, 2**50).where(passes).isEmpty()
 
 
+def test_ranges_of_texts_lose_no_key_either(spark):
+    wanted = frame(spark, [(text,) for text in [None, "", "it's", "ax", "ay", "少", "😀b"]], "key string")
+    for limit in (1, 5, 128):
+        assert wanted.where(key_ranges(wanted, "key", limit)).count() == 7
+    assert frame(spark, [("b",)], "key string").where(key_ranges(wanted, "key", 5)).isEmpty()
+
+
 def test_pinned_rows_lie_in_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     earlier = set(shared.glob("*/rdd-*"))

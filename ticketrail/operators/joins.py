@@ -9,9 +9,10 @@ so such jobs aggregate first, or pin in between.
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketrail.schemas import LONG, TEXT
 from ticketrail.storage.workspace import pin
 
 # About 50 MB as a hash table, for rows of a few numbers or short names.
@@ -24,11 +25,13 @@ def broadcast_if_few(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     return F.broadcast(rows) if is_few else rows
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Like ``left.join(right, on, how)``, except that a null key equals a null key."""
+def join_null_safe(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, also: Column | None = None
+) -> DataFrame:
+    """Like ``left.join(right, on, how)``, except that a null key equals a null key, and that ``also`` must hold."""
     twins = {name: f"_right_{name}" for name in on}
     same_key = F.expr(" AND ".join(f"{name} <=> {twin}" for name, twin in twins.items()))
-    joined = left.join(right.withColumnsRenamed(twins), same_key, how)
+    joined = left.join(right.withColumnsRenamed(twins), same_key if also is None else same_key & also, how)
     if how == "full":
         joined = joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()})
     return joined.drop(*twins.values())
@@ -52,6 +55,37 @@ def join_selection(rows: DataFrame, selection: DataFrame, on: str | list[str], h
     return rows.join(broadcast_if_few(pin(selection)), on, how)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark, going by the size of their files, will broadcast ``rows`` of its own accord."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def key_ranges(keys: DataFrame, column: str, max_ranges: int = 128) -> Column:
+    """A filter of at most ``max_ranges`` ranges that lets every value of ``keys[column]``, ids or texts, pass.
+
+    Neighbouring values share a range, the more of them the more values there are. The statistics of sorted Parquet
+    files, or a database's index, let a scan skip whatever lies between the ranges.
+    """
+    key = F.col(column)
+    if keys.schema[column].dataType == TEXT:
+        groupings = [key, *(F.left(key, F.lit(length)) for length in (2, 1, 0))]
+    elif keys.schema[column].dataType == LONG:
+        groupings = [F.shiftright(key, bits) for bits in (12, 20, 28, 40, 63)]
+    else:
+        return F.lit(True)
+    for grouping in groupings:
+        ranges = keys.where(key.isNotNull()).groupBy(grouping.alias("_group")).agg(F.min(key), F.max(key))
+        if len(found := ranges.take(max_ranges + 1)) <= max_ranges:
+            break
+    return _any_of([key.isNull(), *((key >= low) & (key <= high) for _, low, high in found)])
+
+
+def _any_of(tests: Sequence[Column]) -> Column:
+    half = len(tests) // 2
+    return _any_of(tests[:half]) | _any_of(tests[half:]) if half else tests[0]
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``frames``, matched by column name. A column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -30,5 +30,12 @@ class Files:
         """The bytes stored in or under ``path``."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def move_into(self, path: str, folder: str) -> None:
+        """Move ``path`` into ``folder``, under the name that it has."""
+        source = self._path(path)
+        self._system.mkdirs(self._path(folder))
+        if not self._system.rename(source, self._path(f"{folder}/{source.getName()}")):
+            raise OSError(f"Could not move {path} into {folder}")
+
     def remove(self, path: str) -> None:
         self._system.delete(self._path(path), True)

@@ -1,24 +1,26 @@
 """Tables that a stream updates by key, at a cost that follows the batch and not the table.
 
 A batch writes only the rows it changes, as a new segment. Readers combine the segments, and before
-there are too many of them the newer ones are merged.
+there are too many of them the newer ones are merged. A large segment is partitioned into *blocks* of a
+fixed size by a hash of its leading key, so looking up a key reads one block however large the table is.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketrail.operators.joins import broadcast_if_few, join_null_safe
+from ticketrail.operators.joins import broadcast_if_few, join_null_safe, key_ranges
 from ticketrail.operators.merge import apply_upserts, greatest_per_key
 from ticketrail.schemas import BOOLEAN, LONG, POSITION, record, subset
-from ticketrail.storage.tables import Segment, Table
+from ticketrail.storage.tables import BLOCK, Segment, Table
 from ticketrail.storage.workspace import pin
 
-_KEY_BLOCK_BITS = 20
-_MAX_KEY_RANGES = 128
+# Ids that differ only in this many low bits share a block, as recent rows tend to change together.
+_NEIGHBOUR_BITS = 8
 
 
 class _MergedOnRead(Table, ABC):
@@ -27,11 +29,14 @@ class _MergedOnRead(Table, ABC):
     max_segments = 16
     # Below this size, scanning the whole table is quicker than finding out what to skip.
     min_bytes_to_prune = 64 * 2**20
+    block_bytes = 4 * 2**20
+    max_blocks = 2**18
 
     def __init__(self, spark: SparkSession, path: str, stored: StructType, key: Sequence[str]):
         super().__init__(spark, path, stored)
         self.key = list(key)
-        self._sizes: dict[Segment, int] = {}
+        self.columns = stored.names
+        self._size = lru_cache(4 * self.max_segments)(lambda segment: self._files.size(self.folder(segment)))
 
     @abstractmethod
     def _fold(self, rows: DataFrame) -> DataFrame:
@@ -41,20 +46,31 @@ class _MergedOnRead(Table, ABC):
     def _worth_keeping(self) -> Column:
         """Whether a folded row still says anything when no older segment lies beneath it."""
 
-    def stored(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+    def stored(
+        self,
+        keys: DataFrame,
+        before: int | None = None,
+        *,
+        fetch: Sequence[str] | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
         """The folded rows that agree with a row of ``keys``, which holds some or all key columns.
 
-        Looking up a few keys in a large table skips most of it and shuffles none of the rest.
-        ``keys`` is then read three times, so it should be cheap to compute.
+        Looking up a few keys in a large table skips most of it and shuffles none of the rest. ``keys`` is then
+        read several times, so it should be cheap to compute. With ``fetch``, no other values are read. ``where``
+        is a further condition on a row's key and the other columns of ``keys``; it is applied before the fold.
         """
-        segments = self.segments(before)
-        rows = self._scan(segments)
-        if segments and sum(self._measure(segments)) >= self.min_bytes_to_prune:
-            lead = self.key[0]
-            if lead in keys.columns and self.schema[lead].dataType == LONG:
-                rows = rows.where(key_ranges(keys, lead))
+        segments, lead = self.segments(before), self.key[0]
+        on = [name for name in self.key if name in keys.columns]
+        if segments and sum(map(self._size, segments)) >= self.min_bytes_to_prune and lead in on:
+            folders = [folder for segment in segments for folder in self._folders_with(keys, segment)]
+            rows = self._scan_folders(folders).where(key_ranges(keys, lead))
             keys = broadcast_if_few(keys)
-        rows = join_null_safe(rows, keys, keys.columns, "left_semi")
+        else:
+            rows = self._scan(segments)
+        if fetch is not None:
+            rows = rows.drop(*(name for name in self.columns if name not in (*self.key, *fetch)))
+        rows = join_null_safe(rows, keys, on, "left_semi", where)
         return self._fold(rows) if len(segments) > 1 else rows
 
     def compact(self) -> None:
@@ -65,11 +81,13 @@ class _MergedOnRead(Table, ABC):
     def _commit(self, rows: DataFrame, version: int) -> DataFrame:
         # Only earlier versions are merged, so a retried batch finds its own rows as it wrote them.
         written = self._write(rows.sortWithinPartitions(*self.key), version)
+        if blocks := self._blocks_for([written]):
+            written = self._write(self._in_blocks(self._scan([written]), blocks), version, version, blocks)
         earlier = self.segments(version)
         if len(earlier) >= self.max_segments:
             # A segment is rewritten only when the newer ones outweigh it, so each row is rewritten
             # a logarithmic number of times.
-            sizes = self._measure(earlier)
+            sizes = list(map(self._size, earlier))
             outweighed = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
             self._merge(earlier, next(outweighed, len(earlier) - 2))
         return self._scan([written])
@@ -78,12 +96,33 @@ class _MergedOnRead(Table, ABC):
         rows = self._fold(self._scan(segments[start:]))
         if start == 0:
             rows = rows.where(self._worth_keeping())
-        self._write(rows.orderBy(*self.key), segments[-1].last, segments[start].first)
+        blocks = self._blocks_for(segments[start:])
+        laid_out = self._in_blocks(rows, blocks) if blocks else rows.orderBy(*self.key)
+        self._write(laid_out, segments[-1].last, segments[start].first, blocks)
         self._expire(self.segments())
 
-    def _measure(self, segments: Sequence[Segment]) -> list[int]:
-        self._sizes = {s: self._sizes.get(s) or self._files.size(self.folder(s)) for s in segments}
-        return list(self._sizes.values())
+    def _blocks_for(self, segments: Sequence[Segment]) -> int:
+        """How many blocks the rows of ``segments`` should have; 0 if they are too few to be worth any."""
+        size = sum(map(self._size, segments))
+        is_large = size >= max(self.min_bytes_to_prune, 2 * self.block_bytes)
+        return min(size // self.block_bytes, self.max_blocks) if is_large else 0
+
+    def _block(self, blocks: int) -> Column:
+        lead = self.key[0]
+        group = F.shiftright(F.col(lead).cast(LONG), _NEIGHBOUR_BITS) if self.schema[lead].dataType == LONG else lead
+        return F.pmod(F.xxhash64(group), F.lit(blocks)).alias(BLOCK)
+
+    def _in_blocks(self, rows: DataFrame, blocks: int) -> DataFrame:
+        # Rebalancing gives an ordinary block one file, and spreads that of a hot key over many.
+        return rows.select("*", self._block(blocks)).hint("rebalance", BLOCK).sortWithinPartitions(BLOCK, *self.key)
+
+    def _folders_with(self, keys: DataFrame, segment: Segment) -> list[str]:
+        """The folders of ``segment`` that can hold any of ``keys``; ``max_blocks`` at most."""
+        if not segment.blocks:
+            return [self.folder(segment)]
+        wanted = {str(block) for (block,) in keys.select(self._block(segment.blocks)).distinct().collect()}
+        written = self._files.glob(self.folder(segment), f"{BLOCK}=*")
+        return [folder for folder in written if folder.rpartition("=")[2] in wanted]
 
 
 class KeyedTable(_MergedOnRead):
@@ -129,6 +168,10 @@ class KeyedTable(_MergedOnRead):
         """The live rows that agree with a row of ``keys``."""
         return self.stored(keys, before).where("NOT is_deleted").selectExpr(*self.columns)
 
+    def written(self, version: int) -> DataFrame:
+        """The rows that the newest ``version`` wrote, as :meth:`put` returned them."""
+        return self._scan(self._newest(version + 1))
+
     def changes_after(self, version: int | None) -> DataFrame:
         """The last row or removal of each key that was written after ``version``, or ever."""
         after = -1 if version is None else version
@@ -136,10 +179,6 @@ class KeyedTable(_MergedOnRead):
         rows = self._scan(newer).where(F.col("written_in") > after)
         return (self._fold(rows) if len(newer) > 1 else rows).selectExpr(*self.columns, "is_deleted")
 
-    def keys_that_held(self, values: DataFrame, before: int | None = None) -> DataFrame:
-        """The keys of all rows that agree with a row of ``values``, and of some that once did."""
-        return self._scan(self.segments(before)).join(values, values.columns, "left_semi").select(*self.key)
-
     def _fold(self, rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, self.key, "written_in")
 
@@ -161,13 +200,19 @@ class ReplicaTable(KeyedTable):
         self.columns = schema.names
 
     def apply(
-        self, changes: DataFrame, version: int | None = None, *, by_arrival: bool = False, pinned: bool = False
+        self,
+        changes: DataFrame,
+        version: int | None = None,
+        *,
+        by_arrival: bool = False,
+        pinned: bool = False,
+        recall: Sequence[str] | None = None,
     ) -> DataFrame:
         """Apply at most one change per key, and return those that took effect.
 
-        Their column ``replaced`` holds the values of the live row that they took the place of, if any.
-        With ``by_arrival`` a change takes effect even if the stored row is newer in the log. ``pinned``
-        says that ``changes`` is already cheap to read more than once.
+        Their column ``replaced`` holds the values of the live row that they took the place of, if any; with
+        ``recall``, only those are read and the others are null. With ``by_arrival`` a change takes effect even
+        if the stored row is newer in the log. ``pinned`` says that ``changes`` is already cheap to read again.
         """
         version = self.next_version() if version is None else version
         # A marker keeps nothing of the row but its key.
@@ -175,10 +220,10 @@ class ReplicaTable(KeyedTable):
         changes = changes.selectExpr(*self.key, *values, "position", "is_deleted")
         if self.segments(version):
             changes = changes if pinned else pin(changes)
-            stored = self.stored(changes.select(*self.key), version).selectExpr(
-                *self.key,
-                "position AS stored_position",
-                f"if(is_deleted, NULL, struct({', '.join(self._values)})) AS replaced",
+            recall = self._values if recall is None else recall
+            old_values = ", ".join(name if name in recall else f"NULL AS {name}" for name in self._values)
+            stored = self.stored(changes.select(*self.key), version, fetch=recall).selectExpr(
+                *self.key, "position AS stored_position", f"if(is_deleted, NULL, struct({old_values})) AS replaced"
             )
             changes = join_null_safe(changes, stored, self.key, "left")
             if not by_arrival:
@@ -220,28 +265,12 @@ class CounterTable(_MergedOnRead):
         rows = self._scan(segments)
         return (self._fold(rows) if len(segments) > 1 else rows).where(F.col(self._sums[0]) > 0)
 
-    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The sums of the keys that agree with a row of ``keys``."""
-        return self.stored(keys, before).where(F.col(self._sums[0]) > 0)
+    def lookup(self, keys: DataFrame, before: int | None = None, where: Column | None = None) -> DataFrame:
+        """The sums of the keys that agree with a row of ``keys``, and with it meet the condition ``where``."""
+        return self.stored(keys, before, where=where).where(F.col(self._sums[0]) > 0)
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in self._sums))
 
     def _worth_keeping(self) -> Column:
         return F.expr(" OR ".join(f"`{name}` != 0" for name in self._sums))
-
-
-def key_ranges(keys: DataFrame, column: str, max_ranges: int = _MAX_KEY_RANGES) -> Column:
-    """A filter of at most ``max_ranges`` integer ranges that lets every value of ``keys[column]`` pass.
-
-    Segments are sorted by key, so Parquet's statistics let a scan skip whatever lies between the
-    ranges. New and recently edited rows have neighbouring ids, which keeps the ranges narrow.
-    """
-    known = keys.where(F.col(column).isNotNull())
-    for bits in range(_KEY_BLOCK_BITS, 64, 6):
-        blocks = known.groupBy(F.shiftright(column, bits)).agg(F.min(column), F.max(column))
-        ranges = blocks.take(max_ranges + 1)
-        if len(ranges) <= max_ranges:
-            tests = [f"(`{column}` >= {low}L AND `{column}` <= {high}L)" for _, low, high in ranges]
-            return F.expr(" OR ".join([f"`{column}` IS NULL", *tests]))
-    return F.lit(True)

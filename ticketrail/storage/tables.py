@@ -1,43 +1,52 @@
 """Output tables on plain Parquet that are safe to retry and to read while they are being written.
 
-Every write goes to a new ``segment=...`` folder and counts only once Spark has put its ``_SUCCESS``
-marker there. Nothing is renamed or changed in place, so this holds on object stores too: readers see
+Every write goes to a new ``versions=.../segment=...`` folder and counts only once Spark has put its
+``_SUCCESS`` marker there. Nothing is changed in place, so this holds on object stores too: readers see
 a write whole or not at all, and what a crashed write left behind is never read. Writing a version that
-already exists does nothing, which is what makes a repeated micro-batch harmless.
+already exists does nothing, which is what makes a repeated micro-batch harmless. Each ``versions`` folder
+holds a fixed range of versions, so a write lists a bounded number of folders however old the table is.
 
 A table has one writer at a time.
 """
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property, partial
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ticketrail.parallel import side_by_side
+from ticketrail.schemas import LONG, record
 from ticketrail.storage.files import Files, literal
 
 MAX_ROWS_PER_FILE = 5_000_000
+VERSIONS_PER_FOLDER = 256
+BLOCK = "block"
 
 
 class Segment(NamedTuple):
-    """One complete write. It stands for the versions ``first`` to ``last``, several if it merged others."""
+    """One complete write. It stands for the versions ``first`` to ``last``, several if it merged others.
+
+    If it has ``blocks``, its rows are partitioned into that many folders by key.
+    """
 
     first: int
     last: int
+    blocks: int
     name: str
 
     @classmethod
-    def new(cls, first: int, last: int) -> "Segment":
-        return cls(first, last, f"segment={last:010d}-{first:010d}-{uuid.uuid4().hex[:12]}")
+    def new(cls, first: int, last: int, blocks: int) -> "Segment":
+        return cls(first, last, blocks, f"segment={last:010d}-{first:010d}-{blocks}-{uuid.uuid4().hex[:12]}")
 
     @classmethod
     def parse(cls, name: str) -> "Segment":
-        last, first, _ = name.removeprefix("segment=").split("-")
-        return cls(int(first), int(last), name)
+        last, first, blocks, _ = name.removeprefix("segment=").split("-")
+        return cls(int(first), int(last), int(blocks), name)
 
 
 class Table:
@@ -68,16 +77,11 @@ class Table:
 
     def segments(self, before: int | None = None) -> list[Segment]:
         """The segments that cover all versions below ``before`` exactly once, oldest first."""
-        chosen = []
-        for segment in sorted(self._complete("*"), key=lambda s: (-s.last, s.first, s.name)):
-            if before is None or segment.last < before:
-                chosen.append(segment)
-                before = segment.first
-        return chosen[::-1]
+        return list(self._newest_first(before))[::-1]
 
     def version(self) -> int | None:
         """The newest complete version, or None if nothing was written yet."""
-        return max((segment.last for segment in self._complete("*")), default=None)
+        return next((segment.last for segment in self._newest_first(None)), None)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -90,33 +94,50 @@ class Table:
 
     def folder(self, segment: Segment) -> str:
         """Where the files of ``segment`` are."""
-        return f"{self.path}/{segment.name}"
+        return f"{self._range_folder(segment.last)}/{segment.name}"
+
+    def _range_folder(self, version: int) -> str:
+        return f"{self.path}/versions={version - version % VERSIONS_PER_FOLDER:010d}"
 
-    def _complete(self, pattern: str) -> list[Segment]:
-        markers = self._files.glob(self.path, f"segment={pattern}/_SUCCESS")
+    def _complete(self, version: int, pattern: str) -> list[Segment]:
+        """The complete segments that match ``pattern`` in the range that ``version`` belongs to."""
+        markers = self._files.glob(self._range_folder(version), f"segment={pattern}/_SUCCESS")
         return [Segment.parse(marker.split("/")[-2]) for marker in markers]
 
+    def _newest_first(self, before: int | None) -> Iterator[Segment]:
+        """Walk back through the versions below ``before``, listing only the ranges that are reached."""
+        while before != 0:
+            listed = [] if before is None else self._complete(before - 1, "*")
+            if not any(segment.last < before for segment in listed):
+                starts = (int(folder.rpartition("=")[2]) for folder in self._files.glob(self.path, "versions=*"))
+                ends = (start + VERSIONS_PER_FOLDER for start in starts)
+                before = max((end for end in ends if before is None or end < before), default=0)
+            for segment in sorted(listed, key=lambda s: (-s.last, s.first, -s.blocks, s.name)):
+                if segment.last < before:
+                    yield segment
+                    before = segment.first
+
     def _newest(self, before: int | None) -> list[Segment]:
-        """The last segment below ``before``, if any. A stream usually finds it without a look at all others."""
-        just_before = self._complete(f"{before - 1:010d}-*") if before else []
-        return sorted(just_before)[:1] or self.segments(before)[-1:]
+        """The last segment below ``before``, if any."""
+        return list(islice(self._newest_first(before), 1))
 
-    def _write(self, rows: DataFrame, version: int | None, first: int | None = None) -> Segment:
+    def _write(self, rows: DataFrame, version: int | None, first: int | None = None, blocks: int = 0) -> Segment:
         """Store ``rows`` as ``version``, by default the next one, unless that is already there."""
         last = self.next_version() if version is None else version
         first = last if first is None else first
         if self.schema is None:
             self.schema = rows.schema
-        if written := self._complete(f"{last:010d}-{first:010d}-*"):
+        if written := self._complete(last, f"{last:010d}-{first:010d}-{blocks}-*"):
             return min(written)
-        segment = Segment.new(first, last)
+        segment = Segment.new(first, last, blocks)
+        schema = record(*self.schema, **{BLOCK: LONG}) if blocks else self.schema
         (
-            rows.selectExpr(*self.schema.names)
-            .to(self.schema)
+            rows.selectExpr(*schema.names)
+            .to(schema)
             .write.format(self.file_format)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-            .partitionBy(*self.partition_by)
+            .partitionBy(*([BLOCK] if blocks else self.partition_by))
             .save(self.folder(segment))
         )
         self._superseded_since[segment] = None
@@ -134,7 +155,9 @@ class Table:
         patterns = [literal(folder) for folder in folders]
         reader = self.spark.read.format(self.file_format).option("basePath", self.path)
         if self.schema is None:
-            return reader.load(patterns).drop("segment")
+            return reader.load(patterns).drop("versions", "segment")
+        # Only some segments have blocks, so those folders must not be taken for a column.
+        reader = reader.option("recursiveFileLookup", not self.partition_by)
         return reader.schema(self.schema).load(patterns).selectExpr(*self.schema.names)
 
     def _expire(self, live: Sequence[Segment]) -> None:
@@ -160,7 +183,7 @@ class AppendTable(Table):
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that ``version`` appended, if any."""
-        return self._scan(self._complete(f"{version:010d}-*"))
+        return self._scan(self._complete(version, f"{version:010d}-*"))
 
     def read_last_append(self, before: int | None = None) -> DataFrame:
         """The rows of the newest append below version ``before``."""
@@ -180,6 +203,26 @@ class SnapshotTable(Table):
         """The newest content, or the content as it was ``before`` a version."""
         return self._scan(self._newest(before))
 
+    def location(self) -> str:
+        """The folder of the newest content: plain files, for readers that know nothing of versions."""
+        if not (newest := self._newest(None)):
+            raise FileNotFoundError(f"No complete version under {self.path}")
+        return self.folder(*newest)
+
+
+class ExportTable(SnapshotTable):
+    """A snapshot for outside readers, who take the whole folder: only its newest content is in sight.
+
+    Earlier content is kept under ``_earlier``, a name that Spark, Hive and Arrow pass over.
+    """
+
+    def overwrite(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        segment = self._write(rows, version)
+        for folder in self._files.glob(self.path, "versions=*/segment=*"):
+            if not folder.endswith(segment.name):
+                self._files.move_into(folder, f"{self.path}/_earlier")
+        return self._scan([segment])
+
 
 class PartitionedTable(Table):
     """A table in which each write replaces just the partitions that it has rows for."""
@@ -215,6 +258,11 @@ def publish(rows: DataFrame, path: str, **layout) -> DataFrame:
     return SnapshotTable(rows.sparkSession, path, **layout).overwrite(rows)
 
 
+def export(rows: DataFrame, path: str, **layout) -> DataFrame:
+    """Replace the :class:`ExportTable` at ``path`` with ``rows`` and return them as stored."""
+    return ExportTable(rows.sparkSession, path, **layout).overwrite(rows)
+
+
 def publish_all(folder: str, **tables: DataFrame) -> None:
     """Publish several ``tables`` side by side, each under its name in ``folder``."""
     spark = next(iter(tables.values())).sparkSession
