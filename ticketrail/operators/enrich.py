@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.functions.times import iso_timestamp, micros_to_timestamp, to_micros
+from ticketrail.operators.joins import broadcast_if_few, is_small, key_ranges
 from ticketrail.parallel import spread
 from ticketrail.schemas import DOCUMENT
 from ticketrail.sources.tables import ORDERS, TableSource
+from ticketrail.storage.workspace import pin
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,20 @@ def enrich(orders: DataFrame, tables: TableSource, how: str = "left") -> DataFra
     return orders
 
 
+def enrich_batch(orders: DataFrame, tables: TableSource) -> DataFrame:
+    """Like :func:`enrich`, for a micro-batch. Of a large dimension, only the rows that the batch names are shuffled."""
+    lookups = {dimension.key: dimension.lookup(tables) for dimension in DIMENSIONS}
+    if large := [key for key, lookup in lookups.items() if not is_small(lookup)]:
+        orders = pin(orders)
+        size = orders.count()
+        for key in large:
+            named = broadcast_if_few(orders.select(key), size)
+            lookups[key] = lookups[key].where(key_ranges(orders, key)).join(named, key, "left_semi")
+    for key, lookup in lookups.items():
+        orders = orders.join(lookup, key, "left")
+    return orders
+
+
 def with_order_time(changes: DataFrame) -> DataFrame:
     """Turn a change's ``created_at`` from epoch microseconds into a timestamp of whole seconds."""
     return changes.withColumn("created_at", micros_to_timestamp(F.col("created_at")))

@@ -26,6 +26,11 @@ def topic_name(table: str, prefix: str = TOPIC_PREFIX) -> str:
     return f"{prefix}.{DATABASE_SCHEMA}.{table}"
 
 
+def require_topic(messages: DataFrame) -> DataFrame:
+    """``messages``, of which one without a topic is an error; routing would otherwise lose it without a sign."""
+    return messages.withColumn("topic", F.coalesce("topic", F.raise_error("A message has no topic")))
+
+
 def decode_value(messages: DataFrame) -> DataFrame:
     """Add ``json``, the message's value as text; null for a tombstone."""
     return messages.withColumn("json", F.col("msg_value").cast("string"))

@@ -1,5 +1,6 @@
 """Streaming input. Message sources all yield the columns of :data:`ticketrail.schemas.MESSAGE`."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketrail.functions.times import from_micros
+from ticketrail.operators.envelope import topic_name
 from ticketrail.schemas import MESSAGE
 from ticketrail.sources.tables import TABLE_SCHEMAS, FolderSource
 from ticketrail.storage.files import Files
+from ticketrail.storage.tables import SnapshotTable
 
 # A backlog is worked off in micro-batches of about this size, so a failure repeats little.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -47,10 +50,25 @@ def kafka_stream(spark: SparkSession, servers: str, topics: Sequence[str]) -> Da
     return from_kafka_records(records)
 
 
-def json_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages from text files with one value per line. An empty line stands for a tombstone."""
-    lines = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES).text(folder)
-    known = {"msg_value": F.nullif(F.col("value"), F.lit(""))}
+def json_lines_stream(spark: SparkSession, folder: str, topic: str = topic_name("orders")) -> DataFrame:
+    """Messages of one ``topic`` from text files with one value per line. An empty line stands for a tombstone.
+
+    Messages are positioned by their file's modification time and then by line, whatever batch they fall into.
+    To number its lines a file is read whole, so no file should be larger than some tens of megabytes.
+    """
+    files = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES).text(folder, wholetext=True)
+    lines = files.where("value != ''").select(
+        F.unix_micros("_metadata.file_modification_time").alias("written"),
+        F.crc32("_metadata.file_path").alias("file"),
+        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("line", "value"),
+    )
+    known = {
+        "msg_value": F.nullif(F.col("value"), F.lit("")),
+        "topic": F.lit(topic),
+        "msg_partition": F.col("written"),
+        "msg_offset": F.shiftleft("file", 31) + F.col("line"),
+        "received_at": from_micros(F.col("written")),
+    }
     return lines.select(*(known.get(c.name, F.lit(None)).cast(c.dataType).alias(c.name) for c in MESSAGE))
 
 
@@ -73,3 +91,15 @@ def parquet_stream(
 def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A stored table, read from its start as a stream."""
     return parquet_stream(spark, FolderSource(spark, str(folder)).path(name), TABLE_SCHEMAS[name])
+
+
+def stream_in_batches(tables: FolderSource, scratch: str, batches: int) -> DataFrame:
+    """The order topic in about ``batches`` micro-batches. One that is a single file is first dealt out in ``scratch``."""
+    path, messages = tables.path("order_messages"), tables.read("order_messages")
+    if Files(tables.spark, path).is_file(path):
+        replay = SnapshotTable(tables.spark, f"{scratch}/replay", partition_by=["share"])
+        dealt = messages.withColumn("share", F.pmod("msg_offset", F.lit(batches))).hint("rebalance", "share")
+        messages = replay.overwrite(dealt, 0)
+        path = replay.location()
+    files = max(len(messages.inputFiles()), 1)
+    return parquet_stream(tables.spark, path, files_per_batch=math.ceil(files / batches))

@@ -1,7 +1,8 @@
 """Batch access to the service's tables, from a folder of Parquet copies or from its database."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,24 +54,42 @@ class FolderSource:
 
 @dataclass(frozen=True)
 class JdbcSource:
-    """Tables of a database, each read over several connections at once."""
+    """Tables of a database, each read over several connections at once, one range of ids apiece."""
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 7
+    _cuts: dict[str, list[int]] = field(default_factory=dict, repr=False, compare=False)
 
     def read(self, name: str) -> DataFrame:
-        # Ids have wide gaps, so equal id ranges would leave nearly all rows to one connection.
-        shares = [f"ABS(MOD(id, {self.connections})) = {share}" for share in range(self.connections)]
-        rows = self.spark.read.jdbc(
-            self.url,
-            _DATABASE_NAMES.get(name, name),
-            predicates=shares,
-            properties={"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties},
-        )
+        table = _DATABASE_NAMES.get(name, name)
+        # Any cuts cover all ids, so those of the first read serve for all later ones.
+        if table not in self._cuts:
+            self._cuts[table] = self._id_quantiles(table)
+        rows = self._query(table, predicates=id_ranges(self._cuts[table]))
         return rows.select(*(F.col(c.name).cast(c.dataType).alias(c.name) for c in TABLE_SCHEMAS[name]))
 
+    def _id_quantiles(self, table: str) -> list[int]:
+        """Ids have wide gaps, so ranges of equal width would leave nearly all rows to one connection."""
+        ((size,),) = self._query(f"(SELECT COUNT(*) AS n FROM {table}) counted").collect()
+        offsets = {size * share // self.connections for share in range(1, self.connections)}
+        nth = "(SELECT id FROM {} ORDER BY id OFFSET {} ROWS FETCH FIRST 1 ROW ONLY) nth"
+        return [key for offset in offsets for (key,) in self._query(nth.format(table, offset)).collect()]
+
+    def _query(self, table: str, **split) -> DataFrame:
+        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
+        return self.spark.read.jdbc(self.url, table, properties=properties, **split)
+
+
+def id_ranges(cuts: Iterable[int]) -> list[str]:
+    """SQL conditions of which every id meets exactly one. Each is a range, which an index on ``id`` can seek."""
+    ends = [None, *sorted(set(cuts)), None]
+    return [
+        " AND ".join(f"id {test} {end}" for test, end in ((">=", low), ("<", high)) if end is not None) or "1 = 1"
+        for low, high in pairwise(ends)
+    ]
+
 
 def open_source(spark: SparkSession, location: str) -> TableSource:
     """The tables at ``location``, which is a JDBC URL or a folder."""

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketrail.functions.times import MICROS_PER_MILLI, MICROS_PER_MINUTE, floor_div, from_micros, to_micros
 from ticketrail.operators.enrich import RESTAURANTS
-from ticketrail.operators.joins import join_summary
-from ticketrail.schemas import LONG, TEXT, TIME, record
+from ticketrail.schemas import LONG, TEXT, TIME, record, subset
 from ticketrail.sources.streams import table_stream
 from ticketrail.sources.tables import TableSource, open_source
 from ticketrail.storage.keyed import CounterTable, KeyedTable
@@ -84,8 +83,8 @@ class CustomerSessions(ChangeDeduplicator):
         ids = customers.select("customer_id")
         outdated = pin(self.sessions.lookup(ids, version).join(customers, "customer_id").where("session_end >= reach"))
         starts = customers.union(outdated.select("customer_id", "session_start"))
-        since = starts.groupBy("customer_id").agg(F.min("reach").alias("since"))
-        moments = pin(join_summary(self.moments.lookup(ids), since, "customer_id").where("committed_at >= since"))
+        since = pin(starts.groupBy("customer_id").agg(F.min("reach").alias("since")))
+        moments = pin(self.moments.lookup(since, where=F.expr("committed_at >= since")))
         self.sessions.replace(outdated, sessionize(moments, self.gap), version)
 
 
@@ -93,7 +92,8 @@ class QuickCancellations(ChangeDeduplicator):
     """Keeps an alert for each create that is followed by a delete of its order within ``limit_minutes``.
 
     Creates and deletes meet in slots of commit time as long as the limit, so an id that is reused
-    endlessly never has all its creates compared with all its deletes.
+    endlessly never has all its creates compared with all its deletes. They are kept in a table of their own,
+    so an order's updates, however many, are never read again.
     """
 
     fields = ("customer_id", "restaurant_id")
@@ -104,15 +104,18 @@ class QuickCancellations(ChangeDeduplicator):
         key = ["order_id", "create_lsn", "delete_lsn"]
         alert = record(**dict.fromkeys([*key, *self.fields, "lifetime_ms"], LONG))
         self.alerts = KeyedTable(spark, f"{self.root}/quick_cancellations", alert, key)
+        change = subset(self.changes.schema, self.changes.columns)
+        self.milestones = KeyedTable(spark, f"{self.root}/creates_and_deletes", change, self.changes.key)
 
     def process(self, batch: DataFrame, version: int) -> None:
         relevant = "op IN ('c', 'd') AND lsn IS NOT NULL AND committed_at IS NOT NULL"
         changed = self.record(batch, version).where(relevant)
+        self.milestones.replace(changed.where("sign < 0"), changed.where("sign > 0"), version)
         if not self.alerts.segments(version):
             self.alerts.put(self._pair(changed), version)
             return
         orders = pin(changed.select("order_id").distinct())
-        history = pin(self.changes.lookup(orders).where(relevant))
+        history = pin(self.milestones.lookup(orders))
         self.alerts.replace(self.alerts.lookup(orders, version), self._pair(history), version)
 
     def _pair(self, changes: DataFrame) -> DataFrame:

@@ -1,17 +1,14 @@
 """Getting the main stream job going again: after a crash, or from a state rebuilt in batch."""
 
-import math
-
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.functions.times import instant
 from ticketrail.operators.changes import order_changes, order_state
-from ticketrail.sources.streams import parquet_stream, table_stream
+from ticketrail.sources.streams import stream_in_batches, table_stream
 from ticketrail.sources.tables import FolderSource
 from ticketrail.storage.lake import Lake
-from ticketrail.storage.tables import SnapshotTable
 from ticketrail.storage.workspace import output_folder
 from ticketrail.streaming.lakehouse import OrderLakehouse
 
@@ -53,7 +50,7 @@ def order_stream_restart(
     """
     out = output_folder(spark, out)
     tables = FolderSource(spark, str(source))
-    stream = _stream_in_batches(tables, out, batches)
+    stream = stream_in_batches(tables, out, batches)
 
     doomed = CrashingLakehouse(spark, out, tables)
     try:
@@ -79,14 +76,3 @@ def order_lakehouse_bootstrap(
     if not job.lake.bronze.exists():
         job.bootstrap(order_state(order_changes(tables.read("order_messages").where(is_history))))
     return job.run_to_end(table_stream(spark, source, "order_messages").where(~is_history)).lake.serving.read()
-
-
-def _stream_in_batches(tables: FolderSource, out: str, batches: int) -> DataFrame:
-    """The order topic in about ``batches`` micro-batches. One that has too few files is first dealt out."""
-    path, messages = tables.path("order_messages"), tables.read("order_messages")
-    if len(messages.inputFiles()) < batches:
-        replay = SnapshotTable(tables.spark, f"{out}/replay", partition_by=["share"])
-        messages = replay.overwrite(messages.withColumn("share", F.pmod("msg_offset", F.lit(batches))), 0)
-        path = replay.folder(replay.segments()[0])
-    files = max(len(messages.inputFiles()), 1)
-    return parquet_stream(tables.spark, path, files_per_batch=math.ceil(files / batches))

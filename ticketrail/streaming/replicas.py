@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from ticketrail.operators.changes import dimension_changes, distinct_changes, last_change, order_changes, order_state
 from ticketrail.operators.enrich import DIMENSIONS, Dimension, enrich
-from ticketrail.operators.envelope import TOPIC_PREFIX
+from ticketrail.operators.envelope import TOPIC_PREFIX, require_topic
 from ticketrail.operators.joins import join_summary, union_all
 from ticketrail.parallel import side_by_side, spread
 from ticketrail.schemas import (
     DIMENSION_FIELDS,
     DIMENSION_TABLES,
+    DOCUMENT,
     LONG,
     ORDER,
     ORDER_FIELDS,
@@ -23,7 +24,7 @@ from ticketrail.schemas import (
     subset,
 )
 from ticketrail.sources.streams import table_stream
-from ticketrail.storage.keyed import ReplicaTable
+from ticketrail.storage.keyed import KeyedTable, ReplicaTable
 from ticketrail.storage.lake import Lake
 from ticketrail.storage.workspace import pin
 from ticketrail.streaming.job import StreamJob
@@ -74,11 +75,12 @@ class DimensionMirror(StreamJob):
 
     def mirror(self, messages: DataFrame, version: int) -> dict[str, DataFrame]:
         """Apply the messages; return the changes that took effect in each table that had any."""
-        changes = dimension_changes(spread(messages), prefix=self.prefix)
+        changes = dimension_changes(require_topic(spread(messages)), prefix=self.prefix)
         latest = pin(last_change(changes, ["source_table", "id"], "lsn", *DIMENSION_FIELDS))
 
         def apply(name: str) -> tuple[str, DataFrame]:
-            return name, self.dimensions[name].apply(latest.where(F.col("source_table") == name), version, pinned=True)
+            own = latest.where(F.col("source_table") == name)
+            return name, self.dimensions[name].apply(own, version, pinned=True)
 
         changed = latest.select("source_table").distinct().take(len(self.dimensions))
         return dict(side_by_side(self.spark, *(partial(apply, name) for (name,) in changed)))
@@ -92,12 +94,17 @@ class FreshNamesServing(DimensionMirror):
     """Keeps order documents whose names follow the dimensions, from the order and dimension topics.
 
     A batch rewrites the orders that it changes and the orders that point to something it renames. No
-    other document is touched.
+    other document is touched. Those orders are found in one table per dimension, of its ids and the orders that
+    have ever pointed to them.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, *, prefix: str = TOPIC_PREFIX):
         super().__init__(spark, root, prefix=prefix)
         self.serving = Lake(spark, self.root).serving
+        self.referrers = {}
+        for dimension in DIMENSIONS:
+            link = subset(DOCUMENT, [dimension.key, "order_id"])
+            self.referrers[dimension.key] = KeyedTable(spark, f"{self.root}/{dimension.name}_orders", link, link.names)
 
     @staticmethod
     def combine(orders: DataFrame, dimensions: DataFrame) -> DataFrame:
@@ -110,6 +117,8 @@ class FreshNamesServing(DimensionMirror):
             lambda: self.mirror(batch.where("NOT is_order"), version),
             lambda: pin(order_state(order_changes(spread(batch.where("is_order"))))),
         )
+        links = [partial(table.put, orders.dropna(subset=key), version) for key, table in self.referrers.items()]
+        side_by_side(self.spark, *links)
         if not self.serving.segments(version):
             self.serving.put(enrich(orders, self), version)
             return
@@ -127,7 +136,7 @@ class FreshNamesServing(DimensionMirror):
         for dimension in DIMENSIONS:
             if dimension.table in applied:
                 renamed = _renamed(dimension, applied[dimension.table])
-                touched = touched.union(self.serving.keys_that_held(renamed, version))
+                touched = touched.union(self.referrers[dimension.key].lookup(renamed, version).select("order_id"))
         stored = self.serving.stored(pin(touched.distinct()), version).select(*orders.columns)
         return pin(last_change(orders.unionByName(stored), ["order_id"], *ORDER_FIELDS))
 
