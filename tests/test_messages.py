@@ -10,15 +10,19 @@ from tests.builders import NOON, event, frame, messages, write_tables
 from tests.compare import assert_same_rows, query, read_event, rows
 from tests.odd_tables import odd_tables
 from ticketrail.functions.times import from_micros
+from ticketrail.operators.capture import diff_events, encode_messages, row_events
 from ticketrail.operators.changes import current_rows, deletes, order_changes, upserts
 from ticketrail.operators.envelope import flatten_change, order_events, parse_envelope
 from ticketrail.operators.merge import apply_deletes, apply_upserts
 from ticketrail.plans.audits import reconciliation_repair, source_reconciliation
 from ticketrail.plans.capture import initial_snapshot_publish, snapshot_diff_capture
 from ticketrail.plans.serving import current_orders_rebuild
-from ticketrail.schemas import MESSAGE, ORDER, SOURCE_TABLES, full_event
+from ticketrail.schemas import DIMENSION_TABLES, MESSAGE, ORDER, SOURCE_TABLES, full_event
+from ticketrail.sources.streams import parquet_stream
 from ticketrail.sources.tables import LAKE_NAMES, read_table
-from ticketrail.storage.tables import SnapshotTable
+from ticketrail.storage.topics import TopicFolder
+from ticketrail.streaming.replicas import DimensionMirror
+from ticketrail.streaming.replication import SourceReplica
 
 SOUND = '{"op":"c","after":{"id":1,"quantity":2}}'
 
@@ -28,12 +32,6 @@ def parse(spark, values, *columns, **options) -> list[tuple]:
     return [tuple(row) for row in events.orderBy("msg_offset").select(*columns).collect()]
 
 
-def as_received(published):
-    """Published messages as a broker would hand them back."""
-    place = {"msg_partition": F.lit(0), "msg_offset": F.lit(0)}
-    return published.withColumns({"msg_value": F.col("msg_value").cast("binary"), **place})
-
-
 def test_an_event_may_be_wrapped_or_bare(spark):
     values = [SOUND, f'{{"schema":{{"a":[1]}},"payload":{SOUND}}}', SOUND[:-1] + ',"payload":[]}', f"\n {SOUND}\t"]
     assert set(parse(spark, [*values, SOUND.replace("op", "\\u006fp")], "op", "order_id")) == {("c", 1)}
@@ -89,12 +87,13 @@ def test_an_unknown_operation_hides_no_change(spark):
 @pytest.mark.parametrize("table", SOURCE_TABLES)
 def test_a_published_snapshot_reads_back_as_the_table(spark, odd_source, tmp_path, table):
     schema = SOURCE_TABLES[table]
-    published = initial_snapshot_publish(spark, odd_source, tmp_path, include=[table])
-    events = flatten_change(parse_envelope(as_received(published), full_event(schema)), schema)
+    initial_snapshot_publish(spark, odd_source, tmp_path, include=[table])
+    published = spark.read.parquet(f"{tmp_path}/snapshot_messages")
+    events = flatten_change(parse_envelope(published, full_event(schema)), schema)
     if table == "orders":
         events = events.withColumn("created_at", from_micros(F.col("created_at")))
     assert_same_rows(events.select(*schema.names), query(odd_source, f"FROM {LAKE_NAMES[table]}"))
-    assert [folder.name for folder in tmp_path.glob("*/*/topic=*")] == [f"topic=dining.public.{table}"]
+    assert [folder.name for folder in tmp_path.glob("*/*/*/for_topic=*")] == [f"for_topic=dining.public.{table}"]
 
 
 def test_a_snapshot_message_spells_out_its_nulls(spark, tmp_path):
@@ -122,19 +121,56 @@ def test_repair_messages_end_the_drift_and_leave_later_changes_in_force(spark, t
     tables = odd_tables()
     tables["order_messages"] += messages([later], first_offset=10**8)
     source = write_tables(tmp_path / "in", **tables)
-    assert {op for _, op, _ in reconciliation_repair(spark, source, tmp_path).collect()} == {"c", "u", "d"}
+    planned = reconciliation_repair(spark, source, tmp_path).collect()
+    assert {row.op for row in planned} == {"c", "u", "d"}
 
-    repairs = [row.msg_value for row in SnapshotTable(spark, f"{tmp_path}/repair_messages").read().collect()]
-    tables["order_messages"] += messages(repairs, first_offset=10**9)
+    tables["order_messages"] += [row.asDict() for row in spark.read.parquet(f"{tmp_path}/repair_messages").collect()]
     repaired = write_tables(tmp_path / "repaired", **tables)
-    assert rows(source_reconciliation(spark, repaired)) == []
+    assert rows(source_reconciliation(spark, repaired).select("order_id")) == rows(r[:1] for r in planned if r.withheld)
     assert rows(current_orders_rebuild(spark, repaired).where("order_id = 100").select("quantity")) == [(77,)]
 
 
+def test_a_repair_that_would_outrank_a_later_change_is_withheld(spark, tmp_path):
+    log = [event("u", 1, None, NOON.replace(month=4), quantity=77), event("u", 2, 50, NOON.replace(month=4), quantity=77)]
+    orders = [{"id": key, "quantity": 2} for key in (1, 2)]
+    planned = reconciliation_repair(spark, write_tables(tmp_path / "in", order_messages=messages(log), food_orders=orders), tmp_path)
+    assert rows(planned.select("order_id", "withheld")) == [(1, True), (2, False)]
+    replica = SourceReplica(spark, tmp_path / "copy").run_to_end(parquet_stream(spark, f"{tmp_path}/repair_messages"))
+    assert rows(replica.copies["orders"].read().select("id", "quantity")) == [(2, 2)]
+
+
+def test_a_published_snapshot_streams_as_it_is(spark, odd_source, tmp_path):
+    initial_snapshot_publish(spark, odd_source, tmp_path)
+    topics = parquet_stream(spark, f"{tmp_path}/snapshot_messages")
+    mirror = DimensionMirror(spark, tmp_path / "mirror").run_to_end(topics)
+    for name in DIMENSION_TABLES:
+        assert_same_rows(mirror.read(name).drop("lsn"), query(odd_source, f"FROM {name}"))
+    orders = SourceReplica(spark, tmp_path / "replica").run_to_end(topics).copies["orders"].read()
+    assert_same_rows(orders.select("id", "description"), query(odd_source, "SELECT id, description FROM food_orders"))
+
+
+def test_a_key_stays_in_its_partition_and_offsets_keep_rising(spark, tmp_path):
+    topics, orders = TopicFolder(spark, str(tmp_path)), spark.range(40)
+    for lsn, events in enumerate([row_events(orders, "r"), row_events(orders.limit(0), "c"), diff_events(orders, orders.limit(0))]):
+        topics.send(encode_messages(events, "orders", lsn))
+    sent = topics.read().orderBy("msg_offset").collect()
+    assert len({row.msg_offset for row in sent}) == 120 and {row.msg_partition for row in sent} == {0, 1, 2}
+    for key in range(40):
+        own = [row for row in sent if row.row_id == key]
+        assert [row.msg_value and read_event(row.msg_value)["op"] for row in own] == ["r", "d", None]
+        assert len({row.msg_partition for row in own}) == 1
+
+
+@pytest.mark.parametrize("job", [DimensionMirror, SourceReplica])
+def test_a_message_without_a_topic_is_an_error(spark, tmp_path, job):
+    with pytest.raises(Exception, match="A message has no topic"):
+        job(spark, tmp_path).on_batch(frame(spark, [messages([SOUND])[0] | {"topic": None}], MESSAGE), 0)
+
+
 def test_captured_messages_turn_the_old_copy_into_the_new(spark, odd_source, tmp_path):
     snapshot_diff_capture(spark, odd_source, tmp_path, lsn=42)
-    captured = SnapshotTable(spark, f"{tmp_path}/captured_messages").read()
-    changes = order_changes(as_received(captured), image="whole")
+    captured = spark.read.parquet(f"{tmp_path}/captured_messages")
+    changes = order_changes(captured, image="whole")
     changed = changes.withColumn("created_at", from_micros(F.col("created_at"))).withColumnRenamed("order_id", "id")
 
     remaining = apply_deletes(read_table(spark, odd_source, "food_orders_prior"), deletes(changed).select("id"))

@@ -1,7 +1,9 @@
 """Reading from a database, from Kafka's records and from text files."""
 
+import json
 from datetime import UTC
 
+import duckdb
 import pytest
 
 from tests.builders import NOON, frame
@@ -9,8 +11,9 @@ from tests.compare import assert_matches_definition, assert_same_rows, query, ro
 from ticketrail.plans.serving import dimension_extract
 from ticketrail.schemas import DIMENSION_TABLES, MESSAGE
 from ticketrail.sources.streams import from_kafka_records, json_lines_stream, kafka_options
-from ticketrail.sources.tables import open_source, read_table
+from ticketrail.sources.tables import id_ranges, open_source, read_table
 from ticketrail.streaming.lakehouse import BronzeIngest
+from ticketrail.streaming.replication import SourceReplica
 
 KAFKA_RECORD = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
 
@@ -63,3 +66,24 @@ def test_an_empty_line_is_a_tombstone(spark, tmp_path):
     (tmp_path / "lines" / "0.jsonl").write_text('{"op":"d"}\n\n少\n', encoding="utf-8")
     job = BronzeIngest(spark, tmp_path / "out").run_to_end(json_lines_stream(spark, str(tmp_path / "lines")))
     assert rows(job.lake.bronze.read().select("json")) == [(None,), ('{"op":"d"}',), ("少",)]
+
+
+def test_lines_without_log_positions_give_one_result_for_any_batching(spark, tmp_path):
+    def line(op: str, key: int, quantity: int) -> str:
+        return json.dumps({"op": op, "after": {"id": key, "quantity": quantity}}) + "\n"
+
+    (tmp_path / "lines").mkdir()
+    stream = json_lines_stream(spark, str(tmp_path / "lines"))
+    stepwise, at_once = (SourceReplica(spark, tmp_path / name) for name in ("stepwise", "at_once"))
+    for name, text in [("b", line("c", 1, 5) + line("c", 2, 5)), ("a", line("d", 1, 5) + line("u", 2, 9) + line("u", 2, 1))]:
+        (tmp_path / "lines" / name).write_text(text)
+        stepwise.run_to_end(stream)
+    for job in (stepwise, at_once.run_to_end(stream)):
+        assert rows(job.copies["orders"].read().select("id", "quantity")) == [(2, 1)]
+
+
+@pytest.mark.parametrize("cuts", [[], [0], [2**40, -7, -7, 2**63 - 1], [-(2**63)]])
+def test_id_ranges_cover_every_id_exactly_once(cuts):
+    ids = [-(2**63), -8, -7, 0, 1, 2**40 - 1, 2**40, 2**63 - 1]
+    found = [duckdb.sql(f"FROM (SELECT unnest({ids}) AS id) WHERE {test}").fetchall() for test in id_ranges(cuts)]
+    assert [key for share in found for (key,) in share] == ids

@@ -12,7 +12,7 @@ from ticketrail.operators.joins import join_summary
 from ticketrail.operators.ordered import earlier_max, previous, scan_in_order
 from ticketrail.schemas import ARRIVAL_ORDER, ORDER_FIELDS
 from ticketrail.sources.tables import ORDERS, read_table
-from ticketrail.storage.tables import publish
+from ticketrail.storage.topics import TopicFolder
 from ticketrail.storage.workspace import output_folder, pin
 
 _LOWEST_LSN = -(2**63)
@@ -39,23 +39,29 @@ def reconciliation_repair(
 ) -> DataFrame:
     """Write the change messages that, once sent to the topic, make the log agree with a copy of the source.
 
-    Each is placed directly after its order's last change before the copy. So it corrects that one, but
-    never overrides what has happened to the order since. Returns each repair's ``op`` and ``lsn``.
+    Each is placed directly after its order's last change before the copy, and so corrects that one. Where that
+    place would also outrank a change made since, such as one without an ``lsn``, the repair is ``withheld``: it is
+    reported but not written. Returns each repair's ``op`` and ``lsn``.
     """
-    last = pin(_last_changes_before(spark, source, copied_at))
+    changes = read_order_changes(spark, source).withColumn("is_later", F.col("committed_at") >= instant(copied_at))
+    last_two = pin(last_change(changes.where("is_later IS NOT NULL"), ["order_id", "is_later"], *ORDER_FIELDS))
+    last, later = last_two.where("NOT is_later"), last_two.where("is_later").selectExpr("order_id", "position AS later")
+    # A repair has no sending time, so at an equal lsn it ranks below any change that has one.
+    stays_in_force = F.expr("later.lsn > lsn OR (later.lsn = lsn AND later.event_ts_ms IS NOT NULL)")
     next_lsn = F.coalesce(F.try_add("position.lsn", F.lit(1)), "position.lsn", F.lit(_LOWEST_LSN))
     repairs = pin(
         _drift(last, read_table(spark, source, ORDERS))
         .withColumn("order_id", F.coalesce("after.id", "before.id"))
         .join(last.select("order_id", "position"), "order_id", "left")
+        .join(later, "order_id", "left")
         # An update goes without its before image, from which a reader would refill the cleared fields.
-        .withColumn("before", F.when(F.isnull("after"), F.col("before")))
-        .select("order_id", "op", next_lsn.alias("lsn"), "before", "after")
+        .withColumns({"before": F.when(F.isnull("after"), F.col("before")), "lsn": next_lsn})
+        .withColumn("withheld", F.col("later").isNotNull() & ~stays_in_force.eqNullSafe(True))
     )
     just_before_copy = instant(copied_at) - F.expr("INTERVAL 1 MILLISECOND")
-    encoded = encode_messages(repairs, "orders", F.col("lsn"), committed_at=just_before_copy)
-    publish(encoded, f"{output_folder(spark, out)}/repair_messages", partition_by=["topic"])
-    return repairs.drop("before", "after")
+    encoded = encode_messages(repairs.where("NOT withheld"), "orders", F.col("lsn"), committed_at=just_before_copy)
+    TopicFolder(spark, f"{output_folder(spark, out)}/repair_messages").send(encoded)
+    return repairs.select("order_id", "op", "lsn", "withheld")
 
 
 def late_and_repeated_changes(spark: SparkSession, source: str) -> DataFrame:

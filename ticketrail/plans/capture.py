@@ -1,6 +1,6 @@
 """Making change messages from copies of the source tables, where no connector reads the log."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from ticketrail.operators.capture import diff_events, encode_messages, row_event
 from ticketrail.operators.envelope import TOPIC_PREFIX
 from ticketrail.operators.joins import union_all
 from ticketrail.schemas import ORDER_FIELDS, SOURCE_TABLES
-from ticketrail.sources.tables import LAKE_NAMES, ORDERS, open_source
-from ticketrail.storage.tables import publish
+from ticketrail.sources.tables import LAKE_NAMES, ORDERS, TableSource, open_source
+from ticketrail.storage.topics import TopicFolder
 from ticketrail.storage.workspace import output_folder, pin
 
 
@@ -27,18 +27,21 @@ def initial_snapshot_publish(
     """Publish every row of the ``include``d tables as a snapshot message, in one folder per topic.
 
     This is how a new consumer learns of the rows that existed before capture began. Each message reads back
-    as exactly its row. ``lsn`` should be the log position at which the copy was taken.
+    as exactly its row. ``lsn`` should be the log position at which the copy was taken. Any stream job can read
+    the written folder as it is.
     """
     if not include or not set(include) <= SOURCE_TABLES.keys():
         raise SettingError(f"include must name some of {', '.join(SOURCE_TABLES)}; got {include!r}")
-    tables = open_source(spark, source)
-    topics = [
-        encode_messages(row_events(tables.read(LAKE_NAMES[name]), "r"), name, lsn, prefix)
-        for name in SOURCE_TABLES
-        if name in include
-    ]
-    path = f"{output_folder(spark, out)}/snapshot_messages"
-    return publish(union_all(topics), path, partition_by=["topic"])
+    messages = snapshot_messages(open_source(spark, source), {name: LAKE_NAMES[name] for name in include}, lsn, prefix)
+    sent = TopicFolder(spark, f"{output_folder(spark, out)}/snapshot_messages").send(messages)
+    return sent.select("topic", "row_id", "msg_key", F.col("msg_value").cast("string"))
+
+
+def snapshot_messages(tables: TableSource, copies: Mapping[str, str], lsn: int, prefix: str = TOPIC_PREFIX) -> DataFrame:
+    """A snapshot message for each row of the ``copies``, which map source tables to their names in ``tables``."""
+    return union_all(
+        encode_messages(row_events(tables.read(copy), "r"), name, lsn, prefix) for name, copy in copies.items()
+    )
 
 
 def snapshot_diff_capture(
@@ -51,7 +54,7 @@ def snapshot_diff_capture(
     """
     tables = open_source(spark, source)
     events = pin(diff_events(tables.read("food_orders_prior"), tables.read(ORDERS)))
-    path = f"{output_folder(spark, out)}/captured_messages"
-    publish(encode_messages(events, "orders", lsn, prefix), path, partition_by=["topic"])
+    topics = TopicFolder(spark, f"{output_folder(spark, out)}/captured_messages")
+    topics.send(encode_messages(events, "orders", lsn, prefix))
     images = [F.col(image)[name].alias(f"{image}_{name}") for image in ("before", "after") for name in ORDER_FIELDS]
     return events.select(F.coalesce("after.id", "before.id").alias("order_id"), "op", *images)

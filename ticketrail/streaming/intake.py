@@ -8,10 +8,10 @@ from ticketrail.operators.joins import join_null_safe, union_all
 from ticketrail.parallel import side_by_side, spread
 from ticketrail.plans.intake import OrderDesk
 from ticketrail.schemas import ORDER, ORDER_FIELDS
-from ticketrail.sources.streams import json_lines_stream, table_stream
+from ticketrail.sources.streams import parquet_stream, table_stream
 from ticketrail.sources.tables import ORDERS, TableSource, open_source
 from ticketrail.storage.files import literal
-from ticketrail.storage.tables import AppendTable
+from ticketrail.storage.topics import TopicFolder
 from ticketrail.storage.workspace import output_folder, pin
 from ticketrail.streaming.job import StreamJob
 from ticketrail.streaming.lakehouse import OrderLakehouse
@@ -46,14 +46,14 @@ def request_to_dashboard(spark: SparkSession, source: str, out: str | None = Non
     counts are read from the written gold tables.
     """
     tables, out = open_source(spark, source), output_folder(spark, out)
-    topic = AppendTable(spark, f"{out}/topic", file_format="text")
+    topic = TopicFolder(spark, f"{out}/topic")
     if topic.exists():
         raise FileExistsError(f"{out} holds an earlier run, whose counts are no longer those of before")
     job = OrderLakehouse(spark, f"{out}/lake", tables)
 
     def gold_after(orders: DataFrame, op: str, lsn: int) -> DataFrame:
-        topic.append(encode_messages(row_events(orders.select(*ORDER.names), op), "orders", lsn).select("msg_value"))
-        job.run_to_end(json_lines_stream(spark, f"{literal(topic.path)}/*"))
+        topic.send(encode_messages(row_events(orders.select(*ORDER.names), op), "orders", lsn))
+        job.run_to_end(parquet_stream(spark, literal(topic.path)))
         counts = [
             gold.read().select(F.lit(label).alias("dimension"), F.col(label).alias("name"), "total_orders")
             for label, gold in job.lake.gold.items()
