@@ -33,6 +33,7 @@ CRASHES = [
     ("order_volume_stream", "order_volume"),
     ("quick_cancellations_stream", "quick_cancellations"),
     ("search_index_stream", "description_postings"),
+    ("stream_to_search", "search_statistics"),
     ("word_counts_stream", "word_counts"),
 ]
 

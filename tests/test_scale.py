@@ -6,17 +6,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import frame, write_tables
+from tests.compare import assert_same_rows
 from ticketrail.catalog import jobs
 from ticketrail.operators import joins
-from ticketrail.operators.enrich import DIMENSIONS, order_documents
+from ticketrail.operators.enrich import DIMENSIONS, enrich, enrich_batch, order_documents
 from ticketrail.operators.joins import join_selection, join_summary
 from ticketrail.parallel import spread
 from ticketrail.plans.dashboard import dashboard_cards
-from ticketrail.plans.search import SearchIndex, search_index_build
+from ticketrail.plans.search import search_index_build
 from ticketrail.plans.words import word_cloud, word_cloud_by_restaurant
-from ticketrail.schemas import DIMENSION_TABLES, LONG, SEARCH_REQUEST, record
+from ticketrail.schemas import DIMENSION_TABLES, LONG, record
 from ticketrail.sources.tables import ORDERS, open_source, read_table
 from ticketrail.storage.keyed import KeyedTable
+from ticketrail.storage.search_index import Postings
 
 
 @pytest.fixture
@@ -93,18 +95,65 @@ def test_top_lists_are_cut_before_the_shuffle(spark, odd_source, plan):
     assert "TakeOrderedAndProject(limit=20" in plan(word_cloud(spark, odd_source))
 
 
-def test_an_index_lookup_hands_its_terms_to_the_scan(spark, odd_source, tmp_path, plan):
-    search_index_build(spark, odd_source, tmp_path)
-    scores = SearchIndex(spark, tmp_path).score(frame(spark, [(1, "cheese")], SEARCH_REQUEST))
-    assert re.search(r"PushedFilters: \[.*EqualTo\(term,cheese\)", plan(scores))
+@pytest.fixture
+def unadaptive(spark):
+    """A session whose plans are final before they run, so that their scans can be found and measured."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+def rows_scanned(result) -> int:
+    """Run ``result``, and count the rows that it decoded from files."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_an_index_lookup_reads_only_the_blocks_of_its_terms(unadaptive, tmp_path):
+    postings = Postings(unadaptive, str(tmp_path))
+    postings.block_bytes, postings.max_blocks = 1, 1200
+    terms = "if(id % 3 = 0, 'common', 'rare' || (id div 30)) AS term"
+    postings.put(unadaptive.range(180_000).selectExpr("'description' AS field", terms, "id AS order_id"))
+    for count, most in [(1, 400), (600, 180_000 / 2)]:
+        found = postings.lookup(frame(unadaptive, [(f"rare{number}",) for number in range(count)], "term string"))
+        assert found.count() == 20 * count <= rows_scanned(found) < most
 
 
 def test_every_file_of_the_index_is_sorted_by_term(spark, odd_source, tmp_path):
     search_index_build(spark, odd_source, tmp_path)
-    files = [pq.read_table(file)["term"].to_pylist() for file in tmp_path.glob("search_postings/*/*.parquet")]
+    files = [pq.read_table(file)["term"].to_pylist() for file in tmp_path.glob("search_postings/**/*.parquet")]
     assert files and all(terms == sorted(terms) for terms in files)
 
 
+def test_scattered_keys_cost_the_same_in_a_table_ten_times_as_large(unadaptive, tmp_path):
+    def cost(size: int) -> int:
+        table = KeyedTable(unadaptive, f"{tmp_path}/{size}", record(key=LONG, value=LONG), ["key"])
+        table.min_bytes_to_prune, table.block_bytes = 0, 2**16
+        table.put(unadaptive.range(size).selectExpr("id * 1000 AS key", "xxhash64(id) AS value"))
+        found = table.lookup(frame(unadaptive, [(key * 1000,) for key in range(0, size, size // 5)], "key long"))
+        assert found.count() == 5
+        return rows_scanned(found)
+
+    assert cost(1_500_000) < 1.5 * cost(150_000) < 50_000
+
+
+def test_a_lookup_reads_only_the_columns_that_it_fetches(spark, tmp_path, plan):
+    table = KeyedTable(spark, str(tmp_path), record(key=LONG, wanted=LONG, bulky=LONG), ["key"])
+    for version in (1, 2):
+        table.put(frame(spark, [(1, version, 0)], "key long, wanted long, bulky long"))
+    assert "bulky" not in plan(table.stored(frame(spark, [(1,)], "key long"), fetch=["wanted"]))
+
+
+def test_a_small_batch_shuffles_no_whole_dimension(cluster_like, odd_source, plan):
+    tables = open_source(cluster_like, odd_source)
+    batch = tables.read(ORDERS).where("id < 20")
+    executed = plan(enrich_batch(batch, tables))
+    assert len(re.findall(r"BroadcastHashJoin .*LeftSemi", executed)) == 3
+    assert_same_rows(enrich_batch(batch, tables), enrich(batch, tables))
+
+
 def test_a_few_keys_are_looked_up_without_shuffling_the_table(cluster_like, tmp_path, plan):
     table = KeyedTable(cluster_like, str(tmp_path), record(key=LONG, value=LONG), ["key"])
     table.min_bytes_to_prune = 0

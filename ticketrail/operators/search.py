@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ticketrail.functions.text import search_terms, trim_input
 from ticketrail.operators.facets import top_per_group
-from ticketrail.operators.joins import broadcast_if_few, join_selection
+from ticketrail.operators.joins import broadcast_if_few, join_selection, key_ranges
 from ticketrail.operators.words import term_frequencies
+from ticketrail.schemas import DOCUMENT
 from ticketrail.storage.workspace import pin
 
 # BM25's term saturation and length normalisation.
@@ -66,12 +67,18 @@ def postings(texts: DataFrame, keep: Sequence[str]) -> DataFrame:
     return term_frequencies(texts.where(~is_keyword), search_terms(F.col("text")), [*keep, "field"]).union(whole)
 
 
-def field_statistics(index: DataFrame) -> DataFrame:
-    """Per field of an ``index`` of postings: the ``documents`` with any term, and their ``mean_length``."""
-    # The counts of one document sum to its length, which tells the documents of each length without
-    # having to shuffle their ids.
-    by_length = index.groupBy("field", "dl").agg(F.sum("tf").alias("terms"))
-    return _summed_statistics(by_length.selectExpr("field", "terms", "terms div dl AS documents"))
+def field_totals(texts: DataFrame) -> DataFrame:
+    """Per field of ``texts``: the ``documents`` with any term and all their ``terms``, each text times its holders."""
+    measured = texts.select("field", "holders", F.array_size(_terms("text")).alias("dl"))
+    return measured.groupBy("field").agg(
+        F.expr("sum(holders * least(dl, 1)) AS documents"), F.expr("sum(holders * dl) AS terms")
+    )
+
+
+def field_statistics(totals: DataFrame) -> DataFrame:
+    """The sums of ``documents`` and ``terms`` per field that has any, and the documents' ``mean_length``."""
+    sums = totals.groupBy("field").agg(F.sum("documents").alias("documents"), F.sum("terms").alias("terms"))
+    return sums.where("documents > 0").withColumn("mean_length", F.expr("terms / documents"))
 
 
 def matching_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -102,7 +109,7 @@ def scan_texts(texts: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFram
             F.expr("sum(holders) FILTER (WHERE at = 0) AS documents"),
         )
     )
-    return counted.where("term IS NOT NULL").drop("terms", "documents"), _summed_statistics(counted)
+    return counted.where("term IS NOT NULL").drop("terms", "documents"), field_statistics(counted)
 
 
 def score_texts(matched: DataFrame, statistics: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -131,10 +138,16 @@ def best_per_field(scores: DataFrame, size: int) -> DataFrame:
     return top_per_group(scores, ["search_id", "field"], _best_first(), size).drop("place")
 
 
-def best_hits(scores: DataFrame, documents: DataFrame, size: int = HITS_PER_SEARCH) -> DataFrame:
-    """Each search's best ``documents``, with ``place`` and ``score``, from the scores of their fields."""
+def best_orders(scores: DataFrame, size: int = HITS_PER_SEARCH) -> DataFrame:
+    """Each search's best ``order_id`` values, with ``place`` and ``score``, from the scores of their fields. Pinned."""
     overall = best_per_field(scores, size).groupBy("search_id", "order_id").agg(F.max("score").alias("score"))
-    return join_selection(documents, top_per_group(overall, ["search_id"], _best_first(), size), "order_id")
+    return pin(top_per_group(overall, ["search_id"], _best_first(), size))
+
+
+def best_hits(scores: DataFrame, documents: DataFrame, size: int = HITS_PER_SEARCH) -> DataFrame:
+    """The :func:`best_orders` with their ``documents``, whose scan is told the winners' ids."""
+    winners = best_orders(scores, size)
+    return documents.where(key_ranges(winners, "order_id")).join(broadcast_if_few(winners), "order_id")
 
 
 def as_results(hits: DataFrame) -> DataFrame:
@@ -142,11 +155,16 @@ def as_results(hits: DataFrame) -> DataFrame:
     return hits.select("search_id", "place", "order_id", "score", *SEARCHED_FIELDS)
 
 
+def as_whole_results(hits: DataFrame) -> DataFrame:
+    """The columns of a search result that holds whole documents."""
+    return hits.select("search_id", "place", "order_id", "score", *DOCUMENT.names[1:])
+
+
 def search_documents(documents: DataFrame, requests: DataFrame, size: int = HITS_PER_SEARCH) -> DataFrame:
     """Answer all search ``requests`` at once from documents that hold their names, without an index."""
     wanted = query_terms(clean_searches(requests))
     matched, statistics = scan_texts(own_texts(documents, SEARCHED_FIELDS), wanted)
-    return as_results(best_hits(score_texts(matched, statistics, wanted), documents, size))
+    return as_whole_results(best_hits(score_texts(matched, statistics, wanted), documents, size))
 
 
 def _terms(text: str) -> Column:
@@ -155,8 +173,3 @@ def _terms(text: str) -> Column:
 
 def _best_first() -> list[Column]:
     return [F.round("score", SCORE_DECIMALS).desc(), F.col("order_id")]
-
-
-def _summed_statistics(counts: DataFrame) -> DataFrame:
-    mean_length = F.sum("terms") / F.sum("documents")
-    return counts.groupBy("field").agg(F.sum("documents").alias("documents"), mean_length.alias("mean_length"))

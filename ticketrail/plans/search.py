@@ -9,62 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketrail.functions.text import search_terms
 from ticketrail.inputs import read_order_texts
 from ticketrail.operators import search
-from ticketrail.operators.enrich import DIMENSIONS, LABEL_KEYS, RESTAURANTS, enrich
+from ticketrail.operators.enrich import DIMENSIONS, LABEL_KEYS, RESTAURANTS, enrich, order_documents
 from ticketrail.operators.facets import FACET_SIZE, top_facets
 from ticketrail.operators.joins import join_selection, union_all
-from ticketrail.operators.words import term_frequencies
-from ticketrail.schemas import POSTING
-from ticketrail.sources.tables import ORDERS, TableSource, open_source
-from ticketrail.storage.tables import SnapshotTable
+from ticketrail.sources.tables import ORDERS, TableSource, open_source, read_table
+from ticketrail.storage.search_index import SearchIndex
 from ticketrail.storage.workspace import output_folder
 
-# Up to this many wanted terms are handed to the index scan as a filter; more are only joined.
-MAX_PUSHED_TERMS = 500
-
 _ALL_NAMES = tuple(LABEL_KEYS)
 _SEARCHED_NAMES = tuple(field for field in search.SEARCHED_FIELDS if field in LABEL_KEYS)
 _NAME = ["field", "text_id"]
 
 
-class SearchIndex:
-    """A stored inverted index under ``root``: postings, and statistics per field.
-
-    Each file of postings is sorted by term, so a lookup reads only the Parquet pages that can hold its
-    terms. Files are not sorted against each other: that spares the build a shuffle, and spreads the
-    commonest term over all of them.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.postings = SnapshotTable(spark, f"{root}/search_postings", POSTING)
-        self.statistics = SnapshotTable(spark, f"{root}/search_statistics")
-
-    def exists(self) -> bool:
-        return self.statistics.exists()
-
-    def replace(self, entries: DataFrame) -> DataFrame:
-        """Store the postings ``entries`` in place of whatever was indexed before, and return them."""
-        version = self.postings.next_version()
-        stored = self.postings.overwrite(entries.sortWithinPartitions("term"), version)
-        self.statistics.overwrite(search.field_statistics(stored), version)
-        return stored
-
-    def score(self, requests: DataFrame) -> DataFrame:
-        """Score the indexed fields for all search ``requests``, reading only the terms that they name."""
-        # The statistics are written last, so their version is the newest that both tables have.
-        before = self.statistics.next_version()
-        entries = self.postings.read(before)
-        wanted = search.query_terms(search.clean_searches(requests))
-        terms = wanted.select("term").distinct().take(MAX_PUSHED_TERMS + 1)
-        if len(terms) <= MAX_PUSHED_TERMS:
-            entries = entries.where(F.col("term").isin([row.term for row in terms]))
-        matched = entries.join(wanted, ["field", "term"], "left_semi")
-        matched = matched.selectExpr("*", "order_id AS text_id", "1L AS holders")
-        return search.score_texts(matched, self.statistics.read(before), wanted)
-
-
 def order_search(spark: SparkSession, source: str, *, size: int = search.HITS_PER_SEARCH) -> DataFrame:
     """The best-matching orders for each search text, by BM25.
 
@@ -90,26 +48,18 @@ def order_search(spark: SparkSession, source: str, *, size: int = search.HITS_PE
 def search_index_build(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Build the inverted index over all orders, so that later searches need not read their text.
 
+    An index that is already under ``out`` is brought up to date, by indexing only the orders that differ.
     Returns one row per field, term and order, with the term's count ``tf`` and the field's length ``dl``.
     """
-    orders = read_order_texts(spark, source)
-    in_names = search.postings(_names(open_source(spark, source), _ALL_NAMES), ["text_id"])
-    named = _name_uses(orders, _ALL_NAMES).join(in_names, _NAME).drop("text_id")
-    described = term_frequencies(orders, search_terms(F.col("description")), ["order_id"])
-    entries = named.unionByName(described.withColumn("field", F.lit("description")))
-    return SearchIndex(spark, output_folder(spark, out)).replace(entries)
+    return _current_index(spark, source, out).entries()
 
 
 def indexed_order_search(
     spark: SparkSession, source: str, out: str | None = None, *, size: int = search.HITS_PER_SEARCH
 ) -> DataFrame:
-    """Answer every search from the stored index under ``out``, which is built first if it is missing."""
-    tables, out = open_source(spark, source), output_folder(spark, out)
-    index = SearchIndex(spark, out)
-    if not index.exists():
-        search_index_build(spark, source, out)
-    hits = search.best_hits(index.score(tables.read("search_requests")), _orders(tables), size)
-    return search.as_results(enrich(hits, tables))
+    """Answer every search from the stored index under ``out``, after building it or bringing it up to date."""
+    requests = read_table(spark, source, "search_requests")
+    return search.as_results(_current_index(spark, source, out).search(requests, size))
 
 
 def keyword_lookup(spark: SparkSession, source: str) -> DataFrame:
@@ -144,6 +94,12 @@ def search_facets(spark: SparkSession, source: str, *, size: int = FACET_SIZE) -
     return top_facets(tallies, searches.select("search_id"), size)
 
 
+def _current_index(spark: SparkSession, source: str, out: str | None) -> SearchIndex:
+    index = SearchIndex(spark, output_folder(spark, out))
+    index.match(order_documents(open_source(spark, source)))
+    return index
+
+
 def _orders(tables: TableSource) -> DataFrame:
     return tables.read(ORDERS).withColumnRenamed("id", "order_id")
 

@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -91,6 +92,7 @@ PROGRESS = record(version=LONG, rows_upserted=LONG, serving_size=LONG)
 
 # One entry of the search index: a term occurs ``tf`` times among the ``dl`` terms of an order's field.
 POSTING = record(field=TEXT, term=TEXT, order_id=LONG, tf=INT, dl=INT)
+FIELD_STATISTICS = record(field=TEXT, documents=LONG, terms=LONG, mean_length=DoubleType())
 
 # The fields of a change event's ``source`` block, as the capture connector sends them.
 EVENT_SOURCE = record(

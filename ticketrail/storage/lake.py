@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ticketrail.operators.facets import FACETS, rank_counts
 from ticketrail.schemas import BRONZE, DOCUMENT, LONG, MESSAGE, PROGRESS, SILVER, record
 from ticketrail.storage.keyed import ReplicaTable
+from ticketrail.storage.search_index import SearchIndex
 from ticketrail.storage.tables import AppendTable, SnapshotTable
 
 
@@ -38,6 +39,7 @@ class Lake:
     * ``serving``: one current document per order, with the names that held when it was written.
     * ``gold``: the documents counted by ``restaurant`` and by ``category``.
     * ``progress``: per batch, the rows upserted and the size of the serving table.
+    * ``index``: the search index of the serving table, in a lake that keeps one.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -48,6 +50,7 @@ class Lake:
         self.serving = ReplicaTable(spark, f"{root}/serving/orders", DOCUMENT, ["order_id"])
         self.gold = {label: GoldTable(spark, root, label) for label in FACETS}
         self.progress = AppendTable(spark, f"{root}/progress", PROGRESS)
+        self.index = SearchIndex(spark, root)
 
 
 def bronze_messages(bronze: DataFrame) -> DataFrame:

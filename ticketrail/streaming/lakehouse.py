@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.operators.changes import net_effect, order_changes, upserted_orders, upserts
-from ticketrail.operators.enrich import enrich, with_order_time
+from ticketrail.operators.enrich import enrich, enrich_batch, with_order_time
 from ticketrail.operators.envelope import ImageRule, decode_value, stamp_ingest_time
+from ticketrail.operators.facets import FACETS
 from ticketrail.operators.joins import union_all
 from ticketrail.parallel import side_by_side, spread
 from ticketrail.schemas import ORDER_FIELDS
@@ -46,6 +47,8 @@ class OrderLakehouse(BronzeIngest):
     switches give the simpler behaviour of a store without log positions: ``by_arrival`` applies batches
     as they come, deletes before upserts, and ``gold_per_batch`` counts only the orders of the latest
     batch. A lake must keep the switches that it was started with.
+
+    With ``indexed``, each batch also updates the lake's search index. That can be switched on at any time.
     """
 
     def __init__(
@@ -57,12 +60,14 @@ class OrderLakehouse(BronzeIngest):
         image: ImageRule = "field",
         by_arrival: bool = False,
         gold_per_batch: bool = False,
+        indexed: bool = False,
     ):
         super().__init__(spark, root)
         self.tables = tables
         self.image = image
         self.by_arrival = by_arrival
         self.gold_per_batch = gold_per_batch
+        self.indexed = indexed
 
     def bootstrap(self, state: DataFrame) -> None:
         """Start serving and gold from a rebuilt order state, with its log positions and delete markers."""
@@ -75,16 +80,18 @@ class OrderLakehouse(BronzeIngest):
         changes = order_changes(spread(self.land(batch, version)), image=self.image)
         # One row per order before any join, so an order that is rewritten all day is joined once.
         net = net_effect(changes, ["order_id"], "event_ts_ms", *ORDER_FIELDS)
-        orders = pin(enrich(with_order_time(net), self.tables))
+        orders = pin(enrich_batch(with_order_time(net), self.tables))
         if orders.isEmpty():
             return
         final = self._final_changes(orders)
         written, applied = side_by_side(
             self.spark,
             lambda: self.lake.silver.append(upserted_orders(orders), version),
-            lambda: self.lake.serving.apply(final, version, by_arrival=self.by_arrival, pinned=True),
+            lambda: self.lake.serving.apply(final, version, by_arrival=self.by_arrival, pinned=True, recall=FACETS),
         )
         self.write_gold(written, applied, version)
+        if self.indexed:
+            self.lake.index.follow(self.lake.serving)
 
     def write_gold(self, written: DataFrame, applied: DataFrame, version: int) -> None:
         """Update gold and progress from the rows ``written`` to silver and those ``applied`` to serving.

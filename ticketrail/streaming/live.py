@@ -8,22 +8,28 @@ from ticketrail.operators.search import search_documents
 from ticketrail.operators.words import top_words, word_counts
 from ticketrail.sources.tables import read_table
 from ticketrail.storage.lake import Lake
-from ticketrail.streaming.lakehouse import order_lakehouse_stream
+from ticketrail.storage.search_index import SearchIndex
+from ticketrail.streaming.lakehouse import caught_up_lake, order_lakehouse_stream
 
 
 class Dashboard:
     """Answers from one version of the order ``documents``, so all its figures agree with each other."""
 
-    def __init__(self, documents: DataFrame):
+    def __init__(self, documents: DataFrame, index: SearchIndex | None = None):
         self.documents = documents
+        self.index = index
 
     @classmethod
     def of_lake(cls, spark: SparkSession, root: str) -> "Dashboard":
-        """The newest published version of the lake under ``root``. Its stream may be running meanwhile."""
-        serving = Lake(spark, root).serving
-        if not serving.exists():
+        """The newest published version of the lake under ``root``. Its stream may be running meanwhile.
+
+        Searches use the lake's index if that is at most one batch behind, and otherwise read all documents.
+        """
+        lake = Lake(spark, root)
+        if not (segments := lake.serving.segments()):
             raise FileNotFoundError(f"No serving table under {root}")
-        return cls(serving.read())
+        keeps_up = lake.index.version() in [segment.last for segment in segments[-2:]]
+        return cls(lake.serving.read(), lake.index if keeps_up else None)
 
     def summary(self) -> DataFrame:
         """The order total and the bars of the busiest restaurants and categories."""
@@ -38,11 +44,11 @@ class Dashboard:
         return top_words(word_counts(self.documents))
 
     def search(self, requests: DataFrame | str) -> DataFrame:
-        """The best matches for one text, or for a table of ``search_id`` and ``q``."""
+        """The best-matching documents, whole, for one text, or for a table of ``search_id`` and ``q``."""
         if isinstance(requests, str):
             one_row = self.documents.sparkSession.range(1, numPartitions=1)
             requests = one_row.select(F.col("id").alias("search_id"), F.lit(requests).alias("q"))
-        return search_documents(self.documents, requests)
+        return self.index.search(requests) if self.index else search_documents(self.documents, requests)
 
 
 def live_analytics_summary(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
@@ -56,6 +62,7 @@ def live_word_cloud(spark: SparkSession, source: str, out: str | None = None) ->
 
 
 def live_order_search(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Catch the lake up with the order topic, then answer every search from the orders that it serves."""
-    requests = read_table(spark, source, "search_requests")
-    return Dashboard(order_lakehouse_stream(spark, source, out)).search(requests)
+    """Catch the lake and its search index up with the order topic, then answer every search with whole documents."""
+    lake = caught_up_lake(spark, source, out)
+    lake.index.follow(lake.serving)
+    return lake.index.search(read_table(spark, source, "search_requests"))

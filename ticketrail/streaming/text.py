@@ -1,4 +1,4 @@
-"""Word counts and a search index that follow the descriptions of current orders."""
+"""Word counts and search indexes that follow the texts of current orders."""
 
 from abc import abstractmethod
 
@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.functions.text import cloud_words, search_terms
-from ticketrail.operators.changes import last_change, order_changes
+from ticketrail.operators.changes import last_change, order_changes, order_state
+from ticketrail.operators.enrich import enrich_batch
 from ticketrail.operators.joins import union_all
+from ticketrail.operators.search import HITS_PER_SEARCH
 from ticketrail.operators.words import term_frequencies
 from ticketrail.parallel import spread
 from ticketrail.schemas import DOCUMENT, LONG, POSTING, TEXT, record, subset
-from ticketrail.sources.streams import table_stream
+from ticketrail.sources.streams import stream_in_batches, table_stream
+from ticketrail.sources.tables import FolderSource, TableSource
 from ticketrail.storage.keyed import CounterTable, KeyedTable, ReplicaTable
+from ticketrail.storage.search_index import SearchIndex
 from ticketrail.streaming.job import StreamJob
 
 
@@ -62,6 +66,32 @@ class SearchIndexer(DescriptionFollower):
         self.postings.put(union_all([written, lost.withColumn("is_deleted", F.lit(True))]), version)
 
 
+class OrderSearchJob(StreamJob):
+    """Keeps a search index of whole documents on its own, with the names that ``tables`` have at each batch."""
+
+    def __init__(self, spark: SparkSession, root: str | None, tables: TableSource):
+        super().__init__(spark, root)
+        self.tables = tables
+        self.index = SearchIndex(spark, self.root)
+
+    def process(self, batch: DataFrame, version: int) -> None:
+        self.index.update(enrich_batch(order_state(order_changes(spread(batch))), self.tables), version)
+
+
+def stream_to_search(
+    spark: SparkSession, source: str, out: str | None = None, *, batches: int = 3, size: int = HITS_PER_SEARCH
+) -> DataFrame:
+    """Stream the order topic into a search index, and answer every search from it with whole documents.
+
+    The stored messages are taken in about as many ``batches``, and the index can be searched after each. Replaced
+    and deleted versions of an order count in no hit and no statistic.
+    """
+    tables = FolderSource(spark, str(source))
+    job = OrderSearchJob(spark, out, tables)
+    job.run_to_end(stream_in_batches(tables, job.root, batches))
+    return job.index.search(tables.read("search_requests"), size)
+
+
 def word_counts_stream(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Stream the order topic into the word counts of all current descriptions."""
     return WordCounter(spark, out).run_to_end(table_stream(spark, source, "order_messages")).counts.read()
