@@ -7,9 +7,11 @@ from ticketrail.functions.json_values import is_missing, json_string, typed_valu
 from ticketrail.functions.text import trim_input
 from ticketrail.operators.constraints import MALFORMED, with_written_fields
 from ticketrail.operators.enrich import DIMENSIONS
+from ticketrail.operators.joins import union_all
 from ticketrail.operators.ordered import number_rows
 from ticketrail.schemas import ORDER, POSTED_FIELDS
 from ticketrail.sources.tables import TableSource
+from ticketrail.storage.workspace import pin
 
 ACCEPTED = "accepted"
 
@@ -53,16 +55,10 @@ def assign_ids(validated: DataFrame, last_id: int) -> DataFrame:
 
     Refused requests get no order fields; only they keep their ``body``.
     """
-    accepted = F.col("status") == ACCEPTED
-    slim = validated.withColumns(
-        {
-            **{name: F.when(accepted, F.col(name)) for name in POSTED_FIELDS},
-            "created_at": F.when(accepted, F.col("received_at")),
-            "body": F.when(~accepted, F.col("body")),
-        }
-    )
-    queued = number_rows(slim, [accepted.desc(), "received_at", "request_id"])
-    return queued.withColumn("order_id", F.when(accepted, F.col("place") + last_id)).drop("place")
+    decided, is_accepted = pin(validated), F.col("status") == ACCEPTED
+    queued = number_rows(decided.where(is_accepted).drop("body"), ["received_at", "request_id"])
+    orders = queued.withColumns({"created_at": F.col("received_at"), "order_id": F.col("place") + last_id})
+    return union_all([orders.drop("place"), decided.where(~is_accepted).drop(*POSTED_FIELDS)])
 
 
 def check_order_form(requests: DataFrame) -> DataFrame:

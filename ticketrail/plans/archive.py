@@ -12,6 +12,7 @@ from ticketrail.operators.joins import broadcast_if_few, join_summary
 from ticketrail.parallel import side_by_side
 from ticketrail.schemas import MESSAGE, record
 from ticketrail.sources.tables import all_messages, open_source
+from ticketrail.storage.files import literal
 from ticketrail.storage.tables import PartitionedTable, publish
 from ticketrail.storage.workspace import output_folder, pin
 
@@ -69,8 +70,9 @@ def message_archive_compaction(
 def customer_erasure(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Blank customer and description in every change of every order that a deleted customer ever had.
 
-    Writes the table ``cleaned_order_changes``, checks it, and returns a receipt for each erased customer.
-    The raw messages and that table's earlier versions are not touched; their retention must see to them.
+    Writes the table ``cleaned_order_changes``, checks every version of it that is on disk, and returns a receipt
+    for each erased customer. The job deletes nothing. While an earlier run's version still names an erased
+    customer it gives no receipt, but fails and says which folders must go. The raw messages are not touched.
     """
     accounts = read_dimension_changes(spark, source, fields=(), tables=["customers"])
     closed = deletes(last_change(accounts, ["id"], "committed_at"))
@@ -88,9 +90,9 @@ def customer_erasure(spark: SparkSession, source: str, out: str | None = None) -
 
     marked = changes.join(affected, "order_id", "left")
     blanks = {name: F.when(F.isnull("erase"), F.col(name)) for name in ("customer_id", "description")}
-    cleaned = publish(marked.withColumns(blanks).drop("erase"), f"{output_folder(spark, out)}/cleaned_order_changes")
-    if not cleaned.join(erased_ids, "customer_id", "left_semi").isEmpty():
-        raise RuntimeError("An erased customer is still named in the written order changes")
+    path = f"{output_folder(spark, out)}/cleaned_order_changes"
+    publish(marked.withColumns(blanks).drop("erase"), path)
+    _require_erased(path, erased_ids)
 
     per_order = links.groupBy("order_id").agg(*(F.sum(name).alias(name) for name in ("changes", "descriptions")))
     receipts = (
@@ -103,3 +105,13 @@ def customer_erasure(spark: SparkSession, source: str, out: str | None = None) -
         )
     )
     return erased.join(receipts, "customer_id", "left").fillna(0, receipts.columns[1:])
+
+
+def _require_erased(path: str, erased_ids: DataFrame) -> None:
+    """Fail if any Parquet file under ``path``, of whatever version, names one of the ``erased_ids``."""
+    reader = erased_ids.sparkSession.read.schema(erased_ids.schema).option("recursiveFileLookup", True)
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+    naming = reader.parquet(literal(path)).select("customer_id", folder).join(erased_ids, "customer_id", "left_semi")
+    # There is one folder for each run.
+    if folders := sorted(row.folder for row in naming.select("folder").distinct().collect()):
+        raise FileExistsError(f"Erased customers are still named in {', '.join(folders)}. Delete that and run again")

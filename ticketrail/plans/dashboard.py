@@ -7,7 +7,7 @@ from ticketrail.operators.enrich import RESTAURANTS, enrich
 from ticketrail.operators.facets import FACET_SIZE, headline_cards, summarize, summary_document
 from ticketrail.operators.ordered import number_rows
 from ticketrail.sources.tables import ORDERS, TableSource, open_source, read_table
-from ticketrail.storage.tables import publish
+from ticketrail.storage.tables import export
 from ticketrail.storage.workspace import output_folder, pin
 
 
@@ -40,7 +40,7 @@ def analytics_summary(
     longest in its section.
     """
     summary = pin(summarize(_tallies(open_source(spark, source)), size))
-    publish(summary_document(summary), f"{output_folder(spark, out)}/analytics_summary", file_format="json")
+    export(summary_document(summary), f"{output_folder(spark, out)}/analytics_summary", file_format="json")
     return summary
 
 

@@ -24,7 +24,7 @@ from ticketrail.operators.ordered import (
 from ticketrail.parallel import side_by_side
 from ticketrail.schemas import DIMENSION_FIELDS, DIMENSION_TABLES, ORDER_FIELDS, POSTED_FIELDS
 from ticketrail.sources.tables import ORDERS, open_source
-from ticketrail.storage.tables import publish
+from ticketrail.storage.tables import export
 from ticketrail.storage.workspace import output_folder, pin
 
 
@@ -51,7 +51,7 @@ def order_version_history(spark: SparkSession, source: str, out: str | None = No
         F.col("next.committed_at").alias("valid_to"),
         F.when(F.col("next.is_deleted"), "delete").when(~F.col("next.is_deleted"), "upsert").alias("ended_by"),
     )
-    return publish(versions, f"{output_folder(spark, out)}/order_history")
+    return export(versions, f"{output_folder(spark, out)}/order_history")
 
 
 def dimension_version_history(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
@@ -83,7 +83,7 @@ def dimension_version_history(spark: SparkSession, source: str, out: str | None
     def write(name: str) -> DataFrame:
         columns = ["id", "version", *DIMENSION_TABLES[name].names[1:], *validity]
         own = versions.where(F.col("source_table") == name).select(*columns)
-        return publish(own, f"{out}/{name}_history").withColumn("source_table", F.lit(name))
+        return export(own, f"{out}/{name}_history").withColumn("source_table", F.lit(name))
 
     histories = side_by_side(spark, *(partial(write, name) for name in DIMENSION_TABLES))
     return union_all(histories).select(*versions.columns)

@@ -28,7 +28,7 @@ class OrderDesk:
         self.ledger = KeyedTable(spark, f"{root}/request_ledger", decision, ["request_id"])
         self.orders = AppendTable(spark, f"{root}/orders", record(*ORDER, request_id=LONG))
         self.refused = AppendTable(spark, f"{root}/refused_requests", record(*ORDER_REQUEST, status=TEXT))
-        self._last_source_id: int | None = None
+        self._mark: int | None = None
 
     def copy_existing_orders(self) -> None:
         """Start the orders table from the source's, unless it has been started before."""
@@ -60,10 +60,11 @@ class OrderDesk:
         return each_once.join(self.ledger.lookup(each_once.select("request_id"), version), "request_id", "left_anti")
 
     def _last_id(self, version: int) -> int:
-        if self._last_source_id is None:
-            self._last_source_id = _greatest_id(self.tables.read(ORDERS), 0)
-        issued = _greatest_id(self.orders.read_last_append(version), self._last_source_id)
-        return max(issued, self._last_source_id)
+        """The greatest id so far. The source may have grown, but only its ids above the last mark need reading."""
+        ids = self.tables.read(ORDERS).select("id").union(self.orders.read_last_append(version).select("id"))
+        unseen = ids if self._mark is None else ids.where(F.col("id") > self._mark)
+        (self._mark,) = unseen.agg(F.coalesce(F.max("id"), F.lit(self._mark))).first()
+        return self._mark or 0
 
 
 def order_intake(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
@@ -115,7 +116,3 @@ def double_submitted_requests(spark: SparkSession, source: str, *, gap_seconds:
         .where("repeats")
         .selectExpr("request_id", "first.request_id AS first_request_id", "at - first.at AS delay_us")
     )
-
-
-def _greatest_id(orders: DataFrame, default: int) -> int:
-    return orders.agg(F.coalesce(F.max("id"), F.lit(default))).first()[0]

@@ -9,7 +9,7 @@ from ticketrail.operators.enrich import RESTAURANTS
 from ticketrail.operators.joins import union_all
 from ticketrail.operators.ordered import running_sum, scan_in_order
 from ticketrail.sources.tables import ORDERS, TableSource, open_source, read_table
-from ticketrail.storage.tables import publish
+from ticketrail.storage.tables import export, publish
 from ticketrail.storage.workspace import output_folder, pin
 
 
@@ -34,7 +34,7 @@ def daily_order_rollup(spark: SparkSession, source: str, out: str | None = None)
     if tables.read(ORDERS).isEmpty():
         # Spark's rollup of no rows lacks even the grand total.
         rollup = rollup.unionByName(orders.agg(F.lit("all").alias("level"), *aggregates), allowMissingColumns=True)
-    return publish(rollup, f"{output_folder(spark, out)}/daily_orders")
+    return export(rollup, f"{output_folder(spark, out)}/daily_orders")
 
 
 def menu_item_ranking(spark: SparkSession, source: str) -> DataFrame:

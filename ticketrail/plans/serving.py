@@ -14,7 +14,7 @@ from ticketrail.parallel import side_by_side
 from ticketrail.schemas import DOCUMENT, ORDER_FIELDS, subset
 from ticketrail.sources.tables import open_source
 from ticketrail.storage.keyed import KeyedTable, ReplicaTable
-from ticketrail.storage.tables import publish
+from ticketrail.storage.tables import export, publish
 from ticketrail.storage.workspace import output_folder, pin
 
 ORDER_STATE = subset(DOCUMENT, ["order_id", *ORDER_FIELDS])
@@ -64,10 +64,10 @@ def serving_document_export(spark: SparkSession, source: str, out: str | None =
     """Export every order as one flat JSON document per line, for loading into a search store.
 
     Nulls are spelled out, except that a null ``created_at`` is omitted, and times are ISO text to the second.
-    The export replaces any earlier one; what is returned is read back from it.
+    The export replaces any earlier one, also for a plain reader of its folder. What is returned is read back from it.
     """
     lines = order_documents(open_source(spark, source)).select(document_json().alias("document"))
-    exported = publish(lines, f"{output_folder(spark, out)}/order_documents", file_format="text")
+    exported = export(lines, f"{output_folder(spark, out)}/order_documents", file_format="text")
     head = F.from_json("document", "order_id bigint, created_at string")
     return exported.select(
         F.inline(F.array(head)), F.array_size(F.json_object_keys("document")).alias("field_count"), "document"
@@ -83,7 +83,7 @@ def dimension_extract(spark: SparkSession, source: str, out: str | None = None)
     tables, out = open_source(spark, source), output_folder(spark, out)
 
     def extract(dimension: Dimension) -> DataFrame:
-        lookup = publish(dimension.lookup(tables), f"{out}/{dimension.name}_lookup")
+        lookup = export(dimension.lookup(tables), f"{out}/{dimension.name}_lookup")
         renamed = lookup.withColumnsRenamed({dimension.key: "id", **dimension.labels})
         return renamed.select(F.lit(dimension.name).alias("dimension"), "*")
 
