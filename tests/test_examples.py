@@ -8,12 +8,14 @@ import pytest
 
 from tests.builders import NOON, event, messages, write_tables
 from tests.compare import assert_same_rows, rows
+from ticketrail.catalog import jobs
 from ticketrail.plans.audits import late_and_repeated_changes
 from ticketrail.plans.dashboard import analytics_summary, dashboard_cards, order_listing, restaurant_listing
 from ticketrail.plans.history import live_orders_by_day, order_version_history, orders_as_of, orders_priced_as_of
 from ticketrail.plans.intake import double_submitted_requests
 from ticketrail.plans.messages import offset_gap_audit
 from ticketrail.plans.search import indexed_order_search, order_search
+from ticketrail.plans.truncates import truncate_event_replay
 from ticketrail.plans.words import word_cloud
 
 SEARCHES = ["CHEESE", "cheese cheese", "Noodle Hall", "noodle hall", "ada broth", "Soup", " "]
@@ -130,3 +132,126 @@ def test_gaps_are_found_on_and_across_block_boundaries(spark, tmp_path):
     present = [messages([None], first_offset=offset)[0] for offset in (4094, 4095, 4096, 4098, 2**40)]
     gaps = offset_gap_audit(spark, write_tables(tmp_path, order_messages=present))
     assert rows(gaps.select("first_missing", "last_missing")) == [(4097, 4097), (4099, 2**40 - 1)]
+
+
+def test_an_outdated_index_is_brought_up_to_date_before_a_search(spark, tmp_path):
+    def source(texts: dict[int, str]) -> str:
+        orders = [{"id": key, "description": text} for key, text in texts.items()]
+        return write_tables(tmp_path / "in", food_orders=orders, search_requests=[(1, "cheese")])
+
+    indexed_order_search(spark, source({1: "cheese", 2: "cheese", 3: "no cheese"}), tmp_path)
+    edited = source({2: "salad", 3: "no cheese", 4: "extra blue cheese"})
+    hits = indexed_order_search(spark, edited, tmp_path)
+    assert rows(hits.select("place", "order_id")) == [(1, 3), (2, 4)]
+    assert_same_rows(hits, order_search(spark, edited))
+
+
+def test_a_truncate_removes_what_is_live_and_an_older_change_revives_nothing(spark, tmp_path):
+    truncates = [{"op": "t", "source": {"lsn": 10}}, event("t", 3, 20)]
+    log = [*(event("c", key, lsn, quantity=key) for key, lsn in [(1, 1), (2, 2), (3, 3), (4, 15)]), event("d", 2, 4)]
+    truncate_event_replay(spark, write_tables(tmp_path / "in", order_messages=messages(truncates + log)), tmp_path)
+    later = messages([event("u", 3, 21, quantity=9), event("c", 5, 5, quantity=1)], first_offset=50)
+    replayed = truncate_event_replay(spark, write_tables(tmp_path / "in", order_messages=later), tmp_path)
+    assert rows(replayed.select("order_id", "status", "lsn", "truncate_lsn", "quantity")) == [
+        (1, "truncated", 1, 10, None),
+        (2, "deleted", 4, None, None),
+        (3, "live", 21, None, 9),
+        (4, "truncated", 15, 20, None),
+        (5, "truncated", 5, 10, None),
+    ]
+
+
+def in_transaction(change: dict, number: int) -> dict:
+    return change | {"source": change["source"] | {"txId": number}}
+
+
+@pytest.fixture(scope="module")
+def bistro(tmp_path_factory) -> str:
+    """In the log, orders 1 and 3 end up current, at Ember and at Noodle Hall, and order 2 is deleted."""
+    log = [
+        in_transaction(event("c", 1, 1, restaurant_id=1, customer_id=1, description="hot broth"), 7),
+        in_transaction(event("c", 2, 2, at(1), restaurant_id=1, description="salad"), 7),
+        event("u", 1, 3, restaurant_id=2, description="hot hot rice") | {"before": {"id": 1, "customer_id": 1}},
+        event("c", 3, 4, restaurant_id=1, quantity=2, description="the rice"),
+        event("delete", 3, 6),
+        event("C", 1, 0),
+    ]
+    closing = messages([in_transaction(event("d", 2, 5, at(2)), 7)], first_offset=6, received_at=at(10))
+    accounts = [event("c", 1, 1, name="Ada"), event("u", 1, 2, at(1), name="Ada"), event("u", 1, 3, at(2), name="Ida")]
+    body = '{"customer_id":%d,"restaurant_id":2,"menu_item_id":1,"quantity":1,"description":""}'
+    return write_tables(
+        tmp_path_factory.mktemp("bistro"),
+        customers=[(1, "Ada"), (2, "Bo")],
+        restaurants=[(1, "Noodle Hall", "Soup"), (2, "Ember", None)],
+        menu_items=[(1, 1, "Broth", Decimal("4.50")), (2, 1, "Rice", Decimal(2)), (3, 2, "Skewer", Decimal(3))],
+        food_orders=[(1, 1, 1, 2, 2, None, NOON), (2, 1, 2, 2, 1, "hot", at(5)), (3, 1, 2, 3, -1, "no rice", None)],
+        order_messages=messages(log) + closing,
+        dimension_messages=messages([*accounts, event("d", 1, 4, at(3))], "customers"),
+        order_requests=[(1, NOON, body % 1), (1, NOON, body % 1), (2, NOON, body % 99)],
+        search_requests=[(1, " rice "), (2, "salad"), (3, " ")],
+    )
+
+
+WORKED_OUT = {
+    "request_to_dashboard": [
+        ("restaurant", "Noodle Hall", 1, 0, 1),
+        ("restaurant", "Ember", 2, 1, 3),
+        ("category", "Soup", 1, 0, 1),
+        ("category", None, 2, 1, 3),
+    ],
+    "live_analytics_summary": [
+        ("total", 1, None, 2, None),
+        ("restaurant", 1, "Ember", 1, 100.0),
+        ("restaurant", 2, "Noodle Hall", 1, 100.0),
+        ("category", 1, "Soup", 1, 100.0),
+    ],
+    "live_word_cloud": [(1, "hot", 2, 44.0), (2, "rice", 2, 44.0)],
+    "live_order_search": [
+        (1, 1, 3, math.log(1.2) * 2.2 / 2.02, None, None, 1, "Noodle Hall", "Soup", None, None, 2, "the rice", None),
+        (1, 2, 1, math.log(1.2) * 2.2 / 2.38, 1, "Ada", 2, "Ember", None, None, None, None, "hot hot rice", None),
+    ],
+    "lake_consistency_audit": [
+        ("bronze", 7, 0),
+        ("silver", 3, 0),
+        ("serving", 2, 0),
+        ("gold_restaurant", 2, 0),
+        ("gold_category", 2, 0),
+    ],
+    "cleared_field_audit": [(1, 3, "customer_id", "1")],
+    "quarantine_replay_impact": [(3, 0, 4, "delete", "removed")],
+    "source_transaction_summary": [(7, 0, 2, 0, 1, 2, 1, 5, at(2), 2)],
+    "dimension_version_history": [
+        ("customers", 1, 1, "Ada", None, None, None, None, NOON, at(2), False),
+        ("customers", 1, 2, "Ida", None, None, None, None, at(2), at(3), False),
+    ],
+    "wrong_menu_orders": [(2, 2, 2, "Ember", 1, "Noodle Hall")],
+    "menu_item_ranking": [(1, 1, "Broth", 0, 0, 2), (2, 1, "Rice", 2, 3, 1), (3, 2, "Skewer", 1, -1, 1)],
+    "customer_order_profiles": [
+        (1, "Ada", 3, 2, Decimal(3), NOON, at(5), 2),
+        (2, "Bo", 0, 0, Decimal(0), None, None, None),
+    ],
+    "restaurant_cancellation_rates": [(1, "Noodle Hall", 2, 0, 1, 0.5), (2, "Ember", 1, 1, 0, 0.0)],
+    "search_facets": [
+        (1, "total", 1, None, 3),
+        (1, "restaurant", 1, "Ember", 2),
+        (1, "restaurant", 2, "Noodle Hall", 1),
+        (1, "category", 1, "Soup", 1),
+        (2, "total", 1, None, 0),
+    ],
+}
+
+
+@pytest.mark.parametrize("name", WORKED_OUT)
+def test_the_bistro(request, run_ahead, spark, bistro, name):
+    run_ahead(request, lambda name: assert_same_rows(jobs()[name](spark, bistro), WORKED_OUT[name]))
+
+
+def test_a_preview_follows_arrival_and_keeps_tombstones(spark, tmp_path):
+    sound = '{"op":"c","after":{"id":4}}'
+    log = messages([sound], received_at=at(1)) + messages([None], first_offset=1)
+    assert rows(jobs()["message_preview"](spark, write_tables(tmp_path, order_messages=log))) == [
+        ("parsed", 1, 0, 1, None, None, None),
+        ("parsed", 2, 0, 0, None, "c", 4),
+        ("raw", 1, 0, 1, None, None, None),
+        ("raw", 2, 0, 0, sound, None, None),
+    ]

@@ -1,6 +1,7 @@
 """The tables that batch jobs leave behind, and what a rerun does to them."""
 
 import json
+import shutil
 from datetime import timedelta
 from decimal import Decimal
 
@@ -21,7 +22,7 @@ from ticketrail.plans.archive import (
 )
 from ticketrail.plans.dashboard import analytics_summary
 from ticketrail.plans.intake import OrderDesk, order_form_validation, order_intake
-from ticketrail.plans.loading import staged_dimension_load, staged_order_load
+from ticketrail.plans.loading import staged_database_load, staged_dimension_load, staged_order_load
 from ticketrail.plans.messages import rejected_message_quarantine
 from ticketrail.plans.search import search_index_build
 from ticketrail.plans.serving import dimension_extract, serving_document_export, serving_merge, stale_name_refresh
@@ -37,12 +38,13 @@ def stored(spark, tmp_path):
 
 
 def lines(folder) -> list[dict]:
-    return [json.loads(line) for file in folder.glob("part-*") for line in file.read_bytes().splitlines()]
+    return [json.loads(line) for file in folder.glob("*/*/part-*") for line in file.read_bytes().splitlines()]
 
 
 @pytest.mark.parametrize(
     "name",
     [
+        "capture_to_replica",
         "current_orders_rebuild",
         "daily_order_rollup",
         "dimension_extract",
@@ -50,6 +52,7 @@ def lines(folder) -> list[dict]:
         "message_archive_by_day",
         "order_intake",
         "order_lakehouse_bootstrap",
+        "order_schema_evolution",
         "order_stream_restart",
         "order_version_history",
         "search_index_build",
@@ -70,9 +73,8 @@ def test_the_summary_is_written_as_one_document(spark, odd_source, tmp_path):
     def buckets(facet: str) -> list[dict]:
         return [{"name": name, "count": count} for section, _, name, count, _ in summary if section == facet]
 
-    (segment,) = (tmp_path / "analytics_summary").iterdir()
     lists = {"orders_by_restaurant": buckets("restaurant"), "orders_by_category": buckets("category")}
-    assert lines(segment) == [{"total_orders": 263, **lists}]
+    assert lines(tmp_path / "analytics_summary") == [{"total_orders": 263, **lists}]
 
 
 def test_exported_documents_spell_out_nulls_but_omit_a_null_time(spark, odd_source, tmp_path):
@@ -85,8 +87,7 @@ def test_exported_documents_spell_out_nulls_but_omit_a_null_time(spark, odd_sour
     exported = serving_document_export(spark, odd_source, tmp_path).collect()
     assert {row.order_id: json.loads(row.document) for row in exported} == expected
     assert_same_rows([row[:3] for row in exported], [(k, d.get("created_at"), len(d)) for k, d in expected.items()])
-    (segment,) = (tmp_path / "order_documents").iterdir()
-    assert {document["order_id"]: document for document in lines(segment)} == expected
+    assert {document["order_id"]: document for document in lines(tmp_path / "order_documents")} == expected
 
 
 def test_lookups_are_named_after_their_dimension(spark, odd_source, tmp_path, stored):
@@ -100,7 +101,7 @@ def test_changes_and_quarantine_together_are_all_messages(spark, odd_source, tmp
     rejected_message_quarantine(spark, odd_source, tmp_path)
     both = stored("order_changes").select("msg_offset").union(stored("rejected_messages").select("msg_offset"))
     assert_same_rows(both, query(odd_source, "SELECT msg_offset FROM order_messages"))
-    reasons = {folder.name.removeprefix("reason=") for folder in tmp_path.glob("rejected_messages/*/reason=*")}
+    reasons = {folder.name.removeprefix("reason=") for folder in tmp_path.glob("rejected_messages/*/*/reason=*")}
     assert reasons == {"tombstone", "malformed", "no_id", "unknown_op"}
 
 
@@ -195,4 +196,58 @@ def test_the_index_keeps_statistics_per_field(spark, tmp_path, stored):
     orders = [(key, None, 1, None, 1, text) for key, text in enumerate(["a a b", "c", "?", None])]
     source = write_tables(tmp_path / "in", food_orders=orders, restaurants=[(1, "Noodle Hall", "")])
     search_index_build(spark, source, tmp_path)
-    assert rows(stored("search_statistics")) == [("category", 4, 1), ("description", 2, 2), ("restaurant", 4, 1)]
+    statistics = stored("search_statistics").select("field", "documents", "mean_length")
+    assert rows(statistics) == [("category", 4, 1), ("description", 2, 2), ("restaurant", 4, 1)]
+
+
+def test_a_plain_reader_sees_only_the_latest_export_and_lookups(spark, tmp_path):
+    for orders, customers in [([1, 2], [(1, "Ada"), (2, "Bo")]), ([2, 3], [(1, "Ida")])]:
+        source = write_tables(tmp_path / "in", food_orders=[{"id": key} for key in orders], customers=customers)
+        serving_document_export(spark, source, tmp_path)
+        dimension_extract(spark, source, tmp_path)
+    assert rows(spark.read.json(f"{tmp_path}/order_documents").select("order_id")) == [(2,), (3,)]
+    assert rows(spark.read.parquet(f"{tmp_path}/customer_lookup").select("customer")) == [("Ida",)]
+
+
+def test_erasure_gives_no_receipt_while_an_earlier_version_names_the_customer(spark, tmp_path):
+    log = messages([event("c", 1, 1, customer_id=5, description="gate code")])
+    customer_erasure(spark, write_tables(tmp_path / "in", order_messages=log), tmp_path)
+    (earlier,) = tmp_path.glob("cleaned_order_changes/*/*")
+    source = write_tables(tmp_path / "in", order_messages=log, dimension_messages=messages([event("d", 5, 9)], "customers"))
+    with pytest.raises(FileExistsError, match=earlier.name):
+        customer_erasure(spark, source, tmp_path)
+    shutil.rmtree(earlier)
+    assert rows(customer_erasure(spark, source, tmp_path)) == [(5, NOON, 1, 1, 1)]
+
+
+def test_no_id_is_issued_that_the_source_has_taken_meanwhile(spark, tmp_path):
+    body = '{"customer_id":1,"restaurant_id":1,"menu_item_id":1,"quantity":1,"description":""}'
+    known = {"customers": [(1, "Ada")], "restaurants": [(1, "Ember")], "menu_items": [(1, 1, "Skewer", Decimal(4))]}
+    desk = OrderDesk(spark, f"{tmp_path}/out", open_source(spark, tmp_path / "in"))
+    for version, taken in [(1, [40]), (2, [40, 42, 50]), (3, [])]:
+        orders = [{"id": key} for key in taken]
+        write_tables(tmp_path / "in", order_requests=[(version, NOON, body)], food_orders=orders, **known)
+        desk.take(desk.tables.read("order_requests"), version)
+    assert rows(desk.orders.read().select("id")) == [(41,), (51,), (52,)]
+
+
+def test_a_database_load_follows_row_order_and_loads_nothing_twice(spark, tmp_path):
+    staged = [
+        ("orders", {"id": 7, "menu_item_id": 4}, "missing_parent"),
+        ("orders", {"id": 7, "menu_item_id": 3}, "loaded"),
+        ("orders", {"id": 7, "customer_id": 99}, "duplicate_key"),
+        ("orders", {"id": 8, "quantity": None}, "invalid"),
+        ("menu_items", {"id": 3, "restaurant_id": 2, "name": "Broth", "price": "4.5"}, "loaded"),
+        ("menu_items", {"id": 4, "restaurant_id": 9, "name": "Skewer", "price": 2}, "missing_parent"),
+        ("restaurants", {"id": 1, "name": "Second Ember"}, "duplicate_key"),
+        ("restaurants", {"id": 2, "name": "Noodle Hall"}, "loaded"),
+        ("restaurants", {"id": 2, "name": "Staged later"}, "duplicate_key"),
+    ]
+    given = [(key, target, NOON, json.dumps(row)) for key, (target, row, _) in enumerate(staged)]
+    for delivered in (given[:-1], given * 2):
+        source = write_tables(tmp_path / "in", staged_rows=delivered, restaurants=[(1, "Ember")])
+        report = staged_database_load(spark, source, tmp_path)
+    assert rows(report.select("row_id", "status")) == [(key, status) for key, (*_, status) in enumerate(staged)]
+    assert rows(AppendTable(spark, f"{tmp_path}/orders").read()) == [(7, None, None, 3, 1, None, NOON)]
+    assert rows(AppendTable(spark, f"{tmp_path}/restaurants").read()) == [(1, "Ember", None), (2, "Noodle Hall", None)]
+    assert rows(AppendTable(spark, f"{tmp_path}/menu_items_quarantine").read()) == [(*given[5], "missing_parent")]

@@ -7,11 +7,12 @@ from decimal import Decimal
 import pytest
 
 from tests.builders import NOON, Topic, event, frame, messages, write_tables
-from tests.compare import rows
-from ticketrail.schemas import MESSAGE
+from tests.compare import assert_same_rows, rows
+from ticketrail.schemas import MESSAGE, SEARCH_REQUEST
 from ticketrail.sources.streams import parquet_stream
 from ticketrail.sources.tables import open_source
 from ticketrail.streaming.activity import CustomerSessions, OrderVolume, QuickCancellations
+from ticketrail.streaming.evolution import EvolvingOrders
 from ticketrail.streaming.lakehouse import BronzeIngest, OrderLakehouse, caught_up_lake
 from ticketrail.streaming.live import Dashboard
 from ticketrail.streaming.recovery import CrashingLakehouse
@@ -159,7 +160,7 @@ def test_the_search_feed_carries_only_what_changed_since_the_last_run(spark, tmp
     assert rows(search_store_feed(spark, source, tmp_path / "lake")) == [(1, "index"), (2, "delete")]
     assert rows(search_store_feed(spark, source, tmp_path / "lake")) == []
 
-    _, second = sorted((tmp_path / "lake" / "search_feed").iterdir())
+    _, second = sorted(tmp_path.glob("lake/search_feed/*/*"))
     sent = [json.loads(line) for file in second.glob("part-*") for line in file.read_bytes().splitlines()]
     sent.remove({"delete": {"_id": "2"}})
     header, document = sent
@@ -201,3 +202,30 @@ def test_a_rename_rewrites_only_the_orders_that_it_reaches(spark, tmp_path, topi
     job.run_to_end(both)
     assert rows(job.serving.read().select("order_id", "customer")) == [(1, "Ada"), (2, "Bo")]
     assert spark.read.parquet(job.serving.folder(job.serving.segments()[-1])).count() == 1
+
+
+def test_the_index_follows_inserts_edits_and_deletes(spark, tmp_path, tables, feed):
+    def written(op: str, key: int, lsn: int, text: str, place: int = 1) -> dict:
+        return event(op, key, lsn, description=text, restaurant_id=place, customer_id=key % 3, menu_item_id=key % 2)
+
+    job = OrderLakehouse(spark, tmp_path / "lake", tables, indexed=True)
+    feed(job, *(written("c", key, key, "cheese " + "extra " * key) for key in range(20)))
+    feed(job, *(event("d", key, 30) for key in range(5)), written("u", 5, 31, "salad", 2))
+    feed(job, written("u", 1, 25, "cheese, too late"), written("c", 2, 40, "salad salad"), written("u", 6, 41, "", 2))
+    requests = frame(spark, list(enumerate(["cheese", "salad extra", "Ember", "ada", "skewer"])), SEARCH_REQUEST)
+    board = Dashboard.of_lake(spark, job.root)
+    hits = rows(board.search(requests))
+    assert board.index and [hit[1:3] for hit in hits if hit[0] == 0] == list(enumerate(range(7, 17), 1))
+    assert_same_rows(hits, Dashboard(job.lake.serving.read()).search(requests))
+    assert rows(spark.read.parquet(job.lake.gold["category"].location())) == [("Grill", 2), ("Soup", 14)]
+
+
+def test_added_fields_are_backfilled_before_readers_see_them(spark, tmp_path, feed):
+    root, fields = tmp_path / "lake", "channel string, pickup struct<counter: bigint>"
+    first = [event("c", 1, 1, channel="app", pickup={"counter": 4}), event("c", 2, 2, channel="app"), event("d", 3, 9)]
+    feed(EvolvingOrders(spark, root), *first, event("u", 2, 3, channel=7, pickup="door"))
+    assert "channel" not in EvolvingOrders.in_use(spark, root).orders.read().columns
+    wide = feed(EvolvingOrders(spark, root, fields).widen(), event("c", 3, 4), event("c", 4, 5, pickup={"counter": "x"}))
+    orders = EvolvingOrders.in_use(spark, root).orders.read()
+    assert rows(orders.select("order_id", "channel", "pickup_counter")) == [(1, "app", 4), (2, "7", None), (4, None, None)]
+    assert wide.lake.bronze.read().count() == 6

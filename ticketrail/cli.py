@@ -16,15 +16,16 @@ from ticketrail.session import build_session
 from ticketrail.sources.streams import json_lines_stream, kafka_stream, parquet_stream
 from ticketrail.sources.tables import TableSource, open_source
 from ticketrail.storage.lake import Lake
-from ticketrail.storage.tables import publish
+from ticketrail.storage.tables import SnapshotTable, publish
 from ticketrail.streaming.activity import CustomerSessions, OrderVolume, QuickCancellations
+from ticketrail.streaming.evolution import EvolvingOrders
 from ticketrail.streaming.gold import GoldCountsJob
 from ticketrail.streaming.intake import OrderIntake
 from ticketrail.streaming.job import TRIGGER_INTERVAL, StreamJob
 from ticketrail.streaming.lakehouse import BronzeIngest, OrderLakehouse
 from ticketrail.streaming.live import Dashboard
 from ticketrail.streaming.replicas import ChangeDeduplicator, DimensionMirror, FreshNamesServing
-from ticketrail.streaming.text import SearchIndexer, WordCounter
+from ticketrail.streaming.text import OrderSearchJob, SearchIndexer, WordCounter
 from ticketrail.streaming.upkeep import preview_layers
 
 
@@ -56,7 +57,7 @@ class StreamInputs:
         if kind == "kafka":
             return kafka_stream(self.spark, address, [topic_name(t, self.options.prefix) for t in tables])
         if kind == "jsonl":
-            return json_lines_stream(self.spark, address)
+            return json_lines_stream(self.spark, address, topic_name(*tables, self.options.prefix))
         return parquet_stream(self.spark, location)
 
     def _required(self, name: str) -> str:
@@ -73,6 +74,7 @@ def _lakehouse(inputs: StreamInputs) -> OrderLakehouse:
         image="whole" if options.whole_images else "field",
         by_arrival=options.by_arrival,
         gold_per_batch=options.gold_per_batch,
+        indexed=options.indexed,
     )
 
 
@@ -87,6 +89,8 @@ STREAMS: dict[str, Callable[[StreamInputs], tuple[StreamJob, DataFrame]]] = {
     "cancellations": lambda i: (QuickCancellations(*i.home), i.orders()),
     "words": lambda i: (WordCounter(*i.home), i.orders()),
     "index": lambda i: (SearchIndexer(*i.home), i.orders()),
+    "search": lambda i: (OrderSearchJob(*i.home, i.tables()), i.orders()),
+    "orders": lambda i: (EvolvingOrders(*i.home, i.options.added_fields).widen(), i.orders()),
     "dimensions": lambda i: (DimensionMirror(*i.home, prefix=i.options.prefix), i.dimensions()),
     "fresh-names": lambda i: (
         FreshNamesServing(*i.home, prefix=i.options.prefix),
@@ -161,6 +165,10 @@ def _preview(options: argparse.Namespace) -> None:
         rows.show(options.show, truncate=60)
 
 
+def _locate(options: argparse.Namespace) -> None:
+    print(SnapshotTable(build_session("locate"), options.table).location())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ticketrail", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -194,6 +202,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--whole-images", action="store_true", help="lakehouse: let an update set a field to null")
     add("--by-arrival", action="store_true", help="lakehouse: ignore log order between batches")
     add("--gold-per-batch", action="store_true", help="lakehouse: count only the latest batch in gold")
+    add("--indexed", action="store_true", help="lakehouse: also keep a search index, for the dashboard to use")
+    add("--added-fields", default="", metavar="DDL", help="orders: source columns beyond the declared ones")
 
     add = command("dashboard", _dashboard, "print the dashboard of a lake, or search it")
     add("--lake", required=True, help="the --out folder of a lakehouse stream")
@@ -202,6 +212,9 @@ def _parser() -> argparse.ArgumentParser:
     add = command("preview", _preview, "print the first rows of a lake's latest batch, layer by layer")
     add("--lake", required=True, help="the --out folder of a lakehouse stream")
     add("--show", type=int, default=20, metavar="ROWS", help="how many rows of each layer to print")
+
+    add = command("locate", _locate, "print the folder of plain files that holds a replaced table's newest content")
+    add("table", help="the folder of a table that each write replaces whole, such as a gold table")
     return parser
 
 

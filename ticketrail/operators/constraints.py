@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketrail.functions.json_values import is_missing, typed_value
+from ticketrail.operators.joins import join_summary
 from ticketrail.operators.parsing import with_json_object
 from ticketrail.schemas import ANY_JSON, record
+from ticketrail.storage.workspace import pin
 
 OK = "ok"
 MALFORMED = "malformed"
+LOADED = "loaded"
 
 
 @dataclass(frozen=True)
@@ -123,3 +126,24 @@ def orphans(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """The ``children`` whose ``column`` is not null and names no parent."""
     parent_ids = parents.select(F.col("id").alias(column))
     return children.where(F.col(column).isNotNull()).join(parent_ids, column, "left_anti")
+
+
+def decide_load(checked: DataFrame, existing: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Give the rows of :func:`enforce_columns` the ``status`` that inserting them by ``row_id`` would end in.
+
+    ``existing`` is the target table, and ``parents`` holds the table that each reference column points into.
+    """
+    orphaned = F.lit(False)
+    for column, parent in parents.items():
+        checked = checked.join(parent.selectExpr(f"id AS {column}", f"true AS has_{column}"), column, "left")
+        orphaned |= F.col(column).isNotNull() & F.isnull(f"has_{column}")
+    checked = pin(checked.withColumn("orphaned", orphaned))
+    firsts = checked.where(f"status = '{OK}' AND NOT orphaned").groupBy("id").agg(F.min("row_id").alias("first_row_id"))
+    status = (
+        F.when(F.col("status") != OK, "invalid")
+        .when(F.expr("taken OR first_row_id < row_id"), "duplicate_key")
+        .when(F.col("orphaned"), "missing_parent")
+        .otherwise(LOADED)
+    )
+    compared = join_summary(checked, firsts, "id", "left").join(existing.selectExpr("id", "true AS taken"), "id", "left")
+    return compared.withColumn("status", status)

@@ -1,25 +1,31 @@
 """Bulk loads, and the integrity checks that the source database would make row by row."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail.functions.json_values import typed_value
 from ticketrail.operators.constraints import (
     FOREIGN_KEYS,
+    LOADED,
     OK,
     TABLE_RULES,
+    decide_load,
     enforce_columns,
     key_conflicts,
     orphans,
     with_written_fields,
 )
 from ticketrail.operators.joins import union_all
-from ticketrail.schemas import DIMENSION_TABLES, LONG, ORDER_FIELDS, SOURCE_TABLES, STAGED_ROW
+from ticketrail.parallel import side_by_side
+from ticketrail.schemas import DIMENSION_TABLES, LONG, ORDER_FIELDS, SOURCE_TABLES, STAGED_ROW, TEXT, record
 from ticketrail.sources.tables import LAKE_NAMES, ORDERS, TableSource, open_source
-from ticketrail.storage.tables import publish_all
+from ticketrail.storage.tables import AppendTable, publish_all
 from ticketrail.storage.workspace import output_folder, pin
 
 DEFAULT_QUANTITY = 1
+_LOAD_ORDER = (("customers", "restaurants"), ("menu_items",), ("orders",))
 
 
 def staged_dimension_load(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
@@ -29,11 +35,7 @@ def staged_dimension_load(spark: SparkSession, source: str, out: str | None = No
     type. Prices are rounded to cents. Keys are checked by the two violation jobs, not here.
     """
     tables, out = open_source(spark, source), output_folder(spark, out)
-    per_table = [
-        enforce_columns(_staged(tables, name), "row_json", table, TABLE_RULES[name])
-        for name, table in DIMENSION_TABLES.items()
-    ]
-    checked = pin(union_all(per_table))
+    checked = pin(union_all(_checked(_staged(tables, name), name) for name in DIMENSION_TABLES))
     loaded = {f"loaded_{name}": _fitting(checked, name) for name in DIMENSION_TABLES}
     publish_all(out, **loaded, rejected_dimension_rows=_unfit(checked))
     return checked.select("row_id", "target_table", "status", "id", "name", "price")
@@ -46,13 +48,43 @@ def staged_order_load(spark: SparkSession, source: str, out: str | None = None)
     the database. ``status`` is ``ok``, ``malformed`` or the first rule that the row breaks.
     """
     out = output_folder(spark, out)
-    defaults = {"quantity": F.lit(DEFAULT_QUANTITY), "created_at": F.col("staged_at")}
-    staged = _staged(open_source(spark, source), "orders")
-    checked = pin(enforce_columns(staged, "row_json", SOURCE_TABLES["orders"], TABLE_RULES["orders"], defaults))
+    checked = pin(_checked(_staged(open_source(spark, source), "orders"), "orders"))
     publish_all(out, loaded_orders=_fitting(checked, "orders"), rejected_order_rows=_unfit(checked))
     return checked.select("row_id", "status", F.col("id").alias("order_id"), *ORDER_FIELDS)
 
 
+def staged_database_load(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+    """Load the staged rows into copies of all four tables, parents first, under every constraint of the schema.
+
+    ``status`` is the first that applies of ``invalid``, ``duplicate_key`` (the id is taken, or is loaded from a
+    lesser ``row_id``), ``missing_parent`` and ``loaded``. A refused row is nobody's parent and takes no id; it is
+    quarantined with its JSON. Each row is decided once, so a rerun loads only what has been staged since.
+    """
+    tables, out = open_source(spark, source), output_folder(spark, out)
+    copies = {name: AppendTable(spark, f"{out}/{name}", schema) for name, schema in SOURCE_TABLES.items()}
+
+    def load(name: str) -> DataFrame:
+        copy, refusal = copies[name], record(*STAGED_ROW, status=TEXT)
+        ledger = AppendTable(spark, f"{out}/{name}_decisions", record(*refusal, *copy.schema))
+        quarantine = AppendTable(spark, f"{out}/{name}_quarantine", refusal)
+
+        def carry_out(version: int) -> None:
+            copy.append(ledger.read_version(version).where(F.col("status") == LOADED), version)
+            quarantine.append(ledger.read_version(version).where(F.col("status") != LOADED), version)
+
+        copy.append(tables.read(LAKE_NAMES[name]), 0)
+        # Decisions are written first, so a run that died before carrying them out is finished from them.
+        if last := ledger.version() or 0:
+            carry_out(last)
+        undecided = _staged(tables, name).join(ledger.read(), "row_id", "left_anti")
+        parents = {column: copies[parent].read() for child, column, parent in FOREIGN_KEYS if child == name}
+        ledger.append(decide_load(_checked(undecided, name), copy.read(), parents), last + 1)
+        carry_out(last + 1)
+        return ledger.read().select("row_id", "target_table", "status", "id")
+
+    return union_all(report for wave in _LOAD_ORDER for report in side_by_side(spark, *(partial(load, n) for n in wave)))
+
+
 def primary_key_violations(spark: SparkSession, source: str) -> DataFrame:
     """The staged ids that are missing, already taken in their table, or staged more than once.
 
@@ -108,6 +140,12 @@ def _staged(tables: TableSource, *targets: str) -> DataFrame:
     return tables.read("staged_rows").where(F.col("target_table").isin(*targets)).distinct()
 
 
+def _checked(staged: DataFrame, target: str) -> DataFrame:
+    """The ``staged`` rows with the columns of ``target``, its defaults, and the ``status`` of its column rules."""
+    defaults = {"quantity": F.lit(DEFAULT_QUANTITY), "created_at": F.col("staged_at")} if target == "orders" else {}
+    return enforce_columns(staged, "row_json", SOURCE_TABLES[target], TABLE_RULES[target], defaults)
+
+
 def _fitting(checked: DataFrame, target: str) -> DataFrame:
     """The ``checked`` rows that may enter table ``target``, with its columns."""
     fits = (F.col("target_table") == target) & (F.col("status") == OK)
