@@ -13,7 +13,8 @@ from ticketrail.llm.main_text import best_stretch, extract_main_text, fit_conten
 from ticketrail.llm.queries import page_texts
 
 FURNISHED = """<!DOCTYPE html><html><head><title>Site</title><style>p>a{}</style><script>"</p>"<x</script></head>
-<body class="has-sidebar"><form id="page"><header><a href="/">Logo</a></header><div class="cookie-notice"><p>We bake</div>
+<body class="has-sidebar"><form id="page"><header><a href="/">Logo</a></header>
+<div class="cookie-notice"><p>We bake</div>
 <main><div>Unmarked teaser text that goes on for quite a while before the story</div>
 <ARTICLE data-x='a>b'><header><h1>Tom &amp; Jerry</h1></header><p>Un<b>believ</b>able&nbsp;
   news<br>caf&eacute; &#x1F600; 1 < 2<!-- <p>no</p> --><div class="adBox"><p>Buy<p>now</div><aside>Related</aside>
@@ -53,6 +54,18 @@ def test_furniture_is_left_out_and_the_article_is_whole(spark):
         assert extract_main_text(page, model).first().text == "Tom & Jerry Unbelievable news café 😀 1 < 2 one two End."
 
 
+@pytest.mark.parametrize(
+    "page, expected",
+    [
+        ('<div id="top">Hi</div><div class="post"><header><h1>A</h1></header><p class="ad">x<p>b c</div>', "A b c"),
+        ('<main><pre>x = 1 <span class="comment"># one</span></pre><h2 id="social">Ants</h2>', "x = 1 # one Ants"),
+        ("<header><h1>A very long site name</h1></header><article><table><td>a<td>b<tr><td>c</table>", "a b c"),
+    ],
+)
+def test_other_layouts(spark, page, expected):
+    assert extract_main_text(pages(spark, [page]), {}).first().text == expected
+
+
 def test_weights_from_labelled_pages_find_the_text_of_unmarked_ones(spark):
     random = Random(1)
     model = fit_content_model(pages(spark, [plain_page(random, "data-main-text")[0] for _ in range(40)]))
@@ -84,7 +97,8 @@ def test_no_pages(spark):
 
 def test_sample_pages_give_exactly_their_articles(spark, data_dir):
     source = data_dir / "sf0.01"
-    for page, row in zip(by_id(spark.read.parquet(f"{source}/pages.parquet")), by_id(page_texts(spark, source)), strict=True):
+    given = by_id(spark.read.parquet(f"{source}/pages.parquet"))
+    for page, row in zip(given, by_id(page_texts(spark, source)), strict=True):
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
         expected = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         assert row == (page.page_id, page.url, expected, len(expected))

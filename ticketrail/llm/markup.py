@@ -14,7 +14,12 @@ _INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
-_CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
+_CLOSED_BY = {
+    "li": {"li"},
+    "tr": {"tr"},
+    **dict.fromkeys(["dt", "dd"], {"dt", "dd"}),
+    **dict.fromkeys(["td", "th"], {"td", "th", "tr"}),
+}
 
 # Elements, and words of class names, ids and roles, that mark page furniture.
 _FURNITURE_TAGS = set("aside button dialog footer form header menu nav select svg template".split())
@@ -24,11 +29,15 @@ _FURNITURE_WORDS = set(
     "navigation newsletter notice pagination popup promo related replies share sharing sidebar social sponsor "
     "sponsored subscribe toolbar topbar widget".split()
 )
+# Words by which pages without landmark elements name their article, and the box around it.
+_STORY_WORDS = {"article", "entry", "post", "story"}
+_CONTENT_WORDS = _STORY_WORDS | {"content", "main"}
 LABEL_ATTRIBUTE = "data-main-text"
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<({'|'.join(_RAW_TEXT)})(?![^\s/>]){_ATTRIBUTES}(?:(?<=/)>|.*?(?:</\1\b[^>]*+>?|\Z))"
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
+    rf"|<({'|'.join(_RAW_TEXT)})(?![^\s/>]){_ATTRIBUTES}(?:(?<=/)>|.*?(?:</\1\b[^>]*+>?|\Z))"
     rf"|<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
@@ -53,14 +62,19 @@ class Token(NamedTuple):
 
 @dataclass(eq=False)
 class _Element:
+    """An element of the page. ``words`` and ``titles`` are its own, without those of its descendants."""
+
     name: str
     parent: "_Element | None" = None
     holder: str = "body"
     is_landmark: bool = False
+    is_named_content: bool = False
     is_furniture: bool = False
     is_labelled: bool = False
-    has_title: bool = False
+    in_story: bool = False
+    in_code: bool = False
     in_article: bool = False
+    titles: int = 0
     words: int = 0
 
 
@@ -117,7 +131,7 @@ def _pieces(html: str, elements: list[_Element]) -> Iterator[tuple[_Element, str
             ends_paragraph = name not in _INLINE and name not in _VOID and name not in ("button", "select", "svg")
             while (ends_paragraph and open_names["p"]) or name in _CLOSED_BY.get(stack[-1].name, ()):
                 yield close()
-            elements.append(_open(name, attributes, stack[-1], open_names["article"] > 0))
+            elements.append(_open(name, attributes, stack[-1]))
             yield tag(elements[-1], "")
             if name not in _VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
                 stack.append(elements[-1])
@@ -126,47 +140,73 @@ def _pieces(html: str, elements: list[_Element]) -> Iterator[tuple[_Element, str
         yield run(html[done:])
 
 
-def _open(name: str, source: str, parent: _Element, within_article: bool) -> _Element:
+def _open(name: str, source: str, parent: _Element) -> _Element:
     attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)}
-    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-    hints = {word.lower() for part in names if not _STATE_CLASS.search(part) for word in re.findall("[A-Z]?[a-z]+", part)}
-    signs = (hints & _FURNITURE_WORDS if not re.fullmatch("h[1-6]", name) else set()) | ({name} & _FURNITURE_TAGS)
-    if within_article:
+    # The id of a heading repeats its words, and the classes in a listing are those of its syntax.
+    hints = set() if parent.in_code or re.fullmatch("h[1-6]", name) else _hints(attributes)
+    signs = (hints & _FURNITURE_WORDS) | ({name} & _FURNITURE_TAGS)
+    if parent.in_story:
         # An article's own header holds its title.
         signs.discard("header")
     is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    is_landmark = name in ("article", "main") or attributes.get("role") == "main"
     return _Element(
         name,
         parent,
         holder=parent.holder if name in _INLINE and name != "a" else name,
-        is_landmark=name in ("article", "main") or attributes.get("role") == "main",
+        is_landmark=is_landmark,
+        is_named_content=bool(hints & _CONTENT_WORDS),
         is_furniture=bool(signs) or is_hidden,
         is_labelled=parent.is_labelled or LABEL_ATTRIBUTE in attributes,
-        has_title=name in ("h1", "main"),
+        in_story=parent.in_story or is_landmark or bool(hints & _STORY_WORDS),
+        in_code=parent.in_code or name in ("pre", "code"),
+        titles=name in ("h1", "main"),
     )
 
 
+def _hints(attributes: dict[str, str]) -> set[str]:
+    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
+    telling = " ".join(name for name in names if not _STATE_CLASS.search(name))
+    return {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", telling)}
+
+
 def _classify(elements: Sequence[_Element]) -> bool:
     """Settle what is furniture and what lies in the article landmark, and say whether the page has one."""
     page, *inner = elements
-    visible = {element: element.words for element in elements}
-    titles = Counter(element for element in inner if element.has_title)
-    for element in reversed(inner):
-        element.parent.words += element.words
-        titles[element.parent] += titles[element]
+    words, titles = _totals(elements, with_furniture=True)
     for element in inner:
         # A form or a box that holds every title and most of the words is the page's frame.
-        is_frame = 0 < titles[element] == titles[page] and 2 * element.words > page.words and element.name != "header"
+        is_frame = 0 < titles[element] == titles[page] and 2 * words[element] > words[page]
+        is_frame &= element.name in ("form", "div")
         element.is_furniture = element.parent.is_furniture or (element.is_furniture and not is_frame)
-    for element in reversed(inner):
-        visible[element.parent] += 0 if element.is_furniture else visible[element]
 
-    landmarks = [element for element in inner if element.is_landmark and visible[element] and not element.is_furniture]
+    words, titles = _totals(elements, with_furniture=False)
+    visible = [element for element in inner if words[element] and not element.is_furniture]
+    landmarks = [element for element in visible if element.is_landmark] or [
+        element
+        for element in visible
+        if element.is_named_content and 0 < titles[element] == titles[page] and 2 * words[element] > words[page]
+    ]
     if not landmarks:
         return False
-    most = max(visible[element] for element in landmarks)
-    # The wordiest <article> is more exact than the <main> around it, unless it is a mere teaser.
-    max(landmarks, key=lambda e: (e.name == "article" and (titles[e] > 0 or 2 * visible[e] >= most), titles[e] > 0, visible[e])).in_article = True
+    most = max(words[element] for element in landmarks)
+
+    def rank(element: _Element) -> tuple:
+        # An <article> is more exact than the <main> around it, unless it is a mere teaser.
+        has_title = titles[element] > 0
+        return element.name == "article" and (has_title or 2 * words[element] >= most), has_title, words[element]
+
+    article = max(landmarks, key=rank)
     for element in inner:
-        element.in_article |= element.parent.in_article
+        element.in_article = element is article or element.parent.in_article
     return True
+
+
+def _totals(elements: Sequence[_Element], with_furniture: bool) -> tuple[dict[_Element, int], dict[_Element, int]]:
+    """The words and the titles in each element, those of its descendants included."""
+    words, titles = {own: own.words for own in elements}, {own: own.titles for own in elements}
+    for element in elements[:0:-1]:
+        if with_furniture or not element.is_furniture:
+            words[element.parent] += words[element]
+            titles[element.parent] += titles[element]
+    return words, titles
