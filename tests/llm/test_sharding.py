@@ -9,7 +9,7 @@ import pytest
 
 from tests.builders import frame
 from tests.compare import rows
-from tests.llm.corpus import assert_untouched, by_id, documents, odd_texts, with_clashing_columns
+from tests.llm.corpus import DOCUMENTS, assert_untouched, by_id, documents, odd_texts, with_clashing_columns
 from ticketrail.errors import SettingError
 from ticketrail.llm.queries import document_shards
 from ticketrail.llm.sharding import assign_shards, jump_hash, rows_to_move, write_shards
@@ -50,13 +50,20 @@ def test_shards_are_even_and_slots_do_not_depend_on_partitioning(spark, cluster_
 
 
 def test_null_and_repeated_keys_share_a_shard_but_not_a_slot(spark):
-    docs = frame(spark, [(None, None), (None, "a"), (1, "b"), (1, "b"), (1, "c"), (-(2**63), "")], "doc_id long, text string")
-    found = assign_shards(with_clashing_columns(docs), 3, tie_break=["text"]).collect()
+    docs = frame(spark, [(None, None), (None, "a"), (1, "b"), (1, "b"), (1, "c"), (-(2**63), "")], DOCUMENTS)
+    found = assign_shards(with_clashing_columns(docs), 3).collect()
     assert len(found) == 6 and len({(row.doc_id, row.shard) for row in found}) == 3
     assert_gapless(found)
     assert_untouched(found, "shard", "slot")
 
 
+def test_the_rows_of_one_hot_key_are_numbered_by_many_tasks(cluster_like):
+    sharded = assign_shards(cluster_like.range(3000).selectExpr("id", "'web' AS source", "map(1, 2)"), 8, "source")
+    found = sharded.selectExpr("shard", "slot", "spark_partition_id() AS task").collect()
+    assert_gapless(found)
+    assert max(Counter(row.task for row in found).values()) < 1500
+
+
 def test_written_shards_hold_every_text(spark, tmp_path):
     sharded = assign_shards(documents(spark, odd_texts()), 3)
     write_shards(sharded, f"{tmp_path}/shards")

@@ -6,7 +6,7 @@ Growing from ``n`` to ``m`` shards moves a share of ``1 - n / m`` of the keys, a
 Keys are hashed as text, so 7 and "7" go together. All null keys share one shard.
 """
 
-from collections.abc import Sequence
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -48,21 +48,21 @@ def shard_of(key: Column, shards: int) -> Column:
     return jump(F.xxhash64(key.cast("string")))
 
 
-def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", tie_break: Sequence[str] = ()) -> DataFrame:
+def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     """Add each row's ``shard``, and its ``slot``, which numbers the shard's rows from 0 without gaps.
 
-    Slots follow a hash of ``key`` and the ``tie_break`` columns, so a shard comes out shuffled, and the
-    same way every time. Where many rows share a key, name columns that tell them apart: that spreads them
-    over tasks. Rows that are equal in all of these get consecutive slots.
+    Slots follow a hash of the whole row, so a shard comes out shuffled, the same way every time, and rows that share
+    a key are still spread over tasks. Repeated rows get consecutive slots.
 
     No task sees a whole shard. Each is cut into runs of hash values, which are counted and numbered apart.
     """
-    identity = F.struct(*(column(name).alias(f"part{at}") for at, name in enumerate([key, *tie_break])))
+    comparable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    identity = F.struct(*map(column, comparable))
     placed = rows.select(
         F.struct(*columns_except(rows, "shard", "slot")).alias("row"),
         F.coalesce(shard_of(column(key), shards), F.lit(0)).alias("shard"),
-        identity.alias("identity"),
         F.xxhash64(F.lit("slot"), identity).alias("draw"),
+        F.xxhash64(F.lit("tie"), identity).alias("tie_break"),
     )
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     run_bits = max(1, (_RUNS_PER_TASK * tasks // shards).bit_length())
@@ -70,7 +70,7 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", tie_break:
 
     first_slot = F.sum("count").over(Window.partitionBy("shard").orderBy("run")) - F.col("count")
     runs = placed.groupBy("shard", "run").count().select("shard", "run", first_slot.alias("first_slot"))
-    place = F.row_number().over(Window.partitionBy("shard", "run").orderBy("draw", "identity"))
+    place = F.row_number().over(Window.partitionBy("shard", "run").orderBy("draw", "tie_break"))
     numbered = placed.withColumn("place", place).join(broadcast_if_few(runs, shards << run_bits), ["shard", "run"])
     return numbered.selectExpr("row.*", "shard", "first_slot + place - 1 AS slot")
 
