@@ -13,7 +13,8 @@ from ticketrail.errors import SettingError
 from ticketrail.llm.bpe import WordCodec, tokenizer_file
 from ticketrail.llm.queries import TOKENIZER
 
-PIECES = ["a", "The", "'s", "'", ".", "!", "42", " ", " ", "\n", "\t", "\u00a0", "\u0301", "É", "少", "<|endoftext|>", "<|ENDOFTEXT|>"]
+PIECES = ["a", "The", "'s", "'", ".", "!", "42", " ", " ", "\n", "\t", "\u00a0", "\u0301", "É", "少"]
+PIECES += ["<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.mark.parametrize("name, common_words", [(TOKENIZER, 100_000), (TOKENIZER, 0), ("byte_bpe_50k.json", 20)])
@@ -23,7 +24,8 @@ def test_ids_and_decoded_texts_are_those_of_the_tokenizer(cluster_like, name, co
     # Keys are null or shared, and some rows come twice.
     given = [(at % 3 or None, text, at) for at, text in enumerate(texts)] + [(1, "twice over", 8)] * 2
     docs = with_clashing_columns(frame(cluster_like, given, "doc_id long, text string, at int"))
-    codec, tokenizer = WordCodec(cluster_like, tokenizer_file(name), common_words), Tokenizer.from_file(tokenizer_file(name))
+    path = tokenizer_file(name)
+    codec, tokenizer = WordCodec(cluster_like, path, common_words), Tokenizer.from_file(path)
     found = codec.decode(codec.encode(docs)).collect()
     assert len(found) == len(given)
     for row in found:

@@ -48,14 +48,16 @@ def test_findings_are_exact_with_one_automaton_or_several(spark, automaton_bytes
 
     items = [(9, phrase(2)), (10, None), (11, "?"), (None, phrase(6)), *((key % 7, phrase(10)) for key in range(14))]
     texts = [*odd_texts(), *map(phrase, range(100))]
-    found = find_contamination(documents(spark, texts), frame(spark, items * 2, ITEMS), window=4, automaton_bytes=automaton_bytes)
+    benchmark = frame(spark, items * 2, ITEMS)
+    found = find_contamination(documents(spark, texts), benchmark, window=4, automaton_bytes=automaton_bytes)
     for text, row in zip(texts, by_id(found), strict=True):
         own = split(text)
         hits = occurrences([split(item) for _, item in items], own, 4)
         covered = sorted({at for start, end, _ in hits for at in range(start, end)})
         assert (row.n_words, row.n_hit) == (len(own), len(covered))
         assert row["items"] == sorted({str(items[item][0]) for *_, item in hits} - {"None"})
-        assert [word for span in row.spans for word in split(text[span.start : span.end])] == [own[at] for at in covered]
+        quoted = " ".join(text[span.start : span.end] for span in row.spans)
+        assert split(quoted) == [own[at] for at in covered]
 
 
 def test_a_twentieth_drops_the_document_and_less_is_cut_out(spark):

@@ -90,7 +90,8 @@ def test_a_cloud_of_near_copies_costs_few_comparisons(spark, monkeypatch):
 
 def test_one_row_of_each_group_stays(spark):
     same, other = "one two three four five six", "quite different words"
-    given = [(3, same), (2, same), (2, same), (5, other), (5, "unrelated"), (6, other), (7, None), (8, None), (None, same)]
+    given = [(3, same), (2, same), (2, same), (5, other), (5, "unrelated"), (6, other)]
+    given += [(7, None), (8, None), (None, same)]
     docs = with_clashing_columns(frame(spark, given, DOCUMENTS))
     kept = drop_near_duplicates(docs).collect()
     assert rows(row[:2] for row in kept) == [(None, same), (2, same), (5, other), (7, None), (8, None)]

@@ -9,7 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame
-from tests.llm.corpus import DOCUMENTS, SYLLABLES, assert_untouched, by_id, documents, odd_texts, prose, with_clashing_columns
+from tests.llm.corpus import (
+    DOCUMENTS,
+    SYLLABLES,
+    assert_untouched,
+    by_id,
+    documents,
+    odd_texts,
+    prose,
+    with_clashing_columns,
+)
 from ticketrail.llm.crf import forward_backward
 from ticketrail.llm.language import fit_language_model, identify_languages, keep_identified
 from ticketrail.llm.queries import document_languages
@@ -57,7 +66,8 @@ def test_a_switch_of_language_is_located(spark, model):
     random = Random(2)
     parts = [prose(random, 30, "cc"), prose(random, 6, "bb"), prose(random, 20, "cc")]
     (found,) = identify_languages(documents(spark, [" ".join(parts)]), model).collect()
-    assert [(found.text[start:end], lang) for start, end, lang in found.segments] == list(zip(parts, ["cc", "bb", "cc"]))
+    assert [found.text[start:end] for start, end, _ in found.segments] == parts
+    assert [segment.lang for segment in found.segments] == ["cc", "bb", "cc"]
     assert found.lang_pred == "cc" and 0.7 < found.score < 0.95
 
 

@@ -20,6 +20,7 @@ def statistics(text: str) -> dict[str, int]:
     lines = [line for line in text.split("\n") if line.encode().split()]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
+    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
     return {
         "n_words": len(words),
         "n_distinct_words": len(set(words)),
@@ -29,7 +30,7 @@ def statistics(text: str) -> dict[str, int]:
         "n_non_letters": len(regex.findall(r"[^\p{L}\p{M}]", "".join(words))),
         "n_lines": len(lines),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}),
+        "n_repeat_words": len(repeated),
     }
 
 
@@ -75,7 +76,8 @@ def test_a_document_is_judged_among_its_own_kind(cluster_like):
 
 def test_too_few_documents_are_judged_by_the_fixed_limits_alone(spark):
     found = by_id(judge_quality(with_clashing_columns(documents(spark, odd_texts()))))
-    assert [(row.base_failed, row.distance, row.kept) for row in found] == [(True, None, False)] * 12 + [(False, None, True)]
+    verdicts = [(row.base_failed, row.distance, row.kept) for row in found]
+    assert verdicts == [(True, None, False)] * 12 + [(False, None, True)]
     assert_untouched(found, "kept", "n_words")
     assert judge_quality(documents(spark, [])).isEmpty()
 

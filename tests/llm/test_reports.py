@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from tests.compare import assert_same_rows
+from ticketrail.llm import __main__ as command_line
 from ticketrail.llm import queries
 from ticketrail.llm.definitions import DEFINITIONS
 
@@ -17,3 +18,9 @@ def test_sample_tables(spark, data_dir, name):
         expected, result = connection.sql(DEFINITIONS[name]), getattr(queries, name)(spark, source)
         assert result.columns == expected.columns
         assert_same_rows(result, expected.fetchall())
+
+
+def test_a_report_runs_from_the_command_line(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    command_line.main(["document_shards", f"--source={data_dir}/sf0.001", "--set=shards=2", f"--save={tmp_path}"])
+    assert {row.shard for row in spark.read.parquet(str(tmp_path)).collect()} == {0, 1}

@@ -9,9 +9,8 @@ import pytest
 
 from tests.builders import frame
 from tests.llm.corpus import assert_untouched, by_id, documents, odd_texts, with_clashing_columns
-from ticketrail.llm import randomness
 from ticketrail.llm.queries import document_secrets
-from ticketrail.llm.randomness import ALPHABETS, infer_encoding, p_value
+from ticketrail.llm.randomness import ALPHABETS, BATTERY, infer_encoding, p_value
 from ticketrail.llm.secret_scan import discovery_cut_offs, redact_secrets, scan_secrets
 
 WRITTEN = [
@@ -40,7 +39,7 @@ def known_shapes(text: str) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in sorted(found, key=lambda span: span[0]))
 
 
-@pytest.mark.parametrize("test", [randomness.symbol_uniformity, randomness.class_uniformity, randomness.runs, randomness.serial_correlation])
+@pytest.mark.parametrize("test", BATTERY)
 @pytest.mark.parametrize("encoding", ["hex", "base32", "base64"])
 def test_each_statistic_averages_its_degrees_of_freedom_on_random_keys(test, encoding):
     random = Random(0)
@@ -76,13 +75,15 @@ def test_random_keys_are_found_and_written_tokens_are_not(spark):
 
 def test_known_shapes_match_plain_regular_expressions(spark, tmp_path):
     random = Random(3)
-    pieces = ["token", "PassWd", "api_key", "ſecret", "=", ": ", '"', " ", "é😀", "AKIA", "Q7" * 6, "c0ffee" * 3, "short"]
+    pieces = ["token", "PassWd", "api_key", "ſecret", "=", ": ", '"', " ", "é😀", "short"]
+    pieces += ["AKIA", "Q7" * 6, "c0ffee" * 3]
     texts = [*odd_texts(), *("".join(random.choices(pieces, k=40)) for _ in range(300))]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     for text, row in zip(texts, by_id(document_secrets(spark, tmp_path)), strict=True):
         expected = known_shapes(text or "")
         assert ",".join(span for span in row.spans.split(",") if not span.startswith("random")) == expected
-        assert row[1:5] == (*map(expected.count, ["assign", "access", "hex"]), hashlib.sha256(expected.encode()).hexdigest())
+        assert row[1:4] == tuple(map(expected.count, ["assign", "access", "hex"]))
+        assert row.base_sha256 == hashlib.sha256(expected.encode()).hexdigest()
 
 
 def test_redaction_masks_overlapping_finds_once_and_touches_nothing_else(spark):

@@ -78,6 +78,7 @@ def test_unseen_urls_are_judged_without_python_or_a_shuffle(spark, capsys):
 
 
 def test_without_usable_examples_everything_is_allowed(spark):
-    weights = fit_url_model(frame(spark, [(None, True), ("a://b", None)], "url string, blocked boolean"), feature_bits=4)
-    assert [(row.risk, row.verdict) for row in filter_urls(pages(spark, ["a://b"]), weights).collect()] == [(0.5, ALLOW)]
+    useless = frame(spark, [(None, True), ("a://b", None)], "url string, blocked boolean")
+    weights = fit_url_model(useless, feature_bits=4)
+    assert filter_urls(pages(spark, ["a://b"]), weights).select("risk", "verdict").collect() == [(0.5, ALLOW)]
     assert filter_urls(pages(spark, []), weights).isEmpty()

@@ -33,7 +33,9 @@ class Automaton(NamedTuple):
         It keeps the length of the longest stretch of an item that ends at the current word. A number that no
         item has, such as -1, sets that back to zero.
         """
-        first_edge, edge_word, edge_target, suffix_link, longest, window_length, next_window = map(memoryview, self[:-1])
+        first_edge, edge_word, edge_target = map(memoryview, (self.first_edge, self.edge_word, self.edge_target))
+        suffix_link, longest = memoryview(self.suffix_link), memoryview(self.longest)
+        window_length, next_window = memoryview(self.window_length), memoryview(self.next_window)
         state = matched = 0
         for end, word in enumerate(words, 1):
             while True:

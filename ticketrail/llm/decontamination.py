@@ -5,14 +5,16 @@ once it is ``window`` words long, or covers a whole shorter item. The documents
 automaton where they are stored, so none is shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from ticketrail.errors import SettingError
 from ticketrail.llm.automaton import Automaton, build_automaton
@@ -24,10 +26,6 @@ from ticketrail.storage.workspace import pin
 _PUNCTUATION = folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 _SPAN = pa.struct(dict.fromkeys(["start", "end", "first_word", "n_words"], pa.int64()))
 _FINDINGS = pa.struct({"n_words": pa.int64(), "spans": pa.list_(_SPAN), "items": pa.list_(pa.string())})
-_FINDINGS_DDL = (
-    "struct<n_words: long, spans: array<struct<start: long, end: long, first_word: long, n_words: long>>,"
-    " items: array<string>>"
-)
 
 
 class _Index(NamedTuple):
@@ -60,7 +58,7 @@ def find_contamination(
     if window < 1:
         raise SettingError("A window has at least one word")
     found = private_name("found")
-    docs = docs.withColumn(found, F.lit(None).cast(_FINDINGS_DDL))
+    docs = docs.withColumn(found, F.lit(None).cast(from_arrow_type(_FINDINGS)))
     for number, items in enumerate(_portions(benchmark, automaton_bytes)):
         search = _searcher(share(docs.sparkSession, tuple(_build_index(items, window))))
         docs = with_fields(pin(docs) if number else docs, F.struct(search(text_of(text), F.col(found)).alias(found)))
@@ -88,7 +86,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", **l
 
 def _portions(benchmark: DataFrame, size: int) -> Iterator[list[Row]]:
     """The distinct items in portions of at most ``size`` bytes, or of one longer item. There is at least one."""
-    items = pin(benchmark.select(F.col("item_id").cast("string"), text_of("text").cast("binary").alias("text")).distinct())
+    encoded = benchmark.select(F.col("item_id").cast("string"), text_of("text").cast("binary").alias("text"))
+    items = pin(encoded.distinct())
     parts = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // size
     portion, filled = [], 0
     for item in items.repartition(parts).toLocalIterator():
@@ -111,10 +110,10 @@ def _build_index(items: Sequence[Row], window: int) -> _Index:
     )
 
 
-def _searcher(shared_index):
+def _searcher(shared_index: Broadcast) -> Callable[[Column, Column], Column]:
     """A function of a text column and the findings so far, which adds the findings of one more index."""
 
-    @F.arrow_udf(_FINDINGS_DDL)
+    @F.arrow_udf(from_arrow_type(_FINDINGS))
     def match_items(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         index, before = _Index(*shared_index.value), iter(earlier.to_pylist())
         return pa.array([found for chunk in chunks(texts) for found in _search(chunk, before, index)], _FINDINGS)
@@ -126,12 +125,12 @@ def _search(texts: Sequence[bytes], earlier: Iterator[dict | None], index: _Inde
     automaton = Automaton(*index.automaton)
     words = split_words(texts, _PUNCTUATION)
     numbers = np.fromiter(map(index.word_numbers.get, words.distinct(), repeat(-1)), np.int64)[words.codes]
-    starts, ends = _runs_of_item_words(numbers, words.bounds, index.shortest_window)
-    runs = pairwise(np.searchsorted(starts, words.bounds).tolist())
-    for text, (first, stop), (first_run, stop_run), before in zip(texts, pairwise(words.bounds.tolist()), runs, earlier):
-        hits = [(span["first_word"], span["first_word"] + span["n_words"]) for span in before["spans"]] if before else []
+    runs = _runs_of_item_words(numbers, words.bounds, index.shortest_window)
+    for text, (first, stop), own_runs in zip(texts, pairwise(words.bounds.tolist()), runs):
+        before = next(earlier) or {"spans": [], "items": []}
+        hits = [(span["first_word"], span["first_word"] + span["n_words"]) for span in before["spans"]]
         windows = set()
-        for start, end in zip(starts[first_run:stop_run], ends[first_run:stop_run]):
+        for start, end in own_runs:
             for low, high, state in automaton.windows_in(numbers[start:end].tolist()):
                 hits.append((start - first + low, start - first + high))
                 windows.add(state)
@@ -141,18 +140,19 @@ def _search(texts: Sequence[bytes], earlier: Iterator[dict | None], index: _Inde
             low, high = np.transpose(_merged(hits))
             points = code_point_offsets(text, np.stack([words.starts[first + low], words.ends[first + high - 1]]))
             spans = list(zip(*points, low, high - low))
-        yield stop - first, spans, sorted(items.union(before["items"] if before else ()))
+        yield stop - first, spans, sorted(items.union(before["items"]))
 
 
-def _runs_of_item_words(numbers: np.ndarray, bounds: np.ndarray, shortest: int) -> tuple[list[int], list[int]]:
-    """Where the runs of at least ``shortest`` known words begin and end. Any other word restarts the automaton."""
+def _runs_of_item_words(numbers: np.ndarray, bounds: np.ndarray, shortest: int) -> list[list[tuple[int, int]]]:
+    """For each text, its runs of at least ``shortest`` known words. Any other word restarts the automaton."""
     known = numbers >= 0
     joined = np.zeros(len(numbers) + 1, bool)
     joined[1:-1] = known[1:] & known[:-1]
     joined[bounds] = False
     starts, ends = np.flatnonzero(known & ~joined[:-1]), np.flatnonzero(known & ~joined[1:]) + 1
     long_enough = ends - starts >= shortest
-    return starts[long_enough].tolist(), ends[long_enough].tolist()
+    runs = list(zip(starts[long_enough].tolist(), ends[long_enough].tolist()))
+    return [runs[first:stop] for first, stop in pairwise(np.searchsorted(starts[long_enough], bounds))]
 
 
 def _merged(intervals: list[tuple[int, int]]) -> list[list[int]]:

@@ -2,7 +2,7 @@
 
 import pickle
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +24,11 @@ def text_of(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, even where ``body`` uses it repeatedly or inside a loop."""
+    return F.transform(F.array(value), body)[0]
+
+
 def private_name(purpose: str) -> str:
     """A name for a working column that no input has."""
     return f"_{purpose}_{uuid.uuid4().hex[:8]}"

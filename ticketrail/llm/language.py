@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from ticketrail.errors import SettingError
 from ticketrail.llm.crf import forward_backward
@@ -28,7 +29,6 @@ UNDETERMINED = "und"
 
 _SEGMENT = pa.struct({"start": pa.int64(), "end": pa.int64(), "lang": pa.string()})
 _LABELLING = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "segments": pa.list_(_SEGMENT)})
-_LABELLING_DDL = "lang_pred string, score double, segments array<struct<start: long, end: long, lang: string>>"
 # Bytes of text, times languages, that a task labels in one go.
 _CHUNK_CELLS = 2**23
 
@@ -89,7 +89,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     shared = share(docs.sparkSession, tuple(model))
     chunk_bytes = _CHUNK_CELLS // max(len(model.languages), 4)
 
-    @F.arrow_udf(_LABELLING_DDL)
+    @F.arrow_udf(from_arrow_type(_LABELLING))
     def label_words(texts: pa.Array) -> pa.Array:
         known = LanguageModel(*shared.value)
         return pa.array([found for chunk in chunks(texts, chunk_bytes) for found in _label(chunk, known)], _LABELLING)
@@ -164,24 +164,19 @@ def _train(blank: LanguageModel, sample: DataFrame) -> LanguageModel:
         shard = shard.sort_by([("order", "ascending"), ("lang", "ascending")])
         words = letter_words([text.encode() for text in shard["stretch"].to_pylist()])
         labels = np.repeat([model.languages.index(lang) for lang in shard["lang"].to_pylist()], np.diff(words.bounds))
-        parameters = _descend(model, words, labels).ravel()
-        moved = np.flatnonzero(parameters)
-        return pa.table({"places": [moved], "values": [parameters[moved]], "words": [len(labels)]})
+        return pa.table({"lang": model.languages, "parameters": list(_descend(model, words, labels))})
 
     # Stretches, not documents, are dealt out, so that every task sees every language.
     stretch = F.regexp_extract_all("text", F.lit(rf"(?:\S++\s*+){{1,{_STRETCH_WORDS}}}"), 0)
     stretches = sample.select("lang", F.explode(stretch).alias("stretch")).withColumn("order", F.xxhash64("stretch"))
     shards = min(_TRAINING_SHARDS, 1 + stretches.count() * _STRETCH_WORDS // (_LEAST_STEPS * _STEP_WORDS))
-    trained = stretches.groupBy(F.pmod("order", F.lit(shards)).alias("shard")).applyInArrow(
-        train_shard, "places array<long>, values array<float>, words long"
-    )
-    slots = blank.weights.shape[1]
-    mean = np.zeros((len(blank.languages), slots + len(blank.languages)))
-    results = trained.toArrow()
-    seen = results["words"].to_numpy()
-    for places, values, words in zip(results["places"], results["values"], seen):
-        mean.flat[places.values.to_numpy()] += values.values.to_numpy() * words / max(seen.sum(), 1)
-    weights, transitions = np.hsplit(mean.astype(np.float32), [slots])
+    dealt = stretches.groupBy(F.pmod("order", F.lit(shards)).alias("shard"))
+    trained = dealt.applyInArrow(train_shard, "lang string, parameters array<float>")
+    zeros = F.array_repeat(F.lit(0.0), blank.weights.shape[1] + len(blank.languages))
+    total = F.reduce(F.collect_list("parameters"), zeros, lambda sums, own: F.zip_with(sums, own, lambda a, b: a + b))
+    sums = dict(trained.groupBy("lang").agg(total).collect())
+    mean = np.array([sums[lang] for lang in blank.languages], np.float32) / shards
+    weights, transitions = np.hsplit(mean, [blank.weights.shape[1]])
     return blank._replace(weights=weights.copy(), transitions=transitions.copy())
 
 

@@ -62,6 +62,15 @@ def _notices(name: str) -> list[str]:
     return [name, f"Licensed under the {name}", f"Released under the {name}", f"This work is licensed under the {name}"]
 
 
+def _gnu(name: str, version: str, date: str) -> list[str]:
+    title = f"{name} Version {version}"
+    return [_GNU_NOTICE.format(name=name, version=version), f"{title}, {date}", *_notices(title)]
+
+
+def _creative_commons(code: str, name: str) -> list[str]:
+    return [f"Licensed under CC {code} 4.0", *_notices(f"Creative Commons {name} 4.0 International License")]
+
+
 _WORDING = {
     "MIT": [_MIT, f"{_MIT} {_MIT_CONDITION}", *_notices("MIT License")],
     "ISC": [_ISC, *_notices("ISC License")],
@@ -71,14 +80,8 @@ _WORDING = {
     "MPL-2.0": [_MOZILLA, *_notices("Mozilla Public License Version 2.0")],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "CC0-1.0": ["CC0 1.0 Universal", "Dedicated to the public domain under CC0 1.0"],
-    **{
-        spdx: [_GNU_NOTICE.format(name=name, version=version), f"{name} Version {version}, {date}", *_notices(f"{name}, version {version}")]
-        for spdx, name, version, date in _GNU
-    },
-    **{
-        f"CC-{code}-4.0": [f"Licensed under CC {code} 4.0", *_notices(f"Creative Commons {name} 4.0 International License")]
-        for code, name in _CREATIVE_COMMONS.items()
-    },
+    **{spdx: _gnu(*edition) for spdx, *edition in _GNU},
+    **{f"CC-{code}-4.0": _creative_commons(code, name) for code, name in _CREATIVE_COMMONS.items()},
 }
 
 TEMPLATES = {

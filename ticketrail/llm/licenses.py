@@ -58,11 +58,11 @@ def scan_licenses(
 
     quoted = listed.select("file", F.explode("passages").alias("text")).withColumn("passage", F.unhex(F.md5("text")))
     vectors = _template_vectors(files.sparkSession, templates)
-    matches = _best_templates(quoted.select("passage", "text").distinct(), vectors).where(F.col("similarity") >= min_similarity)
+    matches = _best_templates(quoted.select("passage", "text").distinct(), vectors)
+    matches = matches.where(F.col("similarity") >= min_similarity)
     preference = F.struct(F.col("declared") == RESERVED, -F.col("similarity"), "declared", "similarity")
-    declarations = (
-        join_summary(quoted.drop("text"), matches, "passage").groupBy("file").agg(F.min(preference).alias("best"))
-    ).select("file", "best.declared", "best.similarity")
+    by_file = join_summary(quoted.drop("text"), matches, "passage").groupBy("file")
+    declarations = by_file.agg(F.min(preference).alias("best")).select("file", "best.declared", "best.similarity")
     declared = pin(listed.drop("passages").join(declarations, "file", "left"))
 
     inherits = F.col("declared").isNull()
@@ -79,23 +79,24 @@ def _passages(text: Column, is_license_file: Column, cues: str) -> Column:
     nothing = F.array().cast("array<string>")
     of_license_file = F.when(is_license_file, F.array_append(F.split(text, r"\n\s*\n"), text)).otherwise(nothing)
     pieces = F.concat(F.split(text, "\n"), F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0), of_license_file)
-    return F.when(text.rlike(cues), F.array_distinct(F.filter(pieces, lambda piece: piece.rlike(cues)))).otherwise(nothing)
+    cued = F.array_distinct(F.filter(pieces, lambda piece: piece.rlike(cues)))
+    return F.when(text.rlike(cues), cued).otherwise(nothing)
 
 
 def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
     """The damped frequency ``tf`` of each hashed ``term``, a word or two neighbouring words, in each text."""
     worded = texts.select(*key, F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0).alias("words"))
     following = F.slice("words", 2, F.size("words"))
-    terms = F.flatten(F.zip_with("words", following, lambda word, after: F.array(word, F.concat(word, F.lit(" "), after))))
-    counted = worded.select(*key, F.explode(F.array_compact(terms)).alias("term")).groupBy(*key, F.xxhash64("term").alias("term"))
-    return counted.agg((1 + F.log(F.count("*"))).alias("tf"))
+    pairs = F.array_compact(F.zip_with("words", following, lambda word, after: F.concat(word, F.lit(" "), after)))
+    terms = worded.select(*key, F.explode(F.concat("words", pairs)).alias("term"))
+    return terms.groupBy(*key, F.xxhash64("term").alias("term")).agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
     """An inverted index: each ``term`` with its ``idf`` among the licences and its ``weights`` in unit vectors."""
     listed = [(name, text) for name, texts in templates.items() for text in texts]
-    columns = {"template": range(len(listed)), "declared": [name for name, _ in listed], "text": [text for _, text in listed]}
-    table = spark.createDataFrame(pa.table(columns), "template long, declared string, text string")
+    numbered = [{"template": number, "declared": name, "text": text} for number, (name, text) in enumerate(listed)]
+    table = spark.createDataFrame(pa.Table.from_pylist(numbered))
     licences_with_term = F.size(F.collect_set("declared").over(Window.partitionBy("term")))
     weight = F.col("tf") * F.col("idf")
     unit_weight = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
@@ -127,7 +128,8 @@ def _best_templates(passages: DataFrame, index: DataFrame) -> DataFrame:
 def _inherited(files: DataFrame) -> DataFrame:
     """For each ``folder`` at or below a licence file, the nearest ``license_file`` and its licence, ``inherited``."""
     choice = F.struct(F.isnull("declared"), F.col("declared") == RESERVED, -F.col("similarity"), "path", "declared")
-    governing = files.where("is_license_file").groupBy(F.col("folder").alias("ancestor")).agg(F.min(choice).alias("file"))
+    by_folder = files.where("is_license_file").groupBy(F.col("folder").alias("ancestor"))
+    governing = by_folder.agg(F.min(choice).alias("file"))
     lineage = F.transform(F.sequence(F.lit(0), F.size("folder")), lambda depth: F.slice("folder", 1, depth))
     ancestors = files.select("folder").dropna().distinct().withColumn("ancestor", F.explode(lineage))
     nearest = F.max_by("file", F.size("ancestor")).alias("file")

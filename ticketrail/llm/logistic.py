@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+
 _REMEMBERED_STEPS = 10
 
 
@@ -55,7 +57,7 @@ def fit_weights(examples: DataFrame, slots: int, penalty: float, max_steps: int)
     return minimise(objective, np.zeros(slots + 1), max_steps)
 
 
-def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, max_steps: int) -> np.ndarray:
+def minimise(objective: Objective, point: np.ndarray, max_steps: int) -> np.ndarray:
     """L-BFGS with backtracking, for a strictly convex ``objective`` that returns its value and gradient."""
     value, gradient = objective(point)
     history = deque(maxlen=_REMEMBERED_STEPS)

@@ -10,8 +10,8 @@ the least spread worth noticing; then constant coordinates and masses of equal p
 """
 
 import math
-from functools import reduce
-from operator import add
+from collections.abc import Callable
+from functools import partial
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,7 +52,8 @@ def fit_mcd(points: DataFrame, dimensions: int, *, support: float, min_points: i
     medians = F.array(*(F.median(F.rint(F.col("point")[axis] * 4)) / 4 for axis in range(dimensions)))
     identity = F.lit([float(row == col) for row, col in _triangle(dimensions)])
     started = points.groupBy("cohort").agg(F.count("*").alias("size"), medians.alias("centre"))
-    estimates = pin(started.where(F.col("size") >= min_points).withColumns({"whitener": identity, "volume": F.lit(math.inf)}))
+    started = started.withColumns({"whitener": identity, "volume": F.lit(math.inf)})
+    estimates = pin(started.where(F.col("size") >= min_points))
     cohorts = estimates.count()
 
     def refit(chosen: Column, share: float) -> DataFrame:
@@ -101,36 +102,34 @@ def _shells(placed: DataFrame, dimensions: int) -> DataFrame:
     )
 
 
-def _factorise(moments: DataFrame, dimensions: int, share: float) -> DataFrame:
-    """``centre``, ``whitener`` and the log-determinant ``volume``, from the moments of the closest ``share``."""
-    # Trimming shrinks a normal covariance by a known factor, which is undone here.
+def _inflation(share: float, dimensions: int) -> float:
+    """The factor by which a normal covariance shrinks when only the closest ``share`` of the points is kept."""
     variance = 2 / (9 * (dimensions + 2))
     edge = math.cbrt(chi_squared_quantile(share, dimensions) / (dimensions + 2))
-    inflation = share / NormalDist(1 - variance, math.sqrt(variance)).cdf(edge)
-    triangle = _triangle(dimensions)
-    covariance = (
-        f"{inflation}D * (sum_{row}_{col} / n - sum_{row} * sum_{col} / n / n) + {int(row == col)}" for row, col in triangle
-    )
-    state = moments.selectExpr(
-        "cohort",
-        "before",
-        f"array({', '.join(f'sum_{axis} / n' for axis in range(dimensions))}) AS centre",
-        f"array({', '.join(covariance)}) AS matrix",
-        f"array({', '.join(f'{int(row == col)}D' for row, col in triangle)}) AS whitener",
-    )
+    return share / NormalDist(1 - variance, math.sqrt(variance)).cdf(edge)
+
+
+def _factorise(moments: DataFrame, dimensions: int, share: float) -> DataFrame:
+    """``centre``, ``whitener`` and the log-determinant ``volume``, from the moments of the closest ``share``."""
+
+    def matrix(entry: Callable[[int, int], str]) -> Column:
+        return F.expr(f"array({', '.join(entry(row, col) for row, col in _triangle(dimensions))})")
+
+    def covariance(row: int, col: int) -> str:
+        spread = f"sum_{row}_{col} / n - sum_{row} * sum_{col} / n / n"
+        return f"{_inflation(share, dimensions)}D * ({spread}) + {int(row == col)}"
+
+    def eliminated(name: str, pivot: int, row: int, col: int) -> str:
+        own, above = (f"{name}[{_at(max(at, col), min(at, col))}]" for at in (row, pivot))
+        is_touched = row > pivot and (col > pivot if name == "reduced" else col <= pivot)
+        return f"{own} - reduced[{_at(row, pivot)}] / reduced[{_at(pivot, pivot)}] * {above}" if is_touched else own
 
+    centre = F.array(*(F.col(f"sum_{axis}") / F.col("n") for axis in range(dimensions)))
+    identity = matrix(lambda row, col: f"{int(row == col)}D")
+    state = moments.withColumns({"centre": centre, "reduced": matrix(covariance), "whitener": identity})
     # Gaussian elimination leaves the pivots on the diagonal, and turns the identity into the inverse factor.
     for pivot in range(dimensions - 1):
-        factor = {row: f"matrix[{_at(row, pivot)}] / matrix[{_at(pivot, pivot)}]" for row in range(dimensions)}
-        matrix = (
-            f"matrix[{_at(row, col)}]" + (f" - {factor[row]} * matrix[{_at(col, pivot)}]" if col > pivot else "")
-            for row, col in triangle
-        )
-        whitener = (
-            f"whitener[{_at(row, col)}]" + (f" - {factor[row]} * whitener[{_at(pivot, col)}]" if row > pivot >= col else "")
-            for row, col in triangle
-        )
-        state = state.withColumns({"matrix": F.expr(f"array({', '.join(matrix)})"), "whitener": F.expr(f"array({', '.join(whitener)})")})
-    scaled = (f"whitener[{_at(row, col)}] / sqrt(matrix[{_at(row, row)}])" for row, col in triangle)
-    volume = reduce(add, (F.log(F.col("matrix")[_at(axis, axis)]) for axis in range(dimensions)))
-    return state.select("cohort", "before", "centre", F.expr(f"array({', '.join(scaled)}) AS whitener"), volume.alias("volume"))
+        state = state.withColumns({name: matrix(partial(eliminated, name, pivot)) for name in ("reduced", "whitener")})
+    scaled = matrix(lambda row, col: f"whitener[{_at(row, col)}] / sqrt(reduced[{_at(row, row)}])")
+    volume = sum(F.log(F.col("reduced")[_at(axis, axis)]) for axis in range(dimensions))
+    return state.select("cohort", "before", "centre", scaled.alias("whitener"), volume.alias("volume"))

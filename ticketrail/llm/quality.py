@@ -4,13 +4,13 @@ What is usual differs by language and source, so each such cohort gets its own r
 documents' statistics. Everything here is a Spark SQL expression, and no text is shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.errors import SettingError
-from ticketrail.llm.frames import column, columns_except, text_of, with_fields
+from ticketrail.llm.frames import boxed, columns_except, let, text_of, with_fields
 from ticketrail.llm.mcd import broadcast_estimates, chi_squared_quantile, fit_mcd, squared_distance
 from ticketrail.storage.workspace import pin
 
@@ -58,9 +58,9 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     def split(content: Column) -> Column:
         words = F.regexp_extract_all(content, F.lit(f"[^{_BLANKS}]+"), 0)
         lines = F.filter(F.split(content, "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")) != "")
-        return _let(words, lambda own_words: _let(lines, lambda own_lines: measure(content, own_words, own_lines)))
+        return let(words, lambda own_words: let(lines, lambda own_lines: measure(content, own_words, own_lines)))
 
-    return with_fields(docs, _let(text_of(text), split))
+    return with_fields(docs, let(text_of(text), split))
 
 
 def judge_quality(
@@ -87,11 +87,8 @@ def judge_quality(
     """
     if not (0.5 <= support < 1 and 0 < quantile < 1 and min_words > 0):
         raise SettingError("support must be from 0.5 to below 1, quantile between 0 and 1, and min_words positive")
-    texts = docs.select(
-        F.struct(*map(column, docs.columns)).alias("row"),
-        F.array(*(column(name).cast("string") for name in cohort)).cast("array<string>").alias("labels"),
-        column(text).alias("text"),
-    )
+    labels = F.array(*(F.col("row")[name].cast("string") for name in cohort)).cast("array<string>")
+    texts = boxed(docs, text).withColumn("labels", labels)
     measured = text_statistics(texts)
     statistics = measured.columns[len(texts.columns) :]
     others = docs.select(*columns_except(docs, text, *statistics, "base_failed", "distance", "kept")).columns
@@ -122,18 +119,13 @@ def judge_quality(
     return judged.select("row.*", "base_failed", distance, (~F.col("base_failed") & is_usual).alias("kept"))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where ``body`` uses it inside a loop."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """Sorting the windows puts equal ones side by side; the positions that they cover are then counted."""
     count = F.size(words) - (_REPEAT_WIDTH - 1)
     shifted = [F.slice(words, 1 + shift, count).alias(f"word{shift}") for shift in range(_REPEAT_WIDTH)]
     # The hash only makes comparisons quick. The words decide.
     windows = F.transform(
-        F.arrays_zip(*shifted), lambda words, at: F.struct(F.hash(words).alias("hash"), words.alias("words"), at.alias("at"))
+        F.arrays_zip(*shifted), lambda own, at: F.struct(F.hash(own).alias("hash"), own.alias("words"), at.alias("at"))
     )
 
     def covered(ordered: Column) -> Column:
@@ -147,4 +139,4 @@ def _repeated_words(words: Column) -> Column:
         twins = F.filter(F.sequence(F.lit(1), count - 1), follows_twin)
         return F.size(F.array_distinct(F.flatten(F.transform(twins, positions))))
 
-    return F.when(count > 1, _let(F.sort_array(windows), covered)).otherwise(0)
+    return F.when(count > 1, let(F.sort_array(windows), covered)).otherwise(0)

@@ -32,7 +32,7 @@ def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(FolderSource(spark, str(source)).path(name)))
 
 
-def document_languages(spark: SparkSession, source: str, folds: int = 5) -> DataFrame:
+def document_languages(spark: SparkSession, source: str, *, folds: int = 5) -> DataFrame:
     """Predict each document's language with a model that has not seen the ``held_out`` one of the ``folds``."""
     docs = read_corpus_table(spark, source, "documents")
     docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % folds == 0)
@@ -40,7 +40,7 @@ def document_languages(spark: SparkSession, source: str, folds: int = 5) -> Data
     return predicted.select("doc_id", "held_out", "lang_pred", "score", F.size("segments").alias("n_segments"))
 
 
-def document_shards(spark: SparkSession, source: str, shards: int = 8) -> DataFrame:
+def document_shards(spark: SparkSession, source: str, *, shards: int = 8) -> DataFrame:
     """A manifest of the documents in ``shards`` shards by key, and of where they would be with one shard more."""
     content = F.coalesce("text", F.lit(""))
     manifest = read_corpus_table(spark, source, "documents").select(
@@ -53,14 +53,14 @@ def document_shards(spark: SparkSession, source: str, shards: int = 8) -> DataFr
     return sharded.withColumn("grown_shard", shard_of(F.col("doc_id"), shards + 1))
 
 
-def page_url_verdicts(spark: SparkSession, source: str, labelled_urls: str | None = None) -> DataFrame:
+def page_url_verdicts(spark: SparkSession, source: str, *, labelled_urls: str | None = None) -> DataFrame:
     """Allow or block each page's URL. The model learns from the Parquet table ``labelled_urls``, or a starter table."""
     weights = fit_url_model(spark.read.parquet(labelled_urls) if labelled_urls else starter_urls(spark))
     judged = filter_urls(read_corpus_table(spark, source, "pages"), weights, SITE_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "risk")
 
 
-def document_components(spark: SparkSession, source: str, width: int = 4, threshold: float = 0.85) -> DataFrame:
+def document_components(spark: SparkSession, source: str, *, width: int = 4, threshold: float = 0.85) -> DataFrame:
     """Group the documents that are linked, however indirectly, by the similarity of their word shingles."""
     return near_duplicate_groups(read_corpus_table(spark, source, "documents"), width=width, threshold=threshold)
 
@@ -97,7 +97,7 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
     return judge_quality(docs).select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
-def document_tokens(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
+def document_tokens(spark: SparkSession, source: str, *, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document with the ``tokenizer`` file, and give checksums of both results."""
     codec = WordCodec(spark, tokenizer or tokenizer_file(TOKENIZER))
     encoded = codec.encode(read_corpus_table(spark, source, "documents").select("doc_id", "text"))

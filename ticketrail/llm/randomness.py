@@ -63,8 +63,8 @@ def symbol_uniformity(token: str, encoding: str) -> Deviation:
 def class_uniformity(token: str, encoding: str) -> Deviation:
     """Pearson's chi-squared over digits, signs, and the vowels and consonants of each case."""
     counts, share = Counter(token.translate(_CLASSES)), len(token) / len(ALPHABETS[encoding])
-    sizes = _CLASS_SIZES[encoding]
-    return Deviation(sum((counts[name] - size * share) ** 2 / (size * share) for name, size in sizes.items()), len(sizes) - 1)
+    expected = {name: size * share for name, size in _CLASS_SIZES[encoding].items()}
+    return Deviation(sum((counts[name] - mean) ** 2 / mean for name, mean in expected.items()), len(expected) - 1)
 
 
 def runs(token: str, encoding: str) -> Deviation:
@@ -81,9 +81,12 @@ def serial_correlation(token: str, encoding: str) -> Deviation:
     return Deviation((12 * products / (size**2 - 1)) ** 2 / (len(token) - 1))
 
 
+BATTERY = (symbol_uniformity, class_uniformity, runs, serial_correlation)
+
+
 def p_value(token: str, encoding: str) -> float:
     """The chance that a written token of this length does as well as ``token`` on all tests together."""
-    results = [test(token, encoding) for test in (symbol_uniformity, class_uniformity, runs, serial_correlation)]
+    results = [test(token, encoding) for test in BATTERY]
     statistic, freedom = map(sum, zip(*results))
     # Patnaik's approximation: a noncentral chi-squared is nearly a stretched central one.
     excess = WRITTEN_EXCESS * len(token)

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from ticketrail.llm.frames import column, text_of, with_fields
 from ticketrail.llm.randomness import infer_encoding, p_value
@@ -30,7 +31,8 @@ _TOKEN = "[A-Za-z0-9+/_-]{20,}"
 # P-values are rounded up to a grid of this many grades per halving, which bounds their histogram.
 _GRADES_PER_HALVING = 8
 _BEST_GRADE = 60 * _GRADES_PER_HALVING
-_FINDING = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "stratum": pa.string(), "grade": pa.int32()})
+_TESTED = pa.struct({"stratum": pa.string(), "grade": pa.int32()})
+_SUSPECTS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), *_TESTED]))
 
 
 def scan_secrets(docs: DataFrame, text: str = "text", *, false_discovery_rate: float = 0.05) -> DataFrame:
@@ -67,13 +69,13 @@ def _secrets(docs: DataFrame, text: str, false_discovery_rate: float) -> Column:
         found = [[match[0] for match in matches] for matches in _matches(texts, _TOKEN)]
         return pa.array(found, pa.list_(pa.string()))
 
-    @F.arrow_udf("stratum string, grade int")
+    @F.arrow_udf(from_arrow_type(_TESTED))
     def test_tokens(tokens: pa.Array) -> pa.Array:
-        return pa.array(list(map(_test, tokens.to_pylist())), pa.struct(list(_FINDING)[-2:]))
+        return pa.array(list(map(_test, tokens.to_pylist())), _TESTED)
 
-    @F.arrow_udf("array<struct<kind: string, start: long, end: long, stratum: string, grade: int>>")
+    @F.arrow_udf(from_arrow_type(_SUSPECTS))
     def find_suspects(texts: pa.Array) -> pa.Array:
-        return pa.array(list(_suspects(texts)), pa.list_(_FINDING))
+        return pa.array(list(_suspects(texts)), _SUSPECTS)
 
     tokens = docs.select(F.explode(long_tokens(text_of(text))).alias("token")).distinct()
     tested = with_fields(tokens, test_tokens("token")).where("stratum IS NOT NULL")
@@ -83,7 +85,8 @@ def _secrets(docs: DataFrame, text: str, false_discovery_rate: float) -> Column:
         discovered = [(suspect["stratum"] == name) & (suspect["grade"] >= least) for name, least in cut_offs.items()]
         return F.array_contains(F.array(suspect["kind"] != RANDOM, *discovered), True)
 
-    return F.transform(F.filter(find_suspects(text_of(text)), is_secret), lambda secret: secret.dropFields("stratum", "grade"))
+    secrets = F.filter(find_suspects(text_of(text)), is_secret)
+    return F.transform(secrets, lambda secret: secret.dropFields("stratum", "grade"))
 
 
 def _matches(texts: pa.Array, pattern: str) -> Iterator[list[re.Match]]:

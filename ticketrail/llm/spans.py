@@ -23,7 +23,7 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
 
     @F.arrow_udf("string")
     def edit_texts(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        return pa.array((edit(text.as_py(), own.as_py()) for text, own in zip(texts, cuts)), pa.string(), size=len(texts))
+        return pa.array(list(map(edit, texts.to_pylist(), cuts.to_pylist())), pa.string())
 
     # Texts without spans, which are nearly all, never leave the JVM.
     affected = F.size(spans) > 0

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.errors import SettingError
-from ticketrail.llm.frames import column, text_of, with_fields
+from ticketrail.llm.frames import column, let, text_of, with_fields
 from ticketrail.llm.logistic import fit_weights, margin, probability
 from ticketrail.storage.workspace import pin
 
@@ -95,8 +95,8 @@ def filter_urls(
 
     ranked = sorted(rules, key=lambda rule: (-len(rule.site), rule.verdict != BLOCK))
     rule = F.coalesce(*(F.when(fits(rule), rule.site) for rule in ranked), F.lit(None).cast("string"))
-    with_grams = with_fields(parsed, F.struct(rule.alias("rule"), gram_features(host, path, len(weights) - 1).alias("risk")))
-    judged = with_grams.withColumn("risk", F.round(probability(margin(F.col("risk"), weights)), 6))
+    log_odds = let(gram_features(host, path, len(weights) - 1), lambda features: margin(features, weights))
+    judged = with_fields(parsed, F.struct(rule.alias("rule"), F.round(probability(log_odds), 6).alias("risk")))
     by_rule = F.col("rule").isin([rule.site for rule in rules if rule.verdict == BLOCK])
     blocked = F.when(F.col("rule").isNull(), F.col("risk") > max_risk).otherwise(by_rule)
     return judged.withColumn("verdict", F.when(blocked, BLOCK).otherwise(ALLOW))
