@@ -131,9 +131,10 @@ def test_repair_messages_end_the_drift_and_leave_later_changes_in_force(spark, t
 
 
 def test_a_repair_that_would_outrank_a_later_change_is_withheld(spark, tmp_path):
-    log = [event("u", 1, None, NOON.replace(month=4), quantity=77), event("u", 2, 50, NOON.replace(month=4), quantity=77)]
+    log = [event("u", key, lsn, NOON.replace(month=4), quantity=77) for key, lsn in [(1, None), (2, 50)]]
     orders = [{"id": key, "quantity": 2} for key in (1, 2)]
-    planned = reconciliation_repair(spark, write_tables(tmp_path / "in", order_messages=messages(log), food_orders=orders), tmp_path)
+    source = write_tables(tmp_path / "in", order_messages=messages(log), food_orders=orders)
+    planned = reconciliation_repair(spark, source, tmp_path)
     assert rows(planned.select("order_id", "withheld")) == [(1, True), (2, False)]
     replica = SourceReplica(spark, tmp_path / "copy").run_to_end(parquet_stream(spark, f"{tmp_path}/repair_messages"))
     assert rows(replica.copies["orders"].read().select("id", "quantity")) == [(2, 2)]
@@ -151,7 +152,8 @@ def test_a_published_snapshot_streams_as_it_is(spark, odd_source, tmp_path):
 
 def test_a_key_stays_in_its_partition_and_offsets_keep_rising(spark, tmp_path):
     topics, orders = TopicFolder(spark, str(tmp_path)), spark.range(40)
-    for lsn, events in enumerate([row_events(orders, "r"), row_events(orders.limit(0), "c"), diff_events(orders, orders.limit(0))]):
+    nothing = orders.limit(0)
+    for lsn, events in enumerate([row_events(orders, "r"), row_events(nothing, "c"), diff_events(orders, nothing)]):
         topics.send(encode_messages(events, "orders", lsn))
     sent = topics.read().orderBy("msg_offset").collect()
     assert len({row.msg_offset for row in sent}) == 120 and {row.msg_partition for row in sent} == {0, 1, 2}

@@ -64,7 +64,8 @@ def test_a_category_is_guessed_from_the_description_alone(spark, tmp_path):
 
 def test_every_one_of_very_many_categories_can_be_predicted(spark, tmp_path):
     restaurants = [(key, "a", f"kitchen {key}") for key in range(520)]
-    orders = [(key, None, key % 520, None, 1, f"hot dish{key % 520}", NOON if key < 1500 else LATER) for key in range(2020)]
+    times = [NOON] * 1500 + [LATER] * 520
+    orders = [(key, None, key % 520, None, 1, f"hot dish{key % 520}", at) for key, at in enumerate(times)]
     guessed = category_from_description(spark, write_tables(tmp_path, food_orders=orders, restaurants=restaurants))
     assert guessed.where("category = predicted_category").count() == 520
 
@@ -131,7 +132,8 @@ def test_recommendations_equal_the_scores_over_all_links(spark, tmp_path):
         best = sorted(scores, key=lambda other: (-round(scores[other], 12), other))[:5]
         expected += [(who, place, other, scores[other]) for place, other in enumerate(best, 1)]
 
-    orders = [(100 * who + at, who, place, None, 1, None, NOON) for who in visits for at, place in enumerate(visits[who])]
+    pairs = [(who, place) for who in visits for place in visits[who]]
+    orders = [(key, who, place, None, 1, None, NOON) for key, (who, place) in enumerate(pairs)]
     names = [(key, "x") for key in range(60)]
     source = write_tables(tmp_path, food_orders=orders, customers=names, restaurants=names)
     assert_same_rows(restaurant_recommendations(spark, source, first_depth=3), expected)

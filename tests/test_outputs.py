@@ -213,7 +213,8 @@ def test_erasure_gives_no_receipt_while_an_earlier_version_names_the_customer(sp
     log = messages([event("c", 1, 1, customer_id=5, description="gate code")])
     customer_erasure(spark, write_tables(tmp_path / "in", order_messages=log), tmp_path)
     (earlier,) = tmp_path.glob("cleaned_order_changes/*/*")
-    source = write_tables(tmp_path / "in", order_messages=log, dimension_messages=messages([event("d", 5, 9)], "customers"))
+    accounts = messages([event("d", 5, 9)], "customers")
+    source = write_tables(tmp_path / "in", order_messages=log, dimension_messages=accounts)
     with pytest.raises(FileExistsError, match=earlier.name):
         customer_erasure(spark, source, tmp_path)
     shutil.rmtree(earlier)

@@ -75,7 +75,8 @@ def test_lines_without_log_positions_give_one_result_for_any_batching(spark, tmp
     (tmp_path / "lines").mkdir()
     stream = json_lines_stream(spark, str(tmp_path / "lines"))
     stepwise, at_once = (SourceReplica(spark, tmp_path / name) for name in ("stepwise", "at_once"))
-    for name, text in [("b", line("c", 1, 5) + line("c", 2, 5)), ("a", line("d", 1, 5) + line("u", 2, 9) + line("u", 2, 1))]:
+    files = {"b": line("c", 1, 5) + line("c", 2, 5), "a": line("d", 1, 5) + line("u", 2, 9) + line("u", 2, 1)}
+    for name, text in files.items():
         (tmp_path / "lines" / name).write_text(text)
         stepwise.run_to_end(stream)
     for job in (stepwise, at_once.run_to_end(stream)):

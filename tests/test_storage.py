@@ -13,7 +13,14 @@ from ticketrail.operators.joins import key_ranges
 from ticketrail.schemas import BOOLEAN, LONG, POSITION, record
 from ticketrail.storage.files import Files
 from ticketrail.storage.keyed import CounterTable, KeyedTable, ReplicaTable
-from ticketrail.storage.tables import VERSIONS_PER_FOLDER, AppendTable, PartitionedTable, Segment, SnapshotTable, publish
+from ticketrail.storage.tables import (
+    VERSIONS_PER_FOLDER,
+    AppendTable,
+    PartitionedTable,
+    Segment,
+    SnapshotTable,
+    publish,
+)
 from ticketrail.storage.workspace import pin, shared_folder
 
 ENTRY = record(key=LONG, value=LONG)

@@ -225,7 +225,8 @@ def test_added_fields_are_backfilled_before_readers_see_them(spark, tmp_path, fe
     first = [event("c", 1, 1, channel="app", pickup={"counter": 4}), event("c", 2, 2, channel="app"), event("d", 3, 9)]
     feed(EvolvingOrders(spark, root), *first, event("u", 2, 3, channel=7, pickup="door"))
     assert "channel" not in EvolvingOrders.in_use(spark, root).orders.read().columns
-    wide = feed(EvolvingOrders(spark, root, fields).widen(), event("c", 3, 4), event("c", 4, 5, pickup={"counter": "x"}))
-    orders = EvolvingOrders.in_use(spark, root).orders.read()
-    assert rows(orders.select("order_id", "channel", "pickup_counter")) == [(1, "app", 4), (2, "7", None), (4, None, None)]
+    wide = EvolvingOrders(spark, root, fields).widen()
+    feed(wide, event("c", 3, 4), event("c", 4, 5, pickup={"counter": "x"}))
+    orders = EvolvingOrders.in_use(spark, root).orders.read().select("order_id", "channel", "pickup_counter")
+    assert rows(orders) == [(1, "app", 4), (2, "7", None), (4, None, None)]
     assert wide.lake.bronze.read().count() == 6

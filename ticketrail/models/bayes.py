@@ -42,7 +42,8 @@ class NaiveBayes:
             F.expr("sum(examples) FILTER (WHERE term IS NOT NULL) AS label_total"),
         )
         terms = seen.groupBy("term").agg(F.sum("examples").alias("term_total"))
-        lift = F.col("examples") / F.col("label_total") / (F.col("term_total") / seen.select(F.sum("examples")).scalar())
+        overall_share = F.col("term_total") / seen.select(F.sum("examples")).scalar()
+        lift = F.col("examples") / F.col("label_total") / overall_share
         weight = (_UNIT * F.log1p(lift * OWN_SHARE / (1 - OWN_SHARE))).cast("long").alias("weight")
         weighed = join_summary(join_summary(seen, labels, "label"), terms, "term")
         weights = pin(weighed.select("term", "label", "prior", weight))
@@ -50,5 +51,5 @@ class NaiveBayes:
 
         evidence = rows.select(*identity, F.explode("terms").alias("term")).join(weights, "term").drop("term")
         fallback = rows.select(*identity, F.lit(commonest).cast("string"), F.lit(its_prior), F.lit(0))
-        scores = evidence.union(fallback).groupBy(*identity, "label").agg((F.max("prior") + F.sum("weight")).alias("score"))
+        scores = evidence.union(fallback).groupBy(*identity, "label").agg(F.expr("max(prior) + sum(weight) AS score"))
         return scores.groupBy(*identity).agg(F.min(F.struct(-F.col("score"), "label"))["label"].alias("label"))

@@ -96,7 +96,8 @@ def _links(orders: DataFrame) -> DataFrame:
     strengths = pin(switches.groupBy("voter", "restaurant_id").agg(F.count_distinct("customer_id").alias("customers")))
     totals = strengths.groupBy("voter").agg(F.sum("customers").alias("total"))
     listed = scan_in_order(strengths, ["voter"], [F.desc("customers"), "restaurant_id"], depth=running_sum(F.lit(1)))
-    return pin(join_summary(listed, totals, "voter").selectExpr("voter", "restaurant_id", "depth", "customers / total AS vote"))
+    shares = join_summary(listed, totals, "voter")
+    return pin(shares.selectExpr("voter", "restaurant_id", "depth", "customers / total AS vote"))
 
 
 def _contenders(tried: DataFrame, links: DataFrame, popular: DataFrame, depth: int, size: int) -> DataFrame:
@@ -109,7 +110,8 @@ def _contenders(tried: DataFrame, links: DataFrame, popular: DataFrame, depth: i
     unread = reached.where(F.col("depth") > depth).groupBy("customer_id").agg(F.sum("vote").alias("unread"))
     votes = reached.where(F.col("depth") <= depth).select(*_PAIR, "vote")
     seen = union_all([votes, _popular_candidates(tried, popular, size), tried.withColumn("tried", F.lit(True))])
-    untried = seen.groupBy(*_PAIR).agg(F.sum("vote").alias("votes"), F.max("tried").alias("tried")).where("tried IS NULL")
+    summed = seen.groupBy(*_PAIR).agg(F.sum("vote").alias("votes"), F.max("tried").alias("tried"))
+    untried = summed.where("tried IS NULL")
     scored = pin(untried.join(popular, "restaurant_id").withColumn("score", F.expr("coalesce(votes, 0) + popularity")))
 
     def last_of_best(measure: str) -> DataFrame:

@@ -145,5 +145,5 @@ def decide_load(checked: DataFrame, existing: DataFrame, parents: Mapping[str, D
         .when(F.col("orphaned"), "missing_parent")
         .otherwise(LOADED)
     )
-    compared = join_summary(checked, firsts, "id", "left").join(existing.selectExpr("id", "true AS taken"), "id", "left")
-    return compared.withColumn("status", status)
+    taken = existing.selectExpr("id", "true AS taken")
+    return join_summary(checked, firsts, "id", "left").join(taken, "id", "left").withColumn("status", status)

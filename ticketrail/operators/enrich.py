@@ -1,6 +1,6 @@
 """Turning orders, which hold ids, into documents, which also hold names."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -59,9 +59,9 @@ def enrich(orders: DataFrame, tables: TableSource, how: str = "left") -> DataFra
     return orders
 
 
-def enrich_batch(orders: DataFrame, tables: TableSource) -> DataFrame:
+def enrich_batch(orders: DataFrame, tables: TableSource, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
     """Like :func:`enrich`, for a micro-batch. Of a large dimension, only the rows that the batch names are shuffled."""
-    lookups = {dimension.key: dimension.lookup(tables) for dimension in DIMENSIONS}
+    lookups = {dimension.key: dimension.lookup(tables) for dimension in dimensions}
     if large := [key for key, lookup in lookups.items() if not is_small(lookup)]:
         orders = pin(orders)
         size = orders.count()

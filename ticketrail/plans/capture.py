@@ -37,7 +37,9 @@ def initial_snapshot_publish(
     return sent.select("topic", "row_id", "msg_key", F.col("msg_value").cast("string"))
 
 
-def snapshot_messages(tables: TableSource, copies: Mapping[str, str], lsn: int, prefix: str = TOPIC_PREFIX) -> DataFrame:
+def snapshot_messages(
+    tables: TableSource, copies: Mapping[str, str], lsn: int, prefix: str = TOPIC_PREFIX
+) -> DataFrame:
     """A snapshot message for each row of the ``copies``, which map source tables to their names in ``tables``."""
     return union_all(
         encode_messages(row_events(tables.read(copy), "r"), name, lsn, prefix) for name, copy in copies.items()

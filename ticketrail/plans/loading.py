@@ -82,7 +82,8 @@ def staged_database_load(spark: SparkSession, source: str, out: str | None = Non
         carry_out(last + 1)
         return ledger.read().select("row_id", "target_table", "status", "id")
 
-    return union_all(report for wave in _LOAD_ORDER for report in side_by_side(spark, *(partial(load, n) for n in wave)))
+    waves = [side_by_side(spark, *(partial(load, name) for name in wave)) for wave in _LOAD_ORDER]
+    return union_all(report for reports in waves for report in reports)
 
 
 def primary_key_violations(spark: SparkSession, source: str) -> DataFrame:

@@ -25,10 +25,11 @@ def truncate_event_replay(spark: SparkSession, source: str, out: str | None = No
     one after an order's last change. The state under ``out`` keeps the truncates' positions, and a later run
     continues from it, so an older change that arrives after a truncate revives nothing.
     """
-    state = SnapshotTable(spark, f"{output_folder(spark, out)}/truncated_order_state", record(*_STATE, truncate=POSITION))
+    out = output_folder(spark, out)
+    state = SnapshotTable(spark, f"{out}/truncated_order_state", record(*_STATE, truncate=POSITION))
     is_truncate = F.col("op") == TRUNCATE_OP
-    events = with_order_time(order_events(read_order_messages(spark, source))).where(is_change("order_id") | is_truncate)
-    logged = events.withColumns(
+    events = with_order_time(order_events(read_order_messages(spark, source)))
+    logged = events.where(is_change("order_id") | is_truncate).withColumns(
         {
             "order_id": F.when(~is_truncate, F.col("order_id")),
             "position": log_position(),
@@ -47,4 +48,5 @@ def truncate_event_replay(spark: SparkSession, source: str, out: str | None = No
 
     stored = state.overwrite(judged.withColumns({name: if_live(name) for name in ORDER_FIELDS}))
     truncate_lsn = F.when(~F.col("is_deleted"), F.col("truncate.lsn")).alias("truncate_lsn")
-    return stored.dropna(subset="order_id").select("order_id", status.alias("status"), "position.lsn", truncate_lsn, *ORDER_FIELDS)
+    orders = stored.dropna(subset="order_id")
+    return orders.select("order_id", status.alias("status"), "position.lsn", truncate_lsn, *ORDER_FIELDS)

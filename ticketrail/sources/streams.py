@@ -94,7 +94,7 @@ def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_in_batches(tables: FolderSource, scratch: str, batches: int) -> DataFrame:
-    """The order topic in about ``batches`` micro-batches. One that is a single file is first dealt out in ``scratch``."""
+    """The order topic in about ``batches`` micro-batches. A single file is first dealt out in ``scratch``."""
     path, messages = tables.path("order_messages"), tables.read("order_messages")
     if Files(tables.spark, path).is_file(path):
         replay = SnapshotTable(tables.spark, f"{scratch}/replay", partition_by=["share"])

@@ -36,7 +36,10 @@ class _MergedOnRead(Table, ABC):
         super().__init__(spark, path, stored)
         self.key = list(key)
         self.columns = stored.names
-        self._size = lru_cache(4 * self.max_segments)(lambda segment: self._files.size(self.folder(segment)))
+        # A segment never changes, so it is measured and listed only once.
+        remembered = lru_cache(4 * self.max_segments)
+        self._size = remembered(lambda segment: self._files.size(self.folder(segment)))
+        self._block_folders = remembered(self._list_blocks)
 
     @abstractmethod
     def _fold(self, rows: DataFrame) -> DataFrame:
@@ -120,9 +123,13 @@ class _MergedOnRead(Table, ABC):
         """The folders of ``segment`` that can hold any of ``keys``; ``max_blocks`` at most."""
         if not segment.blocks:
             return [self.folder(segment)]
-        wanted = {str(block) for (block,) in keys.select(self._block(segment.blocks)).distinct().collect()}
-        written = self._files.glob(self.folder(segment), f"{BLOCK}=*")
-        return [folder for folder in written if folder.rpartition("=")[2] in wanted]
+        written = self._block_folders(segment)
+        wanted = keys.select(self._block(segment.blocks)).distinct().collect()
+        return [written[block] for (block,) in wanted if block in written]
+
+    def _list_blocks(self, segment: Segment) -> dict[int, str]:
+        folders = self._files.glob(self.folder(segment), f"{BLOCK}=*")
+        return {int(folder.rpartition("=")[2]): folder for folder in folders}
 
 
 class KeyedTable(_MergedOnRead):

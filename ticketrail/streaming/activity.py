@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketrail.functions.times import MICROS_PER_MILLI, MICROS_PER_MINUTE, floor_div, from_micros, to_micros
-from ticketrail.operators.enrich import RESTAURANTS
+from ticketrail.operators.enrich import RESTAURANTS, enrich_batch
 from ticketrail.schemas import LONG, TEXT, TIME, record, subset
 from ticketrail.sources.streams import table_stream
 from ticketrail.sources.tables import TableSource, open_source
@@ -44,7 +44,7 @@ class OrderVolume(ChangeDeduplicator):
         self.windows = CounterTable(spark, f"{self.root}/order_volume", schema, ["window_start", "category"])
 
     def label(self, changes: DataFrame) -> DataFrame:
-        return RESTAURANTS.attach(changes, self.tables)
+        return enrich_batch(changes, self.tables, [RESTAURANTS])
 
     def process(self, batch: DataFrame, version: int) -> None:
         amounts = (

@@ -58,7 +58,8 @@ class EvolvingOrders(BronzeIngest):
         if self.in_use(self.spark, self.root).added != self.added:
             if (landed := self.lake.bronze.version()) != self.orders.version():
                 self._apply(bronze_messages(self.lake.bronze.read()), landed)
-            self.shapes.overwrite(self.spark.range(1, numPartitions=1).withColumn("added_fields", F.lit(self.added_fields)))
+            one_row = self.spark.range(1, numPartitions=1)
+            self.shapes.overwrite(one_row.withColumn("added_fields", F.lit(self.added_fields)))
         return self
 
     def process(self, batch: DataFrame, version: int) -> None:

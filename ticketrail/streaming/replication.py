@@ -38,7 +38,8 @@ class SourceReplica(StreamJob):
             name = self.topics[topic]
             table = SOURCE_TABLES[name]
             parsed = parse_envelope(spread(batch.where(F.col("topic") == topic)), lean_event(table))
-            latest = last_change(only_changes(flatten_change(parsed, table), "id"), ["id"], *table.names[1:], "op", "lsn")
+            changes = only_changes(flatten_change(parsed, table), "id")
+            latest = last_change(changes, ["id"], *table.names[1:], "op", "lsn")
             self.copies[name].apply(with_order_time(latest) if name == "orders" else latest, version, recall=())
 
         present = require_topic(batch).select("topic").where(F.col("topic").isin(*self.topics)).distinct().collect()
