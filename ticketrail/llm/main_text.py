@@ -28,11 +28,8 @@ _TEXT_TAGS = {"p", "br", "h1", "h2", "h3", "h4", "b", "i", "em", "strong", "code
 _WORD_PRIOR, _LINK_WORD_PRIOR, _TEXT_TAG_PRIOR, _TAG_PRIOR = 0.9, 0.1, 0.99, 0.5
 
 
-def fit_content_model(pages: DataFrame, html: str = "html", *, max_kinds: int = 10_000) -> ContentModel:
-    """How likely each zone and kind of token is to be content, counted over all labelled ``pages``.
-
-    Pages can invent tags, so only the ``max_kinds`` commonest get a weight of their own.
-    """
+def fit_content_model(pages: DataFrame, html: str = "html") -> ContentModel:
+    """How likely each zone and kind of token is to be content, counted over all labelled ``pages``."""
 
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,8 +48,7 @@ def fit_content_model(pages: DataFrame, html: str = "html", *, max_kinds: int =
         counted.withColumn("zone", F.explode(F.array_distinct(F.array("zone", F.lit("")))))
         .groupBy("zone", "kind")
         .agg(F.sum(F.when(F.col("is_content"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("seen"))
-        .orderBy(F.desc("seen"), "zone", "kind")
-        .take(max_kinds)
+        .collect()
     )
     return {(zone, kind): (inside + _prior(zone, kind)) / (seen + 1) for zone, kind, inside, seen in totals}
 

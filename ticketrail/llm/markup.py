@@ -14,6 +14,12 @@ _INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
+_BLOCK = set(
+    "address article blockquote caption center dd details div dl dt figcaption figure h1 h2 h3 h4 h5 h6 header li "
+    "main ol p pre section summary table tbody td tfoot th thead tr ul".split()
+)
+# All other elements are of one kind, so the kinds of tokens are a few hundred whatever tags pages invent.
+_KINDS = {name: name for name in _VOID | _INLINE | _BLOCK}
 _CLOSED_BY = {
     "li": {"li"},
     "tr": {"tr"},
@@ -101,7 +107,7 @@ def _pieces(html: str, elements: list[_Element]) -> Iterator[tuple[_Element, str
     stack, open_names, done = elements[:1], Counter(), 0
 
     def tag(element: _Element, slash: str) -> tuple:
-        return element, f"<{slash}{element.name}>", "" if element.name in _INLINE else " ", 0
+        return element, f"<{slash}{_KINDS.get(element.name, 'other')}>", "" if element.name in _INLINE else " ", 0
 
     def close() -> tuple:
         open_names[stack[-1].name] -= 1
@@ -153,7 +159,7 @@ def _open(name: str, source: str, parent: _Element) -> _Element:
     return _Element(
         name,
         parent,
-        holder=parent.holder if name in _INLINE and name != "a" else name,
+        holder=parent.holder if name in _INLINE and name != "a" else _KINDS.get(name, "other"),
         is_landmark=is_landmark,
         is_named_content=bool(hints & _CONTENT_WORDS),
         is_furniture=bool(signs) or is_hidden,
