@@ -97,7 +97,7 @@ class Table:
         return f"{self._range_folder(segment.last)}/{segment.name}"
 
     def _range_folder(self, version: int) -> str:
-        return f"{self.path}/versions={version - version % VERSIONS_PER_FOLDER:010d}"
+        return f"{self.path}/versions={_range_start(version):010d}"
 
     def _complete(self, version: int, pattern: str) -> list[Segment]:
         """The complete segments that match ``pattern`` in the range that ``version`` belongs to."""
@@ -108,14 +108,16 @@ class Table:
         """Walk back through the versions below ``before``, listing only the ranges that are reached."""
         while before != 0:
             listed = [] if before is None else self._complete(before - 1, "*")
-            if not any(segment.last < before for segment in listed):
+            if not listed:
                 starts = (int(folder.rpartition("=")[2]) for folder in self._files.glob(self.path, "versions=*"))
                 ends = (start + VERSIONS_PER_FOLDER for start in starts)
                 before = max((end for end in ends if before is None or end < before), default=0)
+                continue
             for segment in sorted(listed, key=lambda s: (-s.last, s.first, -s.blocks, s.name)):
                 if segment.last < before:
                     yield segment
                     before = segment.first
+            before = min(before, _range_start(listed[0].last))
 
     def _newest(self, before: int | None) -> list[Segment]:
         """The last segment below ``before``, if any."""
@@ -267,3 +269,7 @@ def publish_all(folder: str, **tables: DataFrame) -> None:
     """Publish several ``tables`` side by side, each under its name in ``folder``."""
     spark = next(iter(tables.values())).sparkSession
     side_by_side(spark, *(partial(publish, rows, f"{folder}/{name}") for name, rows in tables.items()))
+
+
+def _range_start(version: int) -> int:
+    return version - version % VERSIONS_PER_FOLDER
