@@ -16,7 +16,7 @@ from ticketrail.streaming.job import StreamJob
 class GoldCountsJob(StreamJob):
     """Keeps one gold table on its own, remembering of each order nothing but its restaurant.
 
-    Counts are kept by restaurant id and labelled anew in each batch, so they follow renames.
+    Counts are kept by restaurant id and labelled anew whenever one of them moves, so they follow renames.
     """
 
     def __init__(self, spark: SparkSession, root: str | None, tables: TableSource, label: str):
@@ -31,8 +31,8 @@ class GoldCountsJob(StreamJob):
     def process(self, batch: DataFrame, version: int) -> None:
         changes = last_change(order_changes(spread(batch), ["restaurant_id"]), ["order_id"], "restaurant_id")
         moves = self.orders.signed(self.orders.apply(changes, version))
-        self.tallies.add(moves.withColumnRenamed("sign", "total_orders"), version)
-        self.gold.recount(RESTAURANTS.attach(self.tallies.read(), self.tables), version)
+        if not self.tallies.add(moves.withColumnRenamed("sign", "total_orders"), version).isEmpty():
+            self.gold.recount(RESTAURANTS.attach(self.tallies.read(), self.tables), version)
 
 
 def gold_orders_by_restaurant(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
