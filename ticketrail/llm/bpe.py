@@ -31,8 +31,9 @@ from ticketrail.operators.joins import MAX_BROADCAST_ROWS
 
 # Longer words stay out of the broadcast table, which bounds its size in bytes.
 MAX_COMMON_WORD_BYTES = 32
-# About this many words or ids are worked on at once.
-_SLICE_LENGTH = 2**20
+# About this many words or ids are worked on at once, out of Arrow batches of at most this size.
+_SLICE_LENGTH = 2**19
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 10 * 2**20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,7 +48,8 @@ class WordCodec:
     """Encodes and decodes exactly as the ``tokenizers`` file at ``path`` does, adding and skipping no special token.
 
     The tokenizer must either drop white space or, like byte-level BPE, begin a new word at each space.
-    Truncation and padding are off.
+    Truncation and padding are off. Unless the session has its own limit on Arrow batches, a lower one is set, since
+    encoding and decoding in one task take two Python workers.
     """
 
     def __init__(self, spark: SparkSession, path: str, common_words: int = MAX_BROADCAST_ROWS):
@@ -59,6 +61,7 @@ class WordCodec:
         self._drops_spaces = self._ids("to  \nbe") == self._ids("to") + self._ids("be")
         if not self._drops_spaces and self._ids("to be") != self._ids("to") + self._ids(" be"):
             raise SettingError(f"The tokenizer in {path} does not encode word by word")
+        spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, None) or _BATCH_BYTES)
         self._spark = spark
         self._common_words = common_words
         self._definition = share(spark, self._tokenizer.to_str())
@@ -85,7 +88,8 @@ class WordCodec:
     def decode(self, encoded: DataFrame, ids: str = "ids") -> DataFrame:
         """``encoded`` with the text ``decoded`` from its ``ids``. Null and unknown ids are skipped; none give ''."""
         vocabulary, decoder = self._tokenizer.get_vocab(), self._tokenizer.decoder
-        table = share(self._spark, pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)}))
+        numbers = pa.array(vocabulary.values(), pa.int32())
+        table = share(self._spark, pa.table({"id": numbers, "piece": list(vocabulary)}))
 
         def join_pieces(batch: pa.RecordBatch) -> list[pa.Array]:
             pieces = table.value["piece"].take(pc.index_in(batch["ids"].flatten(), table.value["id"])).combine_chunks()
@@ -196,7 +200,7 @@ def _with_ids(rows: DataFrame, common_ids: Broadcast, id_type: np.dtype) -> Data
     return _map_slices(rows, ["length", "entries", "rare"], assemble, "ids array<int>, packed_ids binary")
 
 
-def _map_slices(rows: DataFrame, inputs: list[str], function: Callable[[pa.RecordBatch], list], outputs: str) -> DataFrame:
+def _map_slices(rows: DataFrame, inputs: list[str], function: Callable[..., list], outputs: str) -> DataFrame:
     """Put the ``outputs`` of ``function`` in the place of its ``inputs``, the first of which gives a row's length."""
     added = StructType.fromDDL(outputs)
     types = to_arrow_schema(added)
@@ -209,6 +213,7 @@ def _map_slices(rows: DataFrame, inputs: list[str], function: Callable[[pa.Recor
                 for field, values in zip(types, function(batch[start:stop])):
                     result = result.append_column(field, pa.array(values, field.type))
                 yield result
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(map_slices, StructType([*rows.drop(*inputs).schema, *added]))
 
