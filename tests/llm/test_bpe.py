@@ -26,12 +26,12 @@ def test_ids_and_decoded_texts_are_those_of_the_tokenizer(cluster_like, name, co
     docs = with_clashing_columns(frame(cluster_like, given, "doc_id long, text string, at int"))
     path = tokenizer_file(name)
     codec, tokenizer = WordCodec(cluster_like, path, common_words), Tokenizer.from_file(path)
-    found = codec.decode(codec.encode(docs)).collect()
+    found = codec.decode(codec.encode(docs, decoded=True).withColumnRenamed("decoded", "at_once")).collect()
     assert len(found) == len(given)
     for row in found:
         ids = tokenizer.encode(texts[row.at] or "", add_special_tokens=False).ids
         assert row.ids == ids == np.frombuffer(row.packed_ids, "<u4").tolist()
-        assert row.decoded == tokenizer.decode(ids, skip_special_tokens=False)
+        assert row.decoded == row.at_once == tokenizer.decode(ids, skip_special_tokens=False)
     assert_untouched(found, "ids", "decoded")
 
 

@@ -10,6 +10,7 @@ per token and gathering those again costs several times as much as everything el
 
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from ticketrail.errors import SettingError
-from ticketrail.llm.frames import column, columns_except, settle, share, text_of
+from ticketrail.llm.frames import column, columns_except, settle, share, text_of, with_fields
 from ticketrail.llm.words import offsets_of
 from ticketrail.operators.joins import MAX_BROADCAST_ROWS
 
@@ -49,7 +50,7 @@ class WordCodec:
 
     The tokenizer must either drop white space or, like byte-level BPE, begin a new word at each space.
     Truncation and padding are off. Unless the session has its own limit on Arrow batches, a lower one is set, since
-    encoding and decoding in one task take two Python workers.
+    ids and pieces take several times the room of the words that they come from.
     """
 
     def __init__(self, spark: SparkSession, path: str, common_words: int = MAX_BROADCAST_ROWS):
@@ -68,13 +69,15 @@ class WordCodec:
         # In the word table, ids take two bytes where they can, and the greatest number ends each word.
         self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()) + 1)
 
-    def encode(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    def encode(self, docs: DataFrame, key: str = "doc_id", text: str = "text", *, decoded: bool = False) -> DataFrame:
         """``docs`` with ``ids`` and ``packed_ids``, the same as little-endian 32-bit integers, in place of ``text``.
 
-        A null or empty text has no ids. Keys may be null or repeated.
+        A null or empty text has no ids. Keys may be null or repeated. ``decoded`` adds what :meth:`decode` would,
+        without a second Python worker in each task.
         """
+        outputs = "ids array<int>, packed_ids binary" + (", decoded string" if decoded else "")
         split = docs.select(
-            F.struct(*columns_except(docs, text, "ids", "packed_ids")).alias("row"),
+            F.struct(*columns_except(docs, text, *StructType.fromDDL(outputs).names)).alias("row"),
             column(key).alias("id"),
             F.xxhash64(text_of(text)).alias("hash"),
             self._words(text_of(text)).alias("words"),
@@ -82,25 +85,40 @@ class WordCodec:
         common_words, common_ids = (share(self._spark, part.combine_chunks()) for part in self._common_table(split))
         rare = self._rare_ids(_rare_places(split.drop("row"), common_words)).toDF("rare_id", "rare_hash", "rare")
         joined = _with_entries(split, common_words).join(rare, F.expr("id <=> rare_id AND hash = rare_hash"), "left")
-        encoded = _with_ids(joined.select("row", "length", "entries", "rare"), common_ids, self._id_type)
-        return encoded.select("row.*", "ids", "packed_ids")
+        assemble = partial(_assemble, common_ids=common_ids, id_type=self._id_type)
+        decode = self._decoder() if decoded else None
+
+        def finish(batch: pa.RecordBatch) -> list[pa.Array]:
+            ids, packed = assemble(batch)
+            return [ids, packed, decode(ids)] if decoded else [ids, packed]
+
+        inputs = ["length", "entries", "rare"]
+        encoded = _map_slices(joined.select("row", *inputs), inputs, finish, outputs)
+        return encoded.select("row.*", *encoded.columns[1:])
 
     def decode(self, encoded: DataFrame, ids: str = "ids") -> DataFrame:
         """``encoded`` with the text ``decoded`` from its ``ids``. Null and unknown ids are skipped; none give ''."""
+        decode = self._decoder()
+
+        @F.arrow_udf("string")
+        def decode_ids(lists: pa.Array) -> pa.Array:
+            return pa.concat_arrays([decode(lists[part]) for part in _slices(lists)])
+
+        return with_fields(encoded, F.struct(decode_ids(column(ids).cast("array<int>")).alias("decoded")))
+
+    def _decoder(self) -> Callable[[pa.ListArray], pa.Array]:
+        """A function that joins lists of ids with the broadcast table of pieces, and makes each into a text."""
         vocabulary, decoder = self._tokenizer.get_vocab(), self._tokenizer.decoder
         numbers = pa.array(vocabulary.values(), pa.int32())
         table = share(self._spark, pa.table({"id": numbers, "piece": list(vocabulary)}))
 
-        def join_pieces(batch: pa.RecordBatch) -> list[pa.Array]:
-            pieces = table.value["piece"].take(pc.index_in(batch["ids"].flatten(), table.value["id"])).combine_chunks()
-            known = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))[offsets_of(_lengths(batch["ids"]))]
+        def join_pieces(ids: pa.ListArray) -> pa.Array:
+            pieces = table.value["piece"].take(pc.index_in(ids.flatten(), table.value["id"])).combine_chunks()
+            known = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))[offsets_of(_lengths(ids))]
             lists = pa.LargeListArray.from_arrays(known, pieces.drop_null())
-            texts = list(map(decoder.decode, lists.to_pylist())) if decoder else pc.binary_join(lists, " ")
-            return [batch["ids"], texts]
+            return pa.array(map(decoder.decode, lists.to_pylist())) if decoder else pc.binary_join(lists, " ")
 
-        rows = encoded.select(F.struct(*columns_except(encoded, ids, "decoded")).alias("row"), column(ids).alias("ids"))
-        decoded = _map_slices(rows, ["ids"], join_pieces, "ids array<int>, decoded string")
-        return decoded.select("row.*", F.col("ids").alias(ids), "decoded")
+        return join_pieces
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -180,24 +198,20 @@ def _with_entries(split: DataFrame, common_words: Broadcast) -> DataFrame:
     return _map_slices(split, ["words"], join_entries, "length long, entries binary")
 
 
-def _with_ids(rows: DataFrame, common_ids: Broadcast, id_type: np.dtype) -> DataFrame:
-    """Turn each row's ``entries`` into ids, and fill the gaps between them with its ``rare`` ids in turn."""
-
-    def assemble(batch: pa.RecordBatch) -> list[pa.Array]:
-        unpack = zstandard.ZstdDecompressor().decompress
-        entries = np.frombuffer(b"".join(map(unpack, batch["entries"].to_pylist())), np.int32)
-        rare = _by_word(np.frombuffer(b"".join(batch["rare"].drop_null().to_pylist()), id_type))
-        is_gap = entries < 0
-        table = pa.concat_arrays([common_ids.value, rare])
-        words = table.take(np.where(is_gap, len(common_ids.value) + np.cumsum(is_gap) - 1, entries))
-        word_offsets = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1) // id_type.itemsize
-        packed = np.frombuffer(words.buffers()[2], id_type, word_offsets[-1])
-        ids = packed[packed != np.iinfo(id_type).max].astype("<i4")
-        bounds = offsets_of(batch["length"])
-        offsets = word_offsets[bounds] - bounds
-        return [pa.ListArray.from_arrays(offsets, ids), _binaries(ids, offsets)]
-
-    return _map_slices(rows, ["length", "entries", "rare"], assemble, "ids array<int>, packed_ids binary")
+def _assemble(batch: pa.RecordBatch, common_ids: Broadcast, id_type: np.dtype) -> tuple[pa.Array, pa.Array]:
+    """Each row's ids, as a list and packed: those of its ``entries``, with its ``rare`` ids in the gaps in turn."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    entries = np.frombuffer(b"".join(map(unpack, batch["entries"].to_pylist())), np.int32)
+    rare = _by_word(np.frombuffer(b"".join(batch["rare"].drop_null().to_pylist()), id_type))
+    is_gap = entries < 0
+    table = pa.concat_arrays([common_ids.value, rare])
+    words = table.take(np.where(is_gap, len(common_ids.value) + np.cumsum(is_gap) - 1, entries))
+    word_offsets = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1) // id_type.itemsize
+    packed = np.frombuffer(words.buffers()[2], id_type, word_offsets[-1])
+    ids = packed[packed != np.iinfo(id_type).max].astype("<i4")
+    bounds = offsets_of(batch["length"])
+    offsets = word_offsets[bounds] - bounds
+    return pa.ListArray.from_arrays(offsets, ids), _binaries(ids, offsets)
 
 
 def _map_slices(rows: DataFrame, inputs: list[str], function: Callable[..., list], outputs: str) -> DataFrame:
@@ -207,10 +221,9 @@ def _map_slices(rows: DataFrame, inputs: list[str], function: Callable[..., list
 
     def map_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cuts = np.flatnonzero(np.diff(np.cumsum(_lengths(batch[inputs[0]])) // _SLICE_LENGTH)) + 1
-            for start, stop in pairwise([0, *cuts, len(batch)]):
-                result = batch[start:stop].drop_columns(inputs)
-                for field, values in zip(types, function(batch[start:stop])):
+            for part in _slices(batch[inputs[0]]):
+                result = batch[part].drop_columns(inputs)
+                for field, values in zip(types, function(batch[part])):
                     result = result.append_column(field, pa.array(values, field.type))
                 yield result
         pa.default_memory_pool().release_unused()
@@ -218,6 +231,12 @@ def _map_slices(rows: DataFrame, inputs: list[str], function: Callable[..., list
     return rows.mapInArrow(map_slices, StructType([*rows.drop(*inputs).schema, *added]))
 
 
+def _slices(values: pa.Array) -> list[slice]:
+    """Consecutive rows whose :func:`_lengths` sum to about ``_SLICE_LENGTH``."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(_lengths(values)) // _SLICE_LENGTH)) + 1
+    return [slice(start, stop) for start, stop in pairwise([0, *cuts, len(values)])]
+
+
 def _lengths(values: pa.Array) -> np.ndarray:
     """The lengths of lists, or ``values`` themselves if they are numbers."""
     return (values if pa.types.is_integer(values.type) else values.value_lengths()).fill_null(0).to_numpy()

@@ -28,17 +28,17 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, bounds: np.nda
     place = firsts[step] + np.repeat(rank, lengths)
     steps = list(zip(firsts[:-2].tolist(), firsts[1:-1].tolist(), running[1:].tolist()))
 
-    evidence = np.empty(scores.shape)
+    evidence = np.empty_like(scores)
     evidence[place] = np.exp(scores - scores.max(axis=1, keepdims=True))
-    moves = np.exp(transitions - transitions.max(), dtype=np.float64)
-    ones = np.ones((len(moves), 1))
+    moves = np.exp(transitions - transitions.max(), dtype=scores.dtype)
+    ones = np.ones((len(moves), 1), scores.dtype)
 
     forward = evidence.copy()
     for before, now, count in steps:
         reached = (forward[before : before + count] @ moves) * evidence[now : now + count]
         forward[now : now + count] = reached / (reached @ ones)
-    backward = np.ones(scores.shape)
-    ahead = np.zeros(scores.shape)
+    backward = np.ones_like(scores)
+    ahead = np.zeros_like(scores)
     for before, now, count in reversed(steps):
         coming = backward[now : now + count] * evidence[now : now + count]
         ahead[before : before + count] = coming = coming / (coming @ ones)

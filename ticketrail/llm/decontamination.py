@@ -19,13 +19,15 @@ from pyspark.sql.pandas.types import from_arrow_type
 from ticketrail.errors import SettingError
 from ticketrail.llm.automaton import Automaton, build_automaton
 from ticketrail.llm.frames import boxed, columns_except, private_name, share, text_of, unboxed, with_fields
-from ticketrail.llm.spans import replace_spans
+from ticketrail.llm.spans import merge_spans, replace_spans
 from ticketrail.llm.words import chunks, code_point_offsets, folding, split_words
 from ticketrail.storage.workspace import pin
 
 _PUNCTUATION = folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 _SPAN = pa.struct(dict.fromkeys(["start", "end", "first_word", "n_words"], pa.int64()))
-_FINDINGS = pa.struct({"n_words": pa.int64(), "spans": pa.list_(_SPAN), "items": pa.list_(pa.string())})
+_FINDINGS = pa.struct(
+    {"n_words": pa.int64(), "spans": pa.list_(_SPAN), "items": pa.list_(pa.string()), "remainder": pa.string()}
+)
 
 
 class _Index(NamedTuple):
@@ -49,7 +51,8 @@ def find_contamination(
     """Add ``n_words``, the matching ``spans``, their words ``n_hit``, the sorted ``items`` and ``contaminated``.
 
     A document is contaminated if matches cover ``max_coverage`` of its words or more. Spans are merged, and have
-    ``start`` and ``end`` in code points. A null text has no words.
+    ``start`` and ``end`` in code points. A text that has any also gets its ``remainder`` without them. A null text
+    has no words.
 
     ``benchmark`` has ``item_id`` and ``text``. Items without words match nothing, rows with one id count as one
     item, and an item without id matches but is not listed. One automaton takes about ``automaton_bytes`` of
@@ -70,6 +73,7 @@ def find_contamination(
         "spans": spans,
         "n_hit": n_hit,
         "items": F.col(found)["items"],
+        "remainder": F.col(found)["remainder"],
         "contaminated": (n_hit > 0) & (n_hit >= n_words * F.lit(max_coverage).cast("decimal(10, 9)")),
     }
     return docs.select(*columns_except(docs, found, *added), *(value.alias(name) for name, value in added.items()))
@@ -81,7 +85,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", **l
     ``limits`` are those of :func:`find_contamination`.
     """
     kept = find_contamination(boxed(docs, text), benchmark, **limits).where("NOT contaminated")
-    return unboxed(kept, {text: replace_spans(F.col("text"), F.col("spans"), "")})
+    return unboxed(kept, {text: F.coalesce("remainder", "text")})
 
 
 def _portions(benchmark: DataFrame, size: int) -> Iterator[list[Row]]:
@@ -135,12 +139,13 @@ def _search(texts: Sequence[bytes], earlier: Iterator[dict | None], index: _Inde
                 hits.append((start - first + low, start - first + high))
                 windows.add(state)
         items = {index.item_ids[item] for state in windows for item in automaton.items[state]} - {None}
-        spans = []
+        spans, remainder = [], None
         if hits:
-            low, high = np.transpose(_merged(hits))
+            low, high = np.transpose(merge_spans(hits))
             points = code_point_offsets(text, np.stack([words.starts[first + low], words.ends[first + high - 1]]))
             spans = list(zip(*points, low, high - low))
-        yield stop - first, spans, sorted(items.union(before["items"]))
+            remainder = replace_spans(text.decode(), zip(*points.tolist()), "")
+        yield stop - first, spans, sorted(items.union(before["items"])), remainder
 
 
 def _runs_of_item_words(numbers: np.ndarray, bounds: np.ndarray, shortest: int) -> list[list[tuple[int, int]]]:
@@ -153,13 +158,3 @@ def _runs_of_item_words(numbers: np.ndarray, bounds: np.ndarray, shortest: int)
     long_enough = ends - starts >= shortest
     runs = list(zip(starts[long_enough].tolist(), ends[long_enough].tolist()))
     return [runs[first:stop] for first, stop in pairwise(np.searchsorted(starts[long_enough], bounds))]
-
-
-def _merged(intervals: list[tuple[int, int]]) -> list[list[int]]:
-    merged = []
-    for low, high in sorted(intervals):
-        if merged and low <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], high)
-        else:
-            merged.append([low, high])
-    return merged

@@ -31,6 +31,7 @@ _SEGMENT = pa.struct({"start": pa.int64(), "end": pa.int64(), "lang": pa.string(
 _LABELLING = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "segments": pa.list_(_SEGMENT)})
 # Bytes of text, times languages, that a task labels in one go.
 _CHUNK_CELLS = 2**23
+_SCORED_AT_ONCE = 4096
 
 _TRAINING_SHARDS = 8
 _STRETCH_WORDS = 24
@@ -48,8 +49,13 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray
     transitions: np.ndarray
 
-    def features(self, words: Words) -> Features:
-        return word_features(words.distinct(), self.lexicon, self.weights.shape[1].bit_length() - 1)
+    def features(self, words: Sequence[str]) -> Features:
+        return word_features(words, self.lexicon, self.weights.shape[1].bit_length() - 1)
+
+    def scores(self, words: Sequence[str]) -> np.ndarray:
+        """The evidence of each of ``words`` for each language."""
+        parts = np.array_split(words, 1 + len(words) // _SCORED_AT_ONCE)
+        return np.concatenate([self.features(part).scores(self.weights) for part in parts])
 
 
 def fit_language_model(
@@ -115,7 +121,7 @@ def _label(texts: Sequence[bytes], model: LanguageModel) -> Iterator[tuple]:
     if not model.languages or not len(words.codes):
         yield from [(UNDETERMINED, 0.0, [])] * len(texts)
         return
-    scores = model.features(words).scores(model.weights)[words.codes]
+    scores = model.scores(words.distinct())[words.codes]
     marginals = forward_backward(scores, model.transitions, words.bounds).marginals
     letters = np.fromiter(map(len, words.distinct()), np.float64)[words.codes]
     best = marginals.argmax(axis=1)
@@ -186,7 +192,7 @@ def _descend(model: LanguageModel, words: Words, labels: np.ndarray) -> np.ndarr
     parameters = np.hstack([model.weights, model.transitions])
     squares = np.ones(parameters.shape, np.float32)
     weights, transitions = np.hsplit(parameters, [slots])
-    vocabulary = model.features(words)
+    vocabulary = model.features(words.distinct())
 
     def step(columns: np.ndarray, gradient: np.ndarray, rate: float) -> None:
         squares[:, columns] += gradient**2

@@ -100,12 +100,11 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
 def document_tokens(spark: SparkSession, source: str, *, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document with the ``tokenizer`` file, and give checksums of both results."""
     codec = WordCodec(spark, tokenizer or tokenizer_file(TOKENIZER))
-    encoded = codec.encode(read_corpus_table(spark, source, "documents").select("doc_id", "text"))
-    decoded = codec.decode(encoded.select("doc_id", "ids", F.sha2("packed_ids", 256).alias("ids_sha256")))
-    return decoded.select(
+    docs = read_corpus_table(spark, source, "documents").select("doc_id", "text")
+    return codec.encode(docs, decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        "ids_sha256",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

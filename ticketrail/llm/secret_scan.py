@@ -10,7 +10,7 @@ from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -32,7 +32,7 @@ _TOKEN = "[A-Za-z0-9+/_-]{20,}"
 _GRADES_PER_HALVING = 8
 _BEST_GRADE = 60 * _GRADES_PER_HALVING
 _TESTED = pa.struct({"stratum": pa.string(), "grade": pa.int32()})
-_SUSPECTS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), *_TESTED]))
+_SECRETS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
 def scan_secrets(docs: DataFrame, text: str = "text", *, false_discovery_rate: float = 0.05) -> DataFrame:
@@ -42,15 +42,28 @@ def scan_secrets(docs: DataFrame, text: str = "text", *, false_discovery_rate: f
     characters or more is added as ``random`` if the tests find it so and no such match covers it. A null text
     has no secrets. A token counts once towards the cut-offs, however often it is repeated.
     """
-    return with_fields(docs, F.struct(_secrets(docs, text, false_discovery_rate).alias("secrets")))
+    cut_offs = discovery_cut_offs(_tested_tokens(docs, text), false_discovery_rate)
+
+    @F.arrow_udf(from_arrow_type(_SECRETS))
+    def find_secrets(texts: pa.Array) -> pa.Array:
+        return pa.array(list(_secrets(texts, cut_offs)), _SECRETS)
+
+    return with_fields(docs, F.struct(find_secrets(text_of(text)).alias("secrets")))
 
 
 def redact_secrets(
     docs: DataFrame, text: str = "text", *, mask: str = "<SECRET>", false_discovery_rate: float = 0.05
 ) -> DataFrame:
     """``docs`` with ``mask`` in the place of everything that :func:`scan_secrets` finds. A null text stays null."""
-    redacted = replace_spans(column(text), _secrets(docs, text, false_discovery_rate), mask)
-    return docs.withColumn(text, redacted)
+    cut_offs = discovery_cut_offs(_tested_tokens(docs, text), false_discovery_rate)
+
+    @F.arrow_udf("string")
+    def mask_secrets(texts: pa.Array) -> pa.Array:
+        spans = ([secret[1:] for secret in secrets] for secrets in _secrets(texts, cut_offs))
+        masked = [replace_spans(texts[at].as_py(), own, mask) if own else None for at, own in enumerate(spans)]
+        return pa.array(masked, pa.string())
+
+    return docs.withColumn(text, F.coalesce(mask_secrets(text_of(text)), column(text)))
 
 
 def discovery_cut_offs(tested: DataFrame, false_discovery_rate: float) -> Mapping[str, int]:
@@ -63,7 +76,9 @@ def discovery_cut_offs(tested: DataFrame, false_discovery_rate: float) -> Mappin
     return dict(passing.groupBy("stratum").agg(F.min("grade")).collect())
 
 
-def _secrets(docs: DataFrame, text: str, false_discovery_rate: float) -> Column:
+def _tested_tokens(docs: DataFrame, text: str) -> DataFrame:
+    """Every distinct long ``token`` of the corpus that has an encoding, with its ``stratum`` and ``grade``."""
+
     @F.arrow_udf("array<string>")
     def long_tokens(texts: pa.Array) -> pa.Array:
         found = [[match[0] for match in matches] for matches in _matches(texts, _TOKEN)]
@@ -73,20 +88,8 @@ def _secrets(docs: DataFrame, text: str, false_discovery_rate: float) -> Column:
     def test_tokens(tokens: pa.Array) -> pa.Array:
         return pa.array(list(map(_test, tokens.to_pylist())), _TESTED)
 
-    @F.arrow_udf(from_arrow_type(_SUSPECTS))
-    def find_suspects(texts: pa.Array) -> pa.Array:
-        return pa.array(list(_suspects(texts)), _SUSPECTS)
-
     tokens = docs.select(F.explode(long_tokens(text_of(text))).alias("token")).distinct()
-    tested = with_fields(tokens, test_tokens("token")).where("stratum IS NOT NULL")
-    cut_offs = discovery_cut_offs(tested, false_discovery_rate)
-
-    def is_secret(suspect: Column) -> Column:
-        discovered = [(suspect["stratum"] == name) & (suspect["grade"] >= least) for name, least in cut_offs.items()]
-        return F.array_contains(F.array(suspect["kind"] != RANDOM, *discovered), True)
-
-    secrets = F.filter(find_suspects(text_of(text)), is_secret)
-    return F.transform(secrets, lambda secret: secret.dropFields("stratum", "grade"))
+    return with_fields(tokens, test_tokens("token")).where("stratum IS NOT NULL")
 
 
 def _matches(texts: pa.Array, pattern: str) -> Iterator[list[re.Match]]:
@@ -96,23 +99,28 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[list[re.Match]]:
         yield list(compiled.finditer(texts[at].as_py())) if possible else []
 
 
-def _suspects(texts: pa.Array) -> Iterator[list[tuple]]:
-    """For each text, in order, the matches of the known shapes and the graded tokens that those do not cover."""
+def _secrets(texts: pa.Array, cut_offs: Mapping[str, int]) -> Iterator[list[tuple[str, int, int]]]:
+    """For each text, in order, the matches of the known shapes and the discovered tokens that those do not cover."""
+
+    def is_discovered(token: re.Match) -> bool:
+        stratum, grade = _test(token[0])
+        return stratum in cut_offs and grade >= cut_offs[stratum]
+
     by_shape = [_matches(texts, pattern) for pattern, _ in SHAPES.values()]
     for tokens, *shaped in zip(_matches(texts, _TOKEN), *by_shape):
         found = [
-            (kind, *match.span(match.lastindex), None, None)
+            (kind, *match.span(match.lastindex))
             for (kind, (_, shortest)), matches in zip(SHAPES.items(), shaped)
             for match in matches
             if len(match[match.lastindex]) >= shortest
         ]
-        found += [(RANDOM, *token.span(), *_test(token[0])) for token in tokens]
-        suspects, covered = [], 0
-        for kind, start, end, stratum, grade in sorted(found, key=lambda suspect: suspect[1]):
-            if kind != RANDOM or (stratum and end > covered):
-                suspects.append((kind, start, end, stratum, grade))
+        found += [(RANDOM, *token.span()) for token in filter(is_discovered, tokens)]
+        secrets, covered = [], 0
+        for kind, start, end in sorted(found, key=lambda secret: secret[1]):
+            if kind != RANDOM or end > covered:
+                secrets.append((kind, start, end))
                 covered = max(covered, end)
-        yield suspects
+        yield secrets
 
 
 def _test(token: str) -> tuple[str | None, int | None]:

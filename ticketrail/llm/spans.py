@@ -1,30 +1,20 @@
 """Editing texts at the spans that an operator found."""
 
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Iterable
 
 
-def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
-    """``text`` with ``replacement`` in the place of each of its ``spans``. Null stays null.
+def merge_spans(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
+    """The spans in order, with those that overlap or touch made into one."""
+    merged = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    return merged
 
-    Spans are structs with ``start`` and ``end`` in code points, sorted by start. Those that overlap count as one.
-    """
 
-    def edit(original: str | None, cuts: list[dict] | None) -> str | None:
-        if not original or not cuts:
-            return original
-        kept, done = [], 0
-        for cut in cuts:
-            if cut["start"] >= done:
-                kept.append(original[done : cut["start"]])
-            done = max(done, cut["end"])
-        return replacement.join([*kept, original[done:]])
-
-    @F.arrow_udf("string")
-    def edit_texts(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        return pa.array(list(map(edit, texts.to_pylist(), cuts.to_pylist())), pa.string())
-
-    # Texts without spans, which are nearly all, never leave the JVM.
-    affected = F.size(spans) > 0
-    return F.when(affected, edit_texts(F.when(affected, F.make_valid_utf8(text)), spans)).otherwise(text)
+def replace_spans(text: str, spans: Iterable[tuple[int, int]], replacement: str) -> str:
+    """``text`` with ``replacement`` in the place of each of its merged ``spans``."""
+    edges = [0, *(edge for span in merge_spans(spans) for edge in span), len(text)]
+    return replacement.join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
