@@ -40,7 +40,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put ``ids``, the text ``decoded`` from them and ``n_tokens`` in the place of each text. Null has no ids."""
     codec = WordCodec(spark, tokenizer_file(TOKENIZER))
-    decoded = codec.decode(codec.encode(docs).drop("packed_ids"))
+    decoded = codec.encode(docs, decoded=True).drop("packed_ids")
     return decoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
