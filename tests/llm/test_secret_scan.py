@@ -32,7 +32,7 @@ def key(random: Random, encoding: str, length: int) -> str:
 def known_shapes(text: str) -> str:
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = [
-        *((*m.span(2), "assign") for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 8),
+        *((*m.span(), "assign") for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 8),
         *((*m.span(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16),
         *((*m.span(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32),
     ]
@@ -69,7 +69,7 @@ def test_random_keys_are_found_and_written_tokens_are_not(spark):
     random = Random(2)
     keys = [key(random, encoding, 40) for encoding in ["base32", "base62", "base64", "upper_hex"] * 25]
     found = by_id(scan_secrets(documents(spark, [f"😀 see {token}." for token in keys + WRITTEN])))
-    assert sum(row.secrets == [("random", 6, 46)] for row in found[: len(keys)]) >= 96
+    assert sum(row.secrets == [("random", 6, 6, 46)] for row in found[: len(keys)]) >= 96
     assert [row.secrets for row in found[len(keys) :]] == [[]] * len(WRITTEN)
 
 

@@ -32,15 +32,15 @@ _TOKEN = "[A-Za-z0-9+/_-]{20,}"
 _GRADES_PER_HALVING = 8
 _BEST_GRADE = 60 * _GRADES_PER_HALVING
 _TESTED = pa.struct({"stratum": pa.string(), "grade": pa.int32()})
-_SECRETS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_SECRETS = pa.list_(pa.struct({"kind": pa.string(), **dict.fromkeys(["start", "value_start", "end"], pa.int64())}))
 
 
 def scan_secrets(docs: DataFrame, text: str = "text", *, false_discovery_rate: float = 0.05) -> DataFrame:
     """Add ``secrets``: each one's ``kind``, ``start`` and ``end`` in code points, by start and then as in ``KINDS``.
 
-    Every match of a known shape is listed; for an assignment, the span is the assigned value. A token of 20
-    characters or more is added as ``random`` if the tests find it so and no such match covers it. A null text
-    has no secrets. A token counts once towards the cut-offs, however often it is repeated.
+    Every match of a known shape is listed; the secret itself begins at ``value_start``, which in an assignment lies
+    after the name. A token of 20 characters or more is added as ``random`` if the tests find it so and no such match
+    covers it. A null text has no secrets. A token counts once towards the cut-offs, however often it is repeated.
     """
     cut_offs = discovery_cut_offs(_tested_tokens(docs, text), false_discovery_rate)
 
@@ -54,12 +54,12 @@ def scan_secrets(docs: DataFrame, text: str = "text", *, false_discovery_rate: f
 def redact_secrets(
     docs: DataFrame, text: str = "text", *, mask: str = "<SECRET>", false_discovery_rate: float = 0.05
 ) -> DataFrame:
-    """``docs`` with ``mask`` in the place of everything that :func:`scan_secrets` finds. A null text stays null."""
+    """``docs`` with ``mask`` in the place of every value that :func:`scan_secrets` finds. A null text stays null."""
     cut_offs = discovery_cut_offs(_tested_tokens(docs, text), false_discovery_rate)
 
     @F.arrow_udf("string")
     def mask_secrets(texts: pa.Array) -> pa.Array:
-        spans = ([secret[1:] for secret in secrets] for secrets in _secrets(texts, cut_offs))
+        spans = ([secret[-2:] for secret in secrets] for secrets in _secrets(texts, cut_offs))
         masked = [replace_spans(texts[at].as_py(), own, mask) if own else None for at, own in enumerate(spans)]
         return pa.array(masked, pa.string())
 
@@ -99,7 +99,7 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[list[re.Match]]:
         yield list(compiled.finditer(texts[at].as_py())) if possible else []
 
 
-def _secrets(texts: pa.Array, cut_offs: Mapping[str, int]) -> Iterator[list[tuple[str, int, int]]]:
+def _secrets(texts: pa.Array, cut_offs: Mapping[str, int]) -> Iterator[list[tuple[str, int, int, int]]]:
     """For each text, in order, the matches of the known shapes and the discovered tokens that those do not cover."""
 
     def is_discovered(token: re.Match) -> bool:
@@ -109,16 +109,16 @@ def _secrets(texts: pa.Array, cut_offs: Mapping[str, int]) -> Iterator[list[tupl
     by_shape = [_matches(texts, pattern) for pattern, _ in SHAPES.values()]
     for tokens, *shaped in zip(_matches(texts, _TOKEN), *by_shape):
         found = [
-            (kind, *match.span(match.lastindex))
+            (kind, match.start(), *match.span(match.lastindex))
             for (kind, (_, shortest)), matches in zip(SHAPES.items(), shaped)
             for match in matches
             if len(match[match.lastindex]) >= shortest
         ]
-        found += [(RANDOM, *token.span()) for token in filter(is_discovered, tokens)]
+        found += [(RANDOM, token.start(), *token.span()) for token in filter(is_discovered, tokens)]
         secrets, covered = [], 0
-        for kind, start, end in sorted(found, key=lambda secret: secret[1]):
+        for kind, start, value_start, end in sorted(found, key=lambda secret: secret[1]):
             if kind != RANDOM or end > covered:
-                secrets.append((kind, start, end))
+                secrets.append((kind, start, value_start, end))
                 covered = max(covered, end)
         yield secrets
 
