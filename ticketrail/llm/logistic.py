@@ -6,12 +6,17 @@ from collections import deque
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketrail.operators.joins import broadcast_if_few
+from ticketrail.storage.workspace import pin
+
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 _REMEMBERED_STEPS = 10
+_ENTRIES_PER_TASK = 1_000_000
+_WEIGHT_TABLE = "SELECT posexplode(from_json(col1, 'array<double>')) AS (slot, weight) FROM VALUES (?)"
 
 
 def margin(features: Column, weights: np.ndarray) -> Column:
@@ -31,33 +36,32 @@ def fit_weights(examples: DataFrame, slots: int, penalty: float, max_steps: int)
 
     ``examples`` has ``features`` below ``slots`` and a boolean ``label``. A pass returns one row per slot at most.
     """
+    # One row per example and feature, the intercept among them.
+    is_intercept = F.col("slot") == slots
+    numbered = examples.withColumns({"example": F.monotonically_increasing_id(), "value": _scale(F.col("features"))})
+    entries = numbered.select("example", "label", "value", F.explode(F.array_append("features", slots)).alias("slot"))
+    entries = pin(entries.withColumn("value", F.when(is_intercept, 1.0).otherwise(F.col("value"))))
+    frequencies = entries.groupBy("slot").count().collect()
+    tasks = 1 + sum(count for _, count in frequencies) // _ENTRIES_PER_TASK
+    entries = entries.coalesce(1) if tasks == 1 else entries.repartition(tasks, "example")
+
     label, log_odds = F.col("label").cast("double"), F.col("log_odds")
     loss = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds))) - label * log_odds
-    every_slot, is_intercept = F.explode(F.array_append("features", slots)).alias("slot"), F.col("slot") == slots
+    totals = F.sum((probability(log_odds) - label) * F.col("value")), F.sum(F.when(is_intercept, loss).otherwise(0.0))
+    weighted_sum = F.sum(F.col("weight") * F.col("value")).over(Window.partitionBy("example"))
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        sums = (
-            examples.withColumn("log_odds", margin(F.col("features"), weights))
-            .select(
-                (probability(log_odds) - label).alias("error"),
-                loss.alias("loss"),
-                _scale(F.col("features")).alias("scale"),
-                every_slot,
-            )
-            .groupBy("slot")
-            .agg(
-                F.sum(F.col("error") * F.when(is_intercept, 1.0).otherwise(F.col("scale"))).alias("slope"),
-                F.sum(F.when(is_intercept, F.col("loss")).otherwise(0.0)).alias("loss"),
-            )
-            .collect()
-        )
-        gradient = penalty * weights
-        gradient[[row.slot for row in sums]] += [row.slope for row in sums]
-        return sum(row.loss for row in sums) + penalty / 2 * weights @ weights, gradient
+        table = examples.sparkSession.sql(_WEIGHT_TABLE, [json.dumps(weights.tolist())])
+        scored = entries.join(broadcast_if_few(table, slots + 1), "slot").withColumn("log_odds", weighted_sum)
+        value, gradient = penalty / 2 * weights @ weights, penalty * weights
+        for slot, slope, own_loss in scored.groupBy("slot").agg(*totals).collect():
+            gradient[slot] += slope
+            value += own_loss
+        return value, gradient
 
     # Each weight is measured in a unit that shrinks with its feature's frequency, which halves the passes needed.
     unit = np.ones(slots + 1)
-    for slot, count in examples.select(every_slot).groupBy("slot").count().collect():
+    for slot, count in frequencies:
         unit[slot] = math.sqrt(40 / (count + 5))
 
     def rescaled(point: np.ndarray) -> tuple[float, np.ndarray]:

@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 from ticketrail.errors import SettingError
 from ticketrail.llm.frames import column, let, text_of, with_fields
 from ticketrail.llm.logistic import fit_weights, margin, probability
-from ticketrail.storage.workspace import pin
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
-_EXAMPLES_PER_TASK = 10_000
 
 
 class Rule(NamedTuple):
@@ -70,10 +68,7 @@ def fit_url_model(
     distinct = known.select(text_of(url).alias("url"), column(label).cast("boolean").alias("label")).distinct()
     chosen = distinct.orderBy(F.xxhash64("url"), "url", "label").limit(max_examples)
     features = gram_features(host_of(F.col("url")), path_of(F.col("url")), 2**feature_bits)
-    examples = pin(chosen.select(features.alias("features"), "label"))
-    tasks = 1 + examples.count() // _EXAMPLES_PER_TASK
-    examples = examples.coalesce(1) if tasks == 1 else pin(examples.repartition(tasks))
-    return fit_weights(examples, 2**feature_bits, penalty, max_steps)
+    return fit_weights(chosen.select(features.alias("features"), "label"), 2**feature_bits, penalty, max_steps)
 
 
 def filter_urls(
