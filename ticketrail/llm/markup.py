@@ -1,7 +1,7 @@
 """A forgiving reader that turns an HTML page into a sequence of tags and runs of words, in linear time."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from html import unescape
@@ -38,6 +38,7 @@ _FURNITURE_WORDS = set(
 # Words by which pages without landmark elements name their article, and the box around it.
 _STORY_WORDS = {"article", "entry", "post", "story"}
 _CONTENT_WORDS = _STORY_WORDS | {"content", "main"}
+_NAMING_ATTRIBUTES = {"class", "id", "role"}
 LABEL_ATTRIBUTE = "data-main-text"
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
@@ -104,7 +105,7 @@ def read_page(html: str) -> list[Token]:
 
 def _pieces(html: str, elements: list[_Element]) -> Iterator[tuple[_Element, str, str, int]]:
     """The element, kind, text and word count of each piece of the page. New elements are added to ``elements``."""
-    stack, open_names, done = elements[:1], Counter(), 0
+    stack, open_names, done = elements[:1], defaultdict(int), 0
 
     def tag(element: _Element, slash: str) -> tuple:
         return element, f"<{slash}{_KINDS.get(element.name, 'other')}>", "" if element.name in _INLINE else " ", 0
@@ -149,7 +150,8 @@ def _pieces(html: str, elements: list[_Element]) -> Iterator[tuple[_Element, str
 def _open(name: str, source: str, parent: _Element) -> _Element:
     attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)}
     # The id of a heading repeats its words, and the classes in a listing are those of its syntax.
-    hints = set() if parent.in_code or re.fullmatch("h[1-6]", name) else _hints(attributes)
+    is_named = not _NAMING_ATTRIBUTES.isdisjoint(attributes)
+    hints = _hints(attributes) if is_named and not parent.in_code and not re.fullmatch("h[1-6]", name) else set()
     signs = (hints & _FURNITURE_WORDS) | ({name} & _FURNITURE_TAGS)
     if parent.in_story:
         # An article's own header holds its title.
@@ -171,7 +173,7 @@ def _open(name: str, source: str, parent: _Element) -> _Element:
 
 
 def _hints(attributes: dict[str, str]) -> set[str]:
-    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
+    names = " ".join(attributes.get(key, "") for key in _NAMING_ATTRIBUTES).split()
     telling = " ".join(name for name in names if not _STATE_CLASS.search(name))
     return {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", telling)}
 
