@@ -32,8 +32,8 @@ from ticketrail.operators.joins import MAX_BROADCAST_ROWS
 
 # Longer words stay out of the broadcast table, which bounds its size in bytes.
 MAX_COMMON_WORD_BYTES = 32
-# About this many words or ids are worked on at once, out of Arrow batches of at most this size.
-_SLICE_LENGTH = 2**20
+# About this many words or ids are looked up at once. Fewer words are assembled at once, as each becomes several pieces.
+_SLICE_LENGTH, _ASSEMBLED_WORDS = 2**20, 2**18
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 10 * 2**20
 
 
@@ -93,7 +93,7 @@ class WordCodec:
             return [ids, packed, decode(ids)] if decoded else [ids, packed]
 
         inputs = ["length", "entries", "rare"]
-        encoded = _map_slices(joined.select("row", *inputs), inputs, finish, outputs)
+        encoded = _map_slices(joined.select("row", *inputs), inputs, finish, outputs, _ASSEMBLED_WORDS)
         return encoded.select("row.*", *encoded.columns[1:])
 
     def decode(self, encoded: DataFrame, ids: str = "ids") -> DataFrame:
@@ -214,14 +214,16 @@ def _assemble(batch: pa.RecordBatch, common_ids: Broadcast, id_type: np.dtype) -
     return pa.ListArray.from_arrays(offsets, ids), _binaries(ids, offsets)
 
 
-def _map_slices(rows: DataFrame, inputs: list[str], function: Callable[..., list], outputs: str) -> DataFrame:
+def _map_slices(
+    rows: DataFrame, inputs: list[str], function: Callable[..., list], outputs: str, length: int = _SLICE_LENGTH
+) -> DataFrame:
     """Put the ``outputs`` of ``function`` in the place of its ``inputs``, the first of which gives a row's length."""
     added = StructType.fromDDL(outputs)
     types = to_arrow_schema(added)
 
     def map_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch[inputs[0]]):
+            for part in _slices(batch[inputs[0]], length):
                 result = batch[part].drop_columns(inputs)
                 for field, values in zip(types, function(batch[part])):
                     result = result.append_column(field, pa.array(values, field.type))
@@ -231,9 +233,9 @@ def _map_slices(rows: DataFrame, inputs: list[str], function: Callable[..., list
     return rows.mapInArrow(map_slices, StructType([*rows.drop(*inputs).schema, *added]))
 
 
-def _slices(values: pa.Array) -> list[slice]:
-    """Consecutive rows whose :func:`_lengths` sum to about ``_SLICE_LENGTH``."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(_lengths(values)) // _SLICE_LENGTH)) + 1
+def _slices(values: pa.Array, length: int = _SLICE_LENGTH) -> list[slice]:
+    """Consecutive rows whose :func:`_lengths` sum to about ``length``."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(_lengths(values)) // length)) + 1
     return [slice(start, stop) for start, stop in pairwise([0, *cuts, len(values)])]
 
 
