@@ -20,6 +20,14 @@ def test_sample_tables(spark, data_dir, name):
         assert_same_rows(result, expected.fetchall())
 
 
+def test_only_a_table_of_few_splits_is_dealt_out(spark, tmp_path):
+    for name, files in (("few", 1), ("many", spark.sparkContext.defaultParallelism)):
+        spark.range(100, numPartitions=files).write.parquet(f"{tmp_path}/{name}.parquet")
+        table = queries.read_corpus_table(spark, tmp_path, name)
+        assert table.count() == 100
+        assert table.sameSemantics(spark.read.parquet(f"{tmp_path}/{name}.parquet")) == (name == "many")
+
+
 def test_a_report_runs_from_the_command_line(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda name: spark)
     command_line.main(["document_shards", f"--source={data_dir}/sf0.001", "--set=shards=2", f"--save={tmp_path}"])

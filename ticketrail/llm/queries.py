@@ -13,7 +13,6 @@ from ticketrail.llm.secret_scan import RANDOM, SHAPES, scan_secrets
 from ticketrail.llm.sharding import assign_shards, shard_of
 from ticketrail.llm.url_examples import starter_urls
 from ticketrail.llm.urls import ALLOW, BLOCK, Rule, filter_urls, fit_url_model
-from ticketrail.parallel import spread
 from ticketrail.sources.tables import FolderSource
 
 TOKENIZER = "word_bpe_49k.json"
@@ -28,8 +27,12 @@ SITE_RULES = (
 
 
 def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """The table ``name`` of the folder ``source``, ready to be worked on by all cores."""
-    return spread(spark.read.parquet(FolderSource(spark, str(source)).path(name)))
+    """The table ``name`` of the folder ``source``, dealt out evenly if its splits would leave half the cores idle."""
+    table = spark.read.parquet(FolderSource(spark, str(source)).path(name))
+    cores = spark.sparkContext.defaultParallelism
+    # The probe reads no column, and ends as soon as it finds such a split.
+    later_splits = table.select(F.spark_partition_id().alias("split")).where(F.col("split") >= cores // 2)
+    return table.repartition(cores) if later_splits.isEmpty() else table
 
 
 def document_languages(spark: SparkSession, source: str, *, folds: int = 5) -> DataFrame:
