@@ -64,6 +64,15 @@ def test_the_rows_of_one_hot_key_are_numbered_by_many_tasks(cluster_like):
     assert max(Counter(row.task for row in found).values()) < 1500
 
 
+@pytest.mark.parametrize("shards, value", [(8, "if(id % 2 = 0, 0, id)"), (100_000, "id")])
+def test_equal_rows_and_a_hot_key_among_many_shards_are_split_without_changing_a_slot(cluster_like, shards, value):
+    given = cluster_like.range(4000, numPartitions=16).selectExpr("if(id % 2 = 0, 0, id) AS key", f"{value} AS value")
+    found = assign_shards(given, shards, "key", run_rows=10).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert_gapless(found)
+    assert max(Counter(row.task for row in found if row.key == 0).values()) < 900
+    assert sorted(row[:-1] for row in found) == sorted(map(tuple, assign_shards(given, shards, "key").collect()))
+
+
 def test_written_shards_hold_every_text(spark, tmp_path):
     sharded = assign_shards(documents(spark, odd_texts()), 3)
     write_shards(sharded, f"{tmp_path}/shards")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ticketrail.errors import SettingError
 from ticketrail.llm.frames import column, columns_except, with_fields
 from ticketrail.operators.joins import broadcast_if_few
+from ticketrail.storage.workspace import pin
 
 # The multiplier of the algorithm's linear congruential generator.
 _MULTIPLIER = np.uint64(2862933555777941757)
@@ -48,13 +49,15 @@ def shard_of(key: Column, shards: int) -> Column:
     return jump(F.xxhash64(key.cast("string")))
 
 
-def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
+def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", *, run_rows: int = 1_000_000) -> DataFrame:
     """Add each row's ``shard``, and its ``slot``, which numbers the shard's rows from 0 without gaps.
 
     Slots follow a hash of the whole row, so a shard comes out shuffled, the same way every time, and rows that share
     a key are still spread over tasks. Repeated rows get consecutive slots.
 
-    No task sees a whole shard. Each is cut into runs of hash values, which are counted and numbered apart.
+    No task sees a whole shard. Each is cut into runs of hash values, which are counted and numbered apart. If a hot
+    key or a mass of equal rows makes a run longer than ``run_rows`` and than a task's fair share, the runs are cut
+    anew by size. The slots are the same either way.
     """
     comparable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
     identity = F.struct(*map(column, comparable))
@@ -67,11 +70,16 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     run_bits = max(1, (_RUNS_PER_TASK * tasks // shards).bit_length())
     placed = placed.withColumn("run", F.shiftright("draw", 64 - run_bits))
+    sizes = pin(placed.groupBy("shard", "run").count())
+    longest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if total and longest > max(run_rows, total / tasks):
+        placed = _in_even_runs(placed, _RUNS_PER_TASK * tasks)
+        sizes = placed.groupBy("shard", "run").count()
 
     first_slot = F.sum("count").over(Window.partitionBy("shard").orderBy("run")) - F.col("count")
-    runs = placed.groupBy("shard", "run").count().select("shard", "run", first_slot.alias("first_slot"))
+    runs = broadcast_if_few(sizes.select("shard", "run", first_slot.alias("first_slot")), shards + (shards << run_bits))
     place = F.row_number().over(Window.partitionBy("shard", "run").orderBy("draw", "tie_break"))
-    numbered = placed.withColumn("place", place).join(broadcast_if_few(runs, shards << run_bits), ["shard", "run"])
+    numbered = placed.withColumn("place", place).join(runs, ["shard", "run"])
     return numbered.selectExpr("row.*", "shard", "first_slot + place - 1 AS slot")
 
 
@@ -84,3 +92,10 @@ def rows_to_move(rows: DataFrame, shards: int, grown: int, key: str = "doc_id")
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write ``sharded`` rows to a new Parquet folder with one subfolder per shard; a file holds consecutive slots."""
     sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def _in_even_runs(placed: DataFrame, runs: int) -> DataFrame:
+    """Cut the rows, in the order of their slots, into ``runs`` of like size. Equal rows part by their input split."""
+    told_apart = placed.withColumn("split", F.spark_partition_id())
+    ranges = told_apart.repartitionByRange(runs, "shard", "draw", "tie_break", "split")
+    return pin(ranges.withColumn("run", F.spark_partition_id()))
