@@ -88,6 +88,14 @@ def test_the_filter_relabels_what_it_keeps(spark, model):
     assert [(row.doc_id, row.lang) for row in kept.collect()] == [(2, "bb")]
 
 
+def test_a_script_that_the_model_never_saw_is_rejected(spark, model):
+    greek, familiar = "Καλημέρα σε όλο τον κόσμο. ", prose(Random(4), 60, "cc").upper()
+    docs = documents(spark, [greek * 40, "少放盐" * 200, "𐌰𐌱𐌲𐌳𐌴𐌵 ka", familiar, f"{familiar} {greek}", None])
+    shares = [row.known_share for row in by_id(identify_languages(docs, model))]
+    assert shares == [0, 0, 0.25, 1, pytest.approx(0.93, abs=0.03), 0]
+    assert [row.doc_id for row in by_id(keep_identified(docs, model))] == [3, 4]
+
+
 def test_without_examples_nothing_is_identified_or_rejected(spark, model):
     blank, docs = fit_language_model(documents(spark, [])), documents(spark, ["some words", "7"])
     assert [row.lang_pred for row in identify_languages(docs, blank).collect()] == ["und", "und"]

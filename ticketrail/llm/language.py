@@ -22,13 +22,16 @@ from ticketrail.errors import SettingError
 from ticketrail.llm.crf import forward_backward
 from ticketrail.llm.frames import MAX_MODEL_BYTES, boxed, column, share, text_of, unboxed, with_fields
 from ticketrail.llm.word_features import Features, letter_words, word_features
-from ticketrail.llm.words import Words, chunks, code_point_offsets
+from ticketrail.llm.words import Words, chunks, code_point_offsets, offsets_of
 from ticketrail.storage.workspace import pin
 
 UNDETERMINED = "und"
 
 _SEGMENT = pa.struct({"start": pa.int64(), "end": pa.int64(), "lang": pa.string()})
-_LABELLING = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "segments": pa.list_(_SEGMENT)})
+_LABELLING = pa.struct(
+    {"lang_pred": pa.string(), "score": pa.float64(), "known_share": pa.float64(), "segments": pa.list_(_SEGMENT)}
+)
+_NO_LABELLING = (UNDETERMINED, 0.0, 0.0, [])
 # Bytes of text, times languages, that a task labels in one go.
 _CHUNK_CELLS = 2**23
 _SCORED_AT_ONCE = 4096
@@ -42,9 +45,13 @@ _WEIGHT_RATE, _TRANSITION_RATE = 0.05, 0.3
 
 
 class LanguageModel(NamedTuple):
-    """``weights`` has a row of feature slots for each of the ``languages``; ``lexicon`` maps words to features."""
+    """``weights`` has a row of feature slots for each of the ``languages``; ``lexicon`` maps words to features.
+
+    ``alphabet`` has the code points of the lower-cased texts that it learned from.
+    """
 
     languages: Sequence[str]
+    alphabet: np.ndarray
     lexicon: dict[str, int]
     weights: np.ndarray
     transitions: np.ndarray
@@ -57,6 +64,11 @@ class LanguageModel(NamedTuple):
         parts = np.array_split(words, 1 + len(words) // _SCORED_AT_ONCE)
         return np.concatenate([self.features(part).scores(self.weights) for part in parts])
 
+    def known_letters(self, words: Sequence[str], lengths: np.ndarray) -> np.ndarray:
+        """How many letters of each of ``words``, which have these ``lengths``, are in the alphabet."""
+        points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        return np.diff(offsets_of(np.isin(points, self.alphabet, kind="table"))[offsets_of(lengths)])
+
 
 def fit_language_model(
     docs: DataFrame,
@@ -78,6 +90,7 @@ def fit_language_model(
     languages, sample = _training_sample(labelled, bytes_per_language, most)
     blank = LanguageModel(
         languages,
+        _alphabet(sample),
         _lexicon(sample, lexicon_size),
         np.zeros((len(languages), 2**feature_bits), np.float32),
         np.zeros((len(languages), len(languages)), np.float32),
@@ -86,11 +99,12 @@ def fit_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred``, its ``score`` and the text's ``segments``, the stretches of words in one language.
+    """Add ``lang_pred``, its ``score``, ``known_share`` and the ``segments``, the stretches of words in one language.
 
     ``lang_pred`` is the language expected to hold most of the letters, the first by name in a tie, and
-    ``score`` is that share. Segments have ``start`` and ``end`` in code points, and ``lang``. A text that is
-    null or has no letter gets ``und``, score 0 and no segments, as does any text if the model knows no language.
+    ``score`` is that share. The model can only choose among its languages, so ``known_share`` tells how many of the
+    letters it has ever seen. Segments have ``start`` and ``end`` in code points, and ``lang``. A text that is null
+    or has no letter gets ``und``, shares of 0 and no segments, as does any text if the model knows no language.
     """
     shared = share(docs.sparkSession, tuple(model))
     chunk_bytes = _CHUNK_CELLS // max(len(model.languages), 4)
@@ -104,37 +118,47 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, text: str = "text", label: str = "lang", *, min_score: float = 0.4
+    docs: DataFrame,
+    model: LanguageModel,
+    text: str = "text",
+    label: str = "lang",
+    *,
+    min_score: float = 0.4,
+    min_known_share: float = 0.5,
 ) -> DataFrame:
     """The documents whose main language has a score of ``min_score`` or more, with that language as their ``label``.
 
-    Texts that are null or have no letter go. A model that knows no language rejects nothing else, and relabels nothing.
+    Texts that are null or have no letter go, and so do those in a foreign script, of whose letters the model has seen
+    less than ``min_known_share``. A model that knows no language keeps every text with a letter, and relabels nothing.
     """
     if not model.languages:
         return docs.where(text_of(text).rlike(r"\p{L}"))
-    kept = identify_languages(boxed(docs, text), model).where(F.size("segments") > 0).where(F.col("score") >= min_score)
+    worded = identify_languages(boxed(docs, text), model).where(F.size("segments") > 0)
+    kept = worded.where((F.col("score") >= min_score) & (F.col("known_share") >= min_known_share))
     return unboxed(kept, {label: F.col("lang_pred")})
 
 
 def _label(texts: Sequence[bytes], model: LanguageModel) -> Iterator[tuple]:
     words = letter_words(texts)
     if not model.languages or not len(words.codes):
-        yield from [(UNDETERMINED, 0.0, [])] * len(texts)
+        yield from [_NO_LABELLING] * len(texts)
         return
-    scores = model.scores(words.distinct())[words.codes]
-    marginals = forward_backward(scores, model.transitions, words.bounds).marginals
-    letters = np.fromiter(map(len, words.distinct()), np.float64)[words.codes]
+    spellings = words.distinct()
+    marginals = forward_backward(model.scores(spellings)[words.codes], model.transitions, words.bounds).marginals
+    lengths = np.fromiter(map(len, spellings), np.float64)
+    letters, known = lengths[words.codes], model.known_letters(spellings, lengths)[words.codes]
     best = marginals.argmax(axis=1)
     for text, (first, stop) in zip(texts, pairwise(words.bounds.tolist())):
         if first == stop:
-            yield UNDETERMINED, 0.0, []
+            yield _NO_LABELLING
             continue
         shares = letters[first:stop] @ marginals[first:stop]
         switches = first + 1 + np.flatnonzero(best[first + 1 : stop] != best[first : stop - 1])
         opening, closing = [first, *switches], [*switches - 1, stop - 1]
         starts, ends = code_point_offsets(text, np.stack([words.starts[opening], words.ends[closing]])).tolist()
         segments = [(start, end, model.languages[best[word]]) for start, end, word in zip(starts, ends, opening)]
-        yield model.languages[shares.argmax()], round(shares.max() / shares.sum(), 6), segments
+        known_share = known[first:stop].sum() / letters[first:stop].sum()
+        yield model.languages[shares.argmax()], round(shares.max() / shares.sum(), 6), round(known_share, 6), segments
 
 
 def _training_sample(labelled: DataFrame, budget: int, most: int) -> tuple[list[str], DataFrame]:
@@ -148,6 +172,12 @@ def _training_sample(labelled: DataFrame, budget: int, most: int) -> tuple[list[
     return [lang for lang, _ in rates], pin(drawn.where(F.col("draw") <= limit).distinct())
 
 
+def _alphabet(sample: DataFrame) -> np.ndarray:
+    """The distinct code points of ``sample`` in lower case. Unicode bounds their number."""
+    characters = sample.select(F.explode(F.array_distinct(F.split(F.lower("text"), ""))).alias("character"))
+    return np.array(sorted(point for (point,) in characters.select(F.ascii("character")).distinct().collect()), int)
+
+
 def _lexicon(sample: DataFrame, size: int) -> dict[str, int]:
     """The ``size`` commonest words of each language. Words listed for the same languages share a feature."""
 
