@@ -73,6 +73,13 @@ def test_weights_from_labelled_pages_find_the_text_of_unmarked_ones(spark):
     assert tuple(row.text for row in by_id(extract_main_text(pages(spark, held_out), model))) == expected
 
 
+def test_a_small_sample_keeps_the_pages_labelled_by_hand_and_counts_copies_once(spark):
+    random = Random(2)
+    by_hand = [plain_page(random, "data-main-text")[0] for _ in range(10)]
+    crawl = pages(spark, by_hand * 2 + [plain_page(random)[0] for _ in range(500)]).repartition(3)
+    assert fit_content_model(crawl, sample_pages=20) == fit_content_model(pages(spark, by_hand))
+
+
 def test_odd_and_broken_pages_have_a_text(spark):
     expected = {text: " ".join((text or "").split()) for text in odd_texts()} | {
         "<nav>only a menu</nav>": "",

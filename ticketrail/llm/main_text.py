@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.llm.frames import share, text_of, with_fields
-from ticketrail.llm.markup import Token, read_page
+from ticketrail.llm.markup import LABEL_ATTRIBUTE, Token, read_page
 
 ContentModel = Mapping[tuple[str, str], float]
 
@@ -28,8 +28,12 @@ _TEXT_TAGS = {"p", "br", "h1", "h2", "h3", "h4", "b", "i", "em", "strong", "code
 _WORD_PRIOR, _LINK_WORD_PRIOR, _TEXT_TAG_PRIOR, _TAG_PRIOR = 0.9, 0.1, 0.99, 0.5
 
 
-def fit_content_model(pages: DataFrame, html: str = "html") -> ContentModel:
-    """How likely each zone and kind of token is to be content, counted over all labelled ``pages``."""
+def fit_content_model(pages: DataFrame, html: str = "html", *, sample_pages: int = 5000) -> ContentModel:
+    """How likely each zone and kind of token is to be content, learned from a sample of the labelled ``pages``.
+
+    The sample has about ``sample_pages`` whole pages of those that are labelled by hand, and as many of the others,
+    so a crawl cannot crowd out the former. It depends on the pages alone, and copies count once.
+    """
 
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -41,9 +45,8 @@ def fit_content_model(pages: DataFrame, html: str = "html") -> ContentModel:
             if counts:
                 yield pa.record_batch([*zip(*counts), list(counts.values())], ["zone", "kind", "is_content", "n"])
 
-    counted = pages.select(text_of(html).alias("html")).mapInArrow(
-        count_tokens, "zone string, kind string, is_content boolean, n long"
-    )
+    sample = _training_sample(pages.select(text_of(html).alias("html")), sample_pages)
+    counted = sample.mapInArrow(count_tokens, "zone string, kind string, is_content boolean, n long")
     totals = (
         counted.withColumn("zone", F.explode(F.array_distinct(F.array("zone", F.lit("")))))
         .groupBy("zone", "kind")
@@ -81,6 +84,13 @@ def best_stretch(scores: Iterable[float]) -> slice:
     return best
 
 
+def _training_sample(pages: DataFrame, size: int) -> DataFrame:
+    by_hand = F.col("html").contains(LABEL_ATTRIBUTE)
+    labelled, others = pages.agg(F.count_if(by_hand), F.count_if(~by_hand)).first()
+    draw = F.pmod(F.xxhash64("html"), F.lit(2**52)) / 2**52
+    return pages.where(draw * F.when(by_hand, labelled).otherwise(others) < size).distinct()
+
+
 def _main_text(html: str, model: ContentModel, tag_cost: float) -> str:
     def score(token: Token) -> float:
         content = model.get((token.zone, token.kind)) or _prior(token.zone, token.kind)
