@@ -18,7 +18,7 @@ from ticketrail.storage.workspace import output_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the predicted language. Documents without a letter or without a main language go."""
+    """Set ``lang`` to the predicted language. Documents without a letter, a known script or a main language go."""
     return keep_identified(docs, fit_language_model(docs))
 
 
