@@ -1,9 +1,13 @@
 """Recognising licence notices, and passing licences down a tree of files. All files are made up."""
 
+import re
+import textwrap
+from random import Random
+
 import pytest
 
 from tests.builders import frame
-from tests.llm.corpus import assert_untouched, odd_texts, with_clashing_columns
+from tests.llm.corpus import assert_untouched, odd_texts, prose, with_clashing_columns
 from ticketrail.llm.license_templates import RESERVED, TEMPLATES
 from ticketrail.llm.licenses import scan_licenses
 
@@ -78,6 +82,24 @@ def test_every_row_and_column_is_kept(scanned):
     assert_untouched(scanned, "license")
 
 
+def test_unmarked_notices_are_recognised_however_they_are_wrapped(spark):
+    body = prose(Random(1), 600)
+    long_line = prose(Random(2), 60).replace("\n", " ")
+    files = {"MIT/long_line.txt": f"{long_line} Released under the MIT License."}
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0"):
+        notice = " ".join(TEMPLATES[name][0].split())
+        for width in (72, 80):
+            header = textwrap.fill(notice, width)
+            clauses = "\n\n".join(textwrap.fill(clause, width) for clause in re.split(r" (?=\d\. )", notice))
+            files[f"{name}/{width}/paragraph.txt"] = f"{header}\n\n{body}"
+            files[f"{name}/{width}/clauses.txt"] = f"{clauses}\n\n{body}"
+            files[f"{name}/{width}/amid.txt"] = f"{body}\n{header}\n{body}"
+            files[f"{name}/{width}/docstring.py"] = f'"""{header}"""\n{body}'
+    found = scan_licenses(frame(spark, list(files.items()), FILES)).collect()
+    assert len(found) == len(files)
+    assert [row.path for row in found if row.declared != row.path.partition("/")[0]] == []
+
+
 def test_the_first_of_two_equal_templates_wins(spark):
     templates = {"B": ["free licence"], "A": ["free licence"], "C": ["other terms"]}
     assert scan_licenses(frame(spark, [("x", "Free licence!")], FILES), templates=templates).first().license == "A"

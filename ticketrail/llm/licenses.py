@@ -1,17 +1,20 @@
 """Licence scanning: which licence a file declares, and which it inherits from the folders above it.
 
 Passages that could be a notice are compared with templates by the cosine of sparse TF-IDF vectors over
-words and word pairs. They are taken from anywhere in a text: single lines, blocks of comment lines, and of
-a licence file also each paragraph and the whole. A passage that many files share is scored once.
+words and word pairs. They are taken from anywhere in any file: lines and their sentences, comment blocks,
+docstrings, paragraphs, the whole text, and runs of as many sentences as a template has, however they are
+wrapped. A passage that many files share is scored once.
 """
 
+import re
 from collections.abc import Mapping, Sequence
+from itertools import permutations
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketrail.llm.frames import column, columns_except, text_of
+from ticketrail.llm.frames import column, columns_except, let, text_of
 from ticketrail.llm.license_templates import RESERVED, TEMPLATES
 from ticketrail.operators.joins import broadcast_if_few, join_summary
 from ticketrail.storage.workspace import pin
@@ -20,6 +23,10 @@ _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.-]*|\.(md|txt|rst|l
 # Every notice has one of these.
 CUES = r"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|public domain|cc0"
 _COMMENT_BLOCK = r"(?s)/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|(?m)(?:^[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?){2,}+"
+_DOCSTRING = r"""(?s)("{3}|'{3}).*?\1"""
+# The number of a clause belongs to the sentence that follows it.
+_SENTENCE = r"""(?s)(?=.)[\s\d.*#/-]*+.*?(?:[.!?:]["')]*+(?=\s)|。|\n\s*\n|$)"""
+_LINE_OR_SENTENCE_END = r"""\n|。|[.!?]["')]*+\s"""
 _ADDED = ("declared", "similarity", "license", "license_file")
 
 
@@ -36,6 +43,7 @@ def scan_licenses(
 
     * ``declared`` and ``similarity``: the licence of the file's best passage, if that reaches ``min_similarity``.
       Any grant goes before "all rights reserved", and in a tie the first identifier wins.
+      A wording yields to a longer one that the file also has, as two BSD clauses do to three.
     * ``license``: the declared one, or else that of the nearest licence file in the file's folder or above.
     * ``license_file``: the path of that licence file, if the licence is inherited.
 
@@ -52,7 +60,7 @@ def scan_licenses(
             location.alias("path"),
             F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))).alias("folder"),
             is_license_file.alias("is_license_file"),
-            _passages(text_of(text), is_license_file, cues).alias("passages"),
+            _passages(text_of(text), _sentence_counts(templates), cues).alias("passages"),
         )
     )
 
@@ -60,9 +68,11 @@ def scan_licenses(
     vectors = _template_vectors(files.sparkSession, templates)
     matches = _best_templates(quoted.select("passage", "text").distinct(), vectors)
     matches = matches.where(F.col("similarity") >= min_similarity)
-    preference = F.struct(F.col("declared") == RESERVED, -F.col("similarity"), "declared", "similarity")
+    preference = F.struct(F.col("declared") == RESERVED, -F.col("similarity"), "declared", "similarity", "template")
     by_file = join_summary(quoted.drop("text"), matches, "passage").groupBy("file")
-    declarations = by_file.agg(F.min(preference).alias("best")).select("file", "best.declared", "best.similarity")
+    found = by_file.agg(F.collect_set(preference).alias("matches"), F.collect_set("template").alias("templates"))
+    whole = F.filter("matches", lambda match: ~_is_part(match["template"], F.col("templates"), templates))
+    declarations = found.withColumn("best", F.array_min(whole)).select("file", "best.declared", "best.similarity")
     declared = pin(listed.drop("passages").join(declarations, "file", "left"))
 
     inherits = F.col("declared").isNull()
@@ -75,10 +85,33 @@ def scan_licenses(
     )
 
 
-def _passages(text: Column, is_license_file: Column, cues: str) -> Column:
+def _is_part(template: Column, others: Column, templates: Mapping[str, Sequence[str]]) -> Column:
+    """Whether any of the templates numbered ``others`` extends the wording of ``template`` to another licence."""
+    listed = enumerate((name, text) for name, texts in templates.items() for text in texts)
+    is_part = F.lit(False)
+    for (part, (name, text)), (whole, (other_name, other_text)) in permutations(listed, 2):
+        if name != other_name and other_text.startswith(f"{text} "):
+            is_part |= (template == part) & F.array_contains(others, whole)
+    return is_part
+
+
+def _sentence_counts(templates: Mapping[str, Sequence[str]]) -> list[int]:
+    return sorted({len(re.findall(_SENTENCE, text.strip())) for texts in templates.values() for text in texts})
+
+
+def _runs(sentences: Column, length: int) -> Column:
+    return F.transform(sentences, lambda _, at: F.array_join(F.slice(sentences, at + 1, length), ""))
+
+
+def _passages(text: Column, run_lengths: Sequence[int], cues: str) -> Column:
     nothing = F.array().cast("array<string>")
-    of_license_file = F.when(is_license_file, F.array_append(F.split(text, r"\n\s*\n"), text)).otherwise(nothing)
-    pieces = F.concat(F.split(text, "\n"), F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0), of_license_file)
+    sentences = F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
+    pieces = F.concat(
+        F.array(text),
+        *(F.split(text, end) for end in (r"\n\s*\n", "\n", _LINE_OR_SENTENCE_END)),
+        *(F.regexp_extract_all(text, F.lit(block), 0) for block in (_COMMENT_BLOCK, _DOCSTRING)),
+        let(sentences, lambda own: F.concat(*(_runs(own, length) for length in run_lengths))),
+    )
     cued = F.array_distinct(F.filter(pieces, lambda piece: piece.rlike(cues)))
     return F.when(text.rlike(cues), cued).otherwise(nothing)
 
@@ -121,8 +154,8 @@ def _best_templates(passages: DataFrame, index: DataFrame) -> DataFrame:
         .groupBy("passage", "template", "declared")
         .agg(F.round(F.sum(F.col("own") * F.col("weight")), 6).alias("similarity"))
     )
-    best = F.min(F.struct(-F.col("similarity"), "declared", "similarity")).alias("best")
-    return cosines.groupBy("passage").agg(best).select("passage", "best.declared", "best.similarity")
+    best = F.min(F.struct(-F.col("similarity"), "declared", "similarity", "template")).alias("best")
+    return cosines.groupBy("passage").agg(best).select("passage", "best.declared", "best.similarity", "best.template")
 
 
 def _inherited(files: DataFrame) -> DataFrame:
