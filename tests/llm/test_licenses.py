@@ -8,6 +8,7 @@ import pytest
 
 from tests.builders import frame
 from tests.llm.corpus import assert_untouched, odd_texts, prose, with_clashing_columns
+from ticketrail.llm import licenses
 from ticketrail.llm.license_templates import RESERVED, TEMPLATES
 from ticketrail.llm.licenses import scan_licenses
 
@@ -100,6 +101,31 @@ def test_unmarked_notices_are_recognised_however_they_are_wrapped(spark):
     assert [row.path for row in found if row.declared != row.path.partition("/")[0]] == []
 
 
+def test_a_notice_needs_no_keyword_but_a_chance_word_is_no_notice(spark):
+    expected = {
+        "CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "Released under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International": "CC-BY-NC-4.0",
+        **dict.fromkeys(["MIT", "MIT Licence", "license: mit"], "MIT"),
+        **dict.fromkeys(["Kommst du? Mit Freude.", "A Book. MIT Press."]),
+    }
+    found = scan_licenses(frame(spark, [(text, text) for text in expected], FILES)).collect()
+    assert {row.path: row.declared for row in found} == expected
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.6])
+def test_skipping_passages_loses_no_match(spark, monkeypatch, threshold):
+    random, texts = Random(3), set()
+    for words in [text.split() for wordings in TEMPLATES.values() for text in wordings] * 8:
+        start = random.randrange(len(words))
+        texts.add(" ".join(word for word in words[start : start + random.randint(1, 40)] if random.random() < 0.8))
+    files = frame(spark, [(text, text) for text in texts], FILES)
+    found = set(scan_licenses(files, min_similarity=threshold).collect())
+    monkeypatch.setattr(licenses, "_gate", lambda *_: lambda text: True)
+    assert found == set(scan_licenses(files, min_similarity=threshold).collect())
+    assert 100 < sum(row.declared is not None for row in found) < len(texts)
+
+
 def test_the_first_of_two_equal_templates_wins(spark):
     templates = {"B": ["free licence"], "A": ["free licence"], "C": ["other terms"]}
     assert scan_licenses(frame(spark, [("x", "Free licence!")], FILES), templates=templates).first().license == "A"

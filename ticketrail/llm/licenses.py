@@ -3,26 +3,27 @@
 Passages that could be a notice are compared with templates by the cosine of sparse TF-IDF vectors over
 words and word pairs. They are taken from anywhere in any file: lines and their sentences, comment blocks,
 docstrings, paragraphs, the whole text, and runs of as many sentences as a template has, however they are
-wrapped. A passage that many files share is scored once.
+wrapped. A passage that many files share is scored once, and one that lacks the terms to reach the threshold
+with any template is skipped.
 """
 
 import re
-from collections.abc import Mapping, Sequence
-from itertools import permutations
+from collections.abc import Callable, Mapping, Sequence
+from itertools import chain, pairwise, permutations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketrail.llm.frames import column, columns_except, let, text_of
+from ticketrail.llm.frames import column, columns_except, share, text_of
 from ticketrail.llm.license_templates import RESERVED, TEMPLATES
 from ticketrail.operators.joins import broadcast_if_few, join_summary
 from ticketrail.storage.workspace import pin
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.-]*|\.(md|txt|rst|lesser|lib))?\z"
-# Every notice has one of these.
-CUES = r"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|public domain|cc0"
-_COMMENT_BLOCK = r"(?s)/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|(?m)(?:^[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?){2,}+"
+_LICENSE_WORD = "(?i:licen[cs])"
+_COMMENT_BLOCK = r"(?sm)/\*.*?(?:\*/|\Z)|<!--.*?(?:-->|\Z)|(?:^[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?){2,}"
 _DOCSTRING = r"""(?s)("{3}|'{3}).*?\1"""
 # The number of a clause belongs to the sentence that follows it.
 _SENTENCE = r"""(?s)(?=.)[\s\d.*#/-]*+.*?(?:[.!?:]["')]*+(?=\s)|。|\n\s*\n|$)"""
@@ -36,13 +37,13 @@ def scan_licenses(
     text: str = "text",
     *,
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
-    cues: str = CUES,
     min_similarity: float = 0.6,
 ) -> DataFrame:
     """``files`` with four columns in place of ``text``.
 
     * ``declared`` and ``similarity``: the licence of the file's best passage, if that reaches ``min_similarity``.
-      Any grant goes before "all rights reserved", and in a tie the first identifier wins.
+      Any grant goes before "all rights reserved", and in a tie the first identifier wins. One word of a longer
+      template, such as the German "mit", counts only if the passage speaks of a licence or is a bare identifier.
       A wording yields to a longer one that the file also has, as two BSD clauses do to three.
     * ``license``: the declared one, or else that of the nearest licence file in the file's folder or above.
     * ``license_file``: the path of that licence file, if the licence is inherited.
@@ -53,6 +54,17 @@ def scan_licenses(
     location = column(path).cast("string")
     is_license_file = F.coalesce(location.rlike(_LICENSE_FILE), F.lit(False))
     parts = F.filter(F.split(location, "/"), lambda part: ~part.isin("", "."))
+    vectors = _template_vectors(files.sparkSession, templates)
+    could_match, run_lengths = _gate(vectors, templates, min_similarity), _sentence_counts(templates)
+
+    @F.arrow_udf("array<string>")
+    def candidates(texts: pa.Array) -> pa.Array:
+        found = [
+            list(filter(could_match, _passages(whole, run_lengths))) if could_match(whole) else []
+            for whole in (value.as_py() for value in texts)
+        ]
+        return pa.array(found, pa.list_(pa.string()))
+
     listed = pin(
         files.select(
             F.struct(*columns_except(files, text, *_ADDED)).alias("row"),
@@ -60,13 +72,13 @@ def scan_licenses(
             location.alias("path"),
             F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))).alias("folder"),
             is_license_file.alias("is_license_file"),
-            _passages(text_of(text), _sentence_counts(templates), cues).alias("passages"),
+            candidates(text_of(text)).alias("passages"),
         )
     )
 
     quoted = listed.select("file", F.explode("passages").alias("text")).withColumn("passage", F.unhex(F.md5("text")))
-    vectors = _template_vectors(files.sparkSession, templates)
-    matches = _best_templates(quoted.select("passage", "text").distinct(), vectors)
+    is_explicit = F.col("text").rlike(_LICENSE_WORD) | F.btrim("text", F.lit(" \t\r\n")).isin(*templates)
+    matches = _best_templates(quoted.select("passage", "text").distinct(), vectors, is_explicit)
     matches = matches.where(F.col("similarity") >= min_similarity)
     preference = F.struct(F.col("declared") == RESERVED, -F.col("similarity"), "declared", "similarity", "template")
     by_file = join_summary(quoted.drop("text"), matches, "passage").groupBy("file")
@@ -99,30 +111,52 @@ def _sentence_counts(templates: Mapping[str, Sequence[str]]) -> list[int]:
     return sorted({len(re.findall(_SENTENCE, text.strip())) for texts in templates.values() for text in texts})
 
 
-def _runs(sentences: Column, length: int) -> Column:
-    return F.transform(sentences, lambda _, at: F.array_join(F.slice(sentences, at + 1, length), ""))
+def _passages(text: str, run_lengths: Sequence[int]) -> list[str]:
+    sentences = re.findall(_SENTENCE, text)
+    pieces = chain(
+        [text],
+        *(re.split(end, text) for end in (r"\n\s*\n", "\n", _LINE_OR_SENTENCE_END)),
+        (match[0] for block in (_COMMENT_BLOCK, _DOCSTRING) for match in re.finditer(block, text)),
+        ("".join(sentences[at : at + length]) for length in run_lengths for at in range(len(sentences))),
+    )
+    return list(dict.fromkeys(pieces))
+
 
+def _gate(index: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float) -> Callable[[str], bool]:
+    """A test that a text fails only if neither it nor any passage of it can match a template.
 
-def _passages(text: Column, run_lengths: Sequence[int], cues: str) -> Column:
-    nothing = F.array().cast("array<string>")
-    sentences = F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
-    pieces = F.concat(
-        F.array(text),
-        *(F.split(text, end) for end in (r"\n\s*\n", "\n", _LINE_OR_SENTENCE_END)),
-        *(F.regexp_extract_all(text, F.lit(block), 0) for block in (_COMMENT_BLOCK, _DOCSTRING)),
-        let(sentences, lambda own: F.concat(*(_runs(own, length) for length in run_lengths))),
-    )
-    cued = F.array_distinct(F.filter(pieces, lambda piece: piece.rlike(cues)))
-    return F.when(text.rlike(cues), cued).otherwise(nothing)
+    By Cauchy-Schwarz, a cosine is at most the norm of the template's weights on the terms that the text has.
+    """
+    entries = index.select("term", "weights").collect()
+    squares = np.zeros((len(entries), sum(map(len, templates.values()))))
+    for row, entry in enumerate(entries):
+        for template, _, weight in entry.weights:
+            squares[row, template] = weight**2
+    rows = {tuple(term.split()) if " " in term else term: row for row, (term, _) in enumerate(entries)}
+    shared = share(index.sparkSession, (rows, squares, set(templates)))
+    # Similarities are rounded to six places before they are compared.
+    least = max(min_similarity - 1e-6, 0) ** 2
+
+    def could_match(text: str) -> bool:
+        rows, squares, names = shared.value
+        words = re.findall(r"[^\W_]+", text.lower())
+        present = squares[[rows[term] for term in rows.keys() & chain(words, pairwise(words))]]
+        bounds = present.sum(axis=0)
+        if not len(present) or bounds.max() < least:
+            return False
+        is_evidence = (np.count_nonzero(present, axis=0) > 1) | (bounds == 1)
+        return bool(is_evidence[bounds >= least].any() or text.strip() in names or re.search(_LICENSE_WORD, text))
+
+    return could_match
 
 
 def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
-    """The damped frequency ``tf`` of each hashed ``term``, a word or two neighbouring words, in each text."""
+    """The damped frequency ``tf`` of each ``term``, a word or two neighbouring words, in each text."""
     worded = texts.select(*key, F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0).alias("words"))
     following = F.slice("words", 2, F.size("words"))
     pairs = F.array_compact(F.zip_with("words", following, lambda word, after: F.concat(word, F.lit(" "), after)))
     terms = worded.select(*key, F.explode(F.concat("words", pairs)).alias("term"))
-    return terms.groupBy(*key, F.xxhash64("term").alias("term")).agg((1 + F.log(F.count("*"))).alias("tf"))
+    return terms.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
 def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -143,16 +177,22 @@ def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]
     return broadcast_if_few(index, sum(len(text) for _, text in listed))
 
 
-def _best_templates(passages: DataFrame, index: DataFrame) -> DataFrame:
-    """For each ``passage``, the ``declared`` licence of the closest template and their ``similarity``."""
+def _best_templates(passages: DataFrame, index: DataFrame, is_explicit: Column) -> DataFrame:
+    """For each ``passage``, the ``declared`` licence of the closest template and their ``similarity``.
+
+    A single shared term is enough only if it is the whole template, or if the passage ``is_explicit``.
+    """
+    passages = passages.repartition("passage").withColumn("is_explicit", is_explicit)
+    is_evidence = (F.count("*") > 1) | (F.max("weight") == 1) | F.bool_or("is_explicit")
     # A term that no template has, such as an author's name, weighs as little as one that they all have.
-    terms = _term_frequencies(passages.repartition("passage"), "passage").join(index, "term", "left")
+    terms = _term_frequencies(passages, "passage", "is_explicit").join(index, "term", "left")
     own = F.col("tf") * F.coalesce("idf", F.lit(1.0))
     unit = terms.withColumn("own", own / F.sqrt(F.sum(own * own).over(Window.partitionBy("passage"))))
     cosines = (
-        unit.select("passage", "own", F.inline("weights"))
+        unit.select("passage", "is_explicit", "own", F.inline("weights"))
         .groupBy("passage", "template", "declared")
-        .agg(F.round(F.sum(F.col("own") * F.col("weight")), 6).alias("similarity"))
+        .agg(F.round(F.sum(F.col("own") * F.col("weight")), 6).alias("similarity"), is_evidence.alias("counts"))
+        .where("counts")
     )
     best = F.min(F.struct(-F.col("similarity"), "declared", "similarity", "template")).alias("best")
     return cosines.groupBy("passage").agg(best).select("passage", "best.declared", "best.similarity", "best.template")
