@@ -66,6 +66,17 @@ def test_other_layouts(spark, page, expected):
     assert extract_main_text(pages(spark, [page]), {}).first().text == expected
 
 
+def test_a_long_story_outweighs_a_teaser_in_the_landmark(spark):
+    random = Random(3)
+    blocks = [" ".join(words(random, 50)) for _ in range(40)]
+    story, teaser = " ".join(blocks), f"<article><p>{' '.join(words(random, 10))}</p></article>"
+    posts = [f'<div class="post">{inner}</div>' for inner in (story, "".join(f"<p>{block}</p>" for block in blocks))]
+    given = pages(spark, [page for post in posts for page in (post + teaser, teaser + post)])
+    usual = pages(spark, [f"<div>{block}</div><article><p>{story}</p></article>" for block in blocks])
+    for model in ({}, fit_content_model(given), fit_content_model(usual)):
+        assert [row.text for row in extract_main_text(given, model).collect()] == [story] * 4
+
+
 def test_weights_from_labelled_pages_find_the_text_of_unmarked_ones(spark):
     random = Random(1)
     model = fit_content_model(pages(spark, [plain_page(random, "data-main-text")[0] for _ in range(40)]))

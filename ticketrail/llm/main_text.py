@@ -6,12 +6,16 @@ stretch with the highest sum. Menus, adverts, forms and comments that are marked
 
 The probabilities come from labelled pages. A page is labelled by putting the attribute ``data-main-text``
 on the elements that hold its content; failing that, its ``<article>`` or ``<main>`` landmark serves as the
-label. Each token is counted both with and without its zone, so that pages with landmarks also teach how
-to read pages without.
+label, if it holds at least half of the prose. Each token is counted both with and without its zone, so that
+pages with landmarks also teach how to read pages without.
+
+The landmark is a bounded advantage in the scan, not its limit. What lies outside is weighed by its kind alone,
+its words always earn something, and a stretch pays a fixed cost to cross the landmark's edge.
 """
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +27,7 @@ from ticketrail.llm.markup import LABEL_ATTRIBUTE, Token, read_page
 ContentModel = Mapping[tuple[str, str], float]
 
 # What is believed about a token of a kind that no labelled page had.
-_ZONE_PRIORS = {"in": 1 - 1e-6, "out": 1e-6}
+_LANDMARK_PRIOR = 1 - 1e-6
 _TEXT_TAGS = {"p", "br", "h1", "h2", "h3", "h4", "b", "i", "em", "strong", "code", "blockquote", "pre"}
 _WORD_PRIOR, _LINK_WORD_PRIOR, _TEXT_TAG_PRIOR, _TAG_PRIOR = 0.9, 0.1, 0.99, 0.5
 
@@ -49,6 +53,7 @@ def fit_content_model(pages: DataFrame, html: str = "html", *, sample_pages: int
     counted = sample.mapInArrow(count_tokens, "zone string, kind string, is_content boolean, n long")
     totals = (
         counted.withColumn("zone", F.explode(F.array_distinct(F.array("zone", F.lit("")))))
+        .where(F.col("zone") != "out")
         .groupBy("zone", "kind")
         .agg(F.sum(F.when(F.col("is_content"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("seen"))
         .collect()
@@ -56,9 +61,12 @@ def fit_content_model(pages: DataFrame, html: str = "html", *, sample_pages: int
     return {(zone, kind): (inside + _prior(zone, kind)) / (seen + 1) for zone, kind, inside, seen in totals}
 
 
-def extract_main_text(pages: DataFrame, model: ContentModel, html: str = "html", *, tag_cost: float = 4.0) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, model: ContentModel, html: str = "html", *, tag_cost: float = 4.0, edge_cost: float = 20.0
+) -> DataFrame:
     """Add each page's main ``text``. A tag that is never content costs as much as ``tag_cost`` words earn.
 
+    Running into or out of the article landmark costs as much as ``edge_cost`` words earn.
     Character references are decoded, and blocks are joined in page order with all white space as single
     spaces. A null, empty or wordless page gives ''. Of equally good stretches the first wins.
     """
@@ -66,7 +74,7 @@ def extract_main_text(pages: DataFrame, model: ContentModel, html: str = "html",
 
     @F.arrow_udf("string")
     def main_texts(batch: pa.Array) -> pa.Array:
-        return pa.array([_main_text(page.as_py(), shared.value, tag_cost) for page in batch], pa.string())
+        return pa.array([_main_text(page.as_py(), shared.value, tag_cost, edge_cost) for page in batch], pa.string())
 
     return with_fields(pages, F.struct(main_texts(text_of(html)).alias("text")))
 
@@ -91,13 +99,23 @@ def _training_sample(pages: DataFrame, size: int) -> DataFrame:
     return pages.where(draw * F.when(by_hand, labelled).otherwise(others) < size).distinct()
 
 
-def _main_text(html: str, model: ContentModel, tag_cost: float) -> str:
+def _main_text(html: str, model: ContentModel, tag_cost: float, edge_cost: float) -> str:
     def score(token: Token) -> float:
-        content = model.get((token.zone, token.kind)) or _prior(token.zone, token.kind)
-        return tag_cost * (content - 1) if token.kind.startswith("<") else token.words * content
-
-    tokens = read_page(html)
-    return " ".join("".join(token.text for token in tokens[best_stretch(map(score, tokens))]).split())
+        key = "in" if token.zone == "in" else "", token.kind
+        content = model.get(key) or _prior(*key)
+        if token.kind.startswith("<"):
+            return tag_cost * (content - 1)
+        # Landmarks teach that whatever is found only outside them is worthless, so that counts just half.
+        return token.words * ((content + _prior(*key)) / 2 if token.zone == "out" else content)
+
+    texts, scores = [], []
+    for _, tokens in groupby(read_page(html), lambda token: token.zone):
+        for token in tokens:
+            texts.append(token.text)
+            scores.append(score(token))
+        texts.append("")
+        scores.append(-edge_cost)
+    return " ".join("".join(texts[best_stretch(scores)]).split())
 
 
 def _weight_units(token: Token) -> int:
@@ -105,8 +123,8 @@ def _weight_units(token: Token) -> int:
 
 
 def _prior(zone: str, kind: str) -> float:
-    if zone:
-        return _ZONE_PRIORS[zone]
+    if zone == "in":
+        return _LANDMARK_PRIOR
     if kind.startswith("<"):
         return _TEXT_TAG_PRIOR if kind.strip("</>") in _TEXT_TAGS else _TAG_PRIOR
     return _LINK_WORD_PRIOR if kind == "a" else _WORD_PRIOR

@@ -91,6 +91,9 @@ def read_page(html: str) -> list[Token]:
     pieces = list(_pieces(html, elements))
     has_article = _classify(elements)
     has_labels = any(element.is_labelled for element in elements)
+    # A landmark with less than half of the prose may be a teaser, and would teach that the story is no content.
+    prose = ((element, words) for element, kind, _, words in pieces if kind != "a" and not element.is_furniture)
+    labels_itself = has_article and sum(words if element.in_article else -words for element, words in prose) >= 0
     tokens = []
     for element, kind, text, words in pieces:
         if element.is_furniture:
@@ -98,7 +101,7 @@ def read_page(html: str) -> list[Token]:
                 continue
             kind = "<furniture>"
         zone = ("in" if element.in_article else "out") if has_article else ""
-        label = element.is_labelled if has_labels else element.in_article if has_article else None
+        label = element.is_labelled if has_labels else element.in_article if labels_itself else None
         tokens.append(Token(kind, zone, text, words, label))
     return tokens
 
