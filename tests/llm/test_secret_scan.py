@@ -73,6 +73,18 @@ def test_random_keys_are_found_and_written_tokens_are_not(spark):
     assert [row.secrets for row in found[len(keys) :]] == [[]] * len(WRITTEN)
 
 
+def test_keys_are_found_and_masked_in_runs_that_fit_no_encoding(spark):
+    # The addresses and keys are made up for the test.
+    random = Random(4)
+    keys = [key(random, encoding, 40) for encoding in ["base32", "base62", "base64", "base64url"] * 25]
+    urls = [f"😀 https://host.example/api-v2/{token}" for token in keys + WRITTEN]
+    docs = documents(spark, urls)
+    found, masked = by_id(scan_secrets(docs)), [row.text for row in by_id(redact_secrets(docs))]
+    assert sum(len(row.secrets) == 1 for row in found[: len(keys)]) >= 96
+    assert sum(text.endswith(("/api-v2/<SECRET>", "/api-<SECRET>")) for text in masked[: len(keys)]) >= 96
+    assert masked[len(keys) :] == urls[len(keys) :]
+
+
 def test_known_shapes_match_plain_regular_expressions(spark, tmp_path):
     random = Random(3)
     pieces = ["token", "PassWd", "api_key", "ſecret", "=", ": ", '"', " ", "é😀", "short"]

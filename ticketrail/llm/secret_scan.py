@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from ticketrail.llm.frames import column, text_of, with_fields
 from ticketrail.llm.randomness import infer_encoding, p_value
-from ticketrail.llm.spans import replace_spans
+from ticketrail.llm.spans import merge_spans, replace_spans
 
 # The known shapes, each with the fewest characters that its last group, the secret itself, must have.
 SHAPES = {
@@ -28,6 +28,8 @@ RANDOM = "random"
 KINDS = (*SHAPES, RANDOM)
 
 _TOKEN = "[A-Za-z0-9+/_-]{20,}"
+# What is left of a run when it is split at / and +, at - and _, or at all four.
+_PIECES = [re.compile(f"[A-Za-z0-9{signs}]{{20,}}") for signs in ("_-", "+/", "")]
 # P-values are rounded up to a grid of this many grades per halving, which bounds their histogram.
 _GRADES_PER_HALVING = 8
 _BEST_GRADE = 60 * _GRADES_PER_HALVING
@@ -41,6 +43,7 @@ def scan_secrets(docs: DataFrame, text: str = "text", *, false_discovery_rate: f
     Every match of a known shape is listed; the secret itself begins at ``value_start``, which in an assignment lies
     after the name. A token of 20 characters or more is added as ``random`` if the tests find it so and no such match
     covers it. A null text has no secrets. A token counts once towards the cut-offs, however often it is repeated.
+    A run that fits no encoding, such as a path with both / and -, is split at those signs and its pieces are tested.
     """
     cut_offs = discovery_cut_offs(_tested_tokens(docs, text), false_discovery_rate)
 
@@ -81,7 +84,7 @@ def _tested_tokens(docs: DataFrame, text: str) -> DataFrame:
 
     @F.arrow_udf("array<string>")
     def long_tokens(texts: pa.Array) -> pa.Array:
-        found = [[match[0] for match in matches] for matches in _matches(texts, _TOKEN)]
+        found = [[match[0] for match in matches] for matches in _tokens(texts)]
         return pa.array(found, pa.list_(pa.string()))
 
     @F.arrow_udf(from_arrow_type(_TESTED))
@@ -99,6 +102,17 @@ def _matches(texts: pa.Array, pattern: str) -> Iterator[list[re.Match]]:
         yield list(compiled.finditer(texts[at].as_py())) if possible else []
 
 
+def _tokens(texts: pa.Array) -> Iterator[list[re.Match]]:
+    """The long tokens of each text. A run without an encoding gives its pieces, which may overlap."""
+
+    def pieces(run: re.Match) -> list[re.Match]:
+        found = {piece.span(): piece for pattern in _PIECES for piece in pattern.finditer(run.string, *run.span())}
+        return list(found.values())
+
+    for runs in _matches(texts, _TOKEN):
+        yield [token for run in runs for token in ([run] if infer_encoding(run[0]) else pieces(run))]
+
+
 def _secrets(texts: pa.Array, cut_offs: Mapping[str, int]) -> Iterator[list[tuple[str, int, int, int]]]:
     """For each text, in order, the matches of the known shapes and the discovered tokens that those do not cover."""
 
@@ -107,14 +121,15 @@ def _secrets(texts: pa.Array, cut_offs: Mapping[str, int]) -> Iterator[list[tupl
         return stratum in cut_offs and grade >= cut_offs[stratum]
 
     by_shape = [_matches(texts, pattern) for pattern, _ in SHAPES.values()]
-    for tokens, *shaped in zip(_matches(texts, _TOKEN), *by_shape):
+    for tokens, *shaped in zip(_tokens(texts), *by_shape):
         found = [
             (kind, match.start(), *match.span(match.lastindex))
             for (kind, (_, shortest)), matches in zip(SHAPES.items(), shaped)
             for match in matches
             if len(match[match.lastindex]) >= shortest
         ]
-        found += [(RANDOM, token.start(), *token.span()) for token in filter(is_discovered, tokens)]
+        discovered = merge_spans(token.span() for token in filter(is_discovered, tokens))
+        found += [(RANDOM, start, start, end) for start, end in discovered]
         secrets, covered = [], 0
         for kind, start, value_start, end in sorted(found, key=lambda secret: secret[1]):
             if kind != RANDOM or end > covered:
