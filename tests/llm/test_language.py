@@ -96,6 +96,14 @@ def test_a_script_that_the_model_never_saw_is_rejected(spark, model):
     assert [row.doc_id for row in by_id(keep_identified(docs, model))] == [3, 4]
 
 
+def test_a_script_that_is_rare_within_its_label_is_known_whatever_the_sample(spark):
+    random = Random(5)
+    docs = documents(spark, ["Καλημέρα σε όλο τον ΚΌΣΜΟ.", *(prose(random, 40) for _ in range(999))])
+    sampled = fit_language_model(docs, bytes_per_language=2000)
+    assert by_id(identify_languages(docs, sampled))[0].known_share == 1
+    assert keep_identified(docs, sampled).count() == 1000
+
+
 def test_without_examples_nothing_is_identified_or_rejected(spark, model):
     blank, docs = fit_language_model(documents(spark, [])), documents(spark, ["some words", "7"])
     assert [row.lang_pred for row in identify_languages(docs, blank).collect()] == ["und", "und"]

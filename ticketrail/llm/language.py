@@ -8,12 +8,14 @@ Labels usually exist for documents only. So the chains that the model learns fro
 stretches of differently labelled documents, which shows it both what stays and what switches.
 """
 
+import sys
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -47,7 +49,7 @@ _WEIGHT_RATE, _TRANSITION_RATE = 0.05, 0.3
 class LanguageModel(NamedTuple):
     """``weights`` has a row of feature slots for each of the ``languages``; ``lexicon`` maps words to features.
 
-    ``alphabet`` has the code points of the lower-cased texts that it learned from.
+    ``alphabet`` has the code points of all labelled texts in lower case, whether or not they were sampled.
     """
 
     languages: Sequence[str]
@@ -82,7 +84,8 @@ def fit_language_model(
     """Learn from a sample of whole labelled documents, about ``bytes_per_language`` of text for each label.
 
     The sample depends on the texts alone. Copies count once; rows without a label or a letter teach nothing.
-    Several tasks each train on a share of it, and their weights are averaged.
+    Several tasks each train on a share of it, and their weights are averaged. The alphabet is that of all
+    labelled documents, so a script that is rare within its label is known however large the input is.
     """
     labelled = docs.select(column(label).cast("string").alias("lang"), text_of(text).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -90,7 +93,7 @@ def fit_language_model(
     languages, sample = _training_sample(labelled, bytes_per_language, most)
     blank = LanguageModel(
         languages,
-        _alphabet(sample),
+        _alphabet(labelled),
         _lexicon(sample, lexicon_size),
         np.zeros((len(languages), 2**feature_bits), np.float32),
         np.zeros((len(languages), len(languages)), np.float32),
@@ -172,10 +175,19 @@ def _training_sample(labelled: DataFrame, budget: int, most: int) -> tuple[list[
     return [lang for lang, _ in rates], pin(drawn.where(F.col("draw") <= limit).distinct())
 
 
-def _alphabet(sample: DataFrame) -> np.ndarray:
-    """The distinct code points of ``sample`` in lower case. Unicode bounds their number."""
-    characters = sample.select(F.explode(F.array_distinct(F.split(F.lower("text"), ""))).alias("character"))
-    return np.array(sorted(point for (point,) in characters.select(F.ascii("character")).distinct().collect()), int)
+def _alphabet(labelled: DataFrame) -> np.ndarray:
+    """The distinct code points of ``labelled`` in lower case. Unicode bounds their number, in each task and in all."""
+
+    def code_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(sys.maxunicode + 1, bool)
+        for batch in batches:
+            for chunk in chunks(batch["text"]):
+                seen[np.frombuffer(b"".join(chunk).decode().encode("utf-32-le"), np.uint32)] = True
+        lowered = pc.utf8_lower("".join(map(chr, np.flatnonzero(seen)))).as_py()
+        yield pa.record_batch([pa.array(map(ord, lowered), pa.int32())], ["point"])
+
+    points = labelled.select("text").mapInArrow(code_points, "point int").distinct()
+    return np.array(sorted(point for (point,) in points.collect()), int)
 
 
 def _lexicon(sample: DataFrame, size: int) -> dict[str, int]:
