@@ -68,6 +68,24 @@ def test_an_empty_line_is_a_tombstone(spark, tmp_path):
     assert rows(job.lake.bronze.read().select("json")) == [(None,), ('{"op":"d"}',), ("少",)]
 
 
+def test_one_file_is_read_by_many_tasks_and_its_lines_stay_in_order(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "64"})
+    values = [""] * 130 + [f"少\r{number}" * (number % 15) for number in range(30)]
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "0.jsonl").write_bytes(("\n" * 130 + "\r\n".join(values[130:])).encode())
+    found, tasks = [], []
+
+    def receive(batch, _):
+        tasks.append(batch.rdd.getNumPartitions())
+        found.extend(batch.select("msg_offset", "msg_value").collect())
+
+    writer = json_lines_stream(spark, str(tmp_path / "lines")).writeStream.foreachBatch(receive)
+    writer.option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start().awaitTermination()
+    assert tasks[0] > 10
+    assert len(dict(found)) == len(values)
+    assert [(value or b"").decode() for _, value in sorted(found)] == values
+
+
 def test_lines_without_log_positions_give_one_result_for_any_batching(spark, tmp_path):
     def line(op: str, key: int, quantity: int) -> str:
         return json.dumps({"op": op, "after": {"id": key, "quantity": quantity}}) + "\n"

@@ -1,8 +1,10 @@
 """Streaming input. Message sources all yield the columns of :data:`ticketrail.schemas.MESSAGE`."""
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -54,14 +56,15 @@ def json_lines_stream(spark: SparkSession, folder: str, topic: str = topic_name(
     """Messages of one ``topic`` from text files with one value per line. An empty line stands for a tombstone.
 
     Messages are positioned by their file's modification time and then by line, whatever batch they fall into.
-    To number its lines a file is read whole, so no file should be larger than some tens of megabytes.
+    A large file is split over tasks. Offsets rise with the lines, but jump where a split begins.
     """
-    files = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES).text(folder, wholetext=True)
-    lines = files.where("value != ''").select(
+    text = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES).text(folder, lineSep="\n")
+    lines = text.select(
         F.unix_micros("_metadata.file_modification_time").alias("written"),
         F.crc32("_metadata.file_path").alias("file"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("line", "value"),
-    )
+        F.col("_metadata.file_block_start").alias("split"),
+        F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("value"),
+    ).mapInArrow(_number_lines, "written long, file long, split long, value string, line long")
     known = {
         "msg_value": F.nullif(F.col("value"), F.lit("")),
         "topic": F.lit(topic),
@@ -72,6 +75,21 @@ def json_lines_stream(spark: SparkSession, folder: str, topic: str = topic_name(
     return lines.select(*(known.get(c.name, F.lit(None)).cast(c.dataType).alias(c.name) for c in MESSAGE))
 
 
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``line``: the first byte at which a line of its split can begin, plus its index in the split.
+
+    Every line takes a byte at least, so the numbers of one split stay below those of the next.
+    """
+    seen = Counter()
+    for batch in batches:
+        numbers = []
+        for file, split in zip(batch["file"].to_pylist(), batch["split"].to_pylist()):
+            # A line that begins exactly on a boundary belongs to the split before it.
+            numbers.append(split + (split > 0) + seen[file, split])
+            seen[file, split] += 1
+        yield batch.append_column("line", pa.array(numbers, pa.int64()))
+
+
 def parquet_stream(
     spark: SparkSession, path: str, schema: StructType = MESSAGE, files_per_batch: int | None = None
 ) -> DataFrame:
