@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from ticketrail.functions.text import search_terms, trim_input
 from ticketrail.operators.facets import top_per_group
-from ticketrail.operators.joins import broadcast_if_few, join_selection, key_ranges
+from ticketrail.operators.joins import broadcast_if_few, key_ranges
 from ticketrail.operators.words import term_frequencies
+from ticketrail.parallel import deal_for_grouping
 from ticketrail.schemas import DOCUMENT
 from ticketrail.storage.workspace import pin
 
@@ -115,19 +116,24 @@ def scan_texts(texts: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFram
 def score_texts(matched: DataFrame, statistics: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``score`` for each search of every text that has one of its terms.
 
-    ``matched`` must hold all postings of the ``wanted`` terms; it is read twice.
+    ``matched`` must hold all postings of the ``wanted`` terms; it is read twice. A common term's postings lie
+    together, so their shares of the scores are dealt out by text before they are summed.
     """
-    weights = (
+    weights = pin(
         matched.groupBy(*_TERM)
-        .agg(F.sum("holders").alias("having"))
+        .agg(F.sum("holders").alias("having"), F.count("*").alias("postings"))
         .join(wanted, _TERM)
         .join(statistics, "field")
         .withColumn("rarity", F.log(1 + (F.col("documents") - F.col("having") + 0.5) / (F.col("having") + 0.5)))
     )
     tf = F.col("tf")
     saturation = tf * (K1 + 1) / (tf + K1 * (1 - B + B * F.col("dl") / F.col("mean_length")))
-    scored = join_selection(matched, weights, _TERM).groupBy("search_id", "field", "text_id", "order_id")
-    return scored.agg(F.sum(F.col("repeats") * F.col("rarity") * saturation).alias("score"))
+    terms, pairs = weights.selectExpr("count(*)", "coalesce(sum(postings), 0)").first()
+    hit = ["search_id", "field", "text_id", "order_id"]
+    shares = matched.join(broadcast_if_few(weights, terms), _TERM).select(
+        *hit, (F.col("repeats") * F.col("rarity") * saturation).alias("share")
+    )
+    return deal_for_grouping(shares, pairs, "search_id", "text_id").groupBy(*hit).agg(F.sum("share").alias("score"))
 
 
 def best_per_field(scores: DataFrame, size: int) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketrail import parallel
 from ticketrail.functions.text import cloud_words
 from ticketrail.operators.facets import share_of_max, top_per_group
 
@@ -29,6 +30,12 @@ def term_frequencies(rows: DataFrame, terms: Column, keep: Sequence[str]) -> Dat
     )
 
 
+def has_many_terms(rows: DataFrame, *texts: str) -> bool:
+    """Whether the columns ``texts``, going by their length, may hold more terms than one task should sort."""
+    length = rows.select(F.sum(F.octet_length(F.concat_ws(" ", *texts)) + 1)).first()[0]
+    return (length or 0) // 2 > parallel.SORTED_ROWS_PER_TASK
+
+
 def word_counts(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How often each word occurs in the descriptions of each group, repeats included."""
     words = orders.select(*by, F.explode(cloud_words(F.col("description"))).alias("word"))

@@ -1,5 +1,6 @@
-"""Keeping all cores busy when an input has few splits, or a job has several small writes."""
+"""Sizing tasks: all cores stay busy however small the input, and no task holds more as it grows."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -9,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# Spark sizes tasks by compressed bytes, but a narrow row takes twenty times as much in memory.
+# Either number of such rows fills about 300 MB.
+SORTED_ROWS_PER_TASK = 2_000_000
+GROUPED_ROWS_PER_TASK = 500_000
+
 
 def spread(scanned: DataFrame) -> DataFrame:
     """Deal freshly ``scanned`` rows out evenly if most cores would otherwise idle.
@@ -20,6 +26,25 @@ def spread(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(cores) if 0 < 2 * scanned.rdd.getNumPartitions() <= cores else scanned
 
 
+def deal_for_grouping(rows: DataFrame, groups: int, *by: str) -> DataFrame:
+    """Partition ``rows`` for an aggregate into at most ``groups`` groups, so that a task holds a bounded number.
+
+    ``by`` are some or all of the grouping columns, and should have no hot value.
+    """
+    if groups <= GROUPED_ROWS_PER_TASK:
+        return rows
+    return rows.repartition(_tasks(rows, groups / GROUPED_ROWS_PER_TASK), *by)
+
+
+def sort_in_portions(rows: DataFrame, size: int, *order: str) -> DataFrame:
+    """Sort at most ``size`` ``rows``, a bounded number in each task. They are read twice, first for a sample."""
+    return rows.repartitionByRange(_tasks(rows, size / SORTED_ROWS_PER_TASK), *order).sortWithinPartitions(*order)
+
+
+def _tasks(rows: DataFrame, needed: float) -> int:
+    return max(math.ceil(needed), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once and return their results in order.
 

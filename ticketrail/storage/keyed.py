@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from ticketrail.operators.joins import broadcast_if_few, join_null_safe, key_ranges
 from ticketrail.operators.merge import apply_upserts, greatest_per_key
+from ticketrail.parallel import sort_in_portions
 from ticketrail.schemas import BOOLEAN, LONG, POSITION, record, subset
 from ticketrail.storage.tables import BLOCK, Segment, Table
 from ticketrail.storage.workspace import pin
@@ -81,11 +82,12 @@ class _MergedOnRead(Table, ABC):
         if len(segments := self.segments()) > 1:
             self._merge(segments, 0)
 
-    def _commit(self, rows: DataFrame, version: int) -> DataFrame:
+    def _commit(self, rows: DataFrame, version: int, bulk: bool = False) -> DataFrame:
         # Only earlier versions are merged, so a retried batch finds its own rows as it wrote them.
-        written = self._write(rows.sortWithinPartitions(*self.key), version)
-        if blocks := self._blocks_for([written]):
-            written = self._write(self._in_blocks(self._scan([written]), blocks), version, version, blocks)
+        written = self._write(rows if bulk else rows.sortWithinPartitions(*self.key), version)
+        if blocks := max(self._blocks_for([written]), int(bulk)):
+            landed = self._scan([written])
+            written = self._write(self._in_blocks(landed, blocks, landed.count()), version, version, blocks)
         earlier = self.segments(version)
         if len(earlier) >= self.max_segments:
             # A segment is rewritten only when the newer ones outweigh it, so each row is rewritten
@@ -96,11 +98,12 @@ class _MergedOnRead(Table, ABC):
         return self._scan([written])
 
     def _merge(self, segments: Sequence[Segment], start: int) -> None:
-        rows = self._fold(self._scan(segments[start:]))
+        scanned = self._scan(segments[start:])
+        rows = self._fold(scanned)
         if start == 0:
             rows = rows.where(self._worth_keeping())
         blocks = self._blocks_for(segments[start:])
-        laid_out = self._in_blocks(rows, blocks) if blocks else rows.orderBy(*self.key)
+        laid_out = self._in_blocks(rows, blocks, scanned.count()) if blocks else rows.orderBy(*self.key)
         self._write(laid_out, segments[-1].last, segments[start].first, blocks)
         self._expire(self.segments())
 
@@ -115,9 +118,9 @@ class _MergedOnRead(Table, ABC):
         group = F.shiftright(F.col(lead).cast(LONG), _NEIGHBOUR_BITS) if self.schema[lead].dataType == LONG else lead
         return F.pmod(F.xxhash64(group), F.lit(blocks)).alias(BLOCK)
 
-    def _in_blocks(self, rows: DataFrame, blocks: int) -> DataFrame:
-        # Rebalancing gives an ordinary block one file, and spreads that of a hot key over many.
-        return rows.select("*", self._block(blocks)).hint("rebalance", BLOCK).sortWithinPartitions(BLOCK, *self.key)
+    def _in_blocks(self, rows: DataFrame, blocks: int, size: int) -> DataFrame:
+        # Ranges of equally many rows give an ordinary block one file, and spread that of a hot key over many.
+        return sort_in_portions(rows.select("*", self._block(blocks)), size, BLOCK, *self.key)
 
     def _folders_with(self, keys: DataFrame, segment: Segment) -> list[str]:
         """The folders of ``segment`` that can hold any of ``keys``; ``max_blocks`` at most."""
@@ -144,14 +147,17 @@ class KeyedTable(_MergedOnRead):
         if not self.exists():
             self.put(self._scan([]) if rows is None else rows, 0)
 
-    def put(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Write one row per key and return the rows as stored. ``is_deleted`` marks removals."""
+    def put(self, rows: DataFrame, version: int | None = None, *, bulk: bool = False) -> DataFrame:
+        """Write one row per key and return the rows as stored. ``is_deleted`` marks removals.
+
+        ``bulk`` says that a task may make more rows than it should sort. They are then sorted after they have landed.
+        """
         version = self.next_version() if version is None else version
         given = set(rows.columns)
         absent = {name: F.lit(False if name == "is_deleted" else None) for name in set(self.schema.names) - given}
-        return self._commit(rows.withColumns({**absent, "written_in": F.lit(version)}), version)
+        return self._commit(rows.withColumns({**absent, "written_in": F.lit(version)}), version, bulk)
 
-    def replace(self, old: DataFrame, new: DataFrame, version: int) -> None:
+    def replace(self, old: DataFrame, new: DataFrame, version: int, *, bulk: bool = False) -> None:
         """Swap the stored rows ``old`` for ``new``, writing only what differs between them."""
         values = [name for name in self.columns if name not in self.key]
         row = F.struct(*values)
@@ -159,7 +165,7 @@ class KeyedTable(_MergedOnRead):
             old.select(*self.key, row.alias("old")), new.select(*self.key, row.alias("new")), self.key, "full"
         )
         differing = pairs.where(~F.col("old").eqNullSafe(F.col("new")))
-        self.put(differing.select(*self.key, "new.*", F.isnull("new").alias("is_deleted")), version)
+        self.put(differing.select(*self.key, "new.*", F.isnull("new").alias("is_deleted")), version, bulk=bulk)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The live rows."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketrail.operators import search
 from ticketrail.operators.joins import union_all
+from ticketrail.operators.words import has_many_terms
 from ticketrail.parallel import spread
 from ticketrail.schemas import DOCUMENT, FIELD_STATISTICS, POSITION, POSTING
 from ticketrail.storage.keyed import KeyedTable, ReplicaTable
@@ -89,10 +90,11 @@ class SearchIndex:
         """Write the postings and statistics that follow from the changes ``applied`` to the documents."""
         old, new = _changed_texts(spread(applied))
         entries = partial(search.postings, keep=["order_id"])
+        bulk = has_many_terms(old.union(new), "text")
         if self.postings.segments(version):
-            self.postings.replace(entries(old), entries(new), version)
+            self.postings.replace(entries(old), entries(new), version, bulk=bulk)
         else:
-            self.postings.put(entries(new), version)
+            self.postings.put(entries(new), version, bulk=bulk)
         amounts = [self.statistics.read(version), search.field_totals(old.union(new))]
         self.statistics.overwrite(search.field_statistics(union_all(amounts)), version)
 

@@ -10,7 +10,7 @@ from ticketrail.operators.changes import last_change, order_changes, order_state
 from ticketrail.operators.enrich import enrich_batch
 from ticketrail.operators.joins import union_all
 from ticketrail.operators.search import HITS_PER_SEARCH
-from ticketrail.operators.words import term_frequencies
+from ticketrail.operators.words import has_many_terms, term_frequencies
 from ticketrail.parallel import spread
 from ticketrail.schemas import DOCUMENT, LONG, POSTING, TEXT, record, subset
 from ticketrail.sources.streams import stream_in_batches, table_stream
@@ -63,7 +63,8 @@ class SearchIndexer(DescriptionFollower):
         old, new = search_terms(F.col("old")), search_terms(F.coalesce("new", F.lit("")))
         written = term_frequencies(edits, new, ["order_id"]).withColumn("is_deleted", F.lit(False))
         lost = edits.select("order_id", F.explode(F.array_except(old, new)).alias("term"))
-        self.postings.put(union_all([written, lost.withColumn("is_deleted", F.lit(True))]), version)
+        entries = union_all([written, lost.withColumn("is_deleted", F.lit(True))])
+        self.postings.put(entries, version, bulk=has_many_terms(edits, "old", "new"))
 
 
 class OrderSearchJob(StreamJob):
