@@ -6,13 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, write_tables
+from tests.builders import event, frame, messages, write_tables
 from tests.compare import assert_matches_definition
 from ticketrail import parallel
 from ticketrail.operators.search import score_texts
 from ticketrail.plans.search import indexed_order_search
 from ticketrail.schemas import FIELD_STATISTICS
-from ticketrail.storage.search_index import SearchIndex
+from ticketrail.storage.search_index import Postings, SearchIndex
+from ticketrail.streaming.live import live_order_search
 
 PORTION = 200
 SEARCHES = [(1, "extra cheese"), (2, "dish7")]
@@ -46,3 +47,23 @@ def test_the_hits_of_a_common_term_are_scored_in_portions(spark):
     scores = score_texts(matched, statistics, wanted)
     assert scores.count() == 6000
     assert largest_task(scores) < 2 * PORTION
+
+
+def test_an_index_that_follows_the_lake_is_sorted_in_portions(spark, tmp_path):
+    created = [event("c", key, key, description=f"extra cheese dish{key % 50}") for key in range(2000)]
+    source = write_tables(tmp_path / "in", order_messages=messages(created), search_requests=SEARCHES)
+    hits = live_order_search(spark, source, tmp_path / "lake")
+    assert assert_matches_definition(hits, "live_order_search", source) == 20
+    files = SearchIndex(spark, f"{tmp_path}/lake").entries().groupBy(F.input_file_name()).count()
+    assert max(size for _, size in files.collect()) < 2 * PORTION
+
+
+def test_the_versions_of_a_common_term_are_folded_in_portions(spark, tmp_path):
+    postings = Postings(spark, str(tmp_path))
+    postings.block_bytes = 2**12
+    entries = spark.range(3000).selectExpr("'description' AS field", "'cheese' AS term", "id AS order_id")
+    for count in (1, 2):
+        postings.put(entries.withColumn("tf", F.lit(count)))
+    found = postings.lookup(frame(spark, [("cheese",)], "term string"))
+    assert sorted((row.order_id, row.tf) for row in found.collect()) == [(key, 2) for key in range(3000)]
+    assert largest_task(found) < PORTION

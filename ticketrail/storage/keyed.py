@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from ticketrail.operators.joins import broadcast_if_few, join_null_safe, key_ranges
 from ticketrail.operators.merge import apply_upserts, greatest_per_key
-from ticketrail.parallel import sort_in_portions
+from ticketrail.parallel import deal_for_grouping, sort_in_portions
 from ticketrail.schemas import BOOLEAN, LONG, POSITION, record, subset
 from ticketrail.storage.tables import BLOCK, Segment, Table
 from ticketrail.storage.workspace import pin
@@ -68,20 +68,32 @@ class _MergedOnRead(Table, ABC):
         on = [name for name in self.key if name in keys.columns]
         if segments and sum(map(self._size, segments)) >= self.min_bytes_to_prune and lead in on:
             folders = [folder for segment in segments for folder in self._folders_with(keys, segment)]
-            rows = self._scan_folders(folders).where(key_ranges(keys, lead))
+            scanned = self._scan_folders(folders)
+            rows = scanned.where(key_ranges(keys, lead))
             keys = broadcast_if_few(keys)
         else:
-            rows = self._scan(segments)
+            rows = scanned = self._scan(segments)
         if fetch is not None:
             rows = rows.drop(*(name for name in self.columns if name not in (*self.key, *fetch)))
         rows = join_null_safe(rows, keys, on, "left_semi", where)
-        return self._fold(rows) if len(segments) > 1 else rows
+        return self._combine(segments, rows, scanned)
 
     def compact(self) -> None:
         """Merge everything into one segment, so that reading is a plain scan. The table's stream must be stopped."""
         if len(segments := self.segments()) > 1:
             self._merge(segments, 0)
 
+    def _combine(self, segments: Sequence[Segment], rows: DataFrame, scanned: DataFrame | None = None) -> DataFrame:
+        """Fold ``rows`` of ``segments``, a bounded number in each task.
+
+        If they were picked from the rows ``scanned``, those are counted in their place, which reads no values.
+        """
+        if len(segments) < 2:
+            return rows
+        if sum(map(self._size, segments)) >= self.block_bytes:
+            rows = deal_for_grouping(rows, (rows if scanned is None else scanned).count(), *self.key)
+        return self._fold(rows)
+
     def _commit(self, rows: DataFrame, version: int, bulk: bool = False) -> DataFrame:
         # Only earlier versions are merged, so a retried batch finds its own rows as it wrote them.
         written = self._write(rows if bulk else rows.sortWithinPartitions(*self.key), version)
@@ -99,7 +111,7 @@ class _MergedOnRead(Table, ABC):
 
     def _merge(self, segments: Sequence[Segment], start: int) -> None:
         scanned = self._scan(segments[start:])
-        rows = self._fold(scanned)
+        rows = self._combine(segments[start:], scanned)
         if start == 0:
             rows = rows.where(self._worth_keeping())
         blocks = self._blocks_for(segments[start:])
@@ -173,7 +185,7 @@ class KeyedTable(_MergedOnRead):
         rows = self._scan(segments[:1]).where("NOT is_deleted")
         if newer := segments[1:]:
             # The oldest segment is the bulk of the table; it only passes through an anti-join.
-            recent = self._fold(self._scan(newer)) if len(newer) > 1 else self._scan(newer)
+            recent = self._combine(newer, self._scan(newer))
             rows = apply_upserts(rows, recent, self.key).where("NOT is_deleted")
         return rows.selectExpr(*self.columns)
 
@@ -190,7 +202,7 @@ class KeyedTable(_MergedOnRead):
         after = -1 if version is None else version
         newer = [segment for segment in self.segments() if segment.last > after]
         rows = self._scan(newer).where(F.col("written_in") > after)
-        return (self._fold(rows) if len(newer) > 1 else rows).selectExpr(*self.columns, "is_deleted")
+        return self._combine(newer, rows).selectExpr(*self.columns, "is_deleted")
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, self.key, "written_in")
@@ -275,8 +287,7 @@ class CounterTable(_MergedOnRead):
     def read(self, before: int | None = None) -> DataFrame:
         """The sums of all keys that have a positive count."""
         segments = self.segments(before)
-        rows = self._scan(segments)
-        return (self._fold(rows) if len(segments) > 1 else rows).where(F.col(self._sums[0]) > 0)
+        return self._combine(segments, self._scan(segments)).where(F.col(self._sums[0]) > 0)
 
     def lookup(self, keys: DataFrame, before: int | None = None, where: Column | None = None) -> DataFrame:
         """The sums of the keys that agree with a row of ``keys``, and with it meet the condition ``where``."""
