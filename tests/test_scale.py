@@ -10,15 +10,15 @@ from tests.compare import assert_same_rows
 from ticketrail.catalog import jobs
 from ticketrail.operators import joins
 from ticketrail.operators.enrich import DIMENSIONS, enrich, enrich_batch, order_documents
-from ticketrail.operators.joins import join_selection, join_summary
+from ticketrail.operators.joins import join_selection, join_summary, key_ranges
 from ticketrail.parallel import spread
 from ticketrail.plans.dashboard import dashboard_cards
 from ticketrail.plans.search import search_index_build
 from ticketrail.plans.words import word_cloud, word_cloud_by_restaurant
-from ticketrail.schemas import DIMENSION_TABLES, LONG, record
+from ticketrail.schemas import DIMENSION_TABLES, DOCUMENT, LONG, record
 from ticketrail.sources.tables import ORDERS, open_source, read_table
 from ticketrail.storage.keyed import KeyedTable
-from ticketrail.storage.search_index import Postings
+from ticketrail.storage.search_index import Postings, SearchIndex
 
 
 @pytest.fixture
@@ -161,3 +161,27 @@ def test_a_few_keys_are_looked_up_without_shuffling_the_table(cluster_like, tmp_
     executed = plan(table.lookup(frame(cluster_like, [(990,), (995,)], "key long")))
     assert "GreaterThanOrEqual(key,990)" in executed
     assert "Exchange hashpartitioning" not in executed
+
+
+@pytest.mark.parametrize("key", ["id * 5000", "'term' || id"])
+def test_a_filter_of_many_keys_is_short_enough_for_the_jvm_to_compile(unadaptive, tmp_path, capsys, key):
+    unadaptive.range(1200).selectExpr("id", f"{key} AS key").write.parquet(path := str(tmp_path / "keys"))
+    table = unadaptive.read.parquet(path)
+    passing = table.where(key_ranges(table.where("id % 10 = 0"), "key"))
+    assert set(range(0, 1200, 10)) <= {row.id for row in passing.collect()} < set(range(1200))
+    passing.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_edited_texts_are_indexed_without_joining_their_postings(spark, tmp_path, monkeypatch, plan):
+    index, plans = SearchIndex(spark, str(tmp_path)), []
+    index.match(frame(spark, [{"order_id": 1, "restaurant": "Ember Hall", "description": "no no cheese"}], DOCUMENT))
+
+    def put(rows, *arguments, **options):
+        plans.append(plan(rows))
+        return Postings.put(index.postings, rows, *arguments, **options)
+
+    monkeypatch.setattr(index.postings, "put", put)
+    index.match(frame(spark, [{"order_id": 1, "category": "Grill", "description": "cheese Cheese"}], DOCUMENT))
+    assert_same_rows(index.entries(), [("category", "Grill", 1, 1, 1), ("description", "cheese", 1, 2, 2)])
+    assert len(plans) == 1 and "Join" not in plans[0]

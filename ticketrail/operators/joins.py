@@ -8,6 +8,7 @@ so such jobs aggregate first, or pin in between.
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from ticketrail.storage.workspace import pin
 
 # About 50 MB as a hash table, for rows of a few numbers or short names.
 MAX_BROADCAST_ROWS = 500_000
+# A filter of many more ranges becomes a method too long for the JVM to compile, and is interpreted for every row.
+MAX_FILTER_RANGES = 16
 
 
 def broadcast_if_few(rows: DataFrame, at_most: int | None = None) -> DataFrame:
@@ -78,7 +81,20 @@ def key_ranges(keys: DataFrame, column: str, max_ranges: int = 128) -> Column:
         ranges = keys.where(key.isNotNull()).groupBy(grouping.alias("_group")).agg(F.min(key), F.max(key))
         if len(found := ranges.take(max_ranges + 1)) <= max_ranges:
             break
-    return _any_of([key.isNull(), *((key >= low) & (key <= high) for _, low, high in found)])
+    bounds = _bridged(sorted((low, high) for _, low, high in found))
+    return _any_of([key.isNull(), *((key >= low) & (key <= high) for low, high in bounds)])
+
+
+def _bridged(ranges: Sequence[tuple]) -> Sequence[tuple]:
+    """At most ``MAX_FILTER_RANGES`` ranges that cover the sorted ``ranges``. Between ids, the widest gaps stay."""
+    if len(ranges) <= MAX_FILTER_RANGES:
+        return ranges
+    if isinstance(ranges[0][0], str):
+        cuts = [len(ranges) * share // MAX_FILTER_RANGES for share in range(1, MAX_FILTER_RANGES)]
+    else:
+        widest_first = sorted(range(1, len(ranges)), key=lambda at: ranges[at - 1][1] - ranges[at][0])
+        cuts = sorted(widest_first[: MAX_FILTER_RANGES - 1])
+    return [(ranges[start][0], ranges[end - 1][1]) for start, end in pairwise([0, *cuts, len(ranges)])]
 
 
 def _any_of(tests: Sequence[Column]) -> Column:

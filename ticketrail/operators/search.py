@@ -68,6 +68,13 @@ def postings(texts: DataFrame, keep: Sequence[str]) -> DataFrame:
     return term_frequencies(texts.where(~is_keyword), search_terms(F.col("text")), [*keep, "field"]).union(whole)
 
 
+def lost_terms(edits: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per ``term`` that the ``old`` text of a ``field`` has and its ``new`` one, which may be null, lacks."""
+    remaining = F.when(F.isnotnull("new"), _terms("new")).otherwise(F.array())
+    lost = F.explode(F.array_except(_terms("old"), remaining))
+    return edits.where("old IS NOT NULL").select(*keep, "field", lost.alias("term"))
+
+
 def field_totals(texts: DataFrame) -> DataFrame:
     """Per field of ``texts``: the ``documents`` with any term and all their ``terms``, each text times its holders."""
     measured = texts.select("field", "holders", F.array_size(_terms("text")).alias("dl"))

@@ -1,7 +1,5 @@
 """A stored search index that is updated by the orders that change, and read by the terms that are searched."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,15 +85,17 @@ class SearchIndex:
             self._index(self.documents.written(written), written)
 
     def _index(self, applied: DataFrame, version: int) -> None:
-        """Write the postings and statistics that follow from the changes ``applied`` to the documents."""
-        old, new = _changed_texts(spread(applied))
-        entries = partial(search.postings, keep=["order_id"])
-        bulk = has_many_terms(old.union(new), "text")
-        if self.postings.segments(version):
-            self.postings.replace(entries(old), entries(new), version, bulk=bulk)
-        else:
-            self.postings.put(entries(new), version, bulk=bulk)
-        amounts = [self.statistics.read(version), search.field_totals(old.union(new))]
+        """Write the postings and statistics that follow from the changes ``applied`` to the documents.
+
+        A change holds both its texts, so the terms that it removes are found within its row, without a join.
+        """
+        edits = _edits(spread(applied))
+        texts = edits.selectExpr("order_id", "field", "stack(2, new, 1L, old, -1L) AS (text, holders)")
+        texts = texts.where("text IS NOT NULL")
+        written = search.postings(texts.where("holders > 0"), ["order_id"]).withColumn("is_deleted", F.lit(False))
+        lost = search.lost_terms(edits, ["order_id"]).withColumn("is_deleted", F.lit(True))
+        self.postings.put(union_all([written, lost]), version, bulk=has_many_terms(_edits(applied), "old", "new"))
+        amounts = [self.statistics.read(version), search.field_totals(texts)]
         self.statistics.overwrite(search.field_statistics(union_all(amounts)), version)
 
 
@@ -104,13 +104,8 @@ def _unpositioned(changes: DataFrame) -> DataFrame:
     return changes.withColumn("position", F.lit(None).cast(POSITION))
 
 
-def _changed_texts(applied: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The texts that the ``applied`` changes took away, each with -1 ``holders``, and those that they brought."""
+def _edits(applied: DataFrame) -> DataFrame:
+    """One row per ``field`` that the ``applied`` changes altered, with its ``old`` and ``new`` text or null."""
     triples = ", ".join(f"'{field}', replaced.{field}, {field}" for field in INDEXED_FIELDS)
     fields = applied.selectExpr("order_id", f"stack({len(INDEXED_FIELDS)}, {triples}) AS (field, old, new)")
-
-    def side(text: str, holders: int) -> DataFrame:
-        differing = fields.where(f"{text} IS NOT NULL AND NOT old <=> new")
-        return differing.selectExpr("order_id", "field", f"{text} AS text", f"{holders}L AS holders")
-
-    return side("old", -1), side("new", 1)
+    return fields.where("NOT old <=> new")
