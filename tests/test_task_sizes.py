@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import event, frame, messages, write_tables
-from tests.compare import assert_matches_definition
+from tests.compare import assert_matches_definition, rows
 from ticketrail import parallel
+from ticketrail.models.bayes import NaiveBayes
+from ticketrail.operators import joins
 from ticketrail.operators.search import score_texts
 from ticketrail.plans.search import indexed_order_search
 from ticketrail.schemas import FIELD_STATISTICS
@@ -67,3 +69,20 @@ def test_the_versions_of_a_common_term_are_folded_in_portions(spark, tmp_path):
     found = postings.lookup(frame(spark, [("cheese",)], "term string"))
     assert sorted((row.order_id, row.tf) for row in found.collect()) == [(key, 2) for key in range(3000)]
     assert largest_task(found) < PORTION
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 30, 1000])
+def test_labels_are_scored_in_portions_whatever_can_be_broadcast(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    model, context = NaiveBayes(spark, str(tmp_path)), spark.sparkContext
+    model.fit(spark.range(41).selectExpr("'kitchen' || id % 20 AS label", "array('hot', 'dish' || id % 20) AS terms"))
+    terms = "if(id < 300, array('hot', 'dish' || id % 20, 'table' || id), NULL) AS terms"
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        guessed = rows(model.predict(spark.range(301, numPartitions=1).selectExpr("id", terms)))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert guessed == [(key, f"kitchen{key % 20}") for key in range(301)]
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(str(tmp_path)) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) >= 300 * 20 / PORTION

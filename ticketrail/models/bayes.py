@@ -1,9 +1,11 @@
 """Naive Bayes as a table of counts, which bounds neither the vocabulary nor the number of labels."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketrail.operators.joins import join_summary
+from ticketrail.operators import joins
+from ticketrail.operators.joins import join_selection, join_summary, union_all
+from ticketrail.parallel import deal_for_grouping
 from ticketrail.schemas import LONG, TEXT, record
 from ticketrail.storage.tables import SnapshotTable
 from ticketrail.storage.workspace import pin
@@ -12,6 +14,7 @@ from ticketrail.storage.workspace import pin
 OWN_SHARE = 0.9
 # Weights are whole millionths, so the order of summation cannot change a prediction.
 _UNIT = 10**6
+_ENTRY = record(label=TEXT, prior=LONG, weight=LONG)
 
 
 class NaiveBayes:
@@ -34,6 +37,7 @@ class NaiveBayes:
 
         A term that a label never had costs every such label the same. So only labels that share a term with a
         row need scoring, beside the commonest label, which beats all the others. Ties go to the first label.
+        Rows with the same terms are one *phrase*, which is scored once.
         """
         counts, identity = self.counts.read(), [name for name in rows.columns if name != "terms"]
         seen = counts.where("term IS NOT NULL")
@@ -48,8 +52,42 @@ class NaiveBayes:
         weighed = join_summary(join_summary(seen, labels, "label"), terms, "term")
         weights = pin(weighed.select("term", "label", "prior", weight))
         commonest, its_prior = labels.orderBy(F.desc("prior"), "label").select("label", "prior").first() or (None, 0)
+        fallback = F.struct(F.lit(commonest), F.lit(its_prior), F.lit(0)).cast(_ENTRY)
 
-        evidence = rows.select(*identity, F.explode("terms").alias("term")).join(weights, "term").drop("term")
-        fallback = rows.select(*identity, F.lit(commonest).cast("string"), F.lit(its_prior), F.lit(0))
-        scores = evidence.union(fallback).groupBy(*identity, "label").agg(F.expr("max(prior) + sum(weight) AS score"))
-        return scores.groupBy(*identity).agg(F.min(F.struct(-F.col("score"), "label"))["label"].alias("label"))
+        rows = pin(rows.groupBy(*identity).agg(F.sort_array(F.flatten(F.collect_list("terms"))).alias("terms")))
+        phrases = pin(rows.select("terms").distinct().withColumn("phrase", F.monotonically_increasing_id()))
+        evidence = _evidence(phrases, weights, fallback, labels.count())
+        scores = evidence.groupBy("phrase", "label").agg(F.expr("max(prior) + sum(weight) AS score"))
+        best = scores.groupBy("phrase").agg(F.min(F.struct(-F.col("score"), "label"))["label"].alias("label"))
+        return rows.join(phrases.join(pin(best), "phrase"), "terms", "left").select(*identity, "label")
+
+
+def _evidence(phrases: DataFrame, weights: DataFrame, fallback: Column, labels: int) -> DataFrame:
+    """Each ``phrase`` with the ``weights`` of its terms and the ``fallback``, in tasks of a bounded number of scores.
+
+    A common term has a weight for nearly every label. So the weights of the terms with the most labels, as many as
+    can be broadcast, are joined only after the phrases are dealt out, and that product is never shuffled.
+    """
+    widths = pin(weights.groupBy("term").agg(F.count("*").alias("width")))
+    is_wide = F.col("width") > _widest_left_over(widths)
+    packed = join_summary(weights, widths, "term").withColumn("entry", F.struct(*_ENTRY.names))
+    narrow = packed.where(~is_wide).selectExpr("term", "entry AS narrow")
+    wide = packed.where(is_wide).selectExpr("term", "entry AS wide")
+
+    uses, size = phrases.select("phrase", F.explode("terms").alias("term")), phrases.count()
+    pairs = uses.groupBy("term").count().join(widths, "term").selectExpr("coalesce(sum(count * width), 0)").first()[0]
+    begun = [join_selection(uses, narrow, "term", "left"), phrases.select("phrase", fallback.alias("narrow"))]
+    dealt = deal_for_grouping(union_all(begun), min(size + pairs, size * labels), "phrase")
+    entries = dealt.join(F.broadcast(wide), "term", "left").selectExpr("phrase", "coalesce(wide, narrow) AS entry")
+    return entries.where("entry IS NOT NULL").select("phrase", "entry.*")
+
+
+def _widest_left_over(widths: DataFrame) -> int:
+    """The least ``width`` such that the weights of all wider terms can be broadcast."""
+    total = 0
+    # Among n weights there are fewer than sqrt(2n) different widths.
+    for width, terms in sorted(widths.groupBy("width").count().collect(), reverse=True):
+        total += width * terms
+        if total > joins.MAX_BROADCAST_ROWS:
+            return width
+    return 0
